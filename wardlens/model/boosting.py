@@ -1,0 +1,50 @@
+"""Component-wise L2 boosting (Bühlmann and Yu, 2003) on cross-tabulated training rows.
+
+Each step fits every term to the residuals by ridge regression and moves the best one a little way. A residual total
+changes by counts times scores, so however many steps there are, the rows are not read again.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class Booster:
+    """``damping`` is the ridge penalty: about the number of rows at which a slot is half believed in one step."""
+
+    steps: int
+    step_size: float
+    damping: float
+
+    def scores(self, bases: Sequence[np.ndarray], counts: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
+        """The score of every place of each term, as a combination of the columns of the term's basis."""
+        starts = np.cumsum([0, *map(len, bases)])
+        spans = [slice(start, stop) for start, stop in zip(starts, starts[1:])]
+        rows = counts.diagonal()
+        fits = [self._ridge_fit(basis, rows[span]) for basis, span in zip(bases, spans)]
+        proposals = np.concatenate([fit @ totals[span] for fit, span in zip(fits, spans)])
+        knock_on = np.hstack([counts[:, span] @ fit for fit, span in zip(fits, spans)])
+
+        scores, residuals = np.zeros(len(totals)), totals.copy()
+        for _ in range(self.steps):
+            gains = np.add.reduceat(proposals * (2 * residuals - rows * proposals), starts[:-1])
+            # Features that carry the same information tie; the first wins, whatever the last digits say.
+            best = spans[np.argmax(gains >= gains.max() * (1 - 1e-9))]
+            move = self.step_size * proposals[best]
+            scores[best] += move
+            residuals -= move @ counts[best]
+            proposals -= move @ knock_on[best]
+        return [scores[span] for span in spans]
+
+    def _ridge_fit(self, basis: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The matrix that turns a term's residual totals into its fitted scores."""
+        curvature = basis.T @ (rows[:, None] * basis) + self.damping * np.eye(basis.shape[1])
+        return basis @ np.linalg.solve(curvature, basis.T)
+
+
+def centred(basis: np.ndarray, rows: np.ndarray, scoring: np.ndarray) -> np.ndarray:
+    """``basis`` shifted so that any combination averages 0 over the rows and is 0 at places that are not ``scoring``."""
+    weights = rows * scoring
+    return (basis - weights @ basis / max(weights.sum(), 1)) * scoring[:, None]
