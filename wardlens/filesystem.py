@@ -45,6 +45,11 @@ class ClusterPath:
         context = hadoop.FileContext.getFileContext(source.toUri(), self.spark._jsc.hadoopConfiguration())
         context.rename(source, target.qualified()._path, options)
 
+    def discard(self) -> None:
+        """Remove this folder now. Only for scratch folders made by this run."""
+        self._filesystem.cancelDeleteOnExit(self._path)
+        self._filesystem.delete(self._path, True)
+
     def discard_at_exit(self) -> None:
         """Remove this folder when the application ends. Only for scratch folders made by this run."""
         self._filesystem.deleteOnExit(self._path)

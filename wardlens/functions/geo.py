@@ -10,8 +10,9 @@ def great_circle_km(latitude: Column, longitude: Column, to_latitude: Column, to
     """Distance between two points given in degrees; null if any coordinate is."""
     parallels = F.cos(F.radians(latitude)) * F.cos(F.radians(to_latitude))
     share = _haversine(to_latitude - latitude) + parallels * _haversine(to_longitude - longitude)
-    # Floating-point error can push the share just outside 0..1; abs keeps both roots real.
-    return F.atan2(F.sqrt(F.abs(share)), F.sqrt(F.abs(1 - share))) * (2 * EARTH_RADIUS_KM)
+    # Floating-point error can push the share just outside 0..1. Unlike `least`, these guards keep a null.
+    half_chord = F.sqrt(F.abs(share))
+    return F.asin(F.when(half_chord > 1, 1.0).otherwise(half_chord)) * (2 * EARTH_RADIUS_KM)
 
 
 def _haversine(degrees: Column) -> Column:

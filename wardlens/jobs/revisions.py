@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wardlens.columns import MEDIAN_PRICE, RESIDENT_COUNTS, WARD, YEAR
 from wardlens.jobs.warehouse import PERIOD_YEAR
-from wardlens.operators.lookups import broadcast_if_small, require_unique
-from wardlens.operators.merging import upsert
+from wardlens.operators.lookups import require_unique
+from wardlens.operators.merging import rows_of_touched_groups, upsert
 from wardlens.plans import cleaning, ingest, prices
 from wardlens.sources.tables import Table, Warehouse
 from wardlens.staging import materialize
@@ -55,9 +55,7 @@ def refresh_ward_lags(table: Table, sales: DataFrame, arrivals: DataFrame, toler
     """
     keys = [WARD, YEAR]
     stored = table.read()
-    touched = materialize(arrivals.select(*keys).dropna().distinct())
-    years = [row[YEAR] for row in touched.select(YEAR).distinct().collect()]
-    affected = sales.where(F.col(YEAR).isin(years)).join(broadcast_if_small(touched), keys, "left_semi")
+    affected = rows_of_touched_groups(sales, arrivals, keys, YEAR)
     medians = upsert(stored.select(*keys, MEDIAN_PRICE), _yearly_medians(affected), keys).drop("outcome")
     return _store_merged(table, upsert(stored, prices.with_trading_lags(medians), keys, tolerance))
 

@@ -1,8 +1,6 @@
 """Loading deliveries into the raw zone and cleaning them into the silver zone."""
 
 import logging
-import re
-from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 from typing import NamedTuple
@@ -104,23 +102,25 @@ def count_facilities(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return warehouse.silver("lodgings").replace(cleaning.count_facilities(raw))
 
 
-def rebuild(warehouse: Warehouse, deliveries: Deliveries, strict: bool = False) -> None:
-    """Replace all four raw tables from the deliveries and all four silver tables from those.
-
-    Each table is switched only once it is complete and depends on nothing but the files, so the way to recover from a
-    stop is to run this again.
-    """
-    steps = {
+def rebuild_subject(warehouse: Warehouse, subject: str, folder: str, strict: bool = False) -> None:
+    """Replace one of the ``SUBJECTS``' raw table from ``folder``, and its silver table from the stored raw one."""
+    load, clean = {
         "transactions": (load_sales, partial(clean_sales, strict=strict)),
         "residents": (load_residents, clean_residents),
         "guests": (load_guests, clean_guests),
         "lodgings": (load_lodgings, count_facilities),
-    }
+    }[subject]
+    clean(warehouse, load(warehouse, folder))
 
-    def build(folder: str, load: Callable, clean: Callable) -> None:
-        clean(warehouse, load(warehouse, folder))
 
-    concurrently(warehouse.spark, *(partial(build, folder, *steps[name]) for name, folder in zip(SUBJECTS, deliveries)))
+def rebuild(warehouse: Warehouse, deliveries: Deliveries, strict: bool = False) -> None:
+    """Replace all four raw and all four silver tables.
+
+    Each table is switched only once it is complete and depends on nothing but the files, so the way to recover from a
+    stop is to run this again.
+    """
+    folders = deliveries._asdict().items()
+    concurrently(warehouse.spark, *(partial(rebuild_subject, warehouse, *delivery, strict) for delivery in folders))
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
@@ -147,9 +147,10 @@ def expose_raw_tables(warehouse: Warehouse) -> None:
 
 def materialize_sql_file(sql_file: str | Path, target: Table) -> DataFrame:
     """Replace ``target`` with the result of the one Spark SQL query in a UTF-8 file, and return its rows."""
-    query = re.sub(r";(\s|--[^\n']*+)*+\Z", "", Path(sql_file).read_text(encoding="utf-8-sig"))
-    # As a subquery, anything but a query is a syntax error, where on its own a command would simply be run.
-    return target.replace(target.spark.sql(f"SELECT * FROM (\n{query}\n)"))
+    query = Path(sql_file).read_text(encoding="utf-8-sig")
+    # Only a query can be described. Handed straight to Spark, a command such as DROP TABLE would simply be run.
+    target.spark.sql(f"DESCRIBE QUERY\n{query}")
+    return target.replace(target.spark.sql(query))
 
 
 def report_findings(findings: DataFrame, what: str) -> None:

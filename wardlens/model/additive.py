@@ -6,10 +6,10 @@ array of scores indexed by slot, so a prediction is a projection: no join, no sh
 
 from __future__ import annotations
 
+import json
 import math
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from functools import cached_property, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -49,8 +49,8 @@ class Cell(NamedTuple):
         return [condition for condition in (self.first, self.second) if condition.feature is not None]
 
 
-def own_slot(feature: str) -> Column:
-    return F.col(slot_name(feature))
+def own_slot(feature: str) -> str:
+    return f"`{slot_name(feature)}`"
 
 
 class Term:
@@ -79,24 +79,30 @@ class Term:
             places = np.add.outer(places * axis.size, np.flatnonzero(met)).ravel()
         return places
 
-    def place(self, slot: Callable[[str], Column] = own_slot) -> Column:
-        """A row's place on the flattened grid; ``slot`` says where its slot for a feature is found."""
-        if not self._axes:
-            return F.lit(0)
-        first, *others = self._axes
-        return reduce(lambda place, axis: place * axis.size + slot(axis.feature), others, slot(first.feature))
+    def place_sql(self, slot: Callable[[str], str] = own_slot) -> str:
+        """A row's place on the flattened grid; ``slot`` names the column that holds its slot for a feature."""
+        sizes = [axis.size for axis in self._axes]
+        steps = (f"{slot(feature)} * {math.prod(sizes[number + 1 :])}" for number, feature in enumerate(self.features))
+        return " + ".join(step.removesuffix(" * 1") for step in steps) or "0"
 
-    def contribution(self, slot: Callable[[str], Column] = own_slot) -> Column:
-        return F.get(self._score_array, self.place(slot))
+    def contribution_sql(self, slot: Callable[[str], str] = own_slot) -> str:
+        """A row's score. The optimizer folds the JSON into one constant array."""
+        return f"get(from_json('{json.dumps(self.scores.tolist())}', 'array<double>'), {self.place_sql(slot)})"
 
-    @cached_property
-    def _score_array(self) -> Column:
-        return constant_array(self.scores.tolist(), "double")
 
-
-def total_of(terms: Iterable[Term], slot: Callable[[str], Column] = own_slot) -> Column:
+def total_of(terms: Iterable[Term], slot: Callable[[str], str] = own_slot) -> Column:
     """The sum of the contributions of ``terms``."""
-    return sum((term.contribution(slot) for term in terms), F.lit(0.0))
+    return F.expr(" + ".join(term.contribution_sql(slot) for term in terms) or "0D")
+
+
+def contributions_of(terms: Iterable[Term], slot: Callable[[str], str] = own_slot) -> Column:
+    """The array of the contributions of ``terms``."""
+    return F.expr(f"CAST(array({', '.join(term.contribution_sql(slot) for term in terms)}) AS array<double>)")
+
+
+def name_among(terms: Iterable[Term], number: str) -> Column:
+    """As ``term``, the name of the one of ``terms`` whose position is in the column ``number``."""
+    return F.get(constant_array((term.name for term in terms), "string"), number).alias("term")
 
 
 class AdditiveModel(Model):
@@ -165,8 +171,8 @@ class AdditiveModel(Model):
         """Add the slots that terms look their scores up by, for all of the model's features or the given ones."""
         if features is None:
             self.require_features(rows.columns)
-            return with_slots(rows, self.axes)
-        return with_slots(rows, {feature: self.axes[feature] for feature in features if feature in self.axes})
+            features = self.axes
+        return with_slots(rows, (self.axes[feature] for feature in features if feature in self.axes))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         return self.with_slots(dataset).select(*dataset.columns, total_of(self.terms).alias("prediction"))

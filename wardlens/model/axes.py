@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import constant_array
+from wardlens.session import keep_wide_stages_compiled
 
 
 class Condition(NamedTuple):
@@ -124,22 +125,23 @@ def text_columns(rows: DataFrame) -> set[str]:
     return {name for name, data_type in rows.dtypes if data_type == "string"}
 
 
-def with_slots(rows: DataFrame, axes: Mapping[str, Axis]) -> DataFrame:
+def with_slots(rows: DataFrame, axes: Iterable[Axis]) -> DataFrame:
     """Add, under ``slot_name``, the slot of each row on every axis."""
-    cut = {feature: axis for feature, axis in axes.items() if isinstance(axis, RangeAxis) and axis.edges}
+    keep_wide_stages_compiled(rows.sparkSession)
+    places, cut = {}, {}
+    for axis in axes:
+        name = slot_name(axis.feature)
+        if isinstance(axis, CategoryAxis):
+            places[name] = F.array_position(constant_array(axis.categories, "string"), F.col(axis.feature))
+        elif axis.edges:
+            cut[name] = axis
+        else:
+            places[name] = F.when(F.isnotnull(axis.feature), 0)
+    rows = rows.withColumns(places)
     if cut:
         rows = Bucketizer(
-            inputCols=list(cut),
-            outputCols=[slot_name(feature) for feature in cut],
+            inputCols=[axis.feature for axis in cut.values()],
+            outputCols=list(cut),
             splitsArray=[[-math.inf, *axis.edges, math.inf] for axis in cut.values()],
         ).transform(rows)
-    slots = {}
-    for feature, axis in axes.items():
-        if feature in cut:
-            place = F.col(slot_name(feature))
-        elif isinstance(axis, CategoryAxis):
-            place = F.array_position(constant_array(axis.categories, "string"), F.col(feature))
-        else:
-            place = F.when(F.isnotnull(feature), 0)
-        slots[slot_name(feature)] = F.coalesce(place.cast("int") + 1, F.lit(0))
-    return rows.withColumns(slots)
+    return rows.withColumns({name: F.expr(f"coalesce(int(`{name}`) + 1, 0)") for name in (*places, *cut)})

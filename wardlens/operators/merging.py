@@ -6,6 +6,9 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.operators.lookups import broadcast_if_small
+from wardlens.staging import materialize
+
 
 def stack_labelled(tables: Mapping[str | int, DataFrame], label: str) -> DataFrame:
     """All rows of ``tables``, led by a column ``label`` with each table's key. Columns go by name; absent is null."""
@@ -33,5 +36,12 @@ def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str], tolerance
     return merged.select(*(name if name in keys else f"_row.{name}" for name in stored.columns), "outcome")
 
 
+def rows_of_touched_groups(rows: DataFrame, changes: DataFrame, keys: Sequence[str], year: str) -> DataFrame:
+    """The rows whose ``keys`` occur in ``changes``. One key is a ``year``, by which stored partitions are pruned."""
+    touched = materialize(changes.select(*keys).dropna().distinct())
+    years = [row[year] for row in touched.select(year).distinct().collect()]
+    return rows.where(F.col(year).isin(years)).join(broadcast_if_small(touched), list(keys), "left_semi")
+
+
 def _moved(old: Column, new: Column, tolerance: float) -> Column:
     return (old.isNull() != new.isNull()) | (F.abs(new - old) > tolerance)

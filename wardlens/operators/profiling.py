@@ -57,21 +57,20 @@ def distinct_counts(rows: DataFrame) -> DataFrame:
 def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     """Per column: ``column_name``, the exact ``non_null_count`` and an ``approx_distinct`` count from a sketch."""
     # Sketching the hash admits doubles, and empty text, which the sketch itself would pass over.
-    hashes = F.array(*(F.expr(f"nvl2(`{name}`, xxhash64(`{name}`), NULL)") for name in rows.columns))
-    estimates = (
-        rows.select((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"), hashes.alias("hashes"))
-        .select("merge_group", F.posexplode("hashes").alias("column_no", "hash"))
-        .groupBy("column_no", "merge_group")
-        .agg(F.count("hash").alias("filled"), F.hll_sketch_agg("hash", _SKETCH_BITS).alias("sketch"))
-        .groupBy("column_no")
-        .agg(
-            F.sum("filled").alias("non_null_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
-        )
+    partials, filled, estimates = [], [], []
+    for number, name in enumerate(rows.columns):
+        sketch = f"hll_sketch_agg(nvl2(`{name}`, xxhash64(`{name}`), NULL), {_SKETCH_BITS})"
+        partials += [F.expr(f"count(`{name}`) AS filled_{number}"), F.expr(f"{sketch} AS sketch_{number}")]
+        filled.append(F.expr(f"coalesce(sum(filled_{number}), 0)"))
+        estimates.append(F.expr(f"hll_sketch_estimate(hll_union_agg(sketch_{number}))"))
+    return (
+        rows.withColumn("_merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("_merge_group")
+        .agg(*partials)
+        .agg(F.array(*filled).alias("filled"), F.array(*estimates).alias("estimates"))
+        .select("estimates", F.posexplode("filled").alias("column_no", "non_null_count"))
+        .select(_column_name(rows), "non_null_count", F.get("estimates", "column_no").alias("approx_distinct"))
     )
-    every_column = rows.sparkSession.range(0, len(rows.columns), numPartitions=1).selectExpr("int(id) AS column_no")
-    profile = every_column.join(estimates, "column_no", "left").fillna(0)
-    return profile.select(_column_name(rows), "non_null_count", "approx_distinct")
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

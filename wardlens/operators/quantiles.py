@@ -12,18 +12,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.lookups import attach, broadcast_if_small
+from wardlens.operators.lookups import broadcast_if_small
 from wardlens.staging import materialize
 
 # The most values of one group that a task is asked to hold.
 GROUP_LIMIT = 50_000
 
-# Up to this many crowded groups are picked out by a broadcast list; beyond it, all groups are treated as crowded.
+# Once a pass is needed, it also narrows the groups of at least this share of the limit, which shrinks its tally.
+_WORTHWHILE_SHARE = 0.02
+
+# Up to this many such groups are picked out by a broadcast list; beyond that, every group is narrowed.
 _LISTED_GROUPS = 100_000
 
 # Buckets per doubling in successive passes. A bucket of 2**-42 doublings holds about a thousand different doubles.
 _MEDIAN_RESOLUTIONS = (2**6, 2**18, 2**30, 2**42)
-_EDGE_RESOLUTIONS = (2**14, 2**28, 2**42, None)
+_EDGE_RESOLUTIONS = (2**18, 2**30, 2**42, None)
 
 
 def median_by(
@@ -52,17 +55,22 @@ def median_by(
         F.col(value).cast("double").alias("value"),
         (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("weight"),
     )
+    tallied = weight is not None
     if largest_group is None or largest_group > group_limit:
         for resolution in _MEDIAN_RESOLUTIONS:
-            crowded = _rows_of_crowded_groups(values, keys, group_limit)
+            crowded = _rows_to_narrow(values, keys, group_limit)
             if crowded is None:
                 break
             values = materialize(_clamped_tally(values, keys, _middle_ranges(crowded, keys, resolution)))
-    return values.groupBy(*keys).agg(
-        F.expr("coalesce(sum(weight), 0) AS row_count"),
-        F.expr("coalesce(sum(weight) FILTER (WHERE value IS NOT NULL), 0) AS value_count"),
-        F.expr("percentile(value, 0.5, weight)").alias(alias),
-    )
+            tallied = True
+
+    # No group exceeds the limit any more. Sorting a short list is several times cheaper than a percentile's hash map.
+    groups = values.groupBy(*keys)
+    counts = [F.expr("sum(weight) AS row_count"), F.expr("sum(nvl2(value, weight, 0)) AS value_count")]
+    if tallied:
+        return groups.agg(*counts, F.expr("percentile(value, 0.5, weight)").alias(alias))
+    middle = F.expr("get(sorted, int((value_count - 1) div 2)) / 2 + get(sorted, int(value_count div 2)) / 2")
+    return groups.agg(*counts, F.expr("sort_array(collect_list(value)) AS sorted")).withColumn(alias, middle).drop("sorted")
 
 
 def quantile_edges(rows: DataFrame, keys: Sequence[str], value: str, parts: int, rank_error: float) -> DataFrame:
@@ -83,11 +91,11 @@ def quantile_edges(rows: DataFrame, keys: Sequence[str], value: str, parts: int,
             buckets = _histogram(values, keys, resolution).withColumn("value_count", F.sum("size").over(group))
         buckets = materialize(buckets)
         settled.append(buckets.where(~too_full).drop("sign", "step"))
-        unsettled = buckets.where(too_full).select(_identity([*keys, "sign", "step"]), "value_count")
+        unsettled = buckets.where(too_full).select(*keys, "sign", "step", "value_count")
         if unsettled.isEmpty():
             break
-        values = values.select(*keys, "value", "weight", _identity([*keys, *_bucket(resolution)]))
-        values = values.join(broadcast_if_small(unsettled), "identity")
+        values = values.select(*keys, "value", "weight", *_bucket(resolution))
+        values = _join_groups(values, broadcast_if_small(unsettled), [*keys, "sign", "step"], "inner")
 
     # Edge k is the value of rank ceil(k * n / parts), so each bucket knows from its ranks which edges it holds.
     return (
@@ -104,34 +112,32 @@ def quantile_edges(rows: DataFrame, keys: Sequence[str], value: str, parts: int,
     )
 
 
-def _rows_of_crowded_groups(values: DataFrame, keys: Sequence[str], group_limit: int) -> DataFrame | None:
-    """The rows of every group that exceeds the limit, or None if no group does."""
-    oversized = values.groupBy(*keys).count().where(F.col("count") > group_limit).select(_identity(keys))
-    listed = oversized.take(_LISTED_GROUPS + 1)
-    if not listed:
+def _rows_to_narrow(values: DataFrame, keys: Sequence[str], group_limit: int) -> DataFrame | None:
+    """The rows of the large groups, or None if no group exceeds the limit."""
+    large = values.groupBy(*keys).count().where(F.col("count") > group_limit * _WORTHWHILE_SHARE)
+    listed = large.orderBy(F.desc("count")).limit(_LISTED_GROUPS + 1).toArrow()
+    if listed.num_rows == 0 or listed["count"][0].as_py() <= group_limit:
         return None
-    if len(listed) > _LISTED_GROUPS:
+    if listed.num_rows > _LISTED_GROUPS:
         return values
-    crowded = values.sparkSession.createDataFrame(listed, oversized.schema)
-    return values.select("*", _identity(keys)).join(F.broadcast(crowded), "identity", "left_semi")
+    return _join_groups(values, F.broadcast(values.sparkSession.createDataFrame(listed, large.schema)), keys, "left_semi")
 
 
 def _middle_ranges(values: DataFrame, keys: Sequence[str], resolution: int) -> DataFrame:
     """Per group, the ``low`` and ``high`` end of the one or two buckets that hold its middle pair."""
-    ranges = (
+    return materialize(
         _with_rank_offset(_histogram(values, keys, resolution), keys)
         .withColumn("total", F.sum("size").over(Window.partitionBy(*keys)))
         .where("2 * below <= total AND 2 * (below + size) >= total")
         .groupBy(*keys)
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))
     )
-    return materialize(ranges.select(_identity(keys), "low", "high"))
 
 
 def _clamped_tally(values: DataFrame, keys: Sequence[str], ranges: DataFrame) -> DataFrame:
     """Weights per distinct value, after values outside their group's range have been moved to its nearer end."""
     return (
-        attach(values.select("*", _identity(keys)), ranges, ["identity"])
+        _join_groups(values, broadcast_if_small(ranges), keys, "left")
         .withColumn("value", F.expr("CASE WHEN value < low THEN low WHEN value > high THEN high ELSE value END"))
         .groupBy(*keys, "value")
         .agg(F.sum("weight").alias("weight"))
@@ -158,6 +164,8 @@ def _with_rank_offset(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
     return buckets.withColumn("below", F.sum("size").over(upwards) - F.col("size"))
 
 
-def _identity(keys: Sequence[str | Column]) -> Column:
-    """The keys as one struct, which as a join key also matches null with null."""
-    return F.struct(*keys).alias("identity")
+def _join_groups(values: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` as grouping compares them, with null equal to null."""
+    renamed = {key: f"_group_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]
+    return values.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import EVENT_FLAGS, WARD, YEAR
-from wardlens.functions.numeric import flag
 from wardlens.operators.lookups import attach
 from wardlens.study import PHASES
 
@@ -20,17 +19,17 @@ def phase_years(calendar: DataFrame) -> DataFrame:
 def flag_starts(calendar: DataFrame) -> DataFrame:
     """One row per ward with the struct ``flag_starts``: for each event flag, the year from which it is set."""
     starts = (
-        F.min(F.expr(f"if(calendar_name = '{event}' AND event_type = '{phase}', event_year, NULL)")).alias(name)
+        F.expr(f"min(if(calendar_name = '{event}' AND event_type = '{phase}', event_year, NULL)) AS {name}")
         for name, (event, phase) in EVENT_FLAGS.items()
     )
     return calendar.groupBy(WARD).agg(F.struct(*starts).alias(FLAG_STARTS))
 
 
-def flags_in(year: Column) -> dict[str, Column]:
-    """The event flags of a row that has ``flag_starts``: 1 from the first year of a phase on, otherwise 0."""
-    return {name: flag(year >= F.col(f"{FLAG_STARTS}.{name}")) for name in EVENT_FLAGS}
+def event_flags() -> dict[str, Column]:
+    """The flags of a row that has a year and ``flag_starts``: 1 from the first year of a phase on, otherwise 0."""
+    return {name: F.expr(f"if({YEAR} >= {FLAG_STARTS}.{name}, 1L, 0L)") for name in EVENT_FLAGS}
 
 
 def add_event_flags(rows: DataFrame, starts: DataFrame) -> DataFrame:
     """Set the event flags of rows with a ward and a year, replacing any they have."""
-    return attach(rows, starts, [WARD]).withColumns(flags_in(F.col(YEAR))).drop(FLAG_STARTS)
+    return attach(rows, starts, [WARD]).withColumns(event_flags()).drop(FLAG_STARTS)

@@ -8,6 +8,7 @@ from wardlens.columns import BASE_COLUMNS, DISTANCE, FEATURE_COLUMNS, STATION, W
 from wardlens.operators.lookups import attach, require_unique
 from wardlens.plans.events import add_event_flags, flag_starts
 from wardlens.plans.prices import add_lags, ward_year_medians, with_trading_lags, with_unit_price
+from wardlens.session import keep_wide_stages_compiled
 from wardlens.staging import concurrently, materialize
 
 # Lookup -> the columns of a sale that it is matched on.
@@ -60,11 +61,13 @@ class Market:
         stations: DataFrame,
         calendar: DataFrame,
     ) -> "Market":
-        """Work out the two lookups that are aggregates of large tables, once for everything that follows."""
-        ward_years, facilities = concurrently(
+        """Work out the three lookups that derive from large tables, once for everything that follows."""
+        keep_wide_stages_compiled(sales.sparkSession)
+        ward_years, facilities, stations = concurrently(
             sales.sparkSession,
             lambda: materialize(with_trading_lags(ward_year_medians(with_unit_price(sales)))),
             lambda: materialize(facilities),
+            lambda: distance_lookup(stations),
         )
         return cls(sales, guests, residents, facilities, stations, flag_starts(calendar), ward_years)
 
@@ -83,6 +86,11 @@ class Market:
         return self.enrich(self.sales)
 
 
-def add_distance(rows: DataFrame, stations: DataFrame) -> DataFrame:
+def distance_lookup(stations: DataFrame) -> DataFrame:
+    """Just the distance of each station, materialized so that its true size decides how it is joined."""
+    return materialize(stations.select(STATION, DISTANCE))
+
+
+def add_distance(rows: DataFrame, distances: DataFrame) -> DataFrame:
     """Add the distance from each row's station to the venue; null for a station that is unknown or unresolved."""
-    return attach(rows, stations.select(STATION, DISTANCE), [STATION])
+    return attach(rows, distances, [STATION])

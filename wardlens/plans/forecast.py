@@ -6,20 +6,20 @@ year, scored on a table with one row per ward; and the few pair terms that mix t
 that puts all years of a property in its row, so neither indexes nor year-on-year changes need a shuffle by property.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import AREA, EVENT_FLAGS, LAGS, MEDIAN_PRICE, UNIT_PRICE, WARD, YEAR
 from wardlens.functions.numeric import constant_array
-from wardlens.model.additive import AdditiveModel, own_slot, total_of
+from wardlens.model.additive import AdditiveModel, contributions_of, name_among, own_slot, total_of
 from wardlens.model.axes import slot_name
 from wardlens.operators.lookups import attach
 from wardlens.operators.quantiles import median_by
 from wardlens.plans import scenario
-from wardlens.plans.events import flags_in
+from wardlens.plans.events import event_flags
 from wardlens.plans.features import Market
 from wardlens.staging import concurrently, materialize
 from wardlens.study import FORECAST_YEARS, Years
@@ -46,6 +46,10 @@ class Forecast:
         year = (F.col("step") + self.years.first).cast("bigint").alias("forecast_year")
         return self.rows.select(*kept, values).select(*kept, year, name)
 
+    def materialized(self) -> "Forecast":
+        """The same forecast computed once, for summaries that pass over it several times."""
+        return replace(self, rows=materialize(self.rows))
+
     def predictions(self, *kept: str) -> DataFrame:
         return self.by_year(*kept, prediction=lambda year: F.col(prediction_column(year)))
 
@@ -92,20 +96,16 @@ class Forecaster:
         if not {before, after} <= set(self._years.each()):
             raise ValueError(f"Both years must lie between {self._years.first} and {self._years.last}")
         wards = self._wards_through(max(before, after) - 1)
-        rows = self._properties_in(sorted({before, after}), wards, follow_history=True)
-
-        def contributions(year: int) -> Column:
-            return F.array(*(term.contribution(_slots_in(year)) for term in self._changing_terms)).cast("array<double>")
-
-        names = constant_array((term.name for term in self._changing_terms), "string")
+        rows = self._with_states(self._ward_states(wards, {before, after}, follow_history=True), {before, after})
+        earlier, later = (contributions_of(self._changing_terms, _slots_from(f"in_{year}")) for year in (before, after))
         return (
-            rows.select(*self._carried, contributions(before).alias("before"), contributions(after).alias("after"))
-            .select(*self._carried, "after", F.posexplode("before").alias("term_no", "contribution_before"))
+            rows.withColumn("later", later)
+            .select(*self._carried, "later", F.posexplode(earlier).alias("term_no", "contribution_before"))
             .select(
                 *self._carried,
-                F.get(names, "term_no").alias("term"),
+                name_among(self._changing_terms, "term_no"),
                 "contribution_before",
-                F.get("after", "term_no").alias("contribution_after"),
+                F.get("later", "term_no").alias("contribution_after"),
             )
             .withColumn("contribution_change", F.expr("contribution_after - contribution_before"))
             .where("contribution_change != 0")
@@ -135,33 +135,38 @@ class Forecaster:
     def _wards_through(self, last_year: int) -> DataFrame:
         """The ward table with its history carried forward. Predictions never replace the last observed median."""
         wards = self._wards
+        unit_price = F.try_divide(self._prediction("state"), F.col(AREA)).alias(UNIT_PRICE)
         for year in range(self._years.first + 1, last_year + 1):
-            rows = self._properties_in([year], wards, follow_history=True)
-            unit_prices = rows.select(WARD, F.try_divide(self._prediction(year), F.col(AREA)).alias(UNIT_PRICE))
+            states = self._ward_states(wards, [year], follow_history=True)
+            unit_prices = attach(self._properties, states, [WARD]).select(WARD, unit_price)
             medians = median_by(unit_prices, [WARD], UNIT_PRICE, MEDIAN_PRICE, largest_group=self._largest_ward)
             history = F.expr(f"map_concat(history, map({year}L, {MEDIAN_PRICE}))")
             wards = materialize(attach(medians, wards, [WARD]).withColumn("history", history).select(*wards.columns))
         return wards
 
-    def _properties_in(self, years: Sequence[int], wards: DataFrame, follow_history: bool) -> DataFrame:
-        """The properties with one struct ``in_<year>`` per year: their ward's slots and the sum of its terms."""
-        year = F.col(YEAR)
-        lags = {name: F.col("history")[year - back] for name, back in LAGS.items()} if follow_history else {}
-        dated = wards.withColumn(YEAR, F.explode(constant_array(years, "bigint"))).withColumns({**flags_in(year), **lags})
+    def _ward_states(self, wards: DataFrame, years: Iterable[int], follow_history: bool) -> DataFrame:
+        """Per ward and year, a ``state``: the slots of the features its properties share and the sum of their terms."""
+        lags = {name: F.expr(f"history[{YEAR} - {back}]") for name, back in LAGS.items()} if follow_history else {}
+        dated = wards.withColumn(YEAR, F.explode(constant_array(years, "bigint"))).withColumns({**event_flags(), **lags})
         slots = [slot_name(feature) for feature in WARD_YEAR_FEATURES if feature in self._model.axes]
         state = F.struct(total_of(self._ward_terms).alias("ward_part"), *slots).alias("state")
-        states = self._model.with_slots(dated, WARD_YEAR_FEATURES).select(WARD, YEAR, state)
-        columns = (F.expr(f"first(state) FILTER (WHERE {YEAR} = {each}) AS in_{each}") for each in years)
+        return self._model.with_slots(dated, WARD_YEAR_FEATURES).select(WARD, YEAR, state)
+
+    def _with_states(self, states: DataFrame, years: Iterable[int]) -> DataFrame:
+        """The properties with their ward's state in each year as ``in_<year>``."""
+        columns = (F.expr(f"first(state) FILTER (WHERE {YEAR} = {year}) AS in_{year}") for year in years)
         return attach(self._properties, states.groupBy(WARD).agg(*columns), [WARD])
 
-    def _prediction(self, year: int) -> Column:
-        return F.expr(f"own_part + in_{year}.ward_part") + total_of(self._mixed_terms, _slots_in(year))
+    def _prediction(self, state: str) -> Column:
+        return F.expr(f"own_part + {state}.ward_part") + total_of(self._mixed_terms, _slots_from(state))
 
     def _forecast(self, wards: DataFrame, follow_history: bool) -> Forecast:
-        rows = self._properties_in(self._years.each(), wards, follow_history)
-        predictions = (self._prediction(year).alias(prediction_column(year)) for year in self._years.each())
+        years = self._years.each()
+        rows = self._with_states(self._ward_states(wards, years, follow_history), years)
+        predictions = (self._prediction(f"in_{year}").alias(prediction_column(year)) for year in years)
         return Forecast(rows.select(*self._carried, WARD, *predictions), self._years, self._largest_ward)
 
 
-def _slots_in(year: int) -> Callable[[str], Column]:
-    return lambda feature: F.col(f"in_{year}.{slot_name(feature)}") if feature in WARD_YEAR_FEATURES else own_slot(feature)
+def _slots_from(state: str) -> Callable[[str], str]:
+    """Where a term finds its slots: those of shared features in the struct ``state``, the others in the row."""
+    return lambda feature: f"{state}.{own_slot(feature)}" if feature in WARD_YEAR_FEATURES else own_slot(feature)

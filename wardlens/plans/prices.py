@@ -82,7 +82,7 @@ def filled_panel(cells: DataFrame, key: str, calendar_cells: DataFrame | None =
     return interpolate_linear(panel, [key], PERIOD, MEDIAN_PRICE, "filled_price")
 
 
-def approx_quarter_medians(priced: DataFrame, accuracy: int = 1000) -> DataFrame:
+def approx_quarter_medians(priced: DataFrame, accuracy: int = 500) -> DataFrame:
     """Quarterly medians of every ward and the city in one pass, off by at most ``1 / accuracy`` in rank."""
     return (
         dated(priced.where(F.isnotnull(UNIT_PRICE)))

@@ -9,7 +9,7 @@ from wardlens.columns import DISTANCE, MEDIAN_PRICE, PERIOD, SERIES, STATION, UN
 from wardlens.operators import series
 from wardlens.operators.decomposition import decompose
 from wardlens.operators.profiling import correlation_by
-from wardlens.plans.features import add_distance
+from wardlens.plans.features import add_distance, distance_lookup
 from wardlens.plans.prices import dated, filled_panel, quarterly_medians
 from wardlens.staging import materialize
 from wardlens.study import CITY, EVENT_QUARTERS, GROUNDBREAKING_QUARTER, HOST_WARD, MILESTONES, UNCHOSEN_WARD
@@ -87,14 +87,14 @@ def station_growth_vs_city(priced: DataFrame, stations: DataFrame) -> DataFrame:
         growth.where("growth_pct IS NOT NULL")
         .join(cells.groupBy(SERIES).agg(F.sum("sale_count").alias("sale_count")), SERIES)
         .withColumnRenamed(SERIES, STATION)
-        .transform(add_distance, stations)
+        .transform(add_distance, distance_lookup(stations))
         .select(STATION, "sale_count", DISTANCE, "growth_pct", (F.col("growth_pct") - city_growth).alias("excess_points"))
     )
 
 
 def distance_price_correlation(priced: DataFrame, stations: DataFrame) -> DataFrame:
     """How strongly unit prices go with the distance from the venue, quarter by quarter."""
-    return correlation_by(add_distance(dated(priced), stations), [PERIOD], DISTANCE, UNIT_PRICE)
+    return correlation_by(add_distance(dated(priced), distance_lookup(stations)), [PERIOD], DISTANCE, UNIT_PRICE)
 
 
 def _medians_with_city(priced: DataFrame, place: Column) -> DataFrame:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.columns import SALE_SCHEMA
 from wardlens.plans.stations import STATION_SCHEMA
 from wardlens.queries import inputs
 from wardlens.sources.dataset import read_table, table_path
@@ -16,12 +15,9 @@ BACKFILL_BATCHES = 3
 
 def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver sales table after every sale file has been picked up from an inbox."""
-    work = scratch_folder(spark, "stream")
     inbox = inputs.delivered_folder(spark, data_dir, "transaction_files")
     batch_size = files_per_batch(read_table(spark, data_dir, "transaction_files").count(), BACKFILL_BATCHES)
-    catch_up(ingest.append_raw_sales(spark, inbox, f"{work}/raw", batch_size), f"{work}/raw-progress")
-    catch_up(ingest.append_silver_sales(spark, f"{work}/raw", f"{work}/silver"), f"{work}/silver-progress")
-    return spark.read.schema(SALE_SCHEMA).parquet(f"{work}/silver")
+    return ingest.pick_up_new_files(spark, inbox, scratch_folder(spark, "stream"), batch_size)
 
 
 def stream_ward_quarter_medians(spark: SparkSession, data_dir: str) -> DataFrame:

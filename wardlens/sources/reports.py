@@ -39,9 +39,9 @@ class Report:
         draft = ClusterPath(spark, folder) / f"_draft-{uuid.uuid4().hex}"
         try:
             csv_writer(titled).save(str(draft))
+            (part,) = (name for name in draft.child_names() if name.startswith("part-"))
+            (draft / part).rename_over(target)
         finally:
-            draft.discard_at_exit()
-        (part,) = (name for name in draft.child_names() if name.startswith("part-"))
-        (draft / part).rename_over(target)
+            draft.discard()
         written = spark.read.schema(titled.schema).options(**CSV_READ_OPTIONS).csv(str(target))
         return written.toDF(*self.headers).select(*rows.columns)

@@ -5,12 +5,15 @@ import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.filesystem import ClusterPath
 
+_stages_of_block: ContextVar[list[ClusterPath] | None] = ContextVar("stages_of_block", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back on a temporary one."""
@@ -36,19 +39,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     with the input, and lets later passes read only the columns they need.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
-    rows.write.parquet(folder)
-    ClusterPath(spark, folder).discard_at_exit()
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = ClusterPath(spark, scratch_folder(spark, "stage"))
+    rows.write.parquet(str(folder))
+    folder.discard_at_exit()
+    if (made := _stages_of_block.get()) is not None:
+        made.append(folder)
+    return spark.read.schema(rows.schema).parquet(str(folder))
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the length of a block. Their lineage stays, so lost blocks are recomputed."""
+def temporary_stages() -> Iterator[None]:
+    """Remove whatever the block materializes as soon as it ends, so that a long-lived application piles nothing up."""
+    made = []
+    outer = _stages_of_block.set(made)
     try:
-        yield rows.persist()
+        yield
     finally:
-        rows.unpersist()
+        _stages_of_block.reset(outer)
+        for folder in made:
+            folder.discard()
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
@@ -57,5 +66,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     The steps inherit the caller's job group and tags. If one fails, the others still finish before its error is raised.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

@@ -1,7 +1,5 @@
 """Enriching sales as they arrive."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -37,5 +35,4 @@ def score_arrivals(arrivals: DataFrame, market: Market, model: AdditiveModel, fo
 
     The stream has no state, and the file sink admits each batch once.
     """
-    prepared = replace(market, stations=materialize(market.stations))
-    return price_gaps(model, prepared.enrich(clean_sales(arrivals))).writeStream.format("parquet").option("path", folder)
+    return price_gaps(model, market.enrich(clean_sales(arrivals))).writeStream.format("parquet").option("path", folder)

@@ -4,12 +4,14 @@ Both write through Spark's file sink, whose log admits each batch once. The seco
 is parsed once and a sale has the same id in both.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from wardlens.columns import SALE_SCHEMA
 from wardlens.plans.cleaning import clean_sales
 from wardlens.plans.ingest import RAW_SALE_COLUMNS, raw_sales
 from wardlens.sources.files import stream_options, watch_folder
+from wardlens.streaming.runner import catch_up
 
 _RAW_FILES_PER_BATCH = 10_000
 
@@ -24,3 +26,11 @@ def append_silver_sales(spark: SparkSession, raw_folder: str, silver_folder: str
     reader = spark.readStream.schema(", ".join(f"{name} string" for name in RAW_SALE_COLUMNS))
     raw = reader.options(**stream_options(_RAW_FILES_PER_BATCH)).parquet(raw_folder)
     return clean_sales(raw).writeStream.format("parquet").option("path", silver_folder)
+
+
+def pick_up_new_files(spark: SparkSession, inbox: str, root: str, files_per_batch: int) -> DataFrame:
+    """Bring the tables ``raw`` and ``silver`` under ``root`` up to date with ``inbox``, and return the silver one."""
+    raw, silver = f"{root}/raw", f"{root}/silver"
+    catch_up(append_raw_sales(spark, inbox, raw, files_per_batch), f"{raw}-progress")
+    catch_up(append_silver_sales(spark, raw, silver), f"{silver}-progress")
+    return spark.read.schema(SALE_SCHEMA).parquet(silver)

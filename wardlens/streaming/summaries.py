@@ -8,12 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.columns import QUARTER, UNIT_PRICE, WARD, YEAR
 from wardlens.functions.quarters import quarter_start
-from wardlens.operators.lookups import broadcast_if_small
-from wardlens.operators.merging import upsert
+from wardlens.operators.merging import rows_of_touched_groups, upsert
 from wardlens.plans.cleaning import clean_sales
 from wardlens.plans.prices import median_prices, with_unit_price
 from wardlens.sources.versions import VersionedFolder
-from wardlens.staging import cached
+from wardlens.staging import materialize, temporary_stages
 
 # A sale is late once the quarter after its own has ended.
 LATE_AFTER_MONTHS = 6
@@ -29,19 +28,19 @@ def ward_quarter_medians(arrivals: DataFrame, table: VersionedFolder, tally_fold
     is run again appends the same rows under the same number, and they are counted once.
     """
 
+    @temporary_stages()
     def revise(batch: DataFrame, batch_no: int) -> None:
-        counted = batch.groupBy(*_WARD_QUARTER, UNIT_PRICE).agg(
-            F.count("*").alias("sales"), F.max("received_at").alias("received_at")
+        fresh = materialize(
+            batch.groupBy(*_WARD_QUARTER, UNIT_PRICE)
+            .agg(F.count("*").alias("sales"), F.max("received_at").alias("received_at"))
+            .withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         )
-        with cached(counted.withColumn("batch_no", F.lit(batch_no).cast("bigint"))) as fresh:
-            fresh.write.parquet(tally_folder, mode="append", partitionBy=YEAR)
-            with cached(fresh.select(*_WARD_QUARTER).distinct()) as touched:
-                years = [row[YEAR] for row in touched.select(YEAR).distinct().collect()]
-                tally = batch.sparkSession.read.schema(fresh.schema).parquet(tally_folder).where(F.col(YEAR).isin(years))
-                tally = tally.join(broadcast_if_small(touched), _WARD_QUARTER, "left_semi")
-                medians = median_prices(tally.distinct(), _WARD_QUARTER, weight="sales").drop("priced_count")
-                latest = tally.groupBy(*_WARD_QUARTER).agg(F.max("received_at").alias("last_received_at"))
-                _upsert_into(table, medians.join(latest, _WARD_QUARTER), _WARD_QUARTER)
+        fresh.write.parquet(tally_folder, mode="append", partitionBy=YEAR)
+        whole_tally = batch.sparkSession.read.schema(fresh.schema).parquet(tally_folder)
+        tally = rows_of_touched_groups(whole_tally, fresh, _WARD_QUARTER, YEAR)
+        medians = median_prices(tally.distinct(), _WARD_QUARTER, weight="sales").drop("priced_count")
+        latest = tally.groupBy(*_WARD_QUARTER).agg(F.max("received_at").alias("last_received_at"))
+        _upsert_into(table, medians.join(latest, _WARD_QUARTER), _WARD_QUARTER)
 
     sales = with_unit_price(clean_sales(arrivals, "received_at")).where(F.isnotnull(YEAR))
     return sales.select(*_WARD_QUARTER, UNIT_PRICE, "received_at").writeStream.foreachBatch(revise)
