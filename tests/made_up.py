@@ -28,8 +28,9 @@ _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 def arrow_table(kind: str, rows: list[dict | tuple]) -> pa.Table:
     """Rows of one of the input tables; columns that a row leaves out are null."""
-    schema = pa.schema((name, _ARROW_TYPES[kind]) for name, kind in map(str.split, SCHEMAS[kind].split(",")))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    schema = pa.schema((name, _ARROW_TYPES[ddl]) for name, ddl in map(str.split, SCHEMAS[kind].split(",")))
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(named, schema)
 
 
 def table(spark: SparkSession, kind: str, rows: list[dict | tuple]) -> DataFrame:
@@ -47,7 +48,7 @@ def folder(path: Path, contents: dict[str, bytes]) -> str:
     return str(path)
 
 
-def sale(ward: str = "北区", year: int = 2020, quarter: int = 1, price: object = 30_000_000, area: object = 60, **raw) -> dict:
+def sale(ward="北区", year=2020, quarter=1, price=30_000_000, area=60, **raw) -> dict:
     """A raw city sale; ``raw`` sets any column directly."""
     return {
         "municipality": f"大阪市{ward}",
@@ -113,7 +114,7 @@ def reply(station: str, *places: tuple[object, object], status: str = "OK") -> t
 
 
 def model_cells(*cells: tuple) -> list[dict]:
-    """Model rows from a score and up to two tests each: (feature, low, high), (feature, text) or (feature,) for null."""
+    """Model rows from a score and up to two tests: (feature, low, high), (feature, text) or (feature,) for null."""
     rows = []
     for number, (score, *tests) in enumerate(cells, start=1):
         row = {"cell_id": number, "term": " & ".join(test[0] for test in tests) or "intercept", "score": float(score)}

@@ -22,7 +22,13 @@ CASES = {
     ),
     "time_to_station": (
         ["time_to_station", "time_range_write_flag", "time_no_max_limit_flag"],
-        {"7": (7, 0, 0), "30分～60分": (45, 1, 0), "2H\N{WAVE DASH}": (135, 1, 1), "5～9": (None, 1, 0), None: (None, 0, 0)},
+        {
+            "7": (7, 0, 0),
+            "30分～60分": (45, 1, 0),
+            "2H\N{WAVE DASH}": (135, 1, 1),
+            "5～9": (None, 1, 0),
+            None: (None, 0, 0),
+        },
     ),
     "transaction_period": (
         ["transaction_year", "transaction_quarter"],
@@ -63,7 +69,8 @@ def test_two_resident_names_that_clean_to_one_fail_the_base_table(spark, tmp_pat
 def test_only_whole_valid_replies_resolve(spark):
     # These replies are deliberately damaged for the test.
     search, valid = reply("良", (1, 0), (50, 50))
-    damaged = [valid + "}", valid + " x", f"{valid},{valid}", f"[{valid}]", valid[:-1], valid.replace('"', "'"), "", "true"]
+    damaged = [valid + "}", valid + " x", f"{valid},{valid}", f"[{valid}]", valid[:-1]]
+    damaged += [valid.replace('"', "'"), "", "true"]
     replies = [reply("夢洲", (0, 0)), (search, valid), reply("空"), reply("真", (True, 1)), reply("無", (None, 1))]
     replies += [(f"壊{number}駅, 大阪府", text) for number, text in enumerate(damaged)] + [("良駅,大阪府", valid)]
     resolved = stations.geocoded_stations(made_up.table(spark, "geocode_replies", replies))

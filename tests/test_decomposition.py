@@ -7,7 +7,7 @@ from wardlens.operators.decomposition import QUARTERLY, StlSettings, decompose
 
 
 def decomposed(spark, series: dict, settings=QUARTERLY):
-    rows = [(key, time, value) for key, values in series.items() for time, value in enumerate(np.asarray(values).tolist())]
+    rows = [(key, time, value) for key in series for time, value in enumerate(np.asarray(series[key]).tolist())]
     panel = spark.createDataFrame(rows[::-1], "key string, time int, value double")
     parts = decompose(panel, ["key"], "time", "value", settings).orderBy("time").toPandas()
     return dict(iter(parts.groupby("key")))
@@ -25,7 +25,8 @@ def point_by_point_stl(values, settings):
     trend = np.zeros(len(values))
     for _ in range(settings.passes):
         extended = range(-period, len(values) + period)
-        cycle = [loess_at((values - trend)[t % period :: period], t // period, settings.seasonal_window) for t in extended]
+        seasons = [(values - trend)[season::period] for season in range(period)]
+        cycle = [loess_at(seasons[t % period], t // period, settings.seasonal_window) for t in extended]
         level = cycle
         for width in (period, period, 3):
             level = np.convolve(level, np.ones(width) / width, "valid")

@@ -1,12 +1,14 @@
 """Scenarios, and forecasts with models small enough to follow by hand."""
 
+from itertools import product
+
 import pandas as pd
 import pytest
 
 from tests import made_up
 from tests.made_up import model_cells, numbered, sale
 from tests.support import by_sql, cell_by_cell, rows_of
-from wardlens.columns import EVENT_FLAGS
+from wardlens.columns import EVENT_FLAGS, FROZEN_COLUMNS
 from wardlens.jobs import publishing
 from wardlens.plans import outlook, scenario
 from wardlens.plans.forecast import Forecast, Forecaster
@@ -18,18 +20,19 @@ from wardlens.study import Years
 @pytest.fixture(scope="module")
 def compounding(spark, tmp_path_factory) -> Forecaster:
     """Flats of one square metre, sold at 100 in 2024 and 200 in 2025, and a model of last year's median plus ten."""
+    steps = ((lag + 10, ("median_price_1year_ago", lag, lag + 1)) for lag in range(100, 300, 10))
     data_dir = made_up.write_awkward_dataset(
         tmp_path_factory.mktemp("compounding"),
         raw_transactions=numbered([sale(year=2024, price=100, area=1), sale(year=2025, price=200, area=1)]),
-        price_model_terms=model_cells(*((lag + 10, ("median_price_1year_ago", lag, lag + 1)) for lag in range(100, 300, 10))),
+        price_model_terms=model_cells(*steps),
     )
     return Forecaster(*inputs.market_and_model(spark, data_dir))
 
 
 def test_predictions_feed_later_lags_but_never_replace_the_observed_year(compounding):
     assert rows_of(compounding.recursive().rows) == [("北区", 110, 210, 220, 230, 240, 250)] * 2
-    history = rows_of(compounding.median_history().where("history_year BETWEEN 2023 AND 2026"))
-    assert history == [("北区", 2023, False, None), ("北区", 2024, False, 100), ("北区", 2025, False, 200), ("北区", 2026, True, 210)]
+    history = compounding.median_history().where("history_year BETWEEN 2023 AND 2026").drop("municipality")
+    assert rows_of(history) == [(2023, False, None), (2024, False, 100), (2025, False, 200), (2026, True, 210)]
 
 
 def test_frozen_lags_give_a_flat_forecast(compounding):
@@ -56,12 +59,12 @@ def test_a_scenario_changes_only_dates_flags_and_frozen_figures(spark, awkward_d
 
     actual = table.to_pandas()
     dates = ["transaction_year", "transaction_quarter"]
-    assert set(map(tuple, actual[dates].values)) == {(year, quarter) for year in range(2026, 2031) for quarter in range(1, 5)}
+    assert set(map(tuple, actual[dates].values)) == set(product(range(2026, 2031), range(1, 5)))
     features, frozen, flags = (
         by_sql(name, awkward_data).to_pandas() for name in ("feature_table", "frozen_covariates", "ward_year_flags")
     )
     expected = (
-        features.drop(columns=["transaction_price", "price_per_sqm", *dates, *scenario.FROZEN_COLUMNS, *EVENT_FLAGS])
+        features.drop(columns=["transaction_price", "price_per_sqm", *dates, *FROZEN_COLUMNS, *EVENT_FLAGS])
         .merge(actual[["id", *dates]])
         .merge(frozen, how="left")
         .merge(flags, how="left")
@@ -79,7 +82,7 @@ def test_the_published_index_is_that_of_scoring_whole_rows_year_by_year(spark, a
     flats = scenario.scenario_table(market).drop(*EVENT_FLAGS).orderBy("id").toArrow().to_pandas()
     flags = by_sql("ward_year_flags", awkward_data).to_pandas()
     observed = by_sql("ward_year_medians", awkward_data).to_pandas()
-    history = observed.pivot(index="municipality", columns="transaction_year", values="median_price_per_sqm").to_dict("series")
+    history = dict(observed.pivot(index="municipality", columns="transaction_year", values="median_price_per_sqm"))
     ward, predictions = flats["municipality"], {}
     for year in range(2025, 2031):
         lags = {f"median_price_{back}year_ago": ward.map(history[year - back]) for back in range(1, 6)}

@@ -35,7 +35,8 @@ def test_signed_numbers(check):
 
 
 def test_decimal_numbers_exclude_what_only_a_cast_would_take(check):
-    check(decimal_number, {"34.5": 34.5, "-.5": -0.5, "135": 135.0, **dict.fromkeys(["NaN", "Infinity", "1d", "不明", ""])})
+    unreadable = ["NaN", "Infinity", "1d", "不明", ""]
+    check(decimal_number, {"34.5": 34.5, "-.5": -0.5, "135": 135.0, **dict.fromkeys(unreadable)})
 
 
 def test_leading_year(check):

@@ -55,9 +55,11 @@ def test_empty_deliveries_give_eight_empty_tables(warehouse, tmp_path):
 
 
 def test_a_sql_file_replaces_its_target_unless_it_fails(warehouse, tmp_path):
-    run(warehouse, "load", "transactions", made_up.folder(tmp_path / "in", {"2020.csv": sale_file([sale(), sale("西区")])}))
+    inbox = made_up.folder(tmp_path / "in", {"2020.csv": sale_file([sale(), sale("西区")])})
+    run(warehouse, "load", "transactions", inbox)
     target, sql_file = warehouse.silver("picked"), tmp_path / "pick.sql"
-    sql_file.write_text("SELECT municipality, ';' AS mark FROM raw_transactions WHERE municipality LIKE '%西区'; -- it's done\n", "utf-8")
+    query = "SELECT municipality, ';' AS mark FROM raw_transactions WHERE municipality LIKE '%西区'; -- it's done\n"
+    sql_file.write_text(query, "utf-8")
     for _ in range(2):
         run(warehouse, "materialize-sql", sql_file, target)
     for statement in ("SELECT raise_error('no')::string AS municipality", f"DROP TABLE {target}"):
@@ -68,7 +70,8 @@ def test_a_sql_file_replaces_its_target_unless_it_fails(warehouse, tmp_path):
 
 
 def test_a_reissue_swaps_one_year_and_can_be_repeated(spark, warehouse, tmp_path, monkeypatch):
-    jobs.store_raw_sales(warehouse, raw_sales(spark, [sale(year=2024, price=1), sale(year=None, price=2), sale(year=2025, price=3)]))
+    stored = [sale(year=2024, price=1), sale(year=None, price=2), sale(year=2025, price=3)]
+    jobs.store_raw_sales(warehouse, raw_sales(spark, stored))
     records = [sale(year=2025, price=4), sale(year=2025, price=4), sale(year=2024, price=5), sale(year=None, price=6)]
     inbox = made_up.folder(tmp_path / "in", {"2025_a.csv": sale_file(records), "2024_a.csv": sale_file(records)})
     table = warehouse.raw("transactions")
@@ -90,7 +93,9 @@ def test_a_reissue_swaps_one_year_and_can_be_repeated(spark, warehouse, tmp_path
     assert warehouse.silver("transactions").read().count() == 4
 
 
-@pytest.mark.parametrize(("year", "records", "prices"), [(2026, [sale(year=2026, price=2)], ["1", "2"]), (2025, [], [])])
+@pytest.mark.parametrize(
+    ("year", "records", "prices"), [(2026, [sale(year=2026, price=2)], ["1", "2"]), (2025, [], [])]
+)
 def test_a_reissue_can_add_a_year_or_empty_one(spark, warehouse, year, records, prices):
     jobs.store_raw_sales(warehouse, raw_sales(spark, [sale(year=2025, price=1)]))
     assert revisions.replace_reissued_year(warehouse, files(spark, {f"{year}.csv": sale_file(records)}), year)
@@ -110,14 +115,19 @@ def test_the_reissue_query_marks_only_new_rows(spark, awkward_data, year, reissu
 
 
 def test_the_last_revision_of_the_greatest_file_wins(spark, warehouse, tmp_path):
-    jobs.clean_residents(warehouse, made_up.table(spark, "raw_residents", [("北区", 1, 1, 1, 1, 2020), ("西区", 2, 2, 2, 2, 2020)]))
+    stored = [("北区", 1, 1, 1, 1, 2020), ("西区", 2, 2, 2, 2, 2020)]
+    jobs.clean_residents(warehouse, made_up.table(spark, "raw_residents", stored))
     header = "区名,男,女,計,世帯数"
     contents = {
         "2020_b.csv": utf8_file(header, *["北区,7,7,7,7"] * 9, "北区,5,,5,5"),
         "2020_a.csv": utf8_file(header, *["北区,9,9,9,9"] * 20),
         "2025_a.csv": utf8_file(header, "大阪府大阪市北区,3,3,3,3"),
     }
-    expected = [("北区", 3, 3, 3, 3, 2025, "inserted"), ("北区", 5, None, 5, 5, 2020, "updated"), ("西区", 2, 2, 2, 2, 2020, "kept")]
+    expected = [
+        ("北区", 3, 3, 3, 3, 2025, "inserted"),
+        ("北区", 5, None, 5, 5, 2020, "updated"),
+        ("西区", 2, 2, 2, 2, 2020, "kept"),
+    ]
     assert rows_of(revisions.merge_resident_revisions(warehouse, files(spark, contents))) == expected
     run(warehouse, "merge-residents", made_up.folder(tmp_path / "in", contents))
     assert rows_of(warehouse.silver("residents").read()) == [row[:-1] for row in expected]
@@ -133,7 +143,8 @@ def test_a_stored_key_held_twice_stops_the_merge(spark, warehouse):
 
 def test_a_late_sale_moves_later_lags_and_applying_it_again_changes_nothing(spark, warehouse):
     early = [sale(year=2014, price=10, area=1), sale(year=2015, price=20, area=1), sale(year=2017, price=40, area=1)]
-    sales = clean_sales(raw_sales(spark, [*early, sale(year=2015, price=30, area=1), sale(year=2018, price=50, area=1)]))
+    later = [sale(year=2015, price=30, area=1), sale(year=2018, price=50, area=1)]
+    sales = clean_sales(raw_sales(spark, early + later))
     table, late = warehouse.silver("lags"), sales.where("id >= 's00003'")
     revisions.build_ward_lags(table, sales.where("id < 's00003'"))
     values = [(2014, 10.0, None), (2015, 25.0, 10.0), (2017, 40.0, 25.0), (2018, 50.0, 40.0)]
@@ -147,7 +158,8 @@ def test_a_late_sale_moves_later_lags_and_applying_it_again_changes_nothing(spar
 def test_the_study_publishes_the_same_files_after_a_stop(spark, warehouse, tiny_data, tmp_path, monkeypatch):
     output = tmp_path / "out"
     options = [*delivery_options(spark, tiny_data), "--output", output]
-    options += ["--calendar", f"{tiny_data}/event_calendar.parquet", "--geocode-replies", f"{tiny_data}/geocode_replies.parquet"]
+    options += ["--calendar", f"{tiny_data}/event_calendar.parquet"]
+    options += ["--geocode-replies", f"{tiny_data}/geocode_replies.parquet"]
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(publishing, "publish_model", stop)
         run(warehouse, "publish-study", *options)
@@ -163,9 +175,12 @@ def test_the_study_publishes_the_same_files_after_a_stop(spark, warehouse, tiny_
     assert written["event_dates.csv"][1] == ["2015-07-28", "候補地発表"] and len(written["event_dates.csv"]) == 5
     assert (output / "price_model").is_dir() and (output / "station_distances").is_dir()
 
-    from_files = [("trend", name, day, float(price), None) for day, price, name in written["trend_comparison.csv"][1:]]
-    from_files += [("segment", name, f"{year}-01-01", float(price), None) for name, year, price, _ in written["segment_trend.csv"][1:]]
-    from_files += [("forecast", ward, f"{year}-01-01", None, float(index)) for ward, index, year, _ in written["forecast_index.csv"][1:]]
+    trend, segment, forecast = (
+        written[f"{name}.csv"][1:] for name in ("trend_comparison", "segment_trend", "forecast_index")
+    )
+    from_files = [("trend", name, day, float(price), None) for day, price, name in trend]
+    from_files += [("segment", name, f"{year}-01-01", float(price), None) for name, year, price, _ in segment]
+    from_files += [("forecast", ward, f"{year}-01-01", None, float(index)) for ward, index, year, _ in forecast]
     fresh_run = reports.publish_study(spark, tiny_data)
     assert rows_of(fresh_run.withColumn("period_start", fresh_run.period_start.cast("string"))) == sorted(from_files)
 

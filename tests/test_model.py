@@ -1,5 +1,7 @@
 """Scoring against a cell-by-cell version, and training against planted effects and held-out years."""
 
+from itertools import product
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -34,7 +36,8 @@ def planted(spark):
         "double(NULL) AS absent",
     )
     truth = "100 * coalesce(size, 20) + if(kind <=> 'a', 3000 + 150 * (age - 20), 0) + 8000 * rare_flag"
-    return materialize(rows.selectExpr("*", f"{truth} AS truth", f"bigint({truth}) + pmod(xxhash64(id, 4), 401) - 200 AS label"))
+    noise = "pmod(xxhash64(id, 4), 401) - 200"
+    return materialize(rows.selectExpr("*", f"{truth} AS truth", f"bigint({truth}) + {noise} AS label"))
 
 
 def test_scoring_adds_every_cell_that_holds_even_in_an_irregular_table(spark):
@@ -52,7 +55,7 @@ def test_scoring_adds_every_cell_that_holds_even_in_an_irregular_table(spark):
     )
     cells += [{**cells[1], "cell_id": 20, "test_a": "unknown"}, {**cells[6], "cell_id": 21, "feature_a": None}]
     table = made_up.table(spark, "price_model_terms", cells)
-    grid = [(x, text, y) for x in (None, -1e300, 4.9, 5.0, 6.0, 7.0) for text in (None, "", "a", "A") for y in (None, 0)]
+    grid = list(product((None, -1e300, 4.9, 5.0, 6.0, 7.0), (None, "", "a", "A"), (None, 0)))
     model = AdditiveModel.from_table(table, {"t"})
     scored = model.transform(spark.createDataFrame(grid, "x double, t string, y int"))
     assert not any(operator in plan_of(scored) for operator in ("Exchange", "Python", "Join"))
@@ -77,7 +80,8 @@ def test_categories_that_score_nothing_do_not_count_towards_the_size_limit(spark
 
 def test_planted_effects_are_recovered_on_unseen_rows(planted):
     regressor = AdditiveRegressor(inputCols=FEATURES, numPairs=2)
-    scored = Pipeline(stages=[regressor]).fit(planted.where("id < 5000")).transform(planted.where("id >= 5000")).toPandas()
+    pipeline = Pipeline(stages=[regressor]).fit(planted.where("id < 5000"))
+    scored = pipeline.transform(planted.where("id >= 5000")).toPandas()
     miss = scored["prediction"] - scored["truth"]
     assert miss.std() < 0.1 * scored["truth"].std()
     assert abs(miss[scored["rare_flag"] == 1].mean()) < 400
@@ -119,7 +123,8 @@ def test_error_measures(spark):
 
 
 def test_a_backtest_sees_no_future_and_keeps_empty_folds(spark):
-    rows = spark.createDataFrame([(2001, 1, 10), (2001, 1, 30), (2002, 1, 1000), (2002, 1, None)], "year int, x int, label int")
+    values = [(2001, 1, 10), (2001, 1, 30), (2002, 1, 1000), (2002, 1, None)]
+    rows = spark.createDataFrame(values, "year int, x int, label int")
     folds = [Fold(Years(2000, last), Years(last + 1, last + 1)) for last in (2000, 2001, 2002)]
     regressor = AdditiveRegressor(inputCols=["year", "x"])
     result = evaluation.backtest(regressor, rows, "label", "year", folds)

@@ -47,4 +47,5 @@ def test_medians_read_four_columns_of_city_rows(spark, tiny_data):
     plan = plan_of(prices.ward_year_medians(spark, tiny_data), "formatted")
     assert "StringStartsWith(municipality,大阪市)" in plan
     (read_schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    assert set(re.findall(r"(\w+):", read_schema)) == {"municipality", "transaction_price", "area_sqm", "transaction_period"}
+    columns = set(re.findall(r"(\w+):", read_schema))
+    assert columns == {"municipality", "transaction_price", "area_sqm", "transaction_period"}

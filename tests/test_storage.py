@@ -15,7 +15,7 @@ from wardlens.sources.tables import Table
 from wardlens.sources.versions import VersionedFolder
 from wardlens.staging import concurrently, materialize, shared_root, temporary_stages
 
-REPORT = Report("report.csv", headers={"value": "amount", "id": "key"}, order=["id"])
+REPORT = Report("report.csv", columns=["value", "id"], titles={"value": "amount", "id": "key"}, order=["id"])
 
 
 def failing_rows(spark):
@@ -91,7 +91,8 @@ def test_a_failed_report_leaves_the_old_one_and_no_draft(spark, tmp_path):
 
 def test_a_hand_kept_calendar_can_be_a_csv_file(spark, tmp_path):
     path = tmp_path / "calendar.csv"
-    path.write_text('calendar_name,municipality,event_type,event_year,detail\nir,北区,announcement,2020,"a,b"\n', "utf-8-sig")
+    header = "calendar_name,municipality,event_type,event_year,detail"
+    path.write_text(f'{header}\nir,北区,announcement,2020,"a,b"\n', "utf-8-sig")
     assert rows_of(read_input(spark, str(path), "event_calendar")) == [("ir", "北区", "announcement", 2020, "a,b")]
 
 

@@ -24,7 +24,8 @@ def test_attach_keeps_every_row_and_broadcasts_a_small_lookup(spark):
 
 
 def test_a_large_lookup_is_shuffled_and_its_hot_key_split(spark):
-    rows = spark.range(0, 900_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
+    numbers = spark.range(0, 900_000, numPartitions=8)
+    rows = numbers.selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     lookup = spark.range(3_000_000).selectExpr("id AS key", "id + 1 AS value")
     scaled_down = {
         "spark.sql.shuffle.partitions": "64",
@@ -73,7 +74,8 @@ def test_column_profiles_count_empty_text_and_keep_empty_columns(spark):
     rows = spark.createDataFrame(
         [("", 2**60, None), ("", 2**60 + 1, None), (" ", None, None)], "text string, whole bigint, real double"
     )
-    assert rows_of(profiling.null_profile(rows)) == [("real", "double", 0, 3), ("text", "string", 3, 0), ("whole", "bigint", 2, 1)]
+    nulls = [("real", "double", 0, 3), ("text", "string", 3, 0), ("whole", "bigint", 2, 1)]
+    assert rows_of(profiling.null_profile(rows)) == nulls
     assert rows_of(profiling.distinct_counts(rows)) == [("real", 0), ("text", 2), ("whole", 2)]
     assert rows_of(profiling.approx_distinct_counts(rows)) == [("real", 0, 0), ("text", 3, 2), ("whole", 2, 2)]
     assert rows_of(profiling.approx_distinct_counts(rows.limit(0))) == [("real", 0, 0), ("text", 0, 0), ("whole", 0, 0)]

@@ -56,3 +56,7 @@ SALE_COLUMNS = (
 SALE_SCHEMA = ", ".join(f"{name} {'string' if name in SALE_TEXT_COLUMNS else 'bigint'}" for name in SALE_COLUMNS)
 BASE_COLUMNS = (*SALE_COLUMNS, GUESTS, *RESIDENT_COUNTS, "facility_count")
 FEATURE_COLUMNS = (*BASE_COLUMNS, UNIT_PRICE, *LAGS, *EVENT_FLAGS, DISTANCE)
+SCENARIO_COLUMNS = tuple(name for name in FEATURE_COLUMNS if name not in (PRICE, UNIT_PRICE))
+
+# What a scenario holds at its last observed value.
+FROZEN_COLUMNS = (GUESTS, *RESIDENT_COUNTS, *LAGS)

@@ -64,16 +64,19 @@ def load_lodgings(warehouse: Warehouse, folder: str) -> DataFrame:
 
 
 def load_guests(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Replace the raw guests table from a folder of workbooks; those that cannot be used go to ``rejected_workbooks``."""
-    found = materialize(ingest.prefecture_rows(workbooks.sheet_rows(read_folder(warehouse.spark, folder), GUEST_SHEET)))
-    report_findings(warehouse.raw("rejected_workbooks").replace(workbooks.rejections_of(found)), "rejected workbooks")
+    """Replace the raw guests table from a folder of workbooks; unusable ones are listed in ``rejected_workbooks``."""
+    rows = workbooks.sheet_rows(read_folder(warehouse.spark, folder), GUEST_SHEET)
+    found = materialize(ingest.prefecture_rows(rows))
+    rejected = warehouse.raw("rejected_workbooks").replace(workbooks.rejections_of(found))
+    report_findings(rejected, "rejected workbooks")
     return warehouse.raw("guests").replace(ingest.raw_guests(found))
 
 
 def index_workbooks(warehouse: Warehouse, folder: str) -> DataFrame:
-    """Every cell of a folder of workbooks; the files that cannot be read go to ``unreadable_workbooks``."""
+    """Every cell of a folder of workbooks; the files that cannot be read are listed in ``unreadable_workbooks``."""
     rows = materialize(workbooks.sheet_rows(read_folder(warehouse.spark, folder)))
-    report_findings(warehouse.raw("unreadable_workbooks").replace(workbooks.rejections_of(rows)), "unreadable workbooks")
+    unreadable = warehouse.raw("unreadable_workbooks").replace(workbooks.rejections_of(rows))
+    report_findings(unreadable, "unreadable workbooks")
     return workbooks.cells_of(rows)
 
 

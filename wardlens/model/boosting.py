@@ -45,6 +45,6 @@ class Booster:
 
 
 def centred(basis: np.ndarray, rows: np.ndarray, scoring: np.ndarray) -> np.ndarray:
-    """``basis`` shifted so that any combination averages 0 over the rows and is 0 at places that are not ``scoring``."""
+    """``basis`` shifted so that any combination averages 0 over the rows and is 0 outside the ``scoring`` places."""
     weights = rows * scoring
     return (basis - weights @ basis / max(weights.sum(), 1)) * scoring[:, None]

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.staging import stored_bytes
+
 BROADCAST_BYTES = 16 * 1024 * 1024
 
 
@@ -14,8 +16,7 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     A larger lookup is left to a shuffle join, whose hot partitions adaptive execution splits. A small aggregate of
     a large table counts as large until it has been materialized.
     """
-    size = int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return F.broadcast(lookup) if size <= BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if stored_bytes(lookup) <= BROADCAST_BYTES else lookup
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

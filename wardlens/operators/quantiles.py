@@ -70,7 +70,8 @@ def median_by(
     if tallied:
         return groups.agg(*counts, F.expr("percentile(value, 0.5, weight)").alias(alias))
     middle = F.expr("get(sorted, int((value_count - 1) div 2)) / 2 + get(sorted, int(value_count div 2)) / 2")
-    return groups.agg(*counts, F.expr("sort_array(collect_list(value)) AS sorted")).withColumn(alias, middle).drop("sorted")
+    lists = groups.agg(*counts, F.expr("sort_array(collect_list(value)) AS sorted"))
+    return lists.withColumn(alias, middle).drop("sorted")
 
 
 def quantile_edges(rows: DataFrame, keys: Sequence[str], value: str, parts: int, rank_error: float) -> DataFrame:
@@ -120,7 +121,8 @@ def _rows_to_narrow(values: DataFrame, keys: Sequence[str], group_limit: int) ->
         return None
     if listed.num_rows > _LISTED_GROUPS:
         return values
-    return _join_groups(values, F.broadcast(values.sparkSession.createDataFrame(listed, large.schema)), keys, "left_semi")
+    groups = values.sparkSession.createDataFrame(listed, large.schema)
+    return _join_groups(values, F.broadcast(groups), keys, "left_semi")
 
 
 def _middle_ranges(values: DataFrame, keys: Sequence[str], resolution: int) -> DataFrame:

@@ -24,8 +24,8 @@ def growth(
         return F.max(F.when(F.col(period) == moment, F.col(value)))
 
     base = value_at(start)
-    changes = (snap_to_zero(percent_change(base, value_at(end)), GROWTH_NOISE).alias(name) for name, end in ends.items())
-    return panel.groupBy(*keys).agg(base.alias("base"), *changes)
+    changes = {name: snap_to_zero(percent_change(base, value_at(end)), GROWTH_NOISE) for name, end in ends.items()}
+    return panel.groupBy(*keys).agg(base.alias("base"), *(change.alias(name) for name, change in changes.items()))
 
 
 def peaks(panel: DataFrame, keys: Sequence[str], period: str, value: str) -> DataFrame:

@@ -61,7 +61,8 @@ def unreadable_values(raw: DataFrame) -> DataFrame:
 def clean_residents(raw: DataFrame) -> DataFrame:
     """Resident counts with the prefix cut from the ward names of the one year that has it."""
     bare_name = drop_leading(F.col(WARD), len(ADDRESS_PREFIX))
-    return raw.withColumn(WARD, F.when(F.col("survey_year") == PREFIXED_RESIDENT_YEAR, bare_name).otherwise(F.col(WARD)))
+    prefixed = F.col("survey_year") == PREFIXED_RESIDENT_YEAR
+    return raw.withColumn(WARD, F.when(prefixed, bare_name).otherwise(F.col(WARD)))
 
 
 def clean_guests(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,17 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.columns import AREA, EVENT_FLAGS, LAGS, MEDIAN_PRICE, UNIT_PRICE, WARD, YEAR
+from wardlens.columns import (
+    AREA,
+    EVENT_FLAGS,
+    FROZEN_COLUMNS,
+    LAGS,
+    MEDIAN_PRICE,
+    SCENARIO_COLUMNS,
+    UNIT_PRICE,
+    WARD,
+    YEAR,
+)
 from wardlens.functions.numeric import constant_array
 from wardlens.model.additive import AdditiveModel, contributions_of, name_among, own_slot, total_of
 from wardlens.model.axes import slot_name
@@ -24,7 +34,7 @@ from wardlens.plans.features import Market
 from wardlens.staging import concurrently, materialize
 from wardlens.study import FORECAST_YEARS, Years
 
-WARD_YEAR_FEATURES = (YEAR, *scenario.FROZEN_COLUMNS, *EVENT_FLAGS)
+WARD_YEAR_FEATURES = (YEAR, *FROZEN_COLUMNS, *EVENT_FLAGS)
 
 
 def prediction_column(year: int) -> str:
@@ -39,19 +49,19 @@ class Forecast:
     years: Years
     largest_ward: int
 
-    def by_year(self, *kept: str, **measure: Callable[[int], Column]) -> DataFrame:
-        """One row per property and ``forecast_year``, with the ``kept`` columns and one named function of the year."""
-        ((name, value_in),) = measure.items()
-        values = F.posexplode(F.array(*map(value_in, self.years.each()))).alias("step", name)
+    def by_year(self, value_in: Callable[[int], Column], alias: str, *kept: str) -> DataFrame:
+        """One row per property and ``forecast_year``, with the ``kept`` columns and that year's value as ``alias``."""
+        values = F.posexplode(F.array(*map(value_in, self.years.each()))).alias("step", alias)
         year = (F.col("step") + self.years.first).cast("bigint").alias("forecast_year")
-        return self.rows.select(*kept, values).select(*kept, year, name)
+        return self.rows.select(*kept, values).select(*kept, year, alias)
 
     def materialized(self) -> "Forecast":
         """The same forecast computed once, for summaries that pass over it several times."""
         return replace(self, rows=materialize(self.rows))
 
     def predictions(self, *kept: str) -> DataFrame:
-        return self.by_year(*kept, prediction=lambda year: F.col(prediction_column(year)))
+        """The forecast in long form."""
+        return self.by_year(lambda year: F.col(prediction_column(year)), "prediction", *kept)
 
 
 class Forecaster:
@@ -60,8 +70,10 @@ class Forecaster:
     ``carried`` names the columns of a sale that forecasts should have besides the ward.
     """
 
-    def __init__(self, market: Market, model: AdditiveModel, carried: Sequence[str] = (), years: Years = FORECAST_YEARS):
-        self._model, self._carried, self._years = model, carried, years
+    def __init__(
+        self, market: Market, model: AdditiveModel, carried: Sequence[str] = (), years: Years = FORECAST_YEARS
+    ):
+        self._market, self._model, self._carried, self._years = market, model, carried, years
         shared = set(WARD_YEAR_FEATURES)
         self._changing_terms = [term for term in model.terms if not shared.isdisjoint(term.features)]
         self._ward_terms = [term for term in self._changing_terms if shared.issuperset(term.features)]
@@ -79,23 +91,27 @@ class Forecaster:
 
     def recursive(self) -> Forecast:
         """Each year's predicted ward medians feed the lags of the years after it."""
-        return self._forecast(self._wards_through(self._years.last - 1), follow_history=True)
+        return self._forecast(self._wards_before(self._years.last), follow_history=True)
 
     def median_history(self) -> DataFrame:
         """The ward medians that the recursive forecast starts from, and those it carries forward."""
         years = F.sequence(F.lit(self._years.first - len(LAGS)).cast("bigint"), F.lit(self._years.last))
-        year = F.col("history_year")
         return (
             self._wards_through(self._years.last)
             .withColumn("history_year", F.explode(years))
-            .select(WARD, year, (year > self._years.first).alias("is_forecast"), F.col("history")[year].alias(MEDIAN_PRICE))
+            .withColumn("is_forecast", F.col("history_year") > self._years.first)
+            .selectExpr(WARD, "history_year", "is_forecast", f"history[history_year] AS {MEDIAN_PRICE}")
         )
 
+    def features_in(self, year: int) -> DataFrame:
+        """Every property's whole scenario row as the recursive forecast scores it in ``year``."""
+        shared = _shared_features(self._wards_before(year), [year], follow_history=True)
+        rows = attach(scenario.properties(self._market), shared.select(WARD, *WARD_YEAR_FEATURES), [WARD])
+        return rows.select(*SCENARIO_COLUMNS)
+
     def changes(self, before: int, after: int) -> DataFrame:
         """Per property, the terms whose contribution to the recursive forecast differs between two years."""
-        if not {before, after} <= set(self._years.each()):
-            raise ValueError(f"Both years must lie between {self._years.first} and {self._years.last}")
-        wards = self._wards_through(max(before, after) - 1)
+        wards = self._wards_before(before, after)
         rows = self._with_states(self._ward_states(wards, {before, after}, follow_history=True), {before, after})
         earlier, later = (contributions_of(self._changing_terms, _slots_from(f"in_{year}")) for year in (before, after))
         return (
@@ -124,14 +140,21 @@ class Forecaster:
     def _ward_table(self, market: Market) -> DataFrame:
         """One row per ward: its size, its ``history`` of medians by year, its frozen figures and its event years."""
         observed = F.when(F.col(YEAR) <= self._years.first, F.struct(YEAR, MEDIAN_PRICE))
+        history = F.map_from_entries(F.collect_list(observed)).alias("history")
         frozen = scenario.frozen_covariates(market.ward_years, market.guests, market.residents, self._years.first)
         return (
             market.ward_years.groupBy(WARD)
-            .agg(F.sum("sale_count").alias("property_count"), F.map_from_entries(F.collect_list(observed)).alias("history"))
+            .agg(F.sum("sale_count").alias("property_count"), history)
             .join(frozen, WARD, "left")
             .transform(attach, market.flag_starts, [WARD])
         )
 
+    def _wards_before(self, *years: int) -> DataFrame:
+        """The ward table with all the history that the given forecast years look back on."""
+        if not set(years) <= set(self._years.each()):
+            raise ValueError(f"Forecast years lie between {self._years.first} and {self._years.last}")
+        return self._wards_through(max(years) - 1)
+
     def _wards_through(self, last_year: int) -> DataFrame:
         """The ward table with its history carried forward. Predictions never replace the last observed median."""
         wards = self._wards
@@ -146,8 +169,7 @@ class Forecaster:
 
     def _ward_states(self, wards: DataFrame, years: Iterable[int], follow_history: bool) -> DataFrame:
         """Per ward and year, a ``state``: the slots of the features its properties share and the sum of their terms."""
-        lags = {name: F.expr(f"history[{YEAR} - {back}]") for name, back in LAGS.items()} if follow_history else {}
-        dated = wards.withColumn(YEAR, F.explode(constant_array(years, "bigint"))).withColumns({**event_flags(), **lags})
+        dated = _shared_features(wards, years, follow_history)
         slots = [slot_name(feature) for feature in WARD_YEAR_FEATURES if feature in self._model.axes]
         state = F.struct(total_of(self._ward_terms).alias("ward_part"), *slots).alias("state")
         return self._model.with_slots(dated, WARD_YEAR_FEATURES).select(WARD, YEAR, state)
@@ -167,6 +189,12 @@ class Forecaster:
         return Forecast(rows.select(*self._carried, WARD, *predictions), self._years, self._largest_ward)
 
 
+def _shared_features(wards: DataFrame, years: Iterable[int], follow_history: bool) -> DataFrame:
+    """The ward table once per year, with that year's flags and, if they ``follow_history``, its lags."""
+    lags = {name: F.expr(f"history[{YEAR} - {back}]") for name, back in LAGS.items()} if follow_history else {}
+    return wards.withColumn(YEAR, F.explode(constant_array(years, "bigint"))).withColumns({**event_flags(), **lags})
+
+
 def _slots_from(state: str) -> Callable[[str], str]:
     """Where a term finds its slots: those of shared features in the struct ``state``, the others in the row."""
     return lambda feature: f"{state}.{own_slot(feature)}" if feature in WARD_YEAR_FEATURES else own_slot(feature)

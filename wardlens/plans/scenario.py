@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.columns import EVENT_FLAGS, FEATURE_COLUMNS, GUESTS, LAGS, PRICE, QUARTER, RESIDENT_COUNTS, UNIT_PRICE, WARD, YEAR
+from wardlens.columns import EVENT_FLAGS, FROZEN_COLUMNS, PRICE, QUARTER, SCENARIO_COLUMNS, UNIT_PRICE, WARD, YEAR
 from wardlens.functions.hashing import stable_draw
 from wardlens.operators.lookups import attach
 from wardlens.plans.events import add_event_flags
@@ -12,9 +12,6 @@ from wardlens.plans.prices import with_unit_price
 from wardlens.staging import materialize
 from wardlens.study import BASE_YEAR, SCENARIO_YEARS, Years
 
-FROZEN_COLUMNS = (GUESTS, *RESIDENT_COUNTS, *LAGS)
-SCENARIO_COLUMNS = tuple(name for name in FEATURE_COLUMNS if name not in (PRICE, UNIT_PRICE))
-
 
 def frozen_covariates(
     ward_years: DataFrame, guests: DataFrame, residents: DataFrame, year: int = BASE_YEAR
@@ -60,7 +57,7 @@ def flag_counts(sales: DataFrame, starts: DataFrame, event: str, years: Years =
 
 
 def flag_pivot(sales: DataFrame, starts: DataFrame, event: str, years: Years = SCENARIO_YEARS) -> DataFrame:
-    """One row per ward with one column per flag and year. A ward's properties share the value, so it is their median."""
+    """Per ward, one column per flag and year. A ward's properties all share the value, so it is their median."""
     columns = (
         F.expr(f"double(max({name}) FILTER (WHERE {YEAR} = {year})) AS {name.removesuffix('_flag')}_{year}")
         for name in _flags_of(event)

@@ -55,8 +55,9 @@ def _resolved(replies: DataFrame) -> DataFrame:
     # The parser stops after one complete value. Making it read on to a closing `true` exposes trailing garbage.
     reply = F.try_parse_json(F.concat(F.lit("["), F.col("reply_json"), F.lit(",true]")))
     position = F.struct(_first_result("lat").alias("latitude"), _first_result("lng").alias("longitude"))
-    accepted = F.expr("try_variant_get(reply, '$[1]', 'boolean') AND try_variant_get(reply, '$[0].status', 'string') = 'OK'")
-    # Filters are not pushed through a generator, which would parse every reply once per condition.
+    complete = F.try_variant_get("reply", "$[1]", "boolean")
+    accepted = complete & (F.try_variant_get("reply", "$[0].status", "string") == "OK")
+    # The generator keeps later filters from being pushed down, where each would parse every reply again.
     positions = replies.withColumn("reply", reply).select("search_text", F.inline(F.array(F.when(accepted, position))))
     return positions.dropna()
 

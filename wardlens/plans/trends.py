@@ -88,7 +88,8 @@ def station_growth_vs_city(priced: DataFrame, stations: DataFrame) -> DataFrame:
         .join(cells.groupBy(SERIES).agg(F.sum("sale_count").alias("sale_count")), SERIES)
         .withColumnRenamed(SERIES, STATION)
         .transform(add_distance, distance_lookup(stations))
-        .select(STATION, "sale_count", DISTANCE, "growth_pct", (F.col("growth_pct") - city_growth).alias("excess_points"))
+        .select(STATION, "sale_count", DISTANCE, "growth_pct")
+        .withColumn("excess_points", F.col("growth_pct") - city_growth)
     )
 
 
@@ -111,4 +112,5 @@ def _decompose_with_city(cells: DataFrame) -> DataFrame:
 
 
 def _milestones() -> Column:
-    return F.array(*(F.struct(F.lit(day).alias("milestone_date"), F.lit(label).alias("label")) for day, label in MILESTONES))
+    entries = (F.struct(F.lit(day).alias("milestone_date"), F.lit(label).alias("label")) for day, label in MILESTONES)
+    return F.array(*entries)

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.columns import WARD
+from wardlens.model import explain
 from wardlens.plans import outlook, prices, scenario
 from wardlens.plans.forecast import Forecaster
 from wardlens.plans.segments import SEGMENT_SOURCES
 from wardlens.queries import inputs
-from wardlens.study import BASE_YEAR
+from wardlens.study import BASE_YEAR, FORECAST_YEARS
 
 
 def frozen_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +47,11 @@ def forecast_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecaster(spark, data_dir, "id").recursive().rows
 
 
+def forecast_static_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast with frozen lags in the same layout, to see property by property where it goes flat."""
+    return _forecaster(spark, data_dir, "id").static().rows
+
+
 def forecast_median_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ward's median unit price, first as observed and then as the recursive forecast carries it forward."""
     return _forecaster(spark, data_dir).median_history()
@@ -62,6 +68,12 @@ def forecast_ward_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.ward_ranking(_forecaster(spark, data_dir).recursive())
 
 
+def explain_forecast(spark: SparkSession, data_dir: str, year: int = FORECAST_YEARS.last) -> DataFrame:
+    """Every property's recursive forecast for one year, broken into the contributions of the model's terms."""
+    market, model = inputs.market_and_model(spark, data_dir)
+    return explain.contributions(model, Forecaster(market, model).features_in(year), "id")
+
+
 def forecast_change_explained(
     spark: SparkSession, data_dir: str, before: int = BASE_YEAR, after: int = BASE_YEAR + 1
 ) -> DataFrame:

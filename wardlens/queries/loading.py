@@ -10,7 +10,7 @@ from wardlens.jobs import revisions, warehouse
 from wardlens.operators.merging import stack_labelled
 from wardlens.plans import cleaning
 from wardlens.queries import inputs
-from wardlens.sources import layouts
+from wardlens.sources import layouts, workbooks
 from wardlens.sources.csv_records import csv_outline
 from wardlens.sources.dataset import read_table
 from wardlens.study import BASE_YEAR
@@ -33,6 +33,12 @@ def workbook_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.index_workbooks(inputs.scratch_warehouse(spark), folder)
 
 
+def rejected_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbooks that a load of the guest counts would pass over, each with the reason."""
+    rows = workbooks.sheet_rows(read_table(spark, data_dir, "guest_workbooks"), layouts.GUEST_SHEET)
+    return workbooks.rejections_of(rows)
+
+
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw sales table after loading the sale files."""
     folder = inputs.delivered_folder(spark, data_dir, "transaction_files")
@@ -64,7 +70,8 @@ def transaction_cast_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_transactions(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The silver table of typed city sales."""
-    return warehouse.clean_sales(inputs.scratch_warehouse(spark), read_table(spark, data_dir, "raw_transactions"), strict)
+    raw = read_table(spark, data_dir, "raw_transactions")
+    return warehouse.clean_sales(inputs.scratch_warehouse(spark), raw, strict)
 
 
 def silver_residents(spark: SparkSession, data_dir: str) -> DataFrame:

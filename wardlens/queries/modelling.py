@@ -44,7 +44,8 @@ def pair_interaction_ranking(spark: SparkSession, data_dir: str, years: Years =
 def fitted_term_importance(spark: SparkSession, data_dir: str, years: Years = TRAINING_YEARS) -> DataFrame:
     """The features of a freshly trained and saved model, ranked by how much they move its predictions."""
     rows = _training_rows(spark, data_dir, years)
-    return valuation.feature_importance(valuation.load_model(publish_model(rows, scratch_folder(spark, "output"))), rows)
+    saved = publish_model(rows, scratch_folder(spark, "output"))
+    return valuation.feature_importance(valuation.load_model(saved), rows)
 
 
 def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:

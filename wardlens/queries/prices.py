@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.columns import STATION, WARD, YEAR
+from wardlens.columns import PERIOD, STATION, WARD, YEAR
 from wardlens.plans import prices, segments
 from wardlens.queries import inputs
 from wardlens.study import RUN_UP_YEARS, Years
@@ -28,6 +28,11 @@ def ward_panel_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.filled_panel(prices.quarterly_medians(inputs.priced_sales(spark, data_dir), WARD), WARD)
 
 
+def unfilled_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ward-quarters that are still without a price after gap filling, and so are missing from the trends."""
+    return ward_panel_filled(spark, data_dir).where("filled_price IS NULL").select(WARD, PERIOD, "sale_count")
+
+
 def station_panel_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every station's quarterly medians with the gaps filled."""
     near_a_station = inputs.priced_sales(spark, data_dir).dropna(subset=[STATION])

@@ -1,6 +1,8 @@
 -- Each ward's median unit price: observed up to 2025, then predicted one year at a time from the years before.
 WITH RECURSIVE history AS (
-    SELECT municipality, 2026 AS forecast_year, list(median_price_per_sqm ORDER BY transaction_year DESC) AS latest_first
+    SELECT
+        municipality, 2026 AS forecast_year,
+        list(median_price_per_sqm ORDER BY transaction_year DESC) AS latest_first
     FROM (
         SELECT municipality, unnest(range(2020, 2026)) AS transaction_year
         FROM (SELECT DISTINCT municipality FROM silver_transactions)

@@ -8,7 +8,7 @@ from wardlens.sources.dataset import read_table, table_path
 from wardlens.sources.versions import VersionedFolder
 from wardlens.staging import scratch_folder
 from wardlens.streaming import enrichment, ingest, summaries
-from wardlens.streaming.runner import catch_up, files_per_batch, replay_arrivals
+from wardlens.streaming.runner import catch_up, replay_arrivals, share_of
 
 BACKFILL_BATCHES = 3
 
@@ -16,7 +16,7 @@ BACKFILL_BATCHES = 3
 def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver sales table after every sale file has been picked up from an inbox."""
     inbox = inputs.delivered_folder(spark, data_dir, "transaction_files")
-    batch_size = files_per_batch(read_table(spark, data_dir, "transaction_files").count(), BACKFILL_BATCHES)
+    batch_size = share_of(read_table(spark, data_dir, "transaction_files").count(), BACKFILL_BATCHES)
     return ingest.pick_up_new_files(spark, inbox, scratch_folder(spark, "stream"), batch_size)
 
 
@@ -24,7 +24,8 @@ def stream_ward_quarter_medians(spark: SparkSession, data_dir: str) -> DataFrame
     """The running table of exact ward-quarter medians after the last sale has arrived."""
     work = scratch_folder(spark, "stream")
     table = VersionedFolder(spark, f"{work}/medians")
-    catch_up(summaries.ward_quarter_medians(_arrivals(spark, data_dir, work), table, f"{work}/tally"), f"{work}/progress")
+    job = summaries.ward_quarter_medians(_arrivals(spark, data_dir, work), table, f"{work}/tally")
+    catch_up(job, f"{work}/progress")
     return table.read()
 
 

@@ -51,7 +51,8 @@ def milestone_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_growth_vs_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where prices outran the market: each station's growth against the city's, beside its distance from the venue."""
-    return trends.station_growth_vs_city(inputs.priced_sales(spark, data_dir), inputs.geocoded_stations(spark, data_dir))
+    stations = inputs.geocoded_stations(spark, data_dir)
+    return trends.station_growth_vs_city(inputs.priced_sales(spark, data_dir), stations)
 
 
 def distance_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:

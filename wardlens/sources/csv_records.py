@@ -8,37 +8,48 @@ order of revisions rest on. Only the splitting is done here; typing and cleaning
 import codecs
 import csv
 import io
+import re
 from collections.abc import Iterable, Iterator
 from itertools import islice, zip_longest
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from wardlens.functions.numeric import constant_array
-from wardlens.sources.files import each_file
+from wardlens.sources.files import each_file, file_size
 from wardlens.sources.layouts import CsvLayout
 
+# A file larger than this is cut into pieces for several tasks. Changing it changes the ids of such a file's records.
+PIECE_BYTES = 8 * 1024 * 1024
+
 _RECORDS_PER_BATCH = 10_000
 _LONGEST_FIELD = 2**31 - 1
+_BEFORE_HEADER = re.compile(rb"(\xef\xbb\xbf)?[\r\n]*")
+_OUTLINE = pa.schema(
+    {"file_name": pa.string(), "has_bom": pa.bool_(), "header": pa.list_(pa.string()), "record_count": pa.int64()}
+)
 
 
-def csv_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
-    """One row per data record: ``file_name``, ``record_no`` from 1, and the layout's columns as unchanged text.
+def csv_records(files: DataFrame, layout: CsvLayout, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """One row per data record: ``file_name``, a ``record_no`` that rises through the file, and the layout's columns.
 
-    Fields go by header. An empty field is empty text, and a column that the file lacks is null. A file that cannot
-    be decoded, has broken quoting, overlong records or a header that the layout does not admit fails the job.
+    Fields go by header and stay unchanged text. An empty field is empty text, and a column that the file lacks is
+    null. A file that cannot be decoded, has broken quoting, overlong records or a header that the layout does not
+    admit fails the job.
     """
     schema = ", ".join(["file_name string", "record_no bigint", *(f"{name} string" for name in layout.names)])
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, content in each_file(batches):
-            try:
-                yield from _record_batches(name, content, layout)
-            except (ValueError, csv.Error) as error:
-                raise ValueError(f"Cannot load {name}: {error}") from error
+        for batch in batches:
+            for (name, content), offset in zip(each_file([batch]), batch["offset"].to_pylist()):
+                try:
+                    yield from _record_batches(name, content, offset, layout)
+                except (ValueError, csv.Error) as error:
+                    raise ValueError(f"Cannot load {name}: {error}") from error
 
-    return files.select("file_name", "file_bytes").mapInArrow(split, schema)
+    return _in_pieces(files, piece_bytes).mapInArrow(split, schema)
 
 
 def csv_outline(files: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -46,17 +57,10 @@ def csv_outline(files: DataFrame, layout: CsvLayout) -> DataFrame:
 
     def outline(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks, headers, counts = [], [], []
-            for _, content in each_file([batch]):
-                records = _records(content, layout.encoding, strict=False)
-                marks.append(content.startswith(codecs.BOM_UTF8))
-                headers.append(next(records, []))
-                counts.append(sum(1 for _ in records))
-            typed = [pa.array(marks, pa.bool_()), pa.array(headers, pa.list_(pa.string())), pa.array(counts, pa.int64())]
-            yield pa.record_batch([batch["file_name"], *typed], ["file_name", "has_bom", "header", "record_count"])
-
-    schema = "file_name string, has_bom boolean, header array<string>, record_count bigint"
-    outlines = files.select("file_name", "file_bytes").mapInArrow(outline, schema)
+            rows = [_outline(name, content, layout.encoding) for name, content in each_file([batch])]
+            yield pa.RecordBatch.from_pylist(rows, _OUTLINE)
+
+    outlines = files.select("file_name", "file_bytes").mapInArrow(outline, from_arrow_schema(_OUTLINE))
     return outlines.select(
         "file_name",
         "has_bom",
@@ -67,6 +71,52 @@ def csv_outline(files: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
+def _in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
+    """Small files as they are, and large ones as pieces that each have the header and know their byte ``offset``.
+
+    Cutting costs a fraction of parsing, and only the pieces are shuffled, so one outsized file holds up no load.
+    """
+
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for name, content in each_file(batches):
+            header = content[: _record_end(content, 0, _BEFORE_HEADER.match(content).end())]
+            start = 0
+            while start < len(content):
+                end = _record_end(content, start, max(start + piece_bytes, len(header) - 1))
+                piece = (header if start else b"") + content[start:end]
+                yield pa.record_batch({"file_name": [name], "file_bytes": [piece], "offset": [start]})
+                start = end
+
+    large = file_size(files) > piece_bytes
+    whole = files.where(~large).selectExpr("file_name", "file_bytes", "0L AS offset")
+    pieces = files.where(large).select("file_name", "file_bytes").mapInArrow(cut, whole.schema)
+    return whole.union(pieces.repartition("file_name", "offset"))
+
+
+def _record_end(content: bytes, start: int, earliest: int) -> int:
+    """The first record boundary past ``earliest``: a line end with an even number of quotes since boundary ``start``.
+
+    Neither UTF-8 nor code page 932 uses the bytes of a quote or a line feed inside another character.
+    """
+    quotes, end = content.count(b'"', start, earliest), earliest
+    while line_end := content.find(b"\n", end) + 1:
+        quotes += content.count(b'"', end, line_end)
+        end = line_end
+        if quotes % 2 == 0:
+            return end
+    return len(content)
+
+
+def _outline(name: str, content: bytes, encoding: str) -> dict:
+    records = _records(content, encoding, strict=False)
+    return {
+        "file_name": name,
+        "has_bom": content.startswith(codecs.BOM_UTF8),
+        "header": next(records, []),
+        "record_count": sum(1 for _ in records),
+    }
+
+
 def _records(content: bytes, encoding: str, strict: bool) -> Iterator[list[str]]:
     """The records of a file, its header first, without blank lines."""
     csv.field_size_limit(_LONGEST_FIELD)
@@ -75,7 +125,7 @@ def _records(content: bytes, encoding: str, strict: bool) -> Iterator[list[str]]
     return filter(None, csv.reader(text, strict=strict))
 
 
-def _record_batches(name: str, content: bytes, layout: CsvLayout) -> Iterator[pa.RecordBatch]:
+def _record_batches(name: str, content: bytes, offset: int, layout: CsvLayout) -> Iterator[pa.RecordBatch]:
     records = _records(content, layout.encoding, strict=True)
     header = next(records, [])
     if layout.fixed and header != layout.header:
@@ -83,7 +133,8 @@ def _record_batches(name: str, content: bytes, layout: CsvLayout) -> Iterator[pa
     known = {**layout.aliases, **layout.columns}
     places = {column: header.index(title) for title, column in known.items() if title in header}
 
-    done = 0
+    # A record is at least a byte long, so numbering on from the offset cannot overlap the pieces before.
+    done = offset
     while chunk := list(islice(records, _RECORDS_PER_BATCH)):
         fields = [values[1:] for values in zip_longest(header, *chunk, fillvalue="")]
         if any(map(any, fields[len(header) :])):

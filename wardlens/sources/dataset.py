@@ -7,12 +7,17 @@ from wardlens.model.additive import CELL_SCHEMA
 from wardlens.sources.layouts import SALE_FILES
 
 _ARCHIVED_FILES = "file_name string, file_bytes binary"
+_RESIDENT_COUNTS = ", ".join(f"{name} bigint" for name in RESIDENT_COUNTS)
+
+RAW_SALE_SCHEMA = ", ".join(f"{name} string" for name in ("id", *SALE_FILES.names))
 
 SCHEMAS = {
-    "raw_transactions": ", ".join([*(f"{name} string" for name in ("id", *SALE_FILES.names)), "received_at timestamp_ntz"]),
-    "raw_residents": ", ".join(["municipality string", *(f"{name} bigint" for name in (*RESIDENT_COUNTS, "survey_year"))]),
+    "raw_transactions": f"{RAW_SALE_SCHEMA}, received_at timestamp_ntz",
+    "raw_residents": f"municipality string, {_RESIDENT_COUNTS}, survey_year bigint",
     "raw_guests": "survey_year bigint, facility_location string, actual_foreign_guests bigint",
-    "raw_lodgings": "industry string, facility_name string, facility_location string, latitude double, longitude double",
+    "raw_lodgings": (
+        "industry string, facility_name string, facility_location string, latitude double, longitude double"
+    ),
     "geocode_replies": "search_text string, reply_json string",
     "event_calendar": "calendar_name string, municipality string, event_type string, event_year bigint, detail string",
     "price_model_terms": CELL_SCHEMA,

@@ -9,17 +9,22 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.filesystem import ClusterPath
+from wardlens.staging import stored_bytes
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BYTES_PER_TASK = 64 * 1024 * 1024
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files of a folder whose names match. As everywhere in Spark, a leading ``.`` or ``_`` hides a file."""
-    return _named_files(spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern))
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
+    # Spark gives a task a few dozen files however tiny they are, and every task would write a tiny file in turn.
+    tasks = max(spark.sparkContext.defaultParallelism, stored_bytes(files) // _BYTES_PER_TASK)
+    return _named_files(files).coalesce(tasks)
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
@@ -33,6 +38,11 @@ def stream_options(files_per_batch: int) -> dict[str, object]:
     return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
 
 
+def file_size(files: DataFrame) -> Column:
+    """Each file's size. Files in a folder know it from the listing, so filtering on it does not open them."""
+    return F.col("length") if "length" in files.columns else F.octet_length("file_bytes")
+
+
 def each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Inside a task: the name and content of one file after another."""
     for batch in batches:
@@ -63,7 +73,7 @@ def restore_folder(archive: DataFrame, folder: str) -> None:
 
 def _named_files(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("file_bytes")
+        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("file_bytes"), "length"
     )
 
 

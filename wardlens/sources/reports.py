@@ -11,7 +11,7 @@ from wardlens.filesystem import ClusterPath
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
 
 # Reads back exactly what ``csv_writer`` wrote. With a noncharacter as the null marker, "" stays empty text.
-CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": "￿", "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {**_DIALECT, "multiLine": True, "nullValue": chr(0xFFFF), "mode": "FAILFAST"}
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
@@ -21,10 +21,11 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class Report:
-    """A summary of a few rows per ward in a single file. ``headers`` maps its columns, in file order, to their titles."""
+    """A summary of a few rows per ward in one file. ``titles`` renames columns in its header."""
 
     file_name: str
-    headers: Mapping[str, str]
+    columns: Sequence[str]
+    titles: Mapping[str, str]
     order: Sequence[str]
 
     def write(self, rows: DataFrame, folder: str) -> DataFrame:
@@ -34,7 +35,8 @@ class Report:
         half a report.
         """
         spark = rows.sparkSession
-        titled = rows.repartition(1).sortWithinPartitions(*self.order).select(*self.headers).toDF(*self.headers.values())
+        ordered = rows.repartition(1).sortWithinPartitions(*self.order)
+        titled = ordered.select(*self.columns).withColumnsRenamed(dict(self.titles))
         target = ClusterPath(spark, folder) / self.file_name
         draft = ClusterPath(spark, folder) / f"_draft-{uuid.uuid4().hex}"
         try:
@@ -44,4 +46,4 @@ class Report:
         finally:
             draft.discard()
         written = spark.read.schema(titled.schema).options(**CSV_READ_OPTIONS).csv(str(target))
-        return written.toDF(*self.headers).select(*rows.columns)
+        return written.toDF(*self.columns).select(*rows.columns)

@@ -81,9 +81,9 @@ def _rows_or_problem(name: str, content: bytes, only_sheet: str | None) -> list[
 def _sheet_parts(book: zipfile.ZipFile) -> dict[str, str]:
     """Shown sheet name -> archive member. The members' own numbering says nothing about which sheet they are."""
     links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
-    targets = {link.attrib["Id"]: posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:] for link in links}
+    targets = {link.attrib["Id"]: posixpath.join("/xl", link.attrib["Target"]) for link in links}
     return {
-        sheet.attrib["name"]: targets[link]
+        sheet.attrib["name"]: posixpath.normpath(targets[link]).lstrip("/")
         for sheet in ElementTree.fromstring(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet")
         for attribute, link in sheet.items()
         if attribute.endswith("}id")

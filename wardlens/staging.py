@@ -47,6 +47,11 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(str(folder))
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The planner's size for ``rows``: that of the files behind them, scaled by the width of their columns."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 @contextmanager
 def temporary_stages() -> Iterator[None]:
     """Remove whatever the block materializes as soon as it ends, so that a long-lived application piles nothing up."""

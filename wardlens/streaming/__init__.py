@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as sales arrive.
 
-Each job returns a ``DataStreamWriter``: give it a checkpoint and a trigger, or hand it to ``runner.catch_up``. Sales can
-arrive years after their quarter and every one must count, so no job uses a watermark.
+Each job returns a ``DataStreamWriter``: give it a checkpoint and a trigger, or hand it to ``runner.catch_up``. Sales
+can arrive years after their quarter and every one must count, so no job uses a watermark.
 """

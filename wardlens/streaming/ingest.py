@@ -9,7 +9,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.columns import SALE_SCHEMA
 from wardlens.plans.cleaning import clean_sales
-from wardlens.plans.ingest import RAW_SALE_COLUMNS, raw_sales
+from wardlens.plans.ingest import raw_sales
+from wardlens.sources.dataset import RAW_SALE_SCHEMA
 from wardlens.sources.files import stream_options, watch_folder
 from wardlens.streaming.runner import catch_up
 
@@ -18,13 +19,13 @@ _RAW_FILES_PER_BATCH = 10_000
 
 def append_raw_sales(spark: SparkSession, inbox: str, raw_folder: str, files_per_batch: int) -> DataStreamWriter:
     """Append the records of every file that appears in ``inbox`` to the table in ``raw_folder``."""
-    return raw_sales(watch_folder(spark, inbox, files_per_batch)).writeStream.format("parquet").option("path", raw_folder)
+    files = watch_folder(spark, inbox, files_per_batch)
+    return raw_sales(files).writeStream.format("parquet").option("path", raw_folder)
 
 
 def append_silver_sales(spark: SparkSession, raw_folder: str, silver_folder: str) -> DataStreamWriter:
     """Clean what ``append_raw_sales`` has committed and append it to the table in ``silver_folder``."""
-    reader = spark.readStream.schema(", ".join(f"{name} string" for name in RAW_SALE_COLUMNS))
-    raw = reader.options(**stream_options(_RAW_FILES_PER_BATCH)).parquet(raw_folder)
+    raw = spark.readStream.schema(RAW_SALE_SCHEMA).options(**stream_options(_RAW_FILES_PER_BATCH)).parquet(raw_folder)
     return clean_sales(raw).writeStream.format("parquet").option("path", silver_folder)
 
 

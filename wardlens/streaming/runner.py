@@ -3,32 +3,34 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from wardlens.sources.dataset import SCHEMAS
+from wardlens.sources.dataset import SCHEMAS, read_input
 from wardlens.sources.files import stream_options
 
 
 def watch_arrivals(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """A folder of Parquet files of raw sales with their ``received_at``, as a stream."""
-    return spark.readStream.schema(SCHEMAS["raw_transactions"]).options(**stream_options(files_per_batch)).parquet(folder)
+    reader = spark.readStream.schema(SCHEMAS["raw_transactions"])
+    return reader.options(**stream_options(files_per_batch)).parquet(folder)
 
 
 def replay_arrivals(spark: SparkSession, table: str, landing: str, batches: int) -> DataFrame:
     """A stored table of raw sales as a stream of about ``batches`` batches, to backfill a job.
 
-    A stream cannot divide a file, so a table of too few files is first spread over ``landing`` by year of arrival.
+    A stream cannot divide a file, so a table of too few files is first rewritten to ``landing`` in smaller ones.
     """
-    stored = spark.read.schema(SCHEMAS["raw_transactions"]).parquet(table)
+    stored = read_input(spark, table, "raw_transactions")
     if len(stored.inputFiles()) < batches:
-        stored.withColumn("arrival_year", F.year("received_at")).write.parquet(landing, partitionBy="arrival_year")
-        table, stored = landing, spark.read.schema(stored.schema).parquet(landing)
-    return watch_arrivals(spark, table, files_per_batch(len(stored.inputFiles()), batches))
+        rows_per_file = share_of(stored.count(), batches * spark.sparkContext.defaultParallelism)
+        stored.write.option("maxRecordsPerFile", rows_per_file).parquet(landing)
+        table, stored = landing, read_input(spark, landing, "raw_transactions")
+    return watch_arrivals(spark, table, share_of(len(stored.inputFiles()), batches))
 
 
-def files_per_batch(file_count: int, batches: int) -> int:
-    return max(math.ceil(file_count / batches), 1)
+def share_of(count: int, parts: int) -> int:
+    """How many of ``count`` things each of ``parts`` must take; at least one."""
+    return max(math.ceil(count / parts), 1)
 
 
 def catch_up(job: DataStreamWriter, checkpoint: str) -> StreamingQuery:
