@@ -162,6 +162,7 @@ def awkward_sales() -> list[dict]:
     sales += [sale("平区", year, quarter, nearest_station="平") for year in years for quarter in (1, 2, 3, 4)]
     sales += [sale("無価区", year, price=None) for year in (2023, 2024, 2025)] + [sale("欠区", 2022, price=None)]
     sales += [sale("零区", 2023, price=0), sale("零区", 2025, area=0), sale(transaction_period="令和3年第2四半期")]
+    sales += [sale("中央区", 2026, nearest_station=None)]
     sales += [sale(municipality=place) for place in ("堺市北区", " 大阪市北区", "南大阪市", None)]
     return numbered(sales + sales[:40])
 

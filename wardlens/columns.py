@@ -14,6 +14,7 @@ UNIT_PRICE = "price_per_sqm"
 MEDIAN_PRICE = "median_price_per_sqm"
 DISTANCE = "distance_to_yumeshima_km"
 GUESTS = "actual_foreign_guests"
+FACILITIES = "facility_count"
 
 RESIDENT_COUNTS = ("foreign_male_counts", "foreign_female_counts", "total_counts", "include_foreign_household_counts")
 
@@ -54,9 +55,12 @@ SALE_COLUMNS = (
     QUARTER,
 )
 SALE_SCHEMA = ", ".join(f"{name} {'string' if name in SALE_TEXT_COLUMNS else 'bigint'}" for name in SALE_COLUMNS)
-BASE_COLUMNS = (*SALE_COLUMNS, GUESTS, *RESIDENT_COUNTS, "facility_count")
+BASE_COLUMNS = (*SALE_COLUMNS, GUESTS, *RESIDENT_COUNTS, FACILITIES)
 FEATURE_COLUMNS = (*BASE_COLUMNS, UNIT_PRICE, *LAGS, *EVENT_FLAGS, DISTANCE)
 SCENARIO_COLUMNS = tuple(name for name in FEATURE_COLUMNS if name not in (PRICE, UNIT_PRICE))
 
 # What a scenario holds at its last observed value.
 FROZEN_COLUMNS = (GUESTS, *RESIDENT_COUNTS, *LAGS)
+
+# What all sales of a ward have in common in any one year.
+SHARED_FEATURES = (YEAR, FACILITIES, *FROZEN_COLUMNS, *EVENT_FLAGS)

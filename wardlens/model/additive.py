@@ -9,7 +9,7 @@ from __future__ import annotations
 import json
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -50,6 +50,7 @@ class Cell(NamedTuple):
 
 
 def own_slot(feature: str) -> str:
+    """In SQL, the column in which a row holds its slot for ``feature``."""
     return f"`{slot_name(feature)}`"
 
 
@@ -90,6 +91,22 @@ class Term:
         return f"get(from_json('{json.dumps(self.scores.tolist())}', 'array<double>'), {self.place_sql(slot)})"
 
 
+class TermSplit(NamedTuple):
+    """A model's terms by whether they test a row's ``own`` features, those ``shared`` by its group, or one of each.
+
+    Shared terms need scoring only once per group.
+    """
+
+    own: list[Term]
+    shared: list[Term]
+    mixed: list[Term]
+
+    def mixed_slots(self, features: Iterable[str]) -> list[str]:
+        """The slot columns of those ``features`` that a mixed term tests."""
+        tested = {feature for term in self.mixed for feature in term.features}
+        return [slot_name(feature) for feature in features if feature in tested]
+
+
 def total_of(terms: Iterable[Term], slot: Callable[[str], str] = own_slot) -> Column:
     """The sum of the contributions of ``terms``."""
     return F.expr(" + ".join(term.contribution_sql(slot) for term in terms) or "0D")
@@ -164,15 +181,32 @@ class AdditiveModel(Model):
         return table.unionByName(idle, allowMissingColumns=True)
 
     def require_features(self, available: Iterable[str]) -> None:
+        """Fail if the model tests a feature that is not ``available``."""
         if lacking := sorted(set(self.axes) - set(available)):
             raise ValueError(f"The model tests features that the rows lack: {', '.join(lacking)}")
 
-    def with_slots(self, rows: DataFrame, features: Iterable[str] | None = None) -> DataFrame:
-        """Add the slots that terms look their scores up by, for all of the model's features or the given ones."""
-        if features is None:
-            self.require_features(rows.columns)
-            features = self.axes
-        return with_slots(rows, (self.axes[feature] for feature in features if feature in self.axes))
+    def split(self, shared_features: Collection[str]) -> TermSplit:
+        """Sort the terms by whether they test none, all or some of ``shared_features``."""
+        terms = TermSplit(own=[], shared=[], mixed=[])
+        for term in self.terms:
+            shared = [feature in shared_features for feature in term.features]
+            if not any(shared):
+                terms.own.append(term)
+            elif all(shared):
+                terms.shared.append(term)
+            else:
+                terms.mixed.append(term)
+        return terms
+
+    def with_slots(self, rows: DataFrame) -> DataFrame:
+        """Add the slots that terms look their scores up by, for the features that ``rows`` has.
+
+        Slots that are there already stay, so those of a lookup can be found before it is joined to many rows.
+        """
+        present = set(rows.columns)
+        pending = (axis for name, axis in self.axes.items() if name in present and slot_name(name) not in present)
+        return with_slots(rows, pending)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
+        self.require_features(dataset.columns)
         return self.with_slots(dataset).select(*dataset.columns, total_of(self.terms).alias("prediction"))

@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,6 +49,11 @@ class RangeAxis:
         ranges = zip((None, *self.edges), (*self.edges, None))
         return [Condition(self.feature, "missing"), *(Condition(self.feature, "range", *bounds) for bounds in ranges)]
 
+    def slots_of(self, values: pa.Array) -> np.ndarray:
+        """The slot of each value of a batch."""
+        numbers = values.to_numpy(zero_copy_only=False).astype(float)
+        return np.where(np.isnan(numbers), 0, np.searchsorted(self.edges, numbers, side="right") + 1)
+
     def meeting(self, condition: Condition) -> np.ndarray:
         """For each slot, whether its values meet ``condition``, whose bounds must be edges or open."""
         starts = np.array([-math.inf, *self.edges])
@@ -94,6 +101,11 @@ class CategoryAxis:
         equals = (Condition(self.feature, "equal", category=category) for category in self.categories)
         return [Condition(self.feature, "missing"), None, *equals]
 
+    def slots_of(self, values: pa.Array) -> np.ndarray:
+        """The slot of each value of a batch."""
+        places = pc.index_in(values, pa.array(self.categories, values.type)).fill_null(-1).to_numpy()
+        return np.where(values.is_null(), 0, places + 2)
+
     def meeting(self, condition: Condition) -> np.ndarray:
         """For each slot, whether its values meet ``condition``."""
         met = np.zeros(self.size, dtype=bool)
@@ -118,10 +130,12 @@ Axis = RangeAxis | CategoryAxis
 
 
 def slot_name(feature: str) -> str:
+    """The column that holds each row's slot for ``feature``."""
     return f"slot_of_{feature}"
 
 
 def text_columns(rows: DataFrame) -> set[str]:
+    """The columns that a model treats as categories; all others count as numbers."""
     return {name for name, data_type in rows.dtypes if data_type == "string"}
 
 

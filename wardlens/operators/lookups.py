@@ -25,6 +25,13 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.drop(*added).join(broadcast_if_small(lookup), list(keys), "left")
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join rows to facts about their groups. Keys are compared as grouping compares them, with null equal to null."""
+    renamed = {key: f"_group_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]
+    return rows.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
 def require_unique(lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """``lookup`` unchanged, except that a job that reads it fails if it holds a key twice."""
     complaint = F.concat(F.lit(f"{name} holds a key twice: "), F.to_json(F.struct(*keys)))

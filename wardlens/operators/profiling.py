@@ -73,11 +73,6 @@ def approx_distinct_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The ``count`` of each combination of ``columns`` that has no null, most frequent first."""
-    return rows.dropna(subset=list(columns)).groupBy(*columns).count().orderBy(F.desc("count"), *columns)
-
-
 def ranked_frequencies(rows: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per group, ``column_name`` and ``value`` (null included): its ``count`` and its ``rank`` by that count.
 

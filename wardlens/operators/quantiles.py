@@ -12,21 +12,20 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.lookups import broadcast_if_small
+from wardlens.operators.lookups import broadcast_if_small, join_groups
 from wardlens.staging import materialize
 
-# The most values of one group that a task is asked to hold.
+# The most rows of one group that a task is asked to sort.
 GROUP_LIMIT = 50_000
 
-# Once a pass is needed, it also narrows the groups of at least this share of the limit, which shrinks its tally.
+# Once a pass is needed, it also narrows the groups of at least this share of the limit, which spares them the shuffle.
 _WORTHWHILE_SHARE = 0.02
 
 # Up to this many such groups are picked out by a broadcast list; beyond that, every group is narrowed.
 _LISTED_GROUPS = 100_000
 
-# Buckets per doubling in successive passes. A bucket of 2**-42 doublings holds about a thousand different doubles.
-_MEDIAN_RESOLUTIONS = (2**6, 2**18, 2**30, 2**42)
-_EDGE_RESOLUTIONS = (2**18, 2**30, 2**42, None)
+# Buckets per factor of e in successive passes. Each pass splits a bucket into a few thousand, the last into its values.
+_RESOLUTIONS = (2**6, 2**18, 2**30, 2**42, None)
 
 
 def median_by(
@@ -42,36 +41,33 @@ def median_by(
     """The exact median of ``value`` per group: nulls skipped, the middle pair averaged.
 
     Returns the keys, ``row_count``, ``value_count`` (rows with a value) and the median as ``alias``. ``weight`` names
-    a column that says how many rows each row stands for. A caller who knows the size of the ``largest_group`` saves
-    the pass that counts it.
+    a column that says how many rows each row stands for. A caller who has few groups and knows the size of the
+    ``largest_group`` saves the pass that counts them.
 
-    Pulling the values of a group in to any range around its middle pair leaves the median where it is. So a group
-    of more than ``group_limit`` rows is clamped to its middle bucket and tallied, with finer buckets each time, until
-    few enough distinct values are left. The input is scanned for the first histogram and the first tally; later
-    passes read only the tally.
+    A median does not change when all values on one side of it are replaced by the nearest of them. So a group of more
+    than ``group_limit`` rows is narrowed to the rows of its middle bucket and one weighted row for either side, with
+    finer buckets each time, until it is small enough to sort.
     """
-    values = rows.select(
-        *keys,
-        F.col(value).cast("double").alias("value"),
-        (F.col(weight) if weight else F.lit(1)).cast("bigint").alias("weight"),
-    )
-    tallied = weight is not None
-    if largest_group is None or largest_group > group_limit:
-        for resolution in _MEDIAN_RESOLUTIONS:
-            crowded = _rows_to_narrow(values, keys, group_limit)
-            if crowded is None:
-                break
-            values = materialize(_clamped_tally(values, keys, _middle_ranges(crowded, keys, resolution)))
-            tallied = True
-
-    # No group exceeds the limit any more. Sorting a short list is several times cheaper than a percentile's hash map.
-    groups = values.groupBy(*keys)
-    counts = [F.expr("sum(weight) AS row_count"), F.expr("sum(nvl2(value, weight, 0)) AS value_count")]
-    if tallied:
-        return groups.agg(*counts, F.expr("percentile(value, 0.5, weight)").alias(alias))
-    middle = F.expr("get(sorted, int((value_count - 1) div 2)) / 2 + get(sorted, int(value_count div 2)) / 2")
-    lists = groups.agg(*counts, F.expr("sort_array(collect_list(value)) AS sorted"))
-    return lists.withColumn(alias, middle).drop("sorted")
+    result_columns = [*keys, "row_count", "value_count", alias]
+    values, keys = _weighted_values(rows, keys, value, weight)
+    if largest_group is None:
+        crowded = _rows_to_narrow(values, keys, group_limit)
+    else:
+        crowded = values if largest_group > group_limit else None
+
+    for resolution in _RESOLUTIONS:
+        if crowded is None:
+            break
+        brackets = materialize(_brackets(_histogram(crowded, keys, resolution), keys))
+        values = _narrowed(values, keys, brackets)
+        if brackets.where(F.col("rows_inside") > group_limit).isEmpty():
+            break
+        values = materialize(values)
+        crowded = _rows_to_narrow(values, keys, group_limit)
+
+    middle_pair = _in_order(values, keys, "value").where("value_count BETWEEN 2 * below AND 2 * through")
+    medians = middle_pair.groupBy(*keys, "row_count", "value_count").agg(F.min("value") / 2 + F.max("value") / 2)
+    return medians.toDF(*result_columns)
 
 
 def quantile_edges(rows: DataFrame, keys: Sequence[str], value: str, parts: int, rank_error: float) -> DataFrame:
@@ -81,38 +77,44 @@ def quantile_edges(rows: DataFrame, keys: Sequence[str], value: str, parts: int,
     group whose rank is off by at most ``rank_error`` times the group's size: a bucket that holds more than that share
     in different values is split again.
     """
-    values = rows.select(*keys, F.col(value).cast("double").alias("value"), F.lit(1).alias("weight"))
-    group = Window.partitionBy(*keys)
-    too_full = (F.col("size") > F.col("value_count") * rank_error) & (F.col("low") < F.col("high"))
+    result_columns = [*keys, "edge_no", "value_count", "edge_value"]
+    values, keys = _weighted_values(rows, keys, value, weight=None)
+    too_full = (F.col("weight") > F.col("value_count") * rank_error) & (F.col("low") < F.col("high"))
     settled = []
-    for resolution in _EDGE_RESOLUTIONS:
+    for resolution in _RESOLUTIONS[1:]:
         if settled:
             buckets = _histogram(values, [*keys, "value_count"], resolution)
         else:
-            buckets = _histogram(values, keys, resolution).withColumn("value_count", F.sum("size").over(group))
+            buckets = _histogram(values, keys, resolution).where("low IS NOT NULL")
+            buckets = buckets.withColumn("value_count", F.sum("weight").over(Window.partitionBy(*keys)))
         buckets = materialize(buckets)
-        settled.append(buckets.where(~too_full).drop("sign", "step"))
+        settled.append(buckets.where(~too_full).select(*keys, "low", "weight"))
         unsettled = buckets.where(too_full).select(*keys, "sign", "step", "value_count")
         if unsettled.isEmpty():
             break
         values = values.select(*keys, "value", "weight", *_bucket(resolution))
-        values = _join_groups(values, broadcast_if_small(unsettled), [*keys, "sign", "step"], "inner")
+        values = join_groups(values, broadcast_if_small(unsettled), [*keys, "sign", "step"], "inner")
 
     # Edge k is the value of rank ceil(k * n / parts), so each bucket knows from its ranks which edges it holds.
     return (
-        _with_rank_offset(reduce(DataFrame.unionByName, settled), keys)
+        _in_order(reduce(DataFrame.union, settled), keys, "low")
         .withColumn("first_edge", F.expr(f"(below * {parts}) div value_count + 1"))
-        .withColumn("last_edge", F.expr(f"least(((below + size) * {parts}) div value_count, {parts - 1})"))
+        .withColumn("last_edge", F.expr(f"least((through * {parts}) div value_count, {parts - 1})"))
         .where("first_edge <= last_edge")
-        .select(
-            *keys,
-            F.explode(F.sequence("first_edge", "last_edge")).alias("edge_no"),
-            "value_count",
-            F.col("low").alias("edge_value"),
-        )
+        .select(*keys, F.explode(F.sequence("first_edge", "last_edge")), "value_count", "low")
+        .toDF(*result_columns)
     )
 
 
+def _weighted_values(
+    rows: DataFrame, keys: Sequence[str], value: str, weight: str | None
+) -> tuple[DataFrame, list[str]]:
+    """The keys, ``value`` and ``weight`` of each row, and the keys' new names, which no working column can have."""
+    numbered = [f"key_{number}" for number in range(len(keys))]
+    values = rows.select(*keys, F.col(value).cast("double"), (F.col(weight) if weight else F.lit(1)).cast("bigint"))
+    return values.toDF(*numbered, "value", "weight"), numbered
+
+
 def _rows_to_narrow(values: DataFrame, keys: Sequence[str], group_limit: int) -> DataFrame | None:
     """The rows of the large groups, or None if no group exceeds the limit."""
     large = values.groupBy(*keys).count().where(F.col("count") > group_limit * _WORTHWHILE_SHARE)
@@ -122,52 +124,74 @@ def _rows_to_narrow(values: DataFrame, keys: Sequence[str], group_limit: int) ->
     if listed.num_rows > _LISTED_GROUPS:
         return values
     groups = values.sparkSession.createDataFrame(listed, large.schema)
-    return _join_groups(values, F.broadcast(groups), keys, "left_semi")
+    return join_groups(values, F.broadcast(groups), keys, "left_semi")
 
 
-def _middle_ranges(values: DataFrame, keys: Sequence[str], resolution: int) -> DataFrame:
-    """Per group, the ``low`` and ``high`` end of the one or two buckets that hold its middle pair."""
-    return materialize(
-        _with_rank_offset(_histogram(values, keys, resolution), keys)
-        .withColumn("total", F.sum("size").over(Window.partitionBy(*keys)))
-        .where("2 * below <= total AND 2 * (below + size) >= total")
-        .groupBy(*keys)
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+def _brackets(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group, the bucket that hides its median and ``stand_ins`` for all other rows.
+
+    That bucket runs from ``low`` to ``high`` and has ``rows_inside``. There is none if the middle falls between two
+    buckets or in one of equal values, because then the stand-ins alone give the median.
+    """
+    side = (
+        F.when(F.isnull("low"), "null")
+        .when(F.expr("2 * below >= value_count"), "upper")
+        .when(F.expr("2 * through <= value_count OR low = high"), "lower")
+        .otherwise("middle")
     )
 
+    def on(name: str, column: str) -> Column:
+        return F.when(F.col("side") == name, F.col(column))
 
-def _clamped_tally(values: DataFrame, keys: Sequence[str], ranges: DataFrame) -> DataFrame:
-    """Weights per distinct value, after values outside their group's range have been moved to its nearer end."""
+    nearest = {"null": F.lit(None), "lower": F.max(on("lower", "high")), "upper": F.min(on("upper", "low"))}
+    stand_ins = (
+        F.struct(value.alias("value"), F.sum(on(name, "weight")).alias("weight")) for name, value in nearest.items()
+    )
     return (
-        _join_groups(values, broadcast_if_small(ranges), keys, "left")
-        .withColumn("value", F.expr("CASE WHEN value < low THEN low WHEN value > high THEN high ELSE value END"))
-        .groupBy(*keys, "value")
-        .agg(F.sum("weight").alias("weight"))
+        _in_order(buckets, keys, "low")
+        .withColumn("side", side)
+        .groupBy(*keys)
+        .agg(
+            F.min(on("middle", "low")).alias("low"),
+            F.max(on("middle", "high")).alias("high"),
+            F.sum(on("middle", "rows").otherwise(0)).alias("rows_inside"),
+            F.array(*stand_ins).alias("stand_ins"),
+        )
     )
 
 
+def _narrowed(values: DataFrame, keys: Sequence[str], brackets: DataFrame) -> DataFrame:
+    """``values`` with the rows outside their group's bracket replaced by its stand-ins. Other groups stay whole."""
+    bounded = join_groups(values, broadcast_if_small(brackets.drop("stand_ins")), keys, "left")
+    inside = bounded.where("rows_inside IS NULL OR value BETWEEN low AND high").select(*values.columns)
+    return inside.union(brackets.select(*keys, F.inline("stand_ins")).where("weight IS NOT NULL"))
+
+
 def _bucket(resolution: int | None) -> list[Column]:
     """The two columns that name a value's bucket. Without a resolution every value is a bucket of its own."""
-    step = "value" if resolution is None else f"floor(log2(abs(value)) * {resolution})"
+    step = "value" if resolution is None else f"floor(ln(abs(value)) * {resolution})"
     return [F.signum("value").alias("sign"), F.expr(step).alias("step")]
 
 
 def _histogram(values: DataFrame, keys: Sequence[str], resolution: int | None) -> DataFrame:
-    return (
-        values.where("value IS NOT NULL")
-        .groupBy(*keys, *_bucket(resolution))
-        .agg(F.sum("weight").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+    """Per group and bucket: its ``rows``, their ``weight``, and their ``low`` and ``high`` value. Nulls share one."""
+    return values.groupBy(*keys, *_bucket(resolution)).agg(
+        F.count("*").alias("rows"),
+        F.sum("weight").alias("weight"),
+        F.min("value").alias("low"),
+        F.max("value").alias("high"),
     )
 
 
-def _with_rank_offset(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add ``below``: how many values of the group lie in lower buckets."""
-    upwards = Window.partitionBy(*keys).orderBy("low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return buckets.withColumn("below", F.sum("size").over(upwards) - F.col("size"))
-
-
-def _join_groups(values: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Join on ``keys`` as grouping compares them, with null equal to null."""
-    renamed = {key: f"_group_{key}" for key in keys}
-    same = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in renamed.items()]
-    return values.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+def _in_order(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add the weight of the group's values ``below`` each row and ``through`` it, and the group's two counts."""
+    upwards = Window.partitionBy(*keys).orderBy(value)
+    so_far = upwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = F.expr(f"nvl2({value}, weight, 0)")
+    sums = {
+        "through": F.sum(counted).over(so_far),
+        "value_count": F.sum(counted).over(whole),
+        "row_count": F.sum("weight").over(whole),
+    }
+    return rows.withColumns(sums).withColumn("below", F.col("through") - counted)

@@ -1,13 +1,15 @@
 """Checks of how complete the sales are and how well the lookups fit them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.columns import AREA, FEATURE_COLUMNS, PERIOD, QUARTER, STATION, WARD, YEAR
+from wardlens.columns import AREA, FEATURE_COLUMNS, PERIOD, QUARTER, SHARED_FEATURES, STATION, WARD, YEAR
 from wardlens.operators.lookups import coverage
 from wardlens.operators.merging import stack_labelled
 from wardlens.operators.panels import densify, observed_quarters
-from wardlens.operators.profiling import ranked_frequencies
+from wardlens.operators.profiling import distinct_counts, ranked_frequencies
 from wardlens.operators.ranking import position, top_rows
 from wardlens.plans.features import LOOKUP_KEYS, Market, keyed_like_sales
 from wardlens.plans.prices import dated
@@ -60,6 +62,15 @@ def lookup_coverage(
     return stack_labelled(rows, "lookup_name").withColumnsRenamed(names)
 
 
+def distinct_feature_values(market: Market) -> DataFrame:
+    """The number of distinct values of every feature column.
+
+    The columns that a ward's sales share in a year take the same values in the ward-year table, and are counted there.
+    """
+    shared = [WARD, *SHARED_FEATURES]
+    return distinct_counts(market.features().drop(*shared)).union(distinct_counts(market.ward_years.select(*shared)))
+
+
 def category_frequencies(sales: DataFrame) -> DataFrame:
     """How often each value of the descriptive columns occurs in each ward, and its rank there."""
     names = {"value": "category_value", "count": "sale_count", "rank": "frequency_rank"}
@@ -69,7 +80,7 @@ def category_frequencies(sales: DataFrame) -> DataFrame:
 def ward_preview(market: Market, count: int = 5) -> DataFrame:
     """The feature rows of each ward's first sales by id. Only those are enriched, by the whole market's lookups."""
     chosen = top_rows(market.sales, [WARD], ["id"], count, "preview_no")
-    return market.enrich(chosen).select(*FEATURE_COLUMNS, position(["id"], within=[WARD]).alias("preview_no"))
+    return replace(market, sales=chosen).joined().select(*FEATURE_COLUMNS, "preview_no")
 
 
 def ward_area_ranking(priced: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.columns import AREA, GUESTS, PRICE, QUARTER, SALE_COLUMNS, WARD, YEAR
+from wardlens.columns import AREA, FACILITIES, GUESTS, PRICE, QUARTER, SALE_COLUMNS, WARD, YEAR
 from wardlens.functions.numeric import flag
 from wardlens.functions.text import address_ward, drop_leading, leading_year, whole_number
 from wardlens.study import CITY, PREFECTURE
@@ -73,7 +73,7 @@ def clean_guests(raw: DataFrame) -> DataFrame:
 def count_facilities(lodgings: DataFrame) -> DataFrame:
     """Lodging facilities per ward of their address; those without one are counted under null."""
     ward = address_ward(F.col("facility_location"), len(ADDRESS_PREFIX))
-    return lodgings.groupBy(ward.alias(WARD)).agg(F.count("*").alias("facility_count"))
+    return lodgings.groupBy(ward.alias(WARD)).agg(F.count("*").alias(FACILITIES))
 
 
 def _walk_text() -> Column:

@@ -1,11 +1,14 @@
 """The base table and the feature table: sales joined to everything known about their ward, year and station."""
 
+from __future__ import annotations
+
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from wardlens.columns import BASE_COLUMNS, DISTANCE, FEATURE_COLUMNS, STATION, WARD, YEAR
-from wardlens.operators.lookups import attach, require_unique
+from wardlens.operators.lookups import attach, broadcast_if_small, join_groups, require_unique
 from wardlens.plans.events import add_event_flags, flag_starts
 from wardlens.plans.prices import add_lags, ward_year_medians, with_trading_lags, with_unit_price
 from wardlens.session import keep_wide_stages_compiled
@@ -16,6 +19,7 @@ LOOKUP_KEYS = {"guests": [YEAR], "residents": [WARD, YEAR], "facilities": [WARD]
 
 
 def keyed_like_sales(lookup: DataFrame) -> DataFrame:
+    """A table of statistics with its year under the name that sales use."""
     return lookup.withColumnRenamed("survey_year", YEAR)
 
 
@@ -35,21 +39,34 @@ def base_table(sales: DataFrame, guests: DataFrame, residents: DataFrame, facili
     return add_statistics(sales, guests=guests, residents=residents, facilities=facilities).select(*BASE_COLUMNS)
 
 
+def ward_year_figures(sales: DataFrame, **statistics: DataFrame) -> DataFrame:
+    """One row per ward and year with a sale: its counts, its median unit price, its lags and the ``statistics``."""
+    return add_statistics(with_trading_lags(ward_year_medians(with_unit_price(sales))), **statistics)
+
+
+def distance_lookup(stations: DataFrame) -> DataFrame:
+    """Just the distance of each station, materialized so that its true size decides how it is joined."""
+    return materialize(stations.select(STATION, DISTANCE))
+
+
+def add_distance(rows: DataFrame, distances: DataFrame) -> DataFrame:
+    """Add the distance from each row's station to the venue; null for a station that is unknown or unresolved."""
+    return attach(rows, distances, [STATION])
+
+
 @dataclass(frozen=True)
 class Market:
     """The silver sales and the lookups that turn them into features.
 
-    All lookups but the stations have one row per ward or ward and year, so enriching sales does not shuffle them
-    as long as the station lookup is small enough to broadcast.
+    Every added feature but the distance is the same for all sales of a ward and year. ``ward_years`` holds them once,
+    so a sale passes through two joins only, and through no shuffle while the stations are few enough to broadcast.
     """
 
     sales: DataFrame
-    guests: DataFrame
-    residents: DataFrame
-    facilities: DataFrame
+    ward_years: DataFrame
     stations: DataFrame
+    statistics: Mapping[str, DataFrame]
     flag_starts: DataFrame
-    ward_years: DataFrame
 
     @classmethod
     def prepare(
@@ -60,37 +77,38 @@ class Market:
         facilities: DataFrame,
         stations: DataFrame,
         calendar: DataFrame,
-    ) -> "Market":
-        """Work out the three lookups that derive from large tables, once for everything that follows."""
+    ) -> Market:
+        """Work out the two lookups, once for everything that follows."""
         keep_wide_stages_compiled(sales.sparkSession)
-        ward_years, facilities, stations = concurrently(
+        statistics = {"guests": guests, "residents": residents, "facilities": facilities}
+        starts = flag_starts(calendar)
+        ward_years, distances = concurrently(
             sales.sparkSession,
-            lambda: materialize(with_trading_lags(ward_year_medians(with_unit_price(sales)))),
-            lambda: materialize(facilities),
+            lambda: materialize(add_event_flags(ward_year_figures(sales, **statistics), starts)),
             lambda: distance_lookup(stations),
         )
-        return cls(sales, guests, residents, facilities, stations, flag_starts(calendar), ward_years)
+        return cls(sales, ward_years, distances, statistics, starts)
+
+    def joined(self) -> DataFrame:
+        """Every sale with its unit price and all columns of both lookups."""
+        sales = join_groups(with_unit_price(self.sales), broadcast_if_small(self.ward_years), [WARD, YEAR], "left")
+        return add_distance(sales, self.stations)
 
-    def enrich(self, sales: DataFrame) -> DataFrame:
-        """The feature table of any silver sales, in a batch or a stream, by this market's lookups."""
+    def features(self) -> DataFrame:
+        """The feature table."""
+        return self.joined().select(*FEATURE_COLUMNS)
+
+    def features_of_arrivals(self, arrivals: DataFrame) -> DataFrame:
+        """The feature table of further silver sales, in a batch or a stream, by the figures as they stand now.
+
+        An arrival may be the first of its ward and year, so each figure is looked up on its own.
+        """
+        statistics = {name: materialize(lookup) for name, lookup in self.statistics.items()}
         return (
-            with_unit_price(sales)
-            .transform(add_statistics, guests=self.guests, residents=self.residents, facilities=self.facilities)
+            with_unit_price(arrivals)
+            .transform(add_statistics, **statistics)
             .transform(add_lags, self.ward_years)
             .transform(add_event_flags, self.flag_starts)
             .transform(add_distance, self.stations)
             .select(*FEATURE_COLUMNS)
         )
-
-    def features(self) -> DataFrame:
-        return self.enrich(self.sales)
-
-
-def distance_lookup(stations: DataFrame) -> DataFrame:
-    """Just the distance of each station, materialized so that its true size decides how it is joined."""
-    return materialize(stations.select(STATION, DISTANCE))
-
-
-def add_distance(rows: DataFrame, distances: DataFrame) -> DataFrame:
-    """Add the distance from each row's station to the venue; null for a station that is unknown or unresolved."""
-    return attach(rows, distances, [STATION])

@@ -7,22 +7,12 @@ that puts all years of a property in its row, so neither indexes nor year-on-yea
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.columns import (
-    AREA,
-    EVENT_FLAGS,
-    FROZEN_COLUMNS,
-    LAGS,
-    MEDIAN_PRICE,
-    SCENARIO_COLUMNS,
-    UNIT_PRICE,
-    WARD,
-    YEAR,
-)
+from wardlens.columns import AREA, LAGS, MEDIAN_PRICE, SCENARIO_COLUMNS, SHARED_FEATURES, UNIT_PRICE, WARD, YEAR
 from wardlens.functions.numeric import constant_array
 from wardlens.model.additive import AdditiveModel, contributions_of, name_among, own_slot, total_of
 from wardlens.model.axes import slot_name
@@ -34,10 +24,9 @@ from wardlens.plans.features import Market
 from wardlens.staging import concurrently, materialize
 from wardlens.study import FORECAST_YEARS, Years
 
-WARD_YEAR_FEATURES = (YEAR, *FROZEN_COLUMNS, *EVENT_FLAGS)
-
 
 def prediction_column(year: int) -> str:
+    """The name under which a forecast holds the predictions for ``year``."""
     return f"pred_{year}"
 
 
@@ -55,10 +44,6 @@ class Forecast:
         year = (F.col("step") + self.years.first).cast("bigint").alias("forecast_year")
         return self.rows.select(*kept, values).select(*kept, year, alias)
 
-    def materialized(self) -> "Forecast":
-        """The same forecast computed once, for summaries that pass over it several times."""
-        return replace(self, rows=materialize(self.rows))
-
     def predictions(self, *kept: str) -> DataFrame:
         """The forecast in long form."""
         return self.by_year(lambda year: F.col(prediction_column(year)), "prediction", *kept)
@@ -74,14 +59,11 @@ class Forecaster:
         self, market: Market, model: AdditiveModel, carried: Sequence[str] = (), years: Years = FORECAST_YEARS
     ):
         self._market, self._model, self._carried, self._years = market, model, carried, years
-        shared = set(WARD_YEAR_FEATURES)
-        self._changing_terms = [term for term in model.terms if not shared.isdisjoint(term.features)]
-        self._ward_terms = [term for term in self._changing_terms if shared.issuperset(term.features)]
-        self._mixed_terms = [term for term in self._changing_terms if term not in self._ward_terms]
+        self._terms = model.split(SHARED_FEATURES)
         self._properties, self._wards = concurrently(
             market.sales.sparkSession,
-            lambda: materialize(self._scored_properties(market)),
-            lambda: materialize(self._ward_table(market)),
+            lambda: materialize(self._scored_properties()),
+            lambda: scenario.ward_baseline(market, years.first),
         )
         self._largest_ward = self._wards.agg(F.max("property_count")).first()[0] or 0
 
@@ -106,20 +88,21 @@ class Forecaster:
     def features_in(self, year: int) -> DataFrame:
         """Every property's whole scenario row as the recursive forecast scores it in ``year``."""
         shared = _shared_features(self._wards_before(year), [year], follow_history=True)
-        rows = attach(scenario.properties(self._market), shared.select(WARD, *WARD_YEAR_FEATURES), [WARD])
+        rows = attach(scenario.properties(self._market), shared.select(WARD, *SHARED_FEATURES), [WARD])
         return rows.select(*SCENARIO_COLUMNS)
 
     def changes(self, before: int, after: int) -> DataFrame:
         """Per property, the terms whose contribution to the recursive forecast differs between two years."""
         wards = self._wards_before(before, after)
         rows = self._with_states(self._ward_states(wards, {before, after}, follow_history=True), {before, after})
-        earlier, later = (contributions_of(self._changing_terms, _slots_from(f"in_{year}")) for year in (before, after))
+        changing = [*self._terms.shared, *self._terms.mixed]
+        earlier, later = (contributions_of(changing, _slots_from(f"in_{year}")) for year in (before, after))
         return (
             rows.withColumn("later", later)
             .select(*self._carried, "later", F.posexplode(earlier).alias("term_no", "contribution_before"))
             .select(
                 *self._carried,
-                name_among(self._changing_terms, "term_no"),
+                name_among(changing, "term_no"),
                 "contribution_before",
                 F.get("later", "term_no").alias("contribution_after"),
             )
@@ -127,27 +110,12 @@ class Forecaster:
             .where("contribution_change != 0")
         )
 
-    def _scored_properties(self, market: Market) -> DataFrame:
+    def _scored_properties(self) -> DataFrame:
         """Each property cut down to the sum of its own terms and the slots that mixed terms need."""
-        rows = scenario.properties(market)
-        self._model.require_features([*rows.columns, *WARD_YEAR_FEATURES])
-        own_terms = [term for term in self._model.terms if term not in self._changing_terms]
-        mixed_features = {feature for term in self._mixed_terms for feature in term.features}
-        needed = [slot_name(feature) for feature in rows.columns if feature in mixed_features]
-        kept = dict.fromkeys([*self._carried, WARD, AREA, *needed])
-        return self._model.with_slots(rows, rows.columns).select(*kept, total_of(own_terms).alias("own_part"))
-
-    def _ward_table(self, market: Market) -> DataFrame:
-        """One row per ward: its size, its ``history`` of medians by year, its frozen figures and its event years."""
-        observed = F.when(F.col(YEAR) <= self._years.first, F.struct(YEAR, MEDIAN_PRICE))
-        history = F.map_from_entries(F.collect_list(observed)).alias("history")
-        frozen = scenario.frozen_covariates(market.ward_years, market.guests, market.residents, self._years.first)
-        return (
-            market.ward_years.groupBy(WARD)
-            .agg(F.sum("sale_count").alias("property_count"), history)
-            .join(frozen, WARD, "left")
-            .transform(attach, market.flag_starts, [WARD])
-        )
+        rows = scenario.properties(self._market)
+        self._model.require_features([*rows.columns, *SHARED_FEATURES])
+        kept = dict.fromkeys([*self._carried, WARD, AREA, *self._terms.mixed_slots(rows.columns)])
+        return self._model.with_slots(rows).select(*kept, total_of(self._terms.own).alias("own_part"))
 
     def _wards_before(self, *years: int) -> DataFrame:
         """The ward table with all the history that the given forecast years look back on."""
@@ -170,9 +138,9 @@ class Forecaster:
     def _ward_states(self, wards: DataFrame, years: Iterable[int], follow_history: bool) -> DataFrame:
         """Per ward and year, a ``state``: the slots of the features its properties share and the sum of their terms."""
         dated = _shared_features(wards, years, follow_history)
-        slots = [slot_name(feature) for feature in WARD_YEAR_FEATURES if feature in self._model.axes]
-        state = F.struct(total_of(self._ward_terms).alias("ward_part"), *slots).alias("state")
-        return self._model.with_slots(dated, WARD_YEAR_FEATURES).select(WARD, YEAR, state)
+        slots = [slot_name(feature) for feature in SHARED_FEATURES if feature in self._model.axes]
+        state = F.struct(total_of(self._terms.shared).alias("ward_part"), *slots)
+        return self._model.with_slots(dated).select(WARD, YEAR, state.alias("state"))
 
     def _with_states(self, states: DataFrame, years: Iterable[int]) -> DataFrame:
         """The properties with their ward's state in each year as ``in_<year>``."""
@@ -180,7 +148,7 @@ class Forecaster:
         return attach(self._properties, states.groupBy(WARD).agg(*columns), [WARD])
 
     def _prediction(self, state: str) -> Column:
-        return F.expr(f"own_part + {state}.ward_part") + total_of(self._mixed_terms, _slots_from(state))
+        return F.expr(f"own_part + {state}.ward_part") + total_of(self._terms.mixed, _slots_from(state))
 
     def _forecast(self, wards: DataFrame, follow_history: bool) -> Forecast:
         years = self._years.each()
@@ -197,4 +165,4 @@ def _shared_features(wards: DataFrame, years: Iterable[int], follow_history: boo
 
 def _slots_from(state: str) -> Callable[[str], str]:
     """Where a term finds its slots: those of shared features in the struct ``state``, the others in the row."""
-    return lambda feature: f"{state}.{own_slot(feature)}" if feature in WARD_YEAR_FEATURES else own_slot(feature)
+    return lambda feature: f"{state}.{own_slot(feature)}" if feature in SHARED_FEATURES else own_slot(feature)

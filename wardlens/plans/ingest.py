@@ -1,4 +1,4 @@
-"""From delivered files to the rows of the four raw tables. None of these plans shuffles."""
+"""From delivered files to the rows of the four raw tables."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

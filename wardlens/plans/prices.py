@@ -84,9 +84,8 @@ def filled_panel(cells: DataFrame, key: str, calendar_cells: DataFrame | None =
 
 def approx_quarter_medians(priced: DataFrame, accuracy: int = 500) -> DataFrame:
     """Quarterly medians of every ward and the city in one pass, off by at most ``1 / accuracy`` in rank."""
-    return (
-        dated(priced.where(F.isnotnull(UNIT_PRICE)))
-        .groupingSets([[WARD, PERIOD], [PERIOD]], WARD, PERIOD)
-        .agg(F.count("*").alias("priced_count"), F.percentile_approx(UNIT_PRICE, 0.5, accuracy).alias("approx_median"))
-        .select(F.coalesce(WARD, F.lit(CITY)).alias(SERIES), PERIOD, "priced_count", "approx_median")
+    estimates = priced.groupingSets([[WARD, YEAR, QUARTER], [YEAR, QUARTER]], WARD, YEAR, QUARTER).agg(
+        F.count(UNIT_PRICE).alias("priced_count"), F.percentile_approx(UNIT_PRICE, 0.5, accuracy).alias("approx_median")
     )
+    series = F.coalesce(WARD, F.lit(CITY)).alias(SERIES)
+    return dated(estimates.where("priced_count > 0")).select(series, PERIOD, "priced_count", "approx_median")

@@ -3,34 +3,56 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.columns import EVENT_FLAGS, FROZEN_COLUMNS, PRICE, QUARTER, SCENARIO_COLUMNS, UNIT_PRICE, WARD, YEAR
+from wardlens.columns import (
+    EVENT_FLAGS,
+    FACILITIES,
+    FROZEN_COLUMNS,
+    MEDIAN_PRICE,
+    PRICE,
+    QUARTER,
+    SCENARIO_COLUMNS,
+    UNIT_PRICE,
+    WARD,
+    YEAR,
+)
 from wardlens.functions.hashing import stable_draw
 from wardlens.operators.lookups import attach
-from wardlens.plans.events import add_event_flags
-from wardlens.plans.features import Market, add_distance, add_statistics
+from wardlens.plans.events import add_event_flags, event_flags
+from wardlens.plans.features import Market, add_distance
 from wardlens.plans.prices import with_unit_price
 from wardlens.staging import materialize
 from wardlens.study import BASE_YEAR, SCENARIO_YEARS, Years
 
 
-def frozen_covariates(
-    ward_years: DataFrame, guests: DataFrame, residents: DataFrame, year: int = BASE_YEAR
-) -> DataFrame:
+def frozen_covariates(ward_years: DataFrame, year: int = BASE_YEAR) -> DataFrame:
     """The guests, residents and lags of each ward that had a sale in ``year``, to be held constant from then on.
 
     All sales of a ward and year share these values, so they are also the medians over those sales.
     """
-    snapshot = add_statistics(ward_years.where(F.col(YEAR) == year), guests=guests, residents=residents)
+    snapshot = ward_years.where(F.col(YEAR) == year)
     return snapshot.selectExpr(WARD, *(f"double({name}) AS {name}" for name in FROZEN_COLUMNS))
 
 
+def ward_baseline(market: Market, year: int = BASE_YEAR) -> DataFrame:
+    """One materialized row per ward with all that a scenario starting from ``year`` needs to know about it.
+
+    That is its ``property_count``, its facilities, its ``history`` (a map from year to median unit price), its
+    frozen covariates and the years in which its event flags start.
+    """
+    observed = F.when(F.col(YEAR) <= year, F.struct(YEAR, MEDIAN_PRICE))
+    wards = market.ward_years.groupBy(WARD, FACILITIES).agg(
+        F.sum("sale_count").alias("property_count"), F.map_from_entries(F.collect_list(observed)).alias("history")
+    )
+    frozen = frozen_covariates(market.ward_years, year)
+    return materialize(attach(attach(wards, frozen, [WARD]), market.flag_starts, [WARD]))
+
+
 def properties(market: Market) -> DataFrame:
-    """What stays the same about each property from year to year, including a quarter drawn from its id."""
+    """What is a property's own and stays the same from year to year, including a quarter drawn from its id."""
     return (
         with_unit_price(market.sales)
         .drop(PRICE, UNIT_PRICE, YEAR)
         .withColumn(QUARTER, stable_draw(F.col("id"), "quarter", 1, 4))
-        .transform(add_statistics, facilities=market.facilities)
         .transform(add_distance, market.stations)
     )
 
@@ -40,12 +62,10 @@ def scenario_table(market: Market, years: Years = SCENARIO_YEARS) -> DataFrame:
 
     Event flags are those of the drawn year; outside figures and lags are those of the year before ``years``.
     """
-    frozen = materialize(frozen_covariates(market.ward_years, market.guests, market.residents, years.first - 1))
     return (
-        properties(market)
+        attach(properties(market), ward_baseline(market, years.first - 1), [WARD])
         .withColumn(YEAR, stable_draw(F.col("id"), "year", *years))
-        .transform(attach, frozen, [WARD])
-        .transform(add_event_flags, market.flag_starts)
+        .withColumns(event_flags())
         .select(*SCENARIO_COLUMNS)
     )
 

@@ -21,7 +21,8 @@ BAND_SIGMAS = 1.96
 def ward_decomposition(priced: DataFrame, wards: Sequence[str] | None = None) -> DataFrame:
     """Trend, season and residual of the city and of every ward, or of the given ``wards``, named in ``series``."""
     ward = F.col(WARD) if wards is None else F.when(F.col(WARD).isin(*wards), F.col(WARD))
-    return _decompose_with_city(_medians_with_city(priced, ward)).fillna({SERIES: CITY})
+    cells = _medians_with_city(priced, ward)
+    return _decompose_with_city(cells, calendar_cells=cells).fillna({SERIES: CITY})
 
 
 def station_decomposition(priced: DataFrame) -> DataFrame:
@@ -80,7 +81,7 @@ def station_growth_vs_city(priced: DataFrame, stations: DataFrame) -> DataFrame:
     """Each station's trend growth up to the event's last quarter, its lead over the city's, and its distance."""
     cells = _medians_with_city(priced, F.col(STATION))
     ends = {"growth_pct": max(EVENT_QUARTERS.values())}
-    parts = _decompose_with_city(cells)
+    parts = _decompose_with_city(cells, calendar_cells=cells.where(F.isnotnull(SERIES)))
     growth = materialize(series.growth(parts, [SERIES], PERIOD, "trend", GROUNDBREAKING_QUARTER, ends))
     city_growth = growth.where(F.isnull(SERIES)).select("growth_pct").scalar()
     return (
@@ -104,10 +105,10 @@ def _medians_with_city(priced: DataFrame, place: Column) -> DataFrame:
     return quarterly_medians(priced.withColumn(SERIES, F.explode(memberships)), SERIES)
 
 
-def _decompose_with_city(cells: DataFrame) -> DataFrame:
-    """Decompose ``_medians_with_city``. Places are gap-filled on the city's calendar; the city is taken as it is."""
+def _decompose_with_city(cells: DataFrame, calendar_cells: DataFrame) -> DataFrame:
+    """Decompose ``_medians_with_city``: the city as it is, places gap-filled on the quarters of ``calendar_cells``."""
     city, places = cells.where(F.isnull(SERIES)), cells.where(F.isnotnull(SERIES))
-    filled = filled_panel(places, SERIES, calendar_cells=city).select(SERIES, PERIOD, "filled_price")
+    filled = filled_panel(places, SERIES, calendar_cells).select(SERIES, PERIOD, "filled_price")
     return decompose(filled.union(city.select(SERIES, PERIOD, MEDIAN_PRICE)), [SERIES], PERIOD, "filled_price")
 
 

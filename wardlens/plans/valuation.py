@@ -1,16 +1,18 @@
 """The price model applied to sales: its features, its training and the checks of its accuracy."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.columns import FEATURE_COLUMNS, PRICE, SALE_TEXT_COLUMNS, STATION, UNIT_PRICE, WARD, YEAR
+from wardlens.columns import FEATURE_COLUMNS, PRICE, SALE_TEXT_COLUMNS, SHARED_FEATURES, STATION, UNIT_PRICE, WARD, YEAR
 from wardlens.model import evaluation, explain
-from wardlens.model.additive import AdditiveModel
+from wardlens.model.additive import AdditiveModel, total_of
 from wardlens.model.axes import text_columns
 from wardlens.model.training import AdditiveRegressor
 from wardlens.operators.ranking import position
+from wardlens.plans.features import Market
 from wardlens.staging import materialize
 from wardlens.study import FOLDS, TRAINING_YEARS, Fold, Years
 
@@ -54,12 +56,13 @@ def require_same_features(training: DataFrame, scoring: DataFrame) -> None:
 
 
 def price_regressor() -> AdditiveRegressor:
+    """The estimator of a sale's price from the model's features."""
     return AdditiveRegressor(inputCols=list(MODEL_FEATURES), labelCol=PRICE)
 
 
-def training_rows(features: DataFrame, years: Years = TRAINING_YEARS) -> DataFrame:
-    """The target and features of the priced sales of ``years``, materialized for the several passes of a fit."""
-    return materialize(select_features(features.where(F.isnotnull(PRICE) & F.col(YEAR).between(*years)), PRICE))
+def training_rows(sales: DataFrame, years: Years = TRAINING_YEARS) -> DataFrame:
+    """The priced sales of ``years``."""
+    return sales.where(F.isnotnull(PRICE) & F.col(YEAR).between(*years))
 
 
 def load_model(table: DataFrame, every_cell: bool = False) -> AdditiveModel:
@@ -89,13 +92,24 @@ def feature_importance(model: AdditiveModel, rows: DataFrame) -> DataFrame:
     return singles.withColumn("importance_rank", position([F.desc("importance"), "term"]))
 
 
-def errors_by_ward_year(model: AdditiveModel, features: DataFrame) -> DataFrame:
-    """A model's error measures for each ward and year with priced sales."""
-    scored = model.transform(design_matrix(features).dropna(subset=[PRICE, YEAR]))
-    return scored.groupBy(WARD, YEAR).agg(F.count("*").alias("sale_count"), *evaluation.error_measures(PRICE))
+def valued_sales(model: AdditiveModel, market: Market) -> DataFrame:
+    """Every sale of the market with its features, its slots in the model and its ``prediction``.
+
+    The terms that depend on the ward and year alone are added up in the ward-year table, not once per sale.
+    """
+    model.require_features(MODEL_FEATURES)
+    terms = model.split([WARD, *SHARED_FEATURES])
+    ward_years = model.with_slots(market.ward_years).withColumn("ward_part", total_of(terms.shared))
+    sales = replace(market, ward_years=ward_years).joined()
+    return model.with_slots(sales).withColumn("prediction", F.col("ward_part") + total_of(terms.own + terms.mixed))
+
+
+def errors_by_ward_year(valued: DataFrame) -> DataFrame:
+    """The error measures of valued sales for each ward and year with priced ones."""
+    priced = valued.dropna(subset=[PRICE, YEAR])
+    return priced.groupBy(WARD, YEAR).agg(F.count("*").alias("sale_count"), *evaluation.error_measures(PRICE))
 
 
-def price_gaps(model: AdditiveModel, features: DataFrame) -> DataFrame:
-    """Every sale with its valuation and the ``price_gap`` by which it sold above that."""
-    scored = model.transform(design_matrix(features))
-    return scored.select("id", WARD, PRICE, "prediction", (F.col(PRICE) - F.col("prediction")).alias("price_gap"))
+def price_gaps(valued: DataFrame) -> DataFrame:
+    """Each valued sale with the ``price_gap`` by which it sold above its prediction."""
+    return valued.select("id", WARD, PRICE, "prediction", (F.col(PRICE) - F.col("prediction")).alias("price_gap"))

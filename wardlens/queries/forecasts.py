@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.columns import WARD
 from wardlens.model import explain
-from wardlens.plans import outlook, prices, scenario
+from wardlens.plans import features, outlook, scenario
 from wardlens.plans.forecast import Forecaster
 from wardlens.plans.segments import SEGMENT_SOURCES
 from wardlens.queries import inputs
@@ -13,8 +13,8 @@ from wardlens.study import BASE_YEAR, FORECAST_YEARS
 
 def frozen_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ward's guests, residents and lags in the last observed year."""
-    ward_years = prices.with_trading_lags(prices.ward_year_medians(inputs.priced_sales(spark, data_dir)))
-    return scenario.frozen_covariates(ward_years, inputs.guests(spark, data_dir), inputs.residents(spark, data_dir))
+    statistics = {"guests": inputs.guests(spark, data_dir), "residents": inputs.residents(spark, data_dir)}
+    return scenario.frozen_covariates(features.ward_year_figures(inputs.sales(spark, data_dir), **statistics))
 
 
 def scenario_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.filesystem import ClusterPath
 from wardlens.jobs.warehouse import Deliveries
 from wardlens.model.additive import AdditiveModel
 from wardlens.plans import cleaning, events, stations, valuation
@@ -61,9 +62,10 @@ def market_and_model(spark: SparkSession, data_dir: str, every_cell: bool = Fals
 
 
 def delivered_folder(spark: SparkSession, data_dir: str, archive: str) -> str:
-    """A new folder with the files of one of the archive tables."""
+    """A new folder with the files of one of the archive tables, which lasts as long as the application."""
     folder = scratch_folder(spark, archive)
     restore_folder(read_table(spark, data_dir, archive), folder)
+    ClusterPath(spark, folder).discard_at_exit()
     return folder
 
 

@@ -43,9 +43,10 @@ def pair_interaction_ranking(spark: SparkSession, data_dir: str, years: Years =
 
 def fitted_term_importance(spark: SparkSession, data_dir: str, years: Years = TRAINING_YEARS) -> DataFrame:
     """The features of a freshly trained and saved model, ranked by how much they move its predictions."""
-    rows = _training_rows(spark, data_dir, years)
-    saved = publish_model(rows, scratch_folder(spark, "output"))
-    return valuation.feature_importance(valuation.load_model(saved), rows)
+    market = inputs.market(spark, data_dir)
+    saved = publish_model(valuation.training_rows(market.features(), years), scratch_folder(spark, "output"))
+    model = valuation.load_model(saved)
+    return valuation.feature_importance(model, valuation.training_rows(valuation.valued_sales(model, market), years))
 
 
 def model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,26 +62,26 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale valued by the stored model."""
     market, model = inputs.market_and_model(spark, data_dir)
-    return model.transform(valuation.design_matrix(market.features())).select("id", PRICE, "prediction")
+    return valuation.valued_sales(model, market).select("id", PRICE, "prediction")
 
 
 def score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model's error per ward and year, to see where and when it drifts."""
     market, model = inputs.market_and_model(spark, data_dir)
-    return valuation.errors_by_ward_year(model, market.features())
+    return valuation.errors_by_ward_year(valuation.valued_sales(model, market))
 
 
 def term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored model as a whole: each cell with the sales it applies to and the importance of its term."""
     market, model = inputs.market_and_model(spark, data_dir, every_cell=True)
-    usage = explain.cell_usage(model, valuation.design_matrix(market.features()))
+    usage = explain.cell_usage(model, valuation.valued_sales(model, market))
     return usage.where(F.col("term") != INTERCEPT).withColumnRenamed("row_count", "sale_count")
 
 
 def explain_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale's valuation broken into the contributions of the stored model's terms."""
     market, model = inputs.market_and_model(spark, data_dir)
-    return explain.contributions(model, valuation.design_matrix(market.features()), "id")
+    return explain.contributions(model, valuation.valued_sales(model, market), "id")
 
 
 def _training_rows(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:

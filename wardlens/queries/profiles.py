@@ -14,7 +14,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of distinct values of every feature column, to spot constants and identifiers."""
-    return profiling.distinct_counts(inputs.market(spark, data_dir).features())
+    return audits.distinct_feature_values(inputs.market(spark, data_dir))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,9 +22,12 @@ _BYTES_PER_TASK = 64 * 1024 * 1024
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files of a folder whose names match. As everywhere in Spark, a leading ``.`` or ``_`` hides a file."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
-    # Spark gives a task a few dozen files however tiny they are, and every task would write a tiny file in turn.
     tasks = max(spark.sparkContext.defaultParallelism, stored_bytes(files) // _BYTES_PER_TASK)
-    return _named_files(files).coalesce(tasks)
+    # Spark gives a task a few dozen files however tiny they are, and every task would write tiny files in turn.
+    # Coalescing is no cure: the listing is sorted by size, so the first task would get all the largest files.
+    if files.rdd.getNumPartitions() > 2 * tasks:
+        files = files.repartition(tasks, "path")
+    return _named_files(files)
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:

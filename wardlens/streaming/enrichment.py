@@ -35,4 +35,5 @@ def score_arrivals(arrivals: DataFrame, market: Market, model: AdditiveModel, fo
 
     The stream has no state, and the file sink admits each batch once.
     """
-    return price_gaps(model, market.enrich(clean_sales(arrivals))).writeStream.format("parquet").option("path", folder)
+    valued = model.transform(market.features_of_arrivals(clean_sales(arrivals)))
+    return price_gaps(valued).writeStream.format("parquet").option("path", folder)
