@@ -93,6 +93,24 @@ def test_the_planted_pair_ranks_first(planted):
     assert ranking[0][:2] == ("age", "kind") and ranking[0].mse_reduction > 10 * ranking[1].mse_reduction
 
 
+def test_a_look_alike_of_a_chosen_pair_leaves_room_for_a_weaker_one(planted):
+    rows = planted.withColumns({"age_again": F.expr("age + id % 2"), "label": F.expr("label + (age - 20) * int(size)")})
+    regressor = AdditiveRegressor(inputCols=["size", "age", "age_again", "kind", "rare_flag"], numPairs=2)
+    ranking = regressor.rank_pairs(rows).orderBy("pair_rank").collect()
+    assert [(pair.feature_b, pair.selected) for pair in ranking[:2]] == [("kind", True), ("kind", False)]
+    selected = [f"{pair.feature_a} & {pair.feature_b}" for pair in ranking if pair.selected]
+    assert selected[1].startswith("size & age")
+    assert [term.name for term in regressor.fit(rows).terms[-2:]] == selected
+
+
+def test_more_bins_than_a_byte_can_number(planted):
+    model = AdditiveRegressor(inputCols=["size"], labelCol="size_again", maxBins=400).fit(
+        planted.withColumn("size_again", F.col("size"))
+    )
+    assert model.axes["size"].size > 256
+    assert model.transform(planted).agg(F.corr("size", "prediction")).first()[0] > 0.999
+
+
 def test_a_fit_ignores_partitioning_and_is_flat_outside_its_data(spark, planted):
     regressor = AdditiveRegressor(inputCols=FEATURES, numPairs=2)
     model = regressor.fit(planted)
@@ -183,3 +201,7 @@ def test_held_out_years_are_predicted_better_than_by_the_mean(spark, request, da
         assert result.baseline_mae == pytest.approx((tested["transaction_price"] - training.mean()).abs().mean())
         assert result.mae == pytest.approx((tested["transaction_price"] - tested["prediction"]).abs().mean())
         assert result.mae <= min(0.8 * result.baseline_mae, result.rmse)
+
+    explained = modelling.explain_holdout(spark, data_dir).groupBy("id").sum("contribution")
+    last_fold = held_out[held_out["fold"] == len(FOLDS)]
+    assert rows_of(explained) == sorted(zip(last_fold["id"], last_fold["prediction"]))

@@ -9,9 +9,10 @@ from wardlens.operators.lookups import require_unique
 from wardlens.operators.merging import rows_of_touched_groups, upsert
 from wardlens.plans import cleaning, ingest, prices
 from wardlens.sources.tables import Table, Warehouse
-from wardlens.staging import materialize
+from wardlens.staging import materialize, temporary_stages
 
 
+@temporary_stages()
 def replace_reissued_year(warehouse: Warehouse, files: DataFrame, year: int) -> bool:
     """Swap one year of the raw sales table for the files issued for that year; False if there are none.
 
@@ -41,6 +42,7 @@ def merge_resident_revisions(warehouse: Warehouse, files: DataFrame) -> DataFram
     return _store_merged(table, upsert(stored, revisions.select(*keys, "counts.*"), keys))
 
 
+@temporary_stages()
 def build_ward_lags(table: Table, sales: DataFrame) -> None:
     """Store the ward-year medians of ``sales`` with their lags."""
     table.replace(prices.with_trading_lags(_yearly_medians(sales)))

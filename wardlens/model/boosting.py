@@ -6,9 +6,12 @@ changes by counts times scores, so however many steps there are, the rows are no
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 
+from wardlens.model.crosstabs import Crosstabs
+
 
 @dataclass(frozen=True)
 class Booster:
@@ -18,26 +21,48 @@ class Booster:
     step_size: float
     damping: float
 
-    def scores(self, bases: Sequence[np.ndarray], counts: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
-        """The score of every place of each term, as a combination of the columns of the term's basis."""
-        starts = np.cumsum([0, *map(len, bases)])
-        spans = [slice(start, stop) for start, stop in zip(starts, starts[1:])]
-        rows = counts.diagonal()
+    def scores(self, bases: Sequence[np.ndarray], tables: Crosstabs, offset: float = 0.0) -> list[np.ndarray]:
+        """The score of every place of each term, as a combination of the columns of the term's basis.
+
+        ``offset`` is taken off every residual first.
+        """
+        counts, spans, rows = tables.counts, tables.spans, tables.counts.diagonal()
+        residuals = tables.totals.diagonal() - offset * rows
         fits = [self._ridge_fit(basis, rows[span]) for basis, span in zip(bases, spans)]
-        proposals = np.concatenate([fit @ totals[span] for fit, span in zip(fits, spans)])
+        proposals = np.concatenate([fit @ residuals[span] for fit, span in zip(fits, spans)])
         knock_on = np.hstack([counts[:, span] @ fit for fit, span in zip(fits, spans)])
 
-        scores, residuals = np.zeros(len(totals)), totals.copy()
+        scores, starts = np.zeros(len(rows)), [span.start for span in spans]
         for _ in range(self.steps):
-            gains = np.add.reduceat(proposals * (2 * residuals - rows * proposals), starts[:-1])
-            # Features that carry the same information tie; the first wins, whatever the last digits say.
-            best = spans[np.argmax(gains >= gains.max() * (1 - 1e-9))]
+            best = spans[_first_best(np.add.reduceat(proposals * (2 * residuals - rows * proposals), starts))]
             move = self.step_size * proposals[best]
             scores[best] += move
             residuals -= move @ counts[best]
             proposals -= move @ knock_on[best]
         return [scores[span] for span in spans]
 
+    def best_pairs(self, tables: Crosstabs, count: int) -> list[tuple[int, int]]:
+        """The numbers of the ``count`` pairs of features that together explain most of the crossed residual totals.
+
+        Pairs of look-alike features would fill every place of a plain ranking. So after each choice, its effect is
+        taken off all other pairs, as far as each of their slots predicts a slot of the chosen pair. That is an
+        estimate, and so it may lower a pair's gain but never raise it.
+        """
+        counts, spans, totals = tables.counts, tables.spans, tables.totals.copy()
+        predicts = counts / np.maximum(counts.diagonal(), 1)[:, None]
+        gains, chosen = dict.fromkeys(combinations(range(len(spans)), 2), np.inf), []
+        while gains and len(chosen) < count:
+            effects = totals / (counts + self.damping)
+            removed_error = effects * totals
+            gains = {(a, b): min(gain, removed_error[spans[a], spans[b]].sum()) for (a, b), gain in gains.items()}
+            best = list(gains)[_first_best(list(gains.values()))]
+            chosen.append(best)
+            del gains[best]
+            down, across = (spans[feature] for feature in best)
+            overlap = predicts[:, down] @ effects[down, across] @ predicts[:, across].T
+            totals -= counts * (overlap + overlap.T)
+        return chosen
+
     def _ridge_fit(self, basis: np.ndarray, rows: np.ndarray) -> np.ndarray:
         """The matrix that turns a term's residual totals into its fitted scores."""
         curvature = basis.T @ (rows[:, None] * basis) + self.damping * np.eye(basis.shape[1])
@@ -48,3 +73,8 @@ def centred(basis: np.ndarray, rows: np.ndarray, scoring: np.ndarray) -> np.ndar
     """``basis`` shifted so that any combination averages 0 over the rows and is 0 outside the ``scoring`` places."""
     weights = rows * scoring
     return (basis - weights @ basis / max(weights.sum(), 1)) * scoring[:, None]
+
+
+def _first_best(gains: Sequence[float]) -> int:
+    """Features that carry the same information tie; the first wins, whatever the last digits say."""
+    return int(np.argmax(gains >= np.max(gains) * (1 - 1e-9)))

@@ -7,7 +7,6 @@ buckets that matter are then looked at more closely.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,8 +23,9 @@ _WORTHWHILE_SHARE = 0.02
 # Up to this many such groups are picked out by a broadcast list; beyond that, every group is narrowed.
 _LISTED_GROUPS = 100_000
 
-# Buckets per factor of e in successive passes. Each pass splits a bucket into a few thousand, the last into its values.
-_RESOLUTIONS = (2**6, 2**18, 2**30, 2**42, None)
+# Buckets per factor of e in successive passes. A median splits one bucket per group, so it can split it more finely.
+_MEDIAN_RESOLUTIONS = (2**6, 2**18, 2**30, 2**42, None)
+_EDGE_RESOLUTIONS = tuple(2**bits for bits in range(10, 53, 6))
 
 
 def median_by(
@@ -55,7 +55,7 @@ def median_by(
     else:
         crowded = values if largest_group > group_limit else None
 
-    for resolution in _RESOLUTIONS:
+    for resolution in _MEDIAN_RESOLUTIONS:
         if crowded is None:
             break
         brackets = materialize(_brackets(_histogram(crowded, keys, resolution), keys))
@@ -70,38 +70,30 @@ def median_by(
     return medians.toDF(*result_columns)
 
 
-def quantile_edges(rows: DataFrame, keys: Sequence[str], value: str, parts: int, rank_error: float) -> DataFrame:
+def quantile_edges(
+    rows: DataFrame, keys: Sequence[str], value: str, parts: int, rank_error: float, group_limit: int = GROUP_LIMIT
+) -> DataFrame:
     """The values that cut each group into ``parts`` equally full parts, the same on every run.
 
     Returns the keys, ``edge_no`` (1 to ``parts - 1``), ``value_count`` and ``edge_value``. Each edge is a value of the
-    group whose rank is off by at most ``rank_error`` times the group's size: a bucket that holds more than that share
-    in different values is split again.
+    group whose rank is off by at most ``rank_error`` times the group's size. The input is read once, into a tally of
+    its values; while a group has more than ``group_limit`` different ones, close neighbours are merged.
     """
     result_columns = [*keys, "edge_no", "value_count", "edge_value"]
     values, keys = _weighted_values(rows, keys, value, weight=None)
-    too_full = (F.col("weight") > F.col("value_count") * rank_error) & (F.col("low") < F.col("high"))
-    settled = []
-    for resolution in _RESOLUTIONS[1:]:
-        if settled:
-            buckets = _histogram(values, [*keys, "value_count"], resolution)
-        else:
-            buckets = _histogram(values, keys, resolution).where("low IS NOT NULL")
-            buckets = buckets.withColumn("value_count", F.sum("weight").over(Window.partitionBy(*keys)))
-        buckets = materialize(buckets)
-        settled.append(buckets.where(~too_full).select(*keys, "low", "weight"))
-        unsettled = buckets.where(too_full).select(*keys, "sign", "step", "value_count")
-        if unsettled.isEmpty():
+    tally = materialize(values.where("value IS NOT NULL").groupBy(*keys, "value").agg(F.count("*").alias("weight")))
+    for resolution in _EDGE_RESOLUTIONS:
+        if tally.groupBy(*keys).count().where(F.col("count") > group_limit).isEmpty():
             break
-        values = values.select(*keys, "value", "weight", *_bucket(resolution))
-        values = join_groups(values, broadcast_if_small(unsettled), [*keys, "sign", "step"], "inner")
+        tally = materialize(_merge_neighbours(tally, keys, resolution, rank_error))
 
     # Edge k is the value of rank ceil(k * n / parts), so each bucket knows from its ranks which edges it holds.
     return (
-        _in_order(reduce(DataFrame.union, settled), keys, "low")
+        _in_order(tally, keys, "value")
         .withColumn("first_edge", F.expr(f"(below * {parts}) div value_count + 1"))
         .withColumn("last_edge", F.expr(f"least((through * {parts}) div value_count, {parts - 1})"))
         .where("first_edge <= last_edge")
-        .select(*keys, F.explode(F.sequence("first_edge", "last_edge")), "value_count", "low")
+        .select(*keys, F.explode(F.sequence("first_edge", "last_edge")), "value_count", "value")
         .toDF(*result_columns)
     )
 
@@ -167,6 +159,16 @@ def _narrowed(values: DataFrame, keys: Sequence[str], brackets: DataFrame) -> Da
     return inside.union(brackets.select(*keys, F.inline("stand_ins")).where("weight IS NOT NULL"))
 
 
+def _merge_neighbours(tally: DataFrame, keys: Sequence[str], resolution: int, largest_share: float) -> DataFrame:
+    """``tally`` with one row for each bucket that holds at most ``largest_share`` of its group's weight."""
+    share = F.col("weight") / F.sum("weight").over(Window.partitionBy(*keys))
+    buckets = materialize(_histogram(tally, keys, resolution).withColumn("too_full", share > largest_share))
+    bucket_keys = [*keys, "sign", "step"]
+    too_full = broadcast_if_small(buckets.where("too_full").select(*bucket_keys))
+    unmerged = join_groups(tally.select("*", *_bucket(resolution)), too_full, bucket_keys, "left_semi")
+    return unmerged.select(*tally.columns).union(buckets.where("NOT too_full").select(*keys, "low", "weight"))
+
+
 def _bucket(resolution: int | None) -> list[Column]:
     """The two columns that name a value's bucket. Without a resolution every value is a bucket of its own."""
     step = "value" if resolution is None else f"floor(ln(abs(value)) * {resolution})"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import AREA, FEATURE_COLUMNS, PERIOD, QUARTER, SHARED_FEATURES, STATION, WARD, YEAR
-from wardlens.operators.lookups import coverage
+from wardlens.operators.lookups import broadcast_if_small, coverage
 from wardlens.operators.merging import stack_labelled
 from wardlens.operators.panels import densify, observed_quarters
 from wardlens.operators.profiling import distinct_counts, ranked_frequencies
@@ -79,7 +79,9 @@ def category_frequencies(sales: DataFrame) -> DataFrame:
 
 def ward_preview(market: Market, count: int = 5) -> DataFrame:
     """The feature rows of each ward's first sales by id. Only those are enriched, by the whole market's lookups."""
-    chosen = top_rows(market.sales, [WARD], ["id"], count, "preview_no")
+    # Picking the ids first means that two columns are sorted and not all of them.
+    first_ids = materialize(top_rows(market.sales, [WARD], ["id"], count, "preview_no").select("id", "preview_no"))
+    chosen = market.sales.join(broadcast_if_small(first_ids), "id")
     return replace(market, sales=chosen).joined().select(*FEATURE_COLUMNS, "preview_no")
 
 

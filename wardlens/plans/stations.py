@@ -17,6 +17,8 @@ STATION_SCHEMA = f"{STATION} string, latitude double, longitude double, {DISTANC
 
 
 class Position(NamedTuple):
+    """A point on the globe, in degrees."""
+
     latitude: float
     longitude: float
 
@@ -32,12 +34,7 @@ def locate_venue(replies: DataFrame, venue: str = VENUE_STATION) -> Position:
 def geocoded_stations(replies: DataFrame, venue: str = VENUE_STATION) -> DataFrame:
     """Every station that the replies resolve, with its coordinates and its distance to the venue."""
     distance = great_circle_km(F.col("latitude"), F.col("longitude"), *map(F.lit, locate_venue(replies, venue)))
-    return _resolved(replies.where(F.col("search_text").endswith(SEARCH_SUFFIX))).select(
-        F.left("search_text", F.length("search_text") - len(SEARCH_SUFFIX)).alias(STATION),
-        "latitude",
-        "longitude",
-        distance.alias(DISTANCE),
-    )
+    return _resolved(replies).withColumn(DISTANCE, distance)
 
 
 def named_stations(sales: DataFrame) -> DataFrame:
@@ -50,16 +47,43 @@ def station_distances(stations: DataFrame, geocoded: DataFrame) -> DataFrame:
     return attach(stations, geocoded, [STATION])
 
 
+def unresolved_stations(sales: DataFrame, replies: DataFrame) -> DataFrame:
+    """The stations of ``sales`` that get no distance, each with its ``sale_count`` and the ``problem``."""
+    counts = sales.where(F.isnotnull(STATION)).groupBy(STATION).agg(F.count("*").alias("sale_count"))
+    answered = attach(counts, _read_replies(replies), [STATION])
+    problem = F.coalesce("problem", F.lit("no reply")).alias("problem")
+    return answered.where("latitude IS NULL").select(STATION, "sale_count", problem)
+
+
 def _resolved(replies: DataFrame) -> DataFrame:
-    """The searches whose reply is valid JSON with status OK, and the coordinates of their first result."""
+    return _read_replies(replies).where("problem IS NULL").drop("problem")
+
+
+def _read_replies(replies: DataFrame) -> DataFrame:
+    """Per station searched for, either the coordinates of the first result or the ``problem`` with the reply."""
     # The parser stops after one complete value. Making it read on to a closing `true` exposes trailing garbage.
     reply = F.try_parse_json(F.concat(F.lit("["), F.col("reply_json"), F.lit(",true]")))
-    position = F.struct(_first_result("lat").alias("latitude"), _first_result("lng").alias("longitude"))
-    complete = F.try_variant_get("reply", "$[1]", "boolean")
-    accepted = complete & (F.try_variant_get("reply", "$[0].status", "string") == "OK")
-    # The generator keeps later filters from being pushed down, where each would parse every reply again.
-    positions = replies.withColumn("reply", reply).select("search_text", F.inline(F.array(F.when(accepted, position))))
-    return positions.dropna()
+    fields = F.struct(
+        F.try_variant_get("reply", "$[1]", "boolean").alias("complete"),
+        F.try_variant_get("reply", "$[0].status", "string").alias("status"),
+        _first_result("lat").alias("latitude"),
+        _first_result("lng").alias("longitude"),
+    )
+    station = F.left("search_text", F.length("search_text") - len(SEARCH_SUFFIX)).alias(STATION)
+    problem = (
+        F.when(~F.col("complete").eqNullSafe(True), "unreadable reply")
+        .when(~F.col("status").eqNullSafe("OK"), F.concat(F.lit("status "), F.coalesce("status", F.lit("missing"))))
+        .when(F.isnull("latitude") | F.isnull("longitude"), "no coordinates")
+    )
+    return (
+        replies.where(F.col("search_text").endswith(SEARCH_SUFFIX))
+        .withColumn("reply", reply)
+        # The generator keeps later filters from being pushed down, where each would parse every reply again.
+        .select(station, F.inline(F.array(fields)))
+        .withColumn("problem", problem)
+        .withColumns({axis: F.when(F.isnull("problem"), F.col(axis)) for axis in Position._fields})
+        .select(STATION, *Position._fields, "problem")
+    )
 
 
 def _first_result(axis: str) -> Column:

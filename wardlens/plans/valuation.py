@@ -86,6 +86,12 @@ def holdout_predictions(features: DataFrame, folds: Sequence[Fold] = FOLDS) -> D
     return predicted.select("id", "fold", PRICE, "prediction")
 
 
+def explain_holdout(market: Market, fold: Fold) -> DataFrame:
+    """The term contributions to each sale of a fold's test years, by a model that saw only its training years."""
+    model = price_regressor().fit(training_rows(market.features(), fold.train))
+    return explain.contributions(model, valued_sales(model, market).where(F.col(YEAR).between(*fold.test)), "id")
+
+
 def feature_importance(model: AdditiveModel, rows: DataFrame) -> DataFrame:
     """The terms of single features, ranked by how much they move the predictions for ``rows``."""
     singles = explain.term_importance(model, rows).where(F.col("term").isin(*MODEL_FEATURES))

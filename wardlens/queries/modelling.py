@@ -10,7 +10,7 @@ from wardlens.model.additive import INTERCEPT
 from wardlens.plans import scenario, valuation
 from wardlens.queries import inputs
 from wardlens.staging import scratch_folder
-from wardlens.study import FOLDS, TRAINING_YEARS, Years
+from wardlens.study import FOLDS, TRAINING_YEARS, Fold, Years
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,11 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation.holdout_predictions(inputs.market(spark, data_dir).features())
 
 
+def explain_holdout(spark: SparkSession, data_dir: str, fold: Fold = FOLDS[-1]) -> DataFrame:
+    """The last fold's predictions broken into term contributions, to see why a sale was missed."""
+    return valuation.explain_holdout(inputs.market(spark, data_dir), fold)
+
+
 def score_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sale valued by the stored model."""
     market, model = inputs.market_and_model(spark, data_dir)

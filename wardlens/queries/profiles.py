@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.operators import profiling
-from wardlens.plans import audits
+from wardlens.plans import audits, stations
 from wardlens.queries import inputs
+from wardlens.sources.dataset import read_table
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +48,11 @@ def lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.lookup_coverage(*inputs.silver_tables(spark, data_dir), inputs.geocoded_stations(spark, data_dir))
 
 
+def unresolved_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations without a distance, with the reason and the number of sales at stake, to be geocoded again."""
+    return stations.unresolved_stations(inputs.sales(spark, data_dir), read_table(spark, data_dir, "geocode_replies"))
+
+
 def ward_area_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Wards by the mean floor area sold."""
     return audits.ward_area_ranking(inputs.priced_sales(spark, data_dir))
