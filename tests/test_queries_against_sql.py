@@ -1,10 +1,15 @@
 """Every query that SQL can state gives what an independent statement gives in DuckDB."""
 
+from functools import cache
+
 import pytest
 
 from tests.made_up import numbered, sale, write_awkward_dataset
-from tests.support import assert_same_table, by_sql
+from tests.support import assert_same_table, by_sql, session_settings
 from wardlens.cli import available_queries
+from wardlens.operators import lookups
+from wardlens.operators.quantiles import median_by
+from wardlens.queries import inputs
 from wardlens.queries.sql import statement_names
 
 QUERIES = available_queries()
@@ -26,8 +31,33 @@ def data_without_city_sales(tmp_path_factory):
     return write_awkward_dataset(tmp_path_factory.mktemp("no-sales"), raw_transactions=elsewhere)
 
 
+@pytest.fixture(scope="module")
+def shared_markets():
+    """Many queries start by preparing the same market, which is enough to do once per data set."""
+    return cache(inputs.market)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
 @pytest.mark.parametrize("dataset", ["small_data", "awkward_data", "data_without_city_sales"])
-def test_query_matches_its_statement(spark, request, dataset, name):
+def test_query_matches_its_statement(spark, request, monkeypatch, shared_markets, dataset, name):
+    monkeypatch.setattr(inputs, "market", shared_markets)
     data_dir = request.getfixturevalue(dataset)
     assert_same_table(QUERIES[name](spark, data_dir).toArrow(), by_sql(STATEMENTS[name], data_dir))
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "category_frequencies",
+        "score_sales",
+        "segment_medians",
+        "station_growth_vs_city",
+        "forecast_ward_index",
+        "stream_ward_quarter_medians",
+    ],
+)
+def test_the_ways_taken_for_large_inputs_give_the_same_rows(spark, monkeypatch, awkward_data, name):
+    monkeypatch.setitem(median_by.__kwdefaults__, "group_limit", 20)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_same_table(QUERIES[name](spark, awkward_data).toArrow(), by_sql(STATEMENTS[name], awkward_data))

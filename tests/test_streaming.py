@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,6 +11,7 @@ from tests import made_up
 from tests.made_up import sale, sale_file
 from tests.support import assert_same_table, by_sql, rows_of
 from wardlens.plans.cleaning import clean_sales
+from wardlens.plans.features import Market
 from wardlens.queries import inputs, loading, streams
 from wardlens.sources.dataset import read_table, table_path
 from wardlens.sources.versions import VersionedFolder
@@ -66,6 +68,17 @@ def test_every_sale_is_scored_once(spark, run_with_a_stop, awkward_data, tmp_pat
     assert_same_table(spark.read.parquet(str(tmp_path / "table")).toArrow(), by_sql("price_gaps", awkward_data))
 
 
+@pytest.mark.parametrize("year", [2014, 2021, 2026])
+def test_the_first_arrivals_of_a_year_get_the_features_of_a_full_rebuild(spark, awkward_data, year):
+    sales, *statistics = inputs.silver_tables(spark, awkward_data)
+    stations = inputs.geocoded_stations(spark, awkward_data)
+    calendar = read_table(spark, awkward_data, "event_calendar")
+    of_year = sales["transaction_year"].eqNullSafe(year)
+    market = Market.prepare(sales.where(~of_year), *statistics, stations, calendar)
+    expected = by_sql("feature_table", awkward_data).filter(pc.field("transaction_year") == year)
+    assert_same_table(market.features_of_arrivals(sales.where(of_year)).toArrow(), expected)
+
+
 def test_every_file_is_picked_up_once_with_the_same_ids_in_both_tables(spark, tmp_path):
     inbox = made_up.folder(tmp_path / "inbox", {"2025.csv": sale_file([sale(price=1), sale(price=1)])})
     assert ingest.pick_up_new_files(spark, inbox, str(tmp_path), files_per_batch=1).count() == 2

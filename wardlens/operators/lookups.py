@@ -10,13 +10,17 @@ from wardlens.staging import stored_bytes
 BROADCAST_BYTES = 16 * 1024 * 1024
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Mark ``lookup`` for broadcast if the stored data behind it is within ``BROADCAST_BYTES``.
+def is_small(lookup: DataFrame) -> bool:
+    """Whether the stored data behind ``lookup`` is within ``BROADCAST_BYTES``.
 
-    A larger lookup is left to a shuffle join, whose hot partitions adaptive execution splits. A small aggregate of
-    a large table counts as large until it has been materialized.
+    A small aggregate of a large table counts as large until it has been materialized.
     """
-    return F.broadcast(lookup) if stored_bytes(lookup) <= BROADCAST_BYTES else lookup
+    return stored_bytes(lookup) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Mark a small ``lookup`` for broadcast. A larger one is shuffled, and adaptive execution splits its hot keys."""
+    return F.broadcast(lookup) if is_small(lookup) else lookup
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:

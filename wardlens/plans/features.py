@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 
 from wardlens.columns import BASE_COLUMNS, DISTANCE, FEATURE_COLUMNS, STATION, WARD, YEAR
 from wardlens.operators.lookups import attach, broadcast_if_small, join_groups, require_unique
-from wardlens.plans.events import add_event_flags, flag_starts
-from wardlens.plans.prices import add_lags, ward_year_medians, with_trading_lags, with_unit_price
+from wardlens.plans.events import add_event_flags, event_flags, flag_starts
+from wardlens.plans.prices import trading_lags_of_any_year, ward_year_medians, with_trading_lags, with_unit_price
 from wardlens.session import keep_wide_stages_compiled
 from wardlens.staging import concurrently, materialize
+from wardlens.study import FORECAST_YEARS
 
 # Lookup -> the columns of a sale that it is matched on.
 LOOKUP_KEYS = {"guests": [YEAR], "residents": [WARD, YEAR], "facilities": [WARD], "stations": [STATION]}
@@ -29,8 +30,7 @@ def add_statistics(rows: DataFrame, **lookups: DataFrame) -> DataFrame:
     A row without a match keeps nulls. A lookup that holds a key twice fails the job, since it would repeat sales.
     """
     for name, lookup in lookups.items():
-        keys = LOOKUP_KEYS[name]
-        rows = attach(rows, require_unique(keyed_like_sales(lookup), keys, f"The {name} lookup"), keys)
+        rows = attach(rows, _checked(name, lookup), LOOKUP_KEYS[name])
     return rows
 
 
@@ -98,17 +98,22 @@ class Market:
         """The feature table."""
         return self.joined().select(*FEATURE_COLUMNS)
 
-    def features_of_arrivals(self, arrivals: DataFrame) -> DataFrame:
-        """The feature table of further silver sales, in a batch or a stream, by the figures as they stand now.
+    def features_of_arrivals(self, arrivals: DataFrame, last_year: int = FORECAST_YEARS.last) -> DataFrame:
+        """The feature table of further silver sales, in a batch or a stream, by a snapshot of the present figures.
 
-        An arrival may be the first of its ward and year, so each figure is looked up on its own.
+        An arrival may be the first of its ward and year, so each figure is looked up on its own, and lags are held
+        ready for every year up to ``last_year``.
         """
-        statistics = {name: materialize(lookup) for name, lookup in self.statistics.items()}
-        return (
-            with_unit_price(arrivals)
-            .transform(add_statistics, **statistics)
-            .transform(add_lags, self.ward_years)
-            .transform(add_event_flags, self.flag_starts)
-            .transform(add_distance, self.stations)
-            .select(*FEATURE_COLUMNS)
-        )
+        lookups = [
+            *((_checked(name, lookup), LOOKUP_KEYS[name]) for name, lookup in self.statistics.items()),
+            (trading_lags_of_any_year(self.ward_years, last_year), [WARD, YEAR]),
+            (self.flag_starts, [WARD]),
+        ]
+        rows = with_unit_price(arrivals)
+        for lookup, keys in lookups:
+            rows = attach(rows, materialize(lookup), keys)
+        return add_distance(rows.withColumns(event_flags()), self.stations).select(*FEATURE_COLUMNS)
+
+
+def _checked(name: str, lookup: DataFrame) -> DataFrame:
+    return require_unique(keyed_like_sales(lookup), LOOKUP_KEYS[name], f"The {name} lookup")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.columns import AREA, LAGS, MEDIAN_PRICE, PERIOD, PRICE, QUARTER, SERIES, UNIT_PRICE, WARD, YEAR
@@ -44,6 +44,18 @@ def with_trading_lags(yearly: DataFrame) -> DataFrame:
     return lag_by_position(yearly, [WARD, F.isnull(YEAR)], YEAR, MEDIAN_PRICE, LAGS)
 
 
+def trading_lags_of_any_year(lagged: DataFrame, last_year: int) -> DataFrame:
+    """The lags of ``with_trading_lags``, also for a ward's years up to ``last_year`` that have had no sale yet."""
+    next_traded = F.lead(YEAR, default=last_year).over(Window.partitionBy(WARD).orderBy(YEAR))
+    one_step_on = (F.col(nearer).alias(lag) for lag, nearer in zip(LAGS, (MEDIAN_PRICE, *LAGS)))
+    return (
+        lagged.where(F.isnotnull(YEAR))
+        .withColumn("next_traded", next_traded)
+        .where(F.col(YEAR) < F.col("next_traded"))
+        .select(WARD, F.explode(F.sequence(F.col(YEAR) + 1, "next_traded")).alias(YEAR), *one_step_on)
+    )
+
+
 def with_calendar_lags(yearly: DataFrame) -> DataFrame:
     """Add to dated ward-year medians those of the previous calendar years; null for a year without one."""
     return lag_by_calendar(yearly.where(F.isnotnull(YEAR)), [WARD], YEAR, MEDIAN_PRICE, LAGS)

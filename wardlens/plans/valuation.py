@@ -11,6 +11,7 @@ from wardlens.model import evaluation, explain
 from wardlens.model.additive import AdditiveModel, total_of
 from wardlens.model.axes import text_columns
 from wardlens.model.training import AdditiveRegressor
+from wardlens.operators.lookups import is_small
 from wardlens.operators.ranking import position
 from wardlens.plans.features import Market
 from wardlens.staging import materialize
@@ -65,6 +66,16 @@ def training_rows(sales: DataFrame, years: Years = TRAINING_YEARS) -> DataFrame:
     return sales.where(F.isnotnull(PRICE) & F.col(YEAR).between(*years))
 
 
+def training_table(market: Market, years: Years = TRAINING_YEARS) -> DataFrame:
+    """The target and features of the market's ``training_rows``, ready for the passes of a fit.
+
+    Enriching the sales again is cheaper than storing them, unless the station lookup is so large that it takes a
+    shuffle.
+    """
+    rows = select_features(training_rows(market.features(), years), PRICE)
+    return rows if is_small(market.stations) else materialize(rows)
+
+
 def load_model(table: DataFrame, every_cell: bool = False) -> AdditiveModel:
     """A stored price model. One that tests anything but the model's features is refused."""
     model = AdditiveModel.from_table(table, set(SALE_TEXT_COLUMNS), every_cell)
@@ -88,7 +99,7 @@ def holdout_predictions(features: DataFrame, folds: Sequence[Fold] = FOLDS) -> D
 
 def explain_holdout(market: Market, fold: Fold) -> DataFrame:
     """The term contributions to each sale of a fold's test years, by a model that saw only its training years."""
-    model = price_regressor().fit(training_rows(market.features(), fold.train))
+    model = price_regressor().fit(training_table(market, fold.train))
     return explain.contributions(model, valued_sales(model, market).where(F.col(YEAR).between(*fold.test)), "id")
 
 

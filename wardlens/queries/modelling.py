@@ -28,23 +28,23 @@ def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_bin_edges(spark: SparkSession, data_dir: str, years: Years = TRAINING_YEARS) -> DataFrame:
     """The quantile edges at which training cuts each numeric feature."""
-    return binning.bin_edges(_training_rows(spark, data_dir, years), valuation.NUMERIC_FEATURES)
+    return binning.bin_edges(_training_table(spark, data_dir, years), valuation.NUMERIC_FEATURES)
 
 
 def additive_model_fit(spark: SparkSession, data_dir: str, years: Years = TRAINING_YEARS) -> DataFrame:
     """The price model, trained on the sales of ``years``, as the saved table of its cells."""
-    return publish_model(_training_rows(spark, data_dir, years), scratch_folder(spark, "output"))
+    return publish_model(_training_table(spark, data_dir, years), scratch_folder(spark, "output"))
 
 
 def pair_interaction_ranking(spark: SparkSession, data_dir: str, years: Years = TRAINING_YEARS) -> DataFrame:
     """All pairs of features by how much they explain beyond single features; the best become pair terms."""
-    return valuation.price_regressor().rank_pairs(_training_rows(spark, data_dir, years))
+    return valuation.price_regressor().rank_pairs(_training_table(spark, data_dir, years))
 
 
 def fitted_term_importance(spark: SparkSession, data_dir: str, years: Years = TRAINING_YEARS) -> DataFrame:
     """The features of a freshly trained and saved model, ranked by how much they move its predictions."""
     market = inputs.market(spark, data_dir)
-    saved = publish_model(valuation.training_rows(market.features(), years), scratch_folder(spark, "output"))
+    saved = publish_model(valuation.training_table(market, years), scratch_folder(spark, "output"))
     model = valuation.load_model(saved)
     return valuation.feature_importance(model, valuation.training_rows(valuation.valued_sales(model, market), years))
 
@@ -89,5 +89,5 @@ def explain_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.contributions(model, valuation.valued_sales(model, market), "id")
 
 
-def _training_rows(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
-    return valuation.training_rows(inputs.market(spark, data_dir).features(), years)
+def _training_table(spark: SparkSession, data_dir: str, years: Years) -> DataFrame:
+    return valuation.training_table(inputs.market(spark, data_dir), years)

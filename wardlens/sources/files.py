@@ -4,6 +4,7 @@ Every loader takes this form, whether the files lie in a folder or have been arc
 """
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 
@@ -13,19 +14,25 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.filesystem import ClusterPath
-from wardlens.staging import stored_bytes
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BYTES_PER_TASK = 64 * 1024 * 1024
 
+# With its default settings, Spark gives a task no more files than this, however tiny they are.
+_MOST_FILES_PER_SCAN_TASK = 32
+
+# What would hide a file from Spark, lead out of its folder or be refused by the file system.
+_UNSAFE_IN_NAME = re.compile(r"^[._]|[/:\0]")
+
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files of a folder whose names match. As everywhere in Spark, a leading ``.`` or ``_`` hides a file."""
     files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
-    tasks = max(spark.sparkContext.defaultParallelism, stored_bytes(files) // _BYTES_PER_TASK)
-    # Spark gives a task a few dozen files however tiny they are, and every task would write tiny files in turn.
-    # Coalescing is no cure: the listing is sorted by size, so the first task would get all the largest files.
-    if files.rdd.getNumPartitions() > 2 * tasks:
+    count, size = files.selectExpr("count(*)", "coalesce(sum(length), 0)").first()
+    tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
+    # Tiny files would make for tiny tasks that write tiny files in turn. Coalescing is no cure: the listing is sorted
+    # by size, so the first task would get all the largest files.
+    if count > 2 * tasks * _MOST_FILES_PER_SCAN_TASK:
         files = files.repartition(tasks, "path")
     return _named_files(files)
 
@@ -54,7 +61,10 @@ def each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 
 
 def restore_folder(archive: DataFrame, folder: str) -> None:
-    """Write archived files back into a folder, each from the task that reads it."""
+    """Write archived files back into a folder, each from the task that reads it.
+
+    A character that a file's name cannot have there is percent-encoded.
+    """
     target = ClusterPath(archive.sparkSession, folder).qualified()
     target.make_folder()
     uri = str(target)
@@ -62,13 +72,12 @@ def restore_folder(archive: DataFrame, folder: str) -> None:
     def restore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = _task_filesystem(uri)
         for name, content in each_file(batches):
-            if not name or "/" in name or name.startswith((".", "_")):
-                raise ValueError(f"{name!r} cannot be the name of a visible file")
+            safe_name = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
             # Written under a hidden name first, so that a task that dies leaves no partial file in sight.
             draft = posixpath.join(root, f".{uuid.uuid4().hex}")
             with filesystem.open_output_stream(draft, compression=None) as stream:
                 stream.write(content)
-            filesystem.move(draft, posixpath.join(root, name))
+            filesystem.move(draft, posixpath.join(root, safe_name))
         yield from ()
 
     archive.select("file_name", "file_bytes").mapInArrow(restore, "done int").write.format("noop").mode("append").save()
