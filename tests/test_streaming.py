@@ -50,6 +50,23 @@ def test_medians_count_no_sale_twice(spark, run_with_a_stop, awkward_data, tmp_p
     assert_same_table(table.read().toArrow(), by_sql("ward_quarter_medians", awkward_data))
 
 
+def test_a_tally_that_was_half_written_is_completed(spark, awkward_data, tmp_path):
+    table, tally = VersionedFolder(spark, str(tmp_path / "table")), tmp_path / "tally"
+    landing, checkpoint = made_up.folder(tmp_path / "landing", {}), tmp_path / "progress"
+    pq.write_table(made_up.arrow_table("raw_transactions", made_up.awkward_sales()), f"{landing}/all.parquet")
+
+    def run():
+        catch_up(summaries.ward_quarter_medians(watch_arrivals(spark, landing, 1), table, str(tally)), str(checkpoint))
+        return rows_of(spark.read.parquet(str(tally)))
+
+    whole = run()
+    forget_last_commit(checkpoint)
+    for never_arrived in sorted(tally.glob("*/*.parquet"))[::2]:
+        never_arrived.unlink()
+    assert run() == whole
+    assert_same_table(table.read().toArrow(), by_sql("ward_quarter_medians", awkward_data))
+
+
 def test_monthly_arrivals_count_no_sale_twice(spark, run_with_a_stop, awkward_data, tmp_path):
     table = VersionedFolder(spark, str(tmp_path / "table"))
     run_with_a_stop(lambda arrivals: summaries.monthly_arrivals(arrivals, table))

@@ -110,11 +110,11 @@ def _weighted_values(
 def _rows_to_narrow(values: DataFrame, keys: Sequence[str], group_limit: int) -> DataFrame | None:
     """The rows of the large groups, or None if no group exceeds the limit."""
     large = values.groupBy(*keys).count().where(F.col("count") > group_limit * _WORTHWHILE_SHARE)
-    listed = large.orderBy(F.desc("count")).limit(_LISTED_GROUPS + 1).toArrow()
-    if listed.num_rows == 0 or listed["count"][0].as_py() <= group_limit:
-        return None
+    listed = large.limit(_LISTED_GROUPS + 1).toArrow()
     if listed.num_rows > _LISTED_GROUPS:
         return values
+    if max(listed["count"].to_pylist(), default=0) <= group_limit:
+        return None
     groups = values.sparkSession.createDataFrame(listed, large.schema)
     return join_groups(values, F.broadcast(groups), keys, "left_semi")
 

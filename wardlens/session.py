@@ -1,6 +1,7 @@
 """A Spark session with the settings the jobs are tuned for. Any other session works too."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -24,6 +25,19 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("wardlens").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Within the block, apply those ``settings`` that the session has left unset. A stream started there keeps them."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    try:
+        for key in unset:
+            spark.conf.set(key, settings[key])
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def keep_wide_stages_compiled(spark: SparkSession) -> None:
     """Have Spark split a fused stage that is too large for the JVM to compile, unless the session says otherwise.
 

@@ -43,6 +43,14 @@ def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> Data
     return _named_files(reader.options(**stream_options(files_per_batch)).load(folder))
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, int]:
+    """Settings for a stream of many small files. By default it spends a task on listing each, and one per few dozen."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 64 * 1024,
+    }
+
+
 def stream_options(files_per_batch: int) -> dict[str, object]:
     """By default a stream ignores files dated a week before the newest, and copied files often keep their old dates."""
     return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}

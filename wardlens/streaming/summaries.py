@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from wardlens.columns import QUARTER, UNIT_PRICE, WARD, YEAR
+from wardlens.filesystem import ClusterPath
 from wardlens.functions.quarters import quarter_start
+from wardlens.operators.lookups import join_groups
 from wardlens.operators.merging import rows_of_touched_groups, upsert
 from wardlens.plans.cleaning import clean_sales
 from wardlens.plans.prices import median_prices, with_unit_price
 from wardlens.sources.versions import VersionedFolder
-from wardlens.staging import materialize, temporary_stages
+from wardlens.staging import temporary_stages
 
 # A sale is late once the quarter after its own has ended.
 LATE_AFTER_MONTHS = 6
@@ -25,21 +27,27 @@ def ward_quarter_medians(arrivals: DataFrame, table: VersionedFolder, tally_fold
 
     An exact median needs all of a quarter's prices, which is too much for one state entry. So each batch appends its
     count per price to a tally partitioned by year, and the quarters it touched are recomputed from that. A batch that
-    is run again appends the same rows under the same number, and they are counted once.
+    is run again appends only the rows that are not yet stored under its number.
     """
+    ClusterPath(arrivals.sparkSession, tally_folder).make_folder()
 
     @temporary_stages()
     def revise(batch: DataFrame, batch_no: int) -> None:
-        fresh = materialize(
+        fresh = (
             batch.groupBy(*_WARD_QUARTER, UNIT_PRICE)
             .agg(F.count("*").alias("sales"), F.max("received_at").alias("received_at"))
             .withColumn("batch_no", F.lit(batch_no).cast("bigint"))
         )
+        reader, of_batch = batch.sparkSession.read.schema(fresh.schema), F.col("batch_no") == batch_no
+        first_attempt = reader.parquet(tally_folder).where(of_batch)
+        if not first_attempt.isEmpty():
+            fresh = join_groups(fresh, first_attempt, [*_WARD_QUARTER, UNIT_PRICE], "left_anti")
         fresh.write.parquet(tally_folder, mode="append", partitionBy=YEAR)
-        whole_tally = batch.sparkSession.read.schema(fresh.schema).parquet(tally_folder)
-        tally = rows_of_touched_groups(whole_tally, fresh, _WARD_QUARTER, YEAR)
-        medians = median_prices(tally.distinct(), _WARD_QUARTER, weight="sales").drop("priced_count")
-        latest = tally.groupBy(*_WARD_QUARTER).agg(F.max("received_at").alias("last_received_at"))
+
+        tally = reader.parquet(tally_folder)
+        touched = rows_of_touched_groups(tally, tally.where(of_batch), _WARD_QUARTER, YEAR)
+        medians = median_prices(touched, _WARD_QUARTER, weight="sales").drop("priced_count")
+        latest = touched.groupBy(*_WARD_QUARTER).agg(F.max("received_at").alias("last_received_at"))
         _upsert_into(table, medians.join(latest, _WARD_QUARTER), _WARD_QUARTER)
 
     sales = with_unit_price(clean_sales(arrivals, "received_at")).where(F.isnotnull(YEAR))
