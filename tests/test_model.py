@@ -103,10 +103,8 @@ def test_a_look_alike_of_a_chosen_pair_leaves_room_for_a_weaker_one(planted):
     assert [term.name for term in regressor.fit(rows).terms[-2:]] == selected
 
 
-def test_more_bins_than_a_byte_can_number(planted):
-    model = AdditiveRegressor(inputCols=["size"], labelCol="size_again", maxBins=400).fit(
-        planted.withColumn("size_again", F.col("size"))
-    )
+def test_tiny_labels_and_more_bins_than_a_byte_can_number(planted):
+    model = AdditiveRegressor(inputCols=["size"], maxBins=400).fit(planted.withColumn("label", F.col("size") * 1e-9))
     assert model.axes["size"].size > 256
     assert model.transform(planted).agg(F.corr("size", "prediction")).first()[0] > 0.999
 

@@ -93,6 +93,7 @@ def publish_study(options: Namespace) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that ``arguments`` name, by default those of the process."""
     logging.basicConfig(format="%(levelname)s %(message)s")
     options = _parser().parse_args(arguments)
     options.command(options)

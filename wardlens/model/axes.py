@@ -37,6 +37,7 @@ class RangeAxis:
 
     @classmethod
     def spanning(cls, feature: str, conditions: Iterable[Condition]) -> RangeAxis:
+        """The axis with an edge at every bound of ``conditions``, so that each of them covers whole slots."""
         bounds = {bound for each in conditions if each.test == "range" for bound in (each.low, each.high)}
         return cls(feature, tuple(sorted(bound + 0.0 for bound in bounds - {None} if math.isfinite(bound))))
 
@@ -89,6 +90,7 @@ class CategoryAxis:
 
     @classmethod
     def spanning(cls, feature: str, conditions: Iterable[Condition]) -> CategoryAxis:
+        """The axis with a slot for every category that one of ``conditions`` names."""
         named = (each.category for each in conditions if each.test == "equal" and each.category is not None)
         return cls(feature, tuple(dict.fromkeys(named)))
 

@@ -18,22 +18,27 @@ from wardlens.staging import concurrently, scratch_folder
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned city sales."""
     return cleaning.clean_sales(read_table(spark, data_dir, "raw_transactions"))
 
 
 def priced_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned city sales with their unit prices."""
     return with_unit_price(sales(spark, data_dir))
 
 
 def guests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign guests per year."""
     return cleaning.clean_guests(read_table(spark, data_dir, "raw_guests"))
 
 
 def residents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Foreign residents per ward and year."""
     return cleaning.clean_residents(read_table(spark, data_dir, "raw_residents"))
 
 
 def facilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lodging facilities per ward."""
     return cleaning.count_facilities(read_table(spark, data_dir, "raw_lodgings"))
 
 
@@ -43,14 +48,17 @@ def silver_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def geocoded_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations that the geocoder has placed, with their distance to the venue."""
     return stations.geocoded_stations(read_table(spark, data_dir, "geocode_replies"))
 
 
 def flag_starts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ward, the years from which its event flags are set."""
     return events.flag_starts(read_table(spark, data_dir, "event_calendar"))
 
 
 def market(spark: SparkSession, data_dir: str) -> Market:
+    """The sales with all their lookups prepared."""
     calendar = read_table(spark, data_dir, "event_calendar")
     return Market.prepare(*silver_tables(spark, data_dir), geocoded_stations(spark, data_dir), calendar)
 
@@ -70,10 +78,12 @@ def delivered_folder(spark: SparkSession, data_dir: str, archive: str) -> str:
 
 
 def deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
+    """A ``delivered_folder`` for each subject."""
     archives = ("transaction_files", "resident_files", "guest_workbooks", "lodging_files")
     return Deliveries(*concurrently(spark, *(partial(delivered_folder, spark, data_dir, name) for name in archives)))
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """Two zones of their own, which no other run uses."""
     run = uuid.uuid4().hex[:12]
     return Warehouse(spark, scratch_folder(spark, "warehouse"), f"raw_{run}", f"silver_{run}")

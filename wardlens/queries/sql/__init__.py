@@ -10,6 +10,7 @@ _FOLDER = resources.files(__name__)
 
 
 def statement_names() -> list[str]:
+    """The names of all SQL files."""
     return sorted(entry.name.removesuffix(".sql") for entry in _FOLDER.iterdir() if entry.name.endswith(".sql"))
 
 

@@ -12,6 +12,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python call site of every column makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Forecasts, backtests and streams repeat the same plans. These two let them reuse the code compiled for those.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 _METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"

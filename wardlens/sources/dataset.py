@@ -29,6 +29,7 @@ SCHEMAS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where one table of the folder lies."""
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 

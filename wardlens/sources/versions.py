@@ -21,9 +21,11 @@ class VersionedFolder:
     folder: str
 
     def next_location(self) -> str:
+        """A subfolder that is newer than all others, complete or not."""
         return self._location(max(self._numbers(), default=0) + 1).location
 
     def current_location(self) -> str | None:
+        """The newest subfolder whose write has finished, if any has."""
         newest_first = map(self._location, sorted(self._numbers(), reverse=True))
         return next((version.location for version in newest_first if (version / "_SUCCESS").exists()), None)
 
@@ -38,6 +40,7 @@ class VersionedFolder:
         return self.save(rows.write.format("parquet"))
 
     def read(self, source_format: str = "parquet", **options) -> DataFrame:
+        """The current version, read with the given reader ``options``."""
         location = self.current_location()
         if location is None:
             raise FileNotFoundError(f"{self.folder} holds no complete version")
