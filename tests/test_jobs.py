@@ -17,6 +17,10 @@ from wardlens.sources.tables import Table
 
 
 def run(warehouse, command, *arguments):
+    """Run a command as a new process without a metastore would: with the stored files, but an empty catalog."""
+    for subject in jobs.SUBJECTS:
+        for table in (warehouse.raw(subject), warehouse.silver(subject)):
+            warehouse.spark.sql(f"DROP TABLE IF EXISTS {table}")
     zones = ["--root", warehouse.root, "--raw-zone", warehouse.raw_zone, "--silver-zone", warehouse.silver_zone]
     cli.main([command, *zones, *map(str, arguments)])
 

@@ -43,6 +43,26 @@ def test_a_table_is_replaced_whole_or_not_at_all(spark, warehouse, partition_by)
     assert [entry.name for entry in spark.catalog.listTables(table.zone) if not entry.isTemporary] == ["numbers"]
 
 
+@pytest.mark.parametrize("partition_by", [None, "value"])
+def test_a_table_that_the_catalog_has_lost_is_recovered_from_its_files(spark, warehouse, tmp_path, partition_by):
+    table = Table(spark, warehouse.raw_zone, "numbers", str(tmp_path / "市 o'clock 100%"))
+    table.recover()
+    assert not table.exists()
+    table.replace(good_rows(spark, 9), partition_by)
+    table.replace(good_rows(spark, 3).union(spark.sql("SELECT 7, NULL")), partition_by)
+    if partition_by:
+        for first_id, value in ((10, 1), (20, 1), (30, 5)):
+            table.replace_partition(spark.range(first_id, first_id + 1), "value", value)
+        with pytest.raises(PySparkException):
+            table.replace_partition(failing_rows(spark).selectExpr("value AS id"), "value", 2)
+        assert rows_of(table.read()) == [(0, 0), (2, 2), (7, None), (20, 1), (30, 5)]
+    before = table.read().dtypes, rows_of(table.read())
+    spark.sql(f"DROP TABLE {table}")
+    table.recover()
+    assert (table.read().dtypes, rows_of(table.read())) == before
+    assert list(tmp_path.iterdir()) == [Path(table.root)]
+
+
 def test_a_table_can_change_its_columns(spark, warehouse):
     warehouse.silver("numbers").replace(good_rows(spark, 3))
     assert warehouse.silver("numbers").replace(spark.sql("SELECT 'x' AS name")).collect()[0].asDict() == {"name": "x"}

@@ -147,7 +147,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _warehouse(options: Namespace) -> Warehouse:
-    return Warehouse(get_session(), options.root, options.raw_zone, options.silver_zone)
+    zones = Warehouse(get_session(), options.root, options.raw_zone, options.silver_zone)
+    warehouse.recover_tables(zones)
+    return zones
 
 
 def _deliveries(options: Namespace) -> Deliveries:

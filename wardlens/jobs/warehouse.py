@@ -141,6 +141,13 @@ def inventory(warehouse: Warehouse) -> DataFrame:
     return stack_labelled(zones, "zone_name")
 
 
+def recover_tables(warehouse: Warehouse) -> None:
+    """Make the raw and silver tables of earlier runs known to this session, if its catalog has not kept them."""
+    for subject in SUBJECTS:
+        warehouse.raw(subject).recover()
+        warehouse.silver(subject).recover()
+
+
 def expose_raw_tables(warehouse: Warehouse) -> None:
     """Name the raw tables ``raw_<subject>`` in this session, so that a SQL file works whatever the zone is called."""
     for subject in SUBJECTS:

@@ -3,16 +3,20 @@
 import re
 import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.filesystem import ClusterPath
 from wardlens.sources.versions import VersionedFolder
 
+# The subfolder of a table's version that holds the versions of its replaced partitions.
+_REPLACED = "_replaced"
+
 
 @dataclass(frozen=True)
 class Table:
-    """An external Parquet table in a zone (a database).
+    """An external Parquet table in a zone (a database), optionally partitioned by one integer column.
 
     If the zone has to be created, it is put in a folder of its name under ``root``, or else in the session's
     warehouse folder. No operation here deletes a data file.
@@ -57,10 +61,41 @@ class Table:
 
     def replace_partition(self, rows: DataFrame, column: str, value: int) -> None:
         """Make ``rows`` the content of one partition, by one change of its location; the others are not touched."""
-        location = _quoted(self._versions().replace(rows.drop(column)))
-        partition = f"PARTITION ({column} = {value:d})"
-        self.spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS {partition} LOCATION {location}")
-        self.spark.sql(f"ALTER TABLE {self} {partition} SET LOCATION {location}")
+        _, details = self._description()
+        if not details:
+            raise LookupError(f"There is no table {self} to replace a part of")
+        versions = VersionedFolder(self.spark, f"{details['Location']}/{_REPLACED}/{column}={value:d}")
+        self._move_partition(column, value, versions.replace(rows.drop(column)))
+
+    def recover(self) -> None:
+        """Enter the table's stored rows, if it has any, in a catalog that does not know it.
+
+        Without a metastore, that is the catalog of every new session.
+        """
+        location = None if self.exists() else self._versions().current_location()
+        entries = ClusterPath(self.spark, location).child_names() if location else []
+        if all(name.startswith(("_", ".")) for name in entries):
+            return
+        column = next((name.partition("=")[0] for name in entries if "=" in name), None)
+        if column is None:
+            self.spark.catalog.createTable(str(self), location, "parquet")
+        else:
+            self._recover_partitioned(location, column)
+
+    def _recover_partitioned(self, location: str, column: str) -> None:
+        others = self.spark.read.parquet(location).drop(column).schema.toDDL()
+        layout = f"({others}) USING parquet PARTITIONED BY (`{column}` bigint)"
+        self.spark.sql(f"CREATE TABLE {self} {layout} LOCATION {_quoted(location)}")
+        self.spark.catalog.recoverPartitions(str(self))
+        replaced = ClusterPath(self.spark, location) / _REPLACED
+        for name in replaced.child_names():
+            if current := VersionedFolder(self.spark, str(replaced / name)).current_location():
+                self._move_partition(column, int(name.partition("=")[2]), current)
+
+    def _move_partition(self, column: str, value: int, location: str) -> None:
+        partition = f"PARTITION (`{column}` = {value:d})"
+        self.spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS {partition} LOCATION {_quoted(location)}")
+        self.spark.sql(f"ALTER TABLE {self} {partition} SET LOCATION {_quoted(location)}")
         self.spark.catalog.refreshTable(str(self))
 
     def _versions(self) -> VersionedFolder:
@@ -69,7 +104,8 @@ class Table:
         if self.root:
             placement = f"LOCATION {_quoted(str(ClusterPath(self.spark, self.root).qualified() / self.zone))}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.zone} {placement}")
-        return VersionedFolder(self.spark, f"{self.spark.catalog.getDatabase(self.zone).locationUri}/{self.name}")
+        zone_folder = unquote(self.spark.catalog.getDatabase(self.zone).locationUri)
+        return VersionedFolder(self.spark, f"{zone_folder}/{self.name}")
 
     def _description(self) -> tuple[list[tuple[str, str]], dict[str, str]]:
         """The catalog's list of columns and partitioning, and its further details; both empty for a new table."""
