@@ -81,7 +81,8 @@ def test_the_station_lookup_is_replaced_and_names_what_is_unresolved(spark, tmp_
     replies = made_up.table(spark, "geocode_replies", [reply("夢洲", (0, 0))])
     for station in ("旧", "新"):
         sales = cleaning.clean_sales(raw_sales(spark, [sale(nearest_station=station), sale()]))
-        assert rows_of(publish_station_lookup(sales, replies, str(tmp_path))) == [(station, None, None, None)]
+        published = publish_station_lookup(sales, stations.geocoded_stations(replies), str(tmp_path))
+        assert rows_of(published) == [(station, None, None, None)]
     assert "1 unresolved stations, including: 新" in caplog.text
 
 

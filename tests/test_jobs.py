@@ -14,6 +14,7 @@ from wardlens.jobs import warehouse as jobs
 from wardlens.plans.cleaning import clean_sales
 from wardlens.queries import inputs, loading, reports
 from wardlens.sources.tables import Table
+from wardlens.sources.versions import VersionedFolder
 
 
 def run(warehouse, command, *arguments):
@@ -189,6 +190,28 @@ def test_the_study_publishes_the_same_files_after_a_stop(spark, warehouse, tiny_
     assert rows_of(fresh_run.withColumn("period_start", fresh_run.period_start.cast("string"))) == sorted(from_files)
 
 
+def test_the_study_runs_on_a_file_per_event_and_a_ready_station_lookup(spark, warehouse, tmp_path):
+    sold = [sale(year=year, price=year * 10_000, nearest_station="甲") for year in (2019, 2020, 2021, 2022)]
+    data_dir = made_up.write_awkward_dataset(tmp_path / "data", transaction_files=[("2022.csv", sale_file(sold))])
+    header = "municipality,event_type,year,detail"
+    hand_kept = {
+        "expo.csv": utf8_file(header, "北区,announcement,2020,x"),
+        "ir.csv": utf8_file(header, '北区,implementation,2021,"x, y"'),
+        "stations.csv": utf8_file("nearest_station,latitude,longitude,distance_to_yumeshima_km", "甲,34.7,135.5,12.5"),
+    }
+    kept, output = made_up.folder(tmp_path / "kept", hand_kept), tmp_path / "out"
+    options = [*delivery_options(spark, data_dir), "--output", output, "--training-years", 2019, 2021]
+    options += ["--calendar", f"expo={kept}/expo.csv", f"ir={kept}/ir.csv"]
+    run(warehouse, "publish-study", *options, "--station-distances", f"{kept}/stations.csv")
+
+    model = VersionedFolder(spark, str(output / "price_model")).read()
+    assert rows_of(model.where("term = 'intercept'"), "score") == [(2020 * 10_000,)]
+    flags_seen_set = model.where("low_a = 1 AND high_a = 2 AND feature_b IS NULL AND term LIKE '%_flag'")
+    assert rows_of(flags_seen_set, "term") == [("expo_announcement_flag",), ("ir_implementation_flag",)]
+    lookup = VersionedFolder(spark, str(output / "station_distances")).read("csv", header=True)
+    assert rows_of(lookup) == [("甲", "34.7", "135.5", "12.5")]
+
+
 def test_queries_can_be_listed_and_run_from_the_command_line(spark, tiny_data, tmp_path, capsys):
     cli.main(["list-queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(cli.available_queries())

@@ -91,7 +91,7 @@ def test_the_first_arrivals_of_a_year_get_the_features_of_a_full_rebuild(spark,
     stations = inputs.geocoded_stations(spark, awkward_data)
     calendar = read_table(spark, awkward_data, "event_calendar")
     of_year = sales["transaction_year"].eqNullSafe(year)
-    market = Market.prepare(sales.where(~of_year), *statistics, stations, calendar)
+    market = Market.prepare(sales.where(~of_year), *statistics, calendar, lambda: stations)
     expected = by_sql("feature_table", awkward_data).filter(pc.field("transaction_year") == year)
     assert_same_table(market.features_of_arrivals(sales.where(of_year)).toArrow(), expected)
 

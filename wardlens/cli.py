@@ -3,19 +3,25 @@
 import argparse
 import inspect
 import logging
+import re
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.columns import STATION
 from wardlens.jobs import publishing, revisions, warehouse
 from wardlens.jobs.warehouse import SUBJECTS, Deliveries
+from wardlens.operators.lookups import require_unique
+from wardlens.plans import stations
 from wardlens.queries import features, forecasts, loading, modelling, prices, profiles, reports, streams, trends
 from wardlens.session import get_session
-from wardlens.sources.dataset import read_input
+from wardlens.sources.dataset import read_event_history, read_hand_kept, read_input
 from wardlens.sources.files import read_folder
 from wardlens.sources.tables import Table, Warehouse
 from wardlens.streaming import ingest
+from wardlens.study import TRAINING_YEARS, Years
 
 
 def available_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -87,9 +93,9 @@ def ingest_new_files(options: Namespace) -> None:
 def publish_study(options: Namespace) -> None:
     """Run the whole study, from the delivered files to the dashboard files."""
     target = _warehouse(options)
-    calendar = read_input(target.spark, options.calendar, "event_calendar")
-    replies = read_input(target.spark, options.geocode_replies, "geocode_replies")
-    publishing.publish_study(target, _deliveries(options), calendar, replies, options.output)
+    calendar = reduce(DataFrame.unionByName, (_calendar(target.spark, source) for source in options.calendar))
+    geocoded, training_years = _geocoded_stations(target.spark, options), Years(*options.training_years)
+    publishing.publish_study(target, _deliveries(options), calendar, geocoded, options.output, training_years)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -140,8 +146,13 @@ def _parser() -> argparse.ArgumentParser:
     arguments.add_argument("root", help="folder for the two tables and the record of progress")
     arguments.add_argument("--files-per-batch", type=int, default=10_000)
     arguments = add(publish_study, zones, folders)
-    arguments.add_argument("--calendar", required=True, help="the event calendar, as Parquet or .csv")
-    arguments.add_argument("--geocode-replies", required=True, help="the stored geocoder replies, as Parquet or .csv")
+    arguments.add_argument(
+        "--calendar", required=True, nargs="+", help="the event calendar as Parquet or .csv, or EVENT=FILE per event"
+    )
+    places = arguments.add_mutually_exclusive_group(required=True)
+    places.add_argument("--geocode-replies", help="the stored geocoder replies, as Parquet or .csv")
+    places.add_argument("--station-distances", help="a CSV lookup of stations that have been placed before")
+    arguments.add_argument("--training-years", type=int, nargs=2, default=TRAINING_YEARS, metavar=("FIRST", "LAST"))
     arguments.add_argument("--output", required=True, metavar="FOLDER")
     return parser
 
@@ -152,5 +163,18 @@ def _warehouse(options: Namespace) -> Warehouse:
     return zones
 
 
+def _calendar(spark: SparkSession, source: str) -> DataFrame:
+    if of_one_event := re.fullmatch(r"(\w+)=(.+)", source):
+        return read_event_history(spark, path=of_one_event[2], event=of_one_event[1])
+    return read_input(spark, source, "event_calendar")
+
+
+def _geocoded_stations(spark: SparkSession, options: Namespace) -> DataFrame:
+    if options.geocode_replies:
+        return stations.geocoded_stations(read_input(spark, options.geocode_replies, "geocode_replies"))
+    lookup = read_hand_kept(spark, options.station_distances, stations.STATION_SCHEMA)
+    return require_unique(lookup, [STATION], options.station_distances)
+
+
 def _deliveries(options: Namespace) -> Deliveries:
     return Deliveries(*(getattr(options, subject) for subject in SUBJECTS))

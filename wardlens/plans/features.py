@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -75,17 +75,20 @@ class Market:
         guests: DataFrame,
         residents: DataFrame,
         facilities: DataFrame,
-        stations: DataFrame,
         calendar: DataFrame,
+        locate_stations: Callable[[], DataFrame],
     ) -> Market:
-        """Work out the two lookups, once for everything that follows."""
+        """Work out the two lookups side by side, once for everything that follows.
+
+        ``locate_stations`` returns a table with the distance of each station.
+        """
         keep_wide_stages_compiled(sales.sparkSession)
         statistics = {"guests": guests, "residents": residents, "facilities": facilities}
         starts = flag_starts(calendar)
         ward_years, distances = concurrently(
             sales.sparkSession,
             lambda: materialize(add_event_flags(ward_year_figures(sales, **statistics), starts)),
-            lambda: distance_lookup(stations),
+            lambda: distance_lookup(locate_stations()),
         )
         return cls(sales, ward_years, distances, statistics, starts)
 

@@ -17,8 +17,8 @@ def sale_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_distance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published lookup of every station's coordinates and distance to the venue."""
-    replies = read_table(spark, data_dir, "geocode_replies")
-    return publish_station_lookup(inputs.sales(spark, data_dir), replies, scratch_folder(spark, "output"))
+    geocoded = inputs.geocoded_stations(spark, data_dir)
+    return publish_station_lookup(inputs.sales(spark, data_dir), geocoded, scratch_folder(spark, "output"))
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:

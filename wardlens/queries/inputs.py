@@ -60,7 +60,7 @@ def flag_starts(spark: SparkSession, data_dir: str) -> DataFrame:
 def market(spark: SparkSession, data_dir: str) -> Market:
     """The sales with all their lookups prepared."""
     calendar = read_table(spark, data_dir, "event_calendar")
-    return Market.prepare(*silver_tables(spark, data_dir), geocoded_stations(spark, data_dir), calendar)
+    return Market.prepare(*silver_tables(spark, data_dir), calendar, partial(geocoded_stations, spark, data_dir))
 
 
 def market_and_model(spark: SparkSession, data_dir: str, every_cell: bool = False) -> tuple[Market, AdditiveModel]:

@@ -34,7 +34,7 @@ def publish_study(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.scratch_warehouse(spark),
         inputs.deliveries(spark, data_dir),
         read_table(spark, data_dir, "event_calendar"),
-        read_table(spark, data_dir, "geocode_replies"),
+        inputs.geocoded_stations(spark, data_dir),
         scratch_folder(spark, "output"),
     )
     layouts = {

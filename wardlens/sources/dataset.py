@@ -1,10 +1,12 @@
-"""A folder of Parquet tables that holds the study's inputs, each as ``<name>.parquet``."""
+"""The study's input tables: in one folder, each as ``<name>.parquet``, or one by one from Parquet or CSV."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.columns import RESIDENT_COUNTS
 from wardlens.model.additive import CELL_SCHEMA
 from wardlens.sources.layouts import SALE_FILES
+from wardlens.study import EVENTS
 
 _ARCHIVED_FILES = "file_name string, file_bytes binary"
 _RESIDENT_COUNTS = ", ".join(f"{name} bigint" for name in RESIDENT_COUNTS)
@@ -40,7 +42,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """A table of the given kind from anywhere: Parquet, or CSV with a header for hand-kept ones like the calendar."""
-    reader = spark.read.schema(SCHEMAS[kind])
     if path.endswith(".csv"):
-        return reader.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"', mode="FAILFAST")
-    return reader.parquet(path)
+        return read_hand_kept(spark, path, SCHEMAS[kind])
+    return spark.read.schema(SCHEMAS[kind]).parquet(path)
+
+
+def read_event_history(spark: SparkSession, path: str, event: str) -> DataFrame:
+    """The CSV file of a single event's milestones, as that event's rows of the event calendar."""
+    if event not in EVENTS:
+        raise ValueError(f"The study's events are {' and '.join(EVENTS)}, not {event}")
+    milestones = read_hand_kept(spark, path, "municipality string, event_type string, year bigint, detail string")
+    return milestones.select(F.lit(event).alias("calendar_name"), "*").withColumnRenamed("year", "event_year")
+
+
+def read_hand_kept(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A UTF-8 CSV file whose header must name the columns of ``schema``. A value of another type fails the job."""
+    return spark.read.csv(path, schema, header=True, enforceSchema=False, multiLine=True, escape='"', mode="FAILFAST")
