@@ -4,8 +4,9 @@ import re
 
 import pytest
 
-from tests.support import plan_of, session_settings
+from tests.support import plan_of
 from wardlens.queries import features, forecasts, modelling, prices, trends
+from wardlens.session import session_settings
 
 
 @pytest.fixture(autouse=True)

@@ -5,12 +5,13 @@ from functools import cache
 import pytest
 
 from tests.made_up import numbered, sale, write_awkward_dataset
-from tests.support import assert_same_table, by_sql, session_settings
+from tests.support import assert_same_table, by_sql
 from wardlens.cli import available_queries
 from wardlens.operators import lookups
 from wardlens.operators.quantiles import median_by
 from wardlens.queries import inputs
 from wardlens.queries.sql import statement_names
+from wardlens.session import session_settings
 
 QUERIES = available_queries()
 

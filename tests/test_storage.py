@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import in_order, rows_of
-from wardlens.session import defaults
+from wardlens.session import session_settings
 from wardlens.sources.dataset import read_input
 from wardlens.sources.reports import Report
 from wardlens.sources.tables import Table
@@ -125,10 +125,10 @@ def test_stages_lie_in_the_checkpoint_folder_and_temporary_ones_go(spark):
     assert temporary and not any(file.exists() for file in temporary)
 
 
-def test_defaults_yield_to_the_session_and_end_with_their_block(spark):
+def test_settings_end_with_their_block(spark):
     chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
-    with defaults(spark, {chosen: 3, unset: 5}):
-        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("8", "5")
+    with session_settings(spark, {chosen: 3, unset: 5}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("3", "5")
     assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
 
 

@@ -4,11 +4,12 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, rows_of, session_settings
+from tests.support import plan_of, rows_of
 from wardlens.operators import profiling
 from wardlens.operators.lookups import attach, require_unique
 from wardlens.operators.merging import stack_labelled, upsert
 from wardlens.operators.ranking import rank_from_highest, top_rows
+from wardlens.session import session_settings
 from wardlens.staging import materialize
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}

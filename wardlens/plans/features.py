@@ -104,17 +104,23 @@ class Market:
     def features_of_arrivals(self, arrivals: DataFrame, last_year: int = FORECAST_YEARS.last) -> DataFrame:
         """The feature table of further silver sales, in a batch or a stream, by a snapshot of the present figures.
 
-        An arrival may be the first of its ward and year, so each figure is looked up on its own, and lags are held
-        ready for every year up to ``last_year``.
+        An arrival may be the first of its ward and year. So figures that depend on only one of the two are looked up
+        by that one, and lags are held ready for every year up to ``last_year``.
         """
-        lookups = [
-            *((_checked(name, lookup), LOOKUP_KEYS[name]) for name, lookup in self.statistics.items()),
-            (trading_lags_of_any_year(self.ward_years, last_year), [WARD, YEAR]),
-            (self.flag_starts, [WARD]),
-        ]
-        rows = with_unit_price(arrivals)
-        for lookup, keys in lookups:
-            rows = attach(rows, materialize(lookup), keys)
+        checked = {name: _checked(name, lookup) for name, lookup in self.statistics.items()}
+        lags = trading_lags_of_any_year(self.ward_years, last_year)
+        by_year, by_ward, by_both = concurrently(
+            arrivals.sparkSession,
+            lambda: materialize(checked["guests"]),
+            lambda: materialize(checked["facilities"].join(self.flag_starts, WARD, "full")),
+            lambda: materialize(checked["residents"].join(lags, [WARD, YEAR], "full")),
+        )
+        rows = (
+            with_unit_price(arrivals)
+            .transform(attach, by_year, [YEAR])
+            .transform(attach, by_ward, [WARD])
+            .transform(attach, by_both, [WARD, YEAR])
+        )
         return add_distance(rows.withColumns(event_flags()), self.stations).select(*FEATURE_COLUMNS)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans.stations import STATION_SCHEMA
 from wardlens.queries import inputs
+from wardlens.session import session_settings
 from wardlens.sources.dataset import read_table, table_path
 from wardlens.sources.versions import VersionedFolder
 from wardlens.staging import scratch_folder
@@ -33,7 +34,9 @@ def stream_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per ward and month, and how many of them reopened a quarter that had been reported."""
     work = scratch_folder(spark, "stream")
     table = VersionedFolder(spark, f"{work}/arrivals")
-    catch_up(summaries.monthly_arrivals(_arrivals(spark, data_dir, work), table), f"{work}/progress")
+    job = summaries.monthly_arrivals(_arrivals(spark, data_dir, work), table)
+    with session_settings(spark, summaries.SMALL_STATE):
+        catch_up(job, f"{work}/progress")
     return table.read()
 
 

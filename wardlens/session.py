@@ -29,16 +29,19 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 @contextmanager
-def defaults(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Within the block, apply those ``settings`` that the session has left unset. A stream started there keeps them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply ``settings`` within the block and put the session's own back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for key in unset:
-            spark.conf.set(key, settings[key])
+        for key, value in settings.items():
+            spark.conf.set(key, value)
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def keep_wide_stages_compiled(spark: SparkSession) -> None:

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardlens.columns import SALE_SCHEMA
 from wardlens.plans.cleaning import clean_sales
 from wardlens.plans.ingest import raw_sales
-from wardlens.session import defaults
+from wardlens.session import session_settings
 from wardlens.sources.dataset import RAW_SALE_SCHEMA
 from wardlens.sources.files import small_file_settings, stream_options, watch_folder
 from wardlens.streaming.runner import catch_up
@@ -33,7 +33,7 @@ def append_silver_sales(spark: SparkSession, raw_folder: str, silver_folder: str
 def pick_up_new_files(spark: SparkSession, inbox: str, root: str, files_per_batch: int) -> DataFrame:
     """Bring the tables ``raw`` and ``silver`` under ``root`` up to date with ``inbox``, and return the silver one."""
     raw, silver = f"{root}/raw", f"{root}/silver"
-    with defaults(spark, small_file_settings(spark)):
+    with session_settings(spark, small_file_settings(spark)):
         catch_up(append_raw_sales(spark, inbox, raw, files_per_batch), f"{raw}-progress")
     catch_up(append_silver_sales(spark, raw, silver), f"{silver}-progress")
     return spark.read.schema(SALE_SCHEMA).parquet(silver)

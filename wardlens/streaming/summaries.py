@@ -19,6 +19,9 @@ from wardlens.staging import temporary_stages
 # A sale is late once the quarter after its own has ended.
 LATE_AFTER_MONTHS = 6
 
+# For ``monthly_arrivals``. Its few thousand keys would otherwise get one state store per shuffle partition.
+SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
+
 _WARD_QUARTER = [WARD, YEAR, QUARTER]
 
 
@@ -57,7 +60,8 @@ def ward_quarter_medians(arrivals: DataFrame, table: VersionedFolder, tally_fold
 def monthly_arrivals(arrivals: DataFrame, table: VersionedFolder) -> DataStreamWriter:
     """Keep the counts of all, late and undated sales per ward and month of arrival current.
 
-    The state is three counters per ward and month. Batches emit running totals, so upserting one twice does no harm.
+    The state is three counters per ward and month, so start the job with the ``SMALL_STATE`` settings. Batches emit
+    running totals, and upserting one twice does no harm.
     """
     month = F.trunc(F.col("received_at").cast("date"), "month")
     late = month >= F.add_months(quarter_start(F.col(YEAR), F.col(QUARTER)), LATE_AFTER_MONTHS)
