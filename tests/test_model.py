@@ -78,6 +78,15 @@ def test_categories_that_score_nothing_do_not_count_towards_the_size_limit(spark
         AdditiveModel.from_table(table, {"t"}, every_cell=True)
 
 
+def test_a_coarse_pair_of_finely_cut_features_stays_small(spark):
+    singles = [(step, (feature, step, step + 1)) for feature in "xy" for step in range(600)]
+    table = made_up.table(spark, "price_model_terms", model_cells(*singles, (0.5, ("x", 300, None), ("y", None, 7))))
+    model = AdditiveModel.from_table(table, set())
+    assert model.terms[-1].scores.size == 9
+    scored = model.transform(spark.createDataFrame([(299, 6), (300, 6), (300, 7)], "x int, y int"))
+    assert rows_of(scored, "prediction") == [(305.0,), (306.5,), (307.0,)]
+
+
 def test_planted_effects_are_recovered_on_unseen_rows(planted):
     regressor = AdditiveRegressor(inputCols=FEATURES, numPairs=2)
     pipeline = Pipeline(stages=[regressor]).fit(planted.where("id < 5000"))

@@ -54,11 +54,14 @@ def test_query_matches_its_statement(spark, request, monkeypatch, shared_markets
         "segment_medians",
         "station_growth_vs_city",
         "forecast_ward_index",
+        "distance_price_correlation",
         "stream_ward_quarter_medians",
+        "stream_score_sales",
     ],
 )
 def test_the_ways_taken_for_large_inputs_give_the_same_rows(spark, monkeypatch, awkward_data, name):
     monkeypatch.setitem(median_by.__kwdefaults__, "group_limit", 20)
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 50)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_same_table(QUERIES[name](spark, awkward_data).toArrow(), by_sql(STATEMENTS[name], awkward_data))

@@ -5,8 +5,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import plan_of, rows_of
-from wardlens.operators import profiling
-from wardlens.operators.lookups import attach, require_unique
+from wardlens.operators import lookups, profiling
+from wardlens.operators.lookups import GrowingLookup, attach, require_unique
 from wardlens.operators.merging import stack_labelled, upsert
 from wardlens.operators.ranking import rank_from_highest, top_rows
 from wardlens.session import session_settings
@@ -39,6 +39,18 @@ def test_a_large_lookup_is_shuffled_and_its_hot_key_split(spark):
     assert "skew=true" in plan_of(summary) and "Broadcast" not in plan_of(summary)
 
 
+def test_a_lookup_that_has_outgrown_a_broadcast_spreads_hot_and_null_keys_by_itself(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 10_000)
+    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 500)
+    rows = spark.range(90_000).selectExpr("id", "array(0, NULL, id)[id % 3] AS key")
+    lookup = GrowingLookup.prepare(spark.range(50_000).selectExpr("id AS key", "id + 1 AS value"), "key", rows)
+    with session_settings(spark, NO_AUTOMATIC_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
+        joined = lookup.attach_to(rows).withColumn("task", F.spark_partition_id()).toPandas()
+    assert sorted(joined["id"]) == list(range(90_000)) and set(joined) == {"id", "key", "value", "task"}
+    assert joined["value"].equals((joined["key"] + 1).where(joined["key"] < 50_000))
+    assert joined["task"].value_counts().max() < 20_000
+
+
 def test_a_repeated_lookup_key_fails_the_job(spark):
     lookup = require_unique(spark.createDataFrame([(1, "x"), (1, "x")], "id bigint, name string"), ["id"], "Names")
     with pytest.raises(PySparkException, match='Names holds a key twice: {"id":1}'):

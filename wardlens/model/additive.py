@@ -7,9 +7,8 @@ array of scores indexed by slot, so a prediction is a projection: no join, no sh
 from __future__ import annotations
 
 import json
-import math
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlens.functions.numeric import constant_array
-from wardlens.model.axes import Axis, CategoryAxis, Condition, RangeAxis, slot_name, with_slots
+from wardlens.model.axes import Axis, Coding, Condition, axes_spanning, slot_name, with_slots
 
 CELL_SCHEMA = (
     "cell_id bigint, term string, "
@@ -31,7 +30,7 @@ CELL_SCHEMA = (
 )
 INTERCEPT = "intercept"
 
-# A model becomes part of the query plan, so it may have at most this many cells, and slots in any one term.
+# A model becomes part of the query plan, so it may have at most this many cells, and places in any one term.
 SIZE_LIMIT = 250_000
 
 
@@ -55,17 +54,18 @@ def own_slot(feature: str) -> str:
 
 
 class Term:
-    """The cells that share a name, laid over the grid of the axes they test. Cells that overlap add up."""
+    """The cells that share a name, laid over the grid that their conditions form. Cells that overlap add up."""
 
-    def __init__(self, name: str, cells: Sequence[Cell], axes: dict[str, Axis]):
+    def __init__(self, name: str, cells: Sequence[Cell], text_features: set[str], slotted_on: Mapping[str, Axis]):
         self.name = name
         self.cells = cells
-        self.features = tuple(dict.fromkeys(condition.feature for cell in cells for condition in cell.conditions))
-        self._axes = [axes[feature] for feature in self.features]
-        size = math.prod(axis.size for axis in self._axes)
-        if size > SIZE_LIMIT:
-            raise ValueError(f"The term {name} spans {size} slots, more than the limit of {SIZE_LIMIT}")
-        self.scores = np.zeros(size)
+        grid = _axes_of(cells, text_features)
+        self.features = tuple(grid)
+        self._axes = list(grid.values())
+        self._coding = Coding.of(self._axes, slotted_on)
+        if self._coding.size > SIZE_LIMIT:
+            raise ValueError(f"The term {name} spans {self._coding.size} places, more than the limit of {SIZE_LIMIT}")
+        self.scores = np.zeros(self._coding.size)
         for cell in cells:
             self.scores[self.places_of(cell)] += cell.score
 
@@ -82,13 +82,24 @@ class Term:
 
     def place_sql(self, slot: Callable[[str], str] = own_slot) -> str:
         """A row's place on the flattened grid; ``slot`` names the column that holds its slot for a feature."""
-        sizes = [axis.size for axis in self._axes]
-        steps = (f"{slot(feature)} * {math.prod(sizes[number + 1 :])}" for number, feature in enumerate(self.features))
-        return " + ".join(step.removesuffix(" * 1") for step in steps) or "0"
+        steps = (
+            slot(feature) if np.array_equal(offsets, range(len(offsets))) else _lookup(offsets, "int", slot(feature))
+            for feature, offsets in self._coding.offsets.items()
+        )
+        return " + ".join(steps) or "0"
 
     def contribution_sql(self, slot: Callable[[str], str] = own_slot) -> str:
-        """A row's score. The optimizer folds the JSON into one constant array."""
-        return f"get(from_json('{json.dumps(self.scores.tolist())}', 'array<double>'), {self.place_sql(slot)})"
+        """A row's score."""
+        return _lookup(self.scores, "double", self.place_sql(slot))
+
+
+def _axes_of(cells: Iterable[Cell], text_features: set[str]) -> dict[str, Axis]:
+    return axes_spanning((condition for cell in cells for condition in cell.conditions), text_features)
+
+
+def _lookup(values: np.ndarray, element_type: str, index: str) -> str:
+    """SQL for one of ``values``. The optimizer folds the JSON into a single constant array."""
+    return f"get(from_json('{json.dumps(values.tolist())}', 'array<{element_type}>'), {index})"
 
 
 class TermSplit(NamedTuple):
@@ -133,16 +144,11 @@ class AdditiveModel(Model):
         super().__init__()
         self.cells = cells
         self.idle_categories = idle_categories
-        by_feature, by_term = defaultdict(list), defaultdict(list)
+        self.axes = _axes_of(cells, text_features)
+        by_term = defaultdict(list)
         for cell in cells:
             by_term[cell.term].append(cell)
-            for condition in cell.conditions:
-                by_feature[condition.feature].append(condition)
-        self.axes = {
-            feature: (CategoryAxis if feature in text_features else RangeAxis).spanning(feature, conditions)
-            for feature, conditions in by_feature.items()
-        }
-        self.terms = [Term(name, members, self.axes) for name, members in by_term.items()]
+        self.terms = [Term(name, members, text_features, self.axes) for name, members in by_term.items()]
 
     @classmethod
     def from_table(cls, table: DataFrame, text_features: set[str], every_cell: bool = False) -> AdditiveModel:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Container, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -55,6 +56,10 @@ class RangeAxis:
         numbers = values.to_numpy(zero_copy_only=False).astype(float)
         return np.where(np.isnan(numbers), 0, np.searchsorted(self.edges, numbers, side="right") + 1)
 
+    def slots_on(self, coarser: RangeAxis) -> np.ndarray:
+        """For each slot, the one that contains it on an axis with only some of the edges."""
+        return coarser.slots_of(pa.array([None, -math.inf, *self.edges]))
+
     def meeting(self, condition: Condition) -> np.ndarray:
         """For each slot, whether its values meet ``condition``, whose bounds must be edges or open."""
         starts = np.array([-math.inf, *self.edges])
@@ -63,14 +68,13 @@ class RangeAxis:
         in_range = (starts >= low) & (starts < high) & (condition.test == "range")
         return np.concatenate([[condition.test == "missing"], in_range])
 
-    def coarsened(self, counts: np.ndarray, parts: int) -> tuple[RangeAxis, np.ndarray]:
-        """An axis of about ``parts`` equally full ranges, and the slot on it of each slot of this one."""
+    def coarsened(self, counts: np.ndarray, parts: int) -> RangeAxis:
+        """An axis of about ``parts`` equally full ranges, given the ``counts`` of rows in the slots of this one."""
         share_below = np.cumsum(counts[1:-1]) / max(counts[1:].sum(), 1)
         cuts = np.flatnonzero((counts[1:-1] > 0) & (share_below < 1))
         if len(cuts) >= parts:
             cuts = np.unique([cuts[np.abs(share_below[cuts] - part / parts).argmin()] for part in range(1, parts)])
-        coarse = RangeAxis(self.feature, tuple(self.edges[cut] for cut in cuts))
-        return coarse, np.concatenate([[0], np.searchsorted(cuts, np.arange(self.size - 1)) + 1])
+        return RangeAxis(self.feature, tuple(self.edges[cut] for cut in cuts))
 
     def basis(self) -> np.ndarray:
         """The shapes (columns) that a score is built from: one for null and a step at each edge.
@@ -108,6 +112,10 @@ class CategoryAxis:
         places = pc.index_in(values, pa.array(self.categories, values.type)).fill_null(-1).to_numpy()
         return np.where(values.is_null(), 0, places + 2)
 
+    def slots_on(self, coarser: CategoryAxis) -> np.ndarray:
+        """For each slot, the one that contains it on an axis with only some of the categories."""
+        return np.concatenate([[0, 1], coarser.slots_of(pa.array(self.categories, pa.string()))])
+
     def meeting(self, condition: Condition) -> np.ndarray:
         """For each slot, whether its values meet ``condition``."""
         met = np.zeros(self.size, dtype=bool)
@@ -116,12 +124,10 @@ class CategoryAxis:
             met[self.categories.index(condition.category) + 2] = True
         return met
 
-    def coarsened(self, counts: np.ndarray, parts: int) -> tuple[CategoryAxis, np.ndarray]:
-        """An axis of the categories with ``1 / parts**2`` of the rows or more, and the slot on it of each slot."""
+    def coarsened(self, counts: np.ndarray, parts: int) -> CategoryAxis:
+        """An axis of the categories with ``1 / parts**2`` of the rows or more, given the ``counts`` per slot."""
         common = np.flatnonzero(counts[2:] * parts**2 >= counts.sum())
-        slots = np.minimum(np.arange(self.size), 1)
-        slots[common + 2] = np.arange(len(common)) + 2
-        return CategoryAxis(self.feature, tuple(self.categories[place] for place in common)), slots
+        return CategoryAxis(self.feature, tuple(self.categories[place] for place in common))
 
     def basis(self) -> np.ndarray:
         """The shapes (columns) that a score is built from: one for null and one for each category."""
@@ -131,6 +137,34 @@ class CategoryAxis:
 Axis = RangeAxis | CategoryAxis
 
 
+class Coding(NamedTuple):
+    """How a row's place among the ``size`` places of a term follows from its slots: the sum of one offset each."""
+
+    size: int
+    offsets: Mapping[str, np.ndarray]
+
+    @classmethod
+    def of(cls, grid: Sequence[Axis], slotted_on: Mapping[str, Axis]) -> Coding:
+        """The places on the flattened ``grid`` of rows that were slotted on the same or finer axes."""
+        sizes = [axis.size for axis in grid]
+        offsets = {
+            axis.feature: slotted_on[axis.feature].slots_on(axis) * math.prod(sizes[number + 1 :])
+            for number, axis in enumerate(grid)
+        }
+        return cls(math.prod(sizes), offsets)
+
+
+def axes_spanning(conditions: Iterable[Condition], text_features: Container[str]) -> dict[str, Axis]:
+    """For each feature that ``conditions`` test, the coarsest axis on which each of them covers whole slots."""
+    by_feature = defaultdict(list)
+    for condition in conditions:
+        by_feature[condition.feature].append(condition)
+    return {
+        feature: (CategoryAxis if feature in text_features else RangeAxis).spanning(feature, tests)
+        for feature, tests in by_feature.items()
+    }
+
+
 def slot_name(feature: str) -> str:
     """The column that holds each row's slot for ``feature``."""
     return f"slot_of_{feature}"

@@ -1,14 +1,20 @@
 """Joining a large table to lookups without losing or repeating its rows."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.staging import stored_bytes
+from wardlens.staging import materialize, stored_bytes
 
 BROADCAST_BYTES = 16 * 1024 * 1024
 
+# A key with more rows than this is split into parts of about this size before it is shuffled.
+ROWS_PER_SALT = 1_000_000
+
 
 def is_small(lookup: DataFrame) -> bool:
     """Whether the stored data behind ``lookup`` is within ``BROADCAST_BYTES``.
@@ -36,6 +42,43 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     return rows.join(groups.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+@dataclass(frozen=True)
+class GrowingLookup:
+    """A lookup that grows with the data, for rows among which any key, null included, may be hot.
+
+    It is broadcast while it is small. Beyond that the join is salted: the rows of each of the ``hot_keys`` are split
+    into parts, and the lookup's row for that key is repeated once per part.
+    """
+
+    table: DataFrame
+    key: str
+    hot_keys: DataFrame | None
+
+    @classmethod
+    def prepare(cls, lookup: DataFrame, key: str, rows: DataFrame) -> GrowingLookup:
+        """Materialize ``lookup`` to learn its true size and, if it is large, find the hot keys of ``rows``."""
+        table = materialize(lookup)
+        if is_small(table):
+            return cls(table, key, hot_keys=None)
+        parts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_parts"))
+        return cls(table, key, materialize(parts.where("_parts > 1")))
+
+    @property
+    def takes_a_shuffle(self) -> bool:
+        return self.hot_keys is not None
+
+    def attach_to(self, rows: DataFrame, row_id: str = "id") -> DataFrame:
+        """Like ``attach``. A row's part follows from its ``row_id``, so a retried task sends it the same way."""
+        if not self.takes_a_shuffle:
+            return attach(rows, self.table, [self.key])
+        salted = self._with_parts(rows).withColumn("_salt", F.pmod(F.xxhash64(row_id), "_parts"))
+        copies = self._with_parts(self.table).withColumn("_salt", F.expr("explode(sequence(0L, _parts - 1))"))
+        return salted.drop("_parts").join(copies.drop("_parts"), [self.key, "_salt"], "left").drop("_salt")
+
+    def _with_parts(self, side: DataFrame) -> DataFrame:
+        return join_groups(side, broadcast_if_small(self.hot_keys), [self.key], "left").fillna({"_parts": 1})
+
+
 def require_unique(lookup: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """``lookup`` unchanged, except that a job that reads it fails if it holds a key twice."""
     complaint = F.concat(F.lit(f"{name} holds a key twice: "), F.to_json(F.struct(*keys)))

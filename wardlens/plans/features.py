@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from wardlens.columns import BASE_COLUMNS, DISTANCE, FEATURE_COLUMNS, STATION, WARD, YEAR
-from wardlens.operators.lookups import attach, broadcast_if_small, join_groups, require_unique
+from wardlens.operators.lookups import GrowingLookup, attach, broadcast_if_small, join_groups, require_unique
 from wardlens.plans.events import add_event_flags, event_flags, flag_starts
 from wardlens.plans.prices import trading_lags_of_any_year, ward_year_medians, with_trading_lags, with_unit_price
 from wardlens.session import keep_wide_stages_compiled
@@ -44,14 +44,9 @@ def ward_year_figures(sales: DataFrame, **statistics: DataFrame) -> DataFrame:
     return add_statistics(with_trading_lags(ward_year_medians(with_unit_price(sales))), **statistics)
 
 
-def distance_lookup(stations: DataFrame) -> DataFrame:
-    """Just the distance of each station, materialized so that its true size decides how it is joined."""
-    return materialize(stations.select(STATION, DISTANCE))
-
-
-def add_distance(rows: DataFrame, distances: DataFrame) -> DataFrame:
-    """Add the distance from each row's station to the venue; null for a station that is unknown or unresolved."""
-    return attach(rows, distances, [STATION])
+def distance_lookup(stations: DataFrame, sales: DataFrame) -> GrowingLookup:
+    """What gives ``sales`` the distance from their station to the venue; null if it is unknown or unresolved."""
+    return GrowingLookup.prepare(stations.select(STATION, DISTANCE), STATION, sales)
 
 
 @dataclass(frozen=True)
@@ -64,7 +59,7 @@ class Market:
 
     sales: DataFrame
     ward_years: DataFrame
-    stations: DataFrame
+    distances: GrowingLookup
     statistics: Mapping[str, DataFrame]
     flag_starts: DataFrame
 
@@ -88,14 +83,14 @@ class Market:
         ward_years, distances = concurrently(
             sales.sparkSession,
             lambda: materialize(add_event_flags(ward_year_figures(sales, **statistics), starts)),
-            lambda: distance_lookup(locate_stations()),
+            lambda: distance_lookup(locate_stations(), sales),
         )
         return cls(sales, ward_years, distances, statistics, starts)
 
     def joined(self) -> DataFrame:
         """Every sale with its unit price and all columns of both lookups."""
         sales = join_groups(with_unit_price(self.sales), broadcast_if_small(self.ward_years), [WARD, YEAR], "left")
-        return add_distance(sales, self.stations)
+        return self.distances.attach_to(sales)
 
     def features(self) -> DataFrame:
         """The feature table."""
@@ -121,7 +116,7 @@ class Market:
             .transform(attach, by_ward, [WARD])
             .transform(attach, by_both, [WARD, YEAR])
         )
-        return add_distance(rows.withColumns(event_flags()), self.stations).select(*FEATURE_COLUMNS)
+        return self.distances.attach_to(rows.withColumns(event_flags())).select(*FEATURE_COLUMNS)
 
 
 def _checked(name: str, lookup: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from wardlens.columns import (
 from wardlens.functions.hashing import stable_draw
 from wardlens.operators.lookups import attach
 from wardlens.plans.events import add_event_flags, event_flags
-from wardlens.plans.features import Market, add_distance
+from wardlens.plans.features import Market
 from wardlens.plans.prices import with_unit_price
 from wardlens.staging import materialize
 from wardlens.study import BASE_YEAR, SCENARIO_YEARS, Years
@@ -53,7 +53,7 @@ def properties(market: Market) -> DataFrame:
         with_unit_price(market.sales)
         .drop(PRICE, UNIT_PRICE, YEAR)
         .withColumn(QUARTER, stable_draw(F.col("id"), "quarter", 1, 4))
-        .transform(add_distance, market.stations)
+        .transform(market.distances.attach_to)
     )
 
 

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from wardlens.columns import DISTANCE, MEDIAN_PRICE, PERIOD, SERIES, STATION, UNIT_PRICE, WARD
 from wardlens.operators import series
 from wardlens.operators.decomposition import decompose
+from wardlens.operators.lookups import attach
 from wardlens.operators.profiling import correlation_by
-from wardlens.plans.features import add_distance, distance_lookup
+from wardlens.plans.features import distance_lookup
 from wardlens.plans.prices import dated, filled_panel, quarterly_medians
 from wardlens.staging import materialize
 from wardlens.study import CITY, EVENT_QUARTERS, GROUNDBREAKING_QUARTER, HOST_WARD, MILESTONES, UNCHOSEN_WARD
@@ -88,7 +89,7 @@ def station_growth_vs_city(priced: DataFrame, stations: DataFrame) -> DataFrame:
         growth.where("growth_pct IS NOT NULL")
         .join(cells.groupBy(SERIES).agg(F.sum("sale_count").alias("sale_count")), SERIES)
         .withColumnRenamed(SERIES, STATION)
-        .transform(add_distance, distance_lookup(stations))
+        .transform(attach, stations.select(STATION, DISTANCE), [STATION])
         .select(STATION, "sale_count", DISTANCE, "growth_pct")
         .withColumn("excess_points", F.col("growth_pct") - city_growth)
     )
@@ -96,7 +97,8 @@ def station_growth_vs_city(priced: DataFrame, stations: DataFrame) -> DataFrame:
 
 def distance_price_correlation(priced: DataFrame, stations: DataFrame) -> DataFrame:
     """How strongly unit prices go with the distance from the venue, quarter by quarter."""
-    return correlation_by(add_distance(dated(priced), distance_lookup(stations)), [PERIOD], DISTANCE, UNIT_PRICE)
+    located = distance_lookup(stations, priced).attach_to(dated(priced))
+    return correlation_by(located, [PERIOD], DISTANCE, UNIT_PRICE)
 
 
 def _medians_with_city(priced: DataFrame, place: Column) -> DataFrame:

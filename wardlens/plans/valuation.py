@@ -11,7 +11,6 @@ from wardlens.model import evaluation, explain
 from wardlens.model.additive import AdditiveModel, total_of
 from wardlens.model.axes import text_columns
 from wardlens.model.training import AdditiveRegressor
-from wardlens.operators.lookups import is_small
 from wardlens.operators.ranking import position
 from wardlens.plans.features import Market
 from wardlens.staging import materialize
@@ -73,7 +72,7 @@ def training_table(market: Market, years: Years = TRAINING_YEARS) -> DataFrame:
     shuffle.
     """
     rows = select_features(training_rows(market.features(), years), PRICE)
-    return rows if is_small(market.stations) else materialize(rows)
+    return materialize(rows) if market.distances.takes_a_shuffle else rows
 
 
 def load_model(table: DataFrame, every_cell: bool = False) -> AdditiveModel:
