@@ -73,6 +73,16 @@ def test_monthly_arrivals_count_no_sale_twice(spark, run_with_a_stop, awkward_da
     assert_same_table(table.read().toArrow(), by_sql("monthly_arrivals", awkward_data))
 
 
+def test_a_run_removes_its_own_older_versions_only(spark, awkward_data, tmp_path, monkeypatch):
+    monkeypatch.setattr(summaries, "KEPT_VERSIONS", 2)
+    made_up.folder(tmp_path / "table" / "version-000001", {"left by another run": b""})
+    table = VersionedFolder(spark, str(tmp_path / "table"))
+    arrivals = replay_arrivals(spark, table_path(awkward_data, "raw_transactions"), str(tmp_path / "landing"), 3)
+    catch_up(summaries.monthly_arrivals(arrivals, table), str(tmp_path / "progress"))
+    assert sorted(int(path.name[-1]) for path in (tmp_path / "table").iterdir()) == [1, 3, 4]
+    assert_same_table(table.read().toArrow(), by_sql("monthly_arrivals", awkward_data))
+
+
 def test_no_station_is_stored_twice(spark, run_with_a_stop, awkward_data, tmp_path):
     replies, table = read_table(spark, awkward_data, "geocode_replies"), str(tmp_path / "table")
     run_with_a_stop(lambda arrivals: enrichment.extend_station_lookup(arrivals, replies, table))

@@ -1,6 +1,7 @@
 """Running summaries of arriving sales, each kept in a ``VersionedFolder`` that a batch upserts into."""
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from wardlens.staging import temporary_stages
 # A sale is late once the quarter after its own has ended.
 LATE_AFTER_MONTHS = 6
 
+# A reader of a summary has this many batches' time before the version it opened goes away.
+KEPT_VERSIONS = 20
+
 # For ``monthly_arrivals``. Its few thousand keys would otherwise get one state store per shuffle partition.
 SMALL_STATE = {"spark.sql.shuffle.partitions": 4}
 
@@ -33,6 +37,7 @@ def ward_quarter_medians(arrivals: DataFrame, table: VersionedFolder, tally_fold
     is run again appends only the rows that are not yet stored under its number.
     """
     ClusterPath(arrivals.sparkSession, tally_folder).make_folder()
+    store = _upserter(table, _WARD_QUARTER)
 
     @temporary_stages()
     def revise(batch: DataFrame, batch_no: int) -> None:
@@ -51,7 +56,7 @@ def ward_quarter_medians(arrivals: DataFrame, table: VersionedFolder, tally_fold
         touched = rows_of_touched_groups(tally, tally.where(of_batch), _WARD_QUARTER, YEAR)
         medians = median_prices(touched, _WARD_QUARTER, weight="sales").drop("priced_count")
         latest = touched.groupBy(*_WARD_QUARTER).agg(F.max("received_at").alias("last_received_at"))
-        _upsert_into(table, medians.join(latest, _WARD_QUARTER), _WARD_QUARTER)
+        store(medians.join(latest, _WARD_QUARTER))
 
     sales = with_unit_price(clean_sales(arrivals, "received_at")).where(F.isnotnull(YEAR))
     return sales.select(*_WARD_QUARTER, UNIT_PRICE, "received_at").writeStream.foreachBatch(revise)
@@ -74,12 +79,19 @@ def monthly_arrivals(arrivals: DataFrame, table: VersionedFolder) -> DataStreamW
             F.count_if(F.isnull(YEAR)).alias("undated_count"),
         )
     )
-    return counts.writeStream.outputMode("update").foreachBatch(
-        lambda changed, _: _upsert_into(table, changed, [WARD, "month_start"])
-    )
+    store = _upserter(table, [WARD, "month_start"])
+    return counts.writeStream.outputMode("update").foreachBatch(lambda changed, _: store(changed))
+
+
+def _upserter(table: VersionedFolder, keys: Sequence[str]) -> Callable[[DataFrame], None]:
+    """A function that upserts changes into ``table`` and removes the older of the versions that it wrote itself."""
+    written = deque()
 
+    def store(changes: DataFrame) -> None:
+        if table.current_location() is not None:
+            changes = upsert(table.read(schema=changes.schema), changes, keys).drop("outcome")
+        written.append(ClusterPath(table.spark, table.replace(changes)))
+        if len(written) > KEPT_VERSIONS:
+            written.popleft().discard()
 
-def _upsert_into(table: VersionedFolder, changes: DataFrame, keys: Sequence[str]) -> None:
-    if table.current_location() is not None:
-        changes = upsert(table.read(schema=changes.schema), changes, keys).drop("outcome")
-    table.replace(changes)
+    return store
