@@ -58,9 +58,12 @@ class GrowingLookup:
     def prepare(cls, lookup: DataFrame, key: str, rows: DataFrame) -> GrowingLookup:
         """Materialize ``lookup`` to learn its true size and, if it is large, find the hot keys of ``rows``."""
         table = materialize(lookup)
-        if is_small(table):
-            return cls(table, key, hot_keys=None)
-        parts = rows.groupBy(key).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_parts"))
+        return cls(table, key, hot_keys=None) if is_small(table) else cls.salted(table, key, rows, ROWS_PER_SALT)
+
+    @classmethod
+    def salted(cls, table: DataFrame, key: str, rows: DataFrame, rows_per_salt: int) -> GrowingLookup:
+        """A stored ``table`` that is joined by a shuffle, with keys of over ``rows_per_salt`` of the ``rows`` split."""
+        parts = rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_parts"))
         return cls(table, key, materialize(parts.where("_parts > 1")))
 
     @property

@@ -21,7 +21,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
     return context.getCheckpointDir()
@@ -65,6 +65,13 @@ def temporary_stages() -> Iterator[None]:
             folder.discard()
 
 
+def materialize_outcome(compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove the stages that it wrote on the way there."""
+    outside = copy_context()
+    with temporary_stages():
+        return outside.run(materialize, compute())
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent steps at once, so that one's small stages do not leave the cluster idle; return their results.
 
