@@ -32,6 +32,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
 
 
+def scratch_space(spark: SparkSession, label: str) -> str:
+    """A new, empty folder under the shared root that lasts as long as the application."""
+    folder = ClusterPath(spark, scratch_folder(spark, label))
+    folder.make_folder()
+    folder.discard_at_exit()
+    return str(folder)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table that lasts as long as the application.
 
