@@ -40,6 +40,10 @@ NEARBY_WORDS = 4
 # A learned term is strong, likely or weak from this share of toxic texts among those that have it.
 LEXICON_TIERS = (0.8, 0.5, 0.01)
 
+# Each density is also taken as if the text had this many more harmless words, so that one word of a very short text
+# weighs less. Plain counts would do that too, but would condemn any long text for its chance hits.
+PADDING_WORDS = 100
+
 _LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 _DISGUISES = byte_set(rb"[013457@$!*]")
 _PUNCTUATION = byte_set(rb"[!-/:-@\[-`{-~]")
@@ -104,7 +108,8 @@ class Wording:
             self._per_text(owners, weight * self._near(offensive, np.flatnonzero(addressing))),
             self._per_text(self.owners[addressing], None),
         ]
-        return np.column_stack([n_words, *tallies, *(tally / n_words for tally in tallies), *self._styles(n_words)])
+        densities = (tally / (n_words + padding) for padding in (0, PADDING_WORDS) for tally in tallies)
+        return np.column_stack([n_words, *densities, *self._styles(n_words)])
 
     def _styles(self, n_words: np.ndarray) -> list[np.ndarray]:
         block = self.block
