@@ -7,7 +7,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.queries.sql import plain_sql
 from wardlens.sources.dataset import SCHEMAS, table_path
@@ -68,6 +68,31 @@ def cell_by_cell(cells, rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]
     return pd.DataFrame(scores), pd.DataFrame(hits)
 
 
+@contextlib.contextmanager
+def session_settings(spark: SparkSession, settings: dict):
+    """Apply ``settings`` within the block and put the session's own back afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def forget_tables(spark: SparkSession, *zones: str) -> None:
+    """Empty the catalog's entries for the zones and keep their files, as for a new session without a metastore."""
+    for zone in filter(spark.catalog.databaseExists, zones):
+        for kind in ("VIEW", "TABLE"):
+            for _, name, temporary in spark.sql(f"SHOW {kind}S IN {zone}").collect():
+                if not temporary:
+                    spark.sql(f"DROP {kind} {zone}.{name}")
+
+
 def plan_of(table: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         table.explain(mode)

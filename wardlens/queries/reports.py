@@ -9,23 +9,23 @@ from wardlens.jobs import publishing
 from wardlens.operators.merging import stack_labelled
 from wardlens.queries import inputs
 from wardlens.sources.dataset import read_table
-from wardlens.staging import scratch_folder
+from wardlens.staging import scratch_space
 from wardlens.study import TRAINING_YEARS, Years
 
 
 def trend_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price trends of the host ward, the unchosen ward and the city."""
-    return publishing.publish_trends(inputs.sales(spark, data_dir), scratch_folder(spark, "output"))
+    return publishing.publish_trends(inputs.sales(spark, data_dir), scratch_space(spark, "output"))
 
 
 def segment_trend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host ward's yearly median unit price by layout, walk, age and renovation."""
-    return publishing.publish_segments(inputs.sales(spark, data_dir), scratch_folder(spark, "output"))
+    return publishing.publish_segments(inputs.sales(spark, data_dir), scratch_space(spark, "output"))
 
 
 def forecast_index_report(spark: SparkSession, data_dir: str, training_years: Years = TRAINING_YEARS) -> DataFrame:
     """Every ward's price index over the forecast years, by a model trained on ``training_years``."""
-    return publishing.publish_forecast(inputs.market(spark, data_dir), scratch_folder(spark, "output"), training_years)
+    return publishing.publish_forecast(inputs.market(spark, data_dir), scratch_space(spark, "output"), training_years)
 
 
 def publish_study(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def publish_study(spark: SparkSession, data_dir: str) -> DataFrame:
         inputs.deliveries(spark, data_dir),
         read_table(spark, data_dir, "event_calendar"),
         inputs.geocoded_stations(spark, data_dir),
-        scratch_folder(spark, "output"),
+        scratch_space(spark, "output"),
     )
     layouts = {
         "trend": (SERIES, F.col(PERIOD), UNIT_PRICE),

@@ -1,7 +1,6 @@
-"""A Spark session with the settings the jobs are tuned for. Any other session works too."""
+"""A Spark session with the settings the jobs are tuned for. Any other session works too, and is never changed."""
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
@@ -17,39 +16,20 @@ SETTINGS = {
     # Forecasts, backtests and streams repeat the same plans. These two let them reuse the code compiled for those.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM interprets a method of more bytes than this. Cleaning, enriching and scoring would fuse into one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
-_METHOD_LIMIT = "spark.sql.codegen.hugeMethodLimit"
-
-# The JVM interprets, and never compiles, a method of more bytes than this.
-_LARGEST_COMPILED_METHOD = 8000
-
 
 def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master comes from ``spark-submit`` unless ``settings`` names one."""
     return SparkSession.builder.appName("wardlens").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
-    """Apply ``settings`` within the block and put the session's own back afterwards."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def keep_wide_stages_compiled(spark: SparkSession) -> None:
-    """Have Spark split a fused stage that is too large for the JVM to compile, unless the session says otherwise.
-
-    Cleaning, enriching and scoring fuse into such a stage, which runs about three times slower in one piece.
-    """
-    if spark.conf.get(_METHOD_LIMIT, None) is None:
-        spark.conf.set(_METHOD_LIMIT, _LARGEST_COMPILED_METHOD)
+def own_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
+    """A session beside ``spark``, with its catalog and settings, for a job that needs some ``settings`` otherwise."""
+    session = spark.newSession()
+    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for key, value in {**inherited, **settings}.items():
+        session.conf.set(key, value)
+    return session

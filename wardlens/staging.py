@@ -8,7 +8,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wardlens.filesystem import ClusterPath
 
@@ -55,6 +55,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(str(folder))
 
 
+def materialize_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, and the values of some aggregates that the write works out in passing."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return stored, observation.get
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """The planner's size for ``rows``: that of the files behind them, scaled by the width of their columns."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
