@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import MEDIAN_PRICE, RESIDENT_COUNTS, WARD, YEAR
-from wardlens.jobs.warehouse import PERIOD_YEAR
+from wardlens.jobs.warehouse import PERIOD_YEAR, report_unusable_resident_files
 from wardlens.operators.lookups import require_unique
 from wardlens.operators.merging import rows_of_touched_groups, upsert
 from wardlens.plans import cleaning, ingest, prices
@@ -34,6 +34,7 @@ def merge_resident_revisions(warehouse: Warehouse, files: DataFrame) -> DataFram
 
     Of several revisions for a ward and year, the last record of the file with the greatest name wins.
     """
+    report_unusable_resident_files(warehouse, files)
     keys = [WARD, "survey_year"]
     latest = F.max_by(F.struct(*RESIDENT_COUNTS), F.struct("file_name", "record_no")).alias("counts")
     revisions = cleaning.clean_residents(ingest.resident_records(files)).groupBy(*keys).agg(latest)

@@ -5,7 +5,7 @@ from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardlens.columns import SALE_COLUMNS, YEAR
@@ -55,7 +55,15 @@ def load_sales(warehouse: Warehouse, folder: str) -> DataFrame:
 
 def load_residents(warehouse: Warehouse, folder: str) -> DataFrame:
     """Replace the raw residents table from a folder of yearly files."""
-    return warehouse.raw("residents").replace(ingest.raw_residents(read_folder(warehouse.spark, folder)))
+    files = read_folder(warehouse.spark, folder)
+    report_unusable_resident_files(warehouse, files)
+    return warehouse.raw("residents").replace(ingest.raw_residents(files))
+
+
+def report_unusable_resident_files(warehouse: Warehouse, files: DataFrame) -> None:
+    """List in ``rejected_resident_files``, and log, the files whose header has drifted so far that no ward is found."""
+    rejected = warehouse.raw("rejected_resident_files").replace(ingest.resident_files_without_wards(files))
+    report_findings(rejected, "rejected resident files")
 
 
 def load_lodgings(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -81,13 +89,17 @@ def index_workbooks(warehouse: Warehouse, folder: str) -> DataFrame:
 
 
 def clean_sales(warehouse: Warehouse, raw: DataFrame, strict: bool = False) -> DataFrame:
-    """Replace the silver sales table, logging how many numbers were unreadable; if ``strict``, stop on any instead."""
-    unreadable = dict(cleaning.unreadable_values(raw).groupBy("column_name").count().collect())
-    summary = f"{sum(unreadable.values())} unreadable numbers in the raw sales: {dict(sorted(unreadable.items()))}"
-    if unreadable and strict:
-        raise UnreadableNumbers(summary)
-    log.log(logging.WARNING if unreadable else logging.INFO, summary)
-    return warehouse.silver("transactions").replace(cleaning.clean_sales(raw), partition_by=YEAR).select(*SALE_COLUMNS)
+    """Replace the silver sales table, and log how many numbers were unreadable, as counted while it is written.
+
+    If ``strict``, they are counted beforehand, and a single one stops the job before anything is written.
+    """
+    if strict and any((unreadable := raw.agg(*cleaning.unreadable_counts()).first().asDict()).values()):
+        raise UnreadableNumbers(_summary_of(unreadable))
+    counted = Observation()
+    cleaned = cleaning.clean_sales(raw.observe(counted, *cleaning.unreadable_counts()))
+    stored = warehouse.silver("transactions").replace(cleaned, partition_by=YEAR)
+    log.log(logging.WARNING if any(counted.get.values()) else logging.INFO, _summary_of(counted.get))
+    return stored.select(*SALE_COLUMNS)
 
 
 def clean_residents(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -168,3 +180,8 @@ def report_findings(findings: DataFrame, what: str) -> None:
     if examples := findings.take(_FINDINGS_LOGGED):
         count = len(examples) if len(examples) < _FINDINGS_LOGGED else findings.count()
         log.warning("%d %s, including: %s", count, what, "; ".join(": ".join(row) for row in examples))
+
+
+def _summary_of(unreadable: dict[str, int]) -> str:
+    by_column = {name: count for name, count in sorted(unreadable.items()) if count}
+    return f"{sum(by_column.values())} unreadable numbers in the raw sales: {by_column}"

@@ -49,15 +49,16 @@ def clean_sales(raw: DataFrame, *carried: str, city: str = CITY) -> DataFrame:
 
 def unreadable_values(raw: DataFrame) -> DataFrame:
     """The ``id``, ``column_name`` and ``raw_value`` of every value, in any place, that cleaning would lose."""
-    censored = {AREA: OPEN_ENDED_AREA, "building_year": PRE_WAR}
-    lost = {}
-    for name, number in _numbers().items():
-        explained = F.col(name) == censored[name] if name in censored else F.lit(False)
-        lost[name] = F.when(number.isNull() & ~explained, F.col(name))
+    lost = _lost_values()
     failures = raw.withColumns(lost).unpivot("id", list(lost), "column_name", "raw_value")
     return failures.where("raw_value IS NOT NULL")
 
 
+def unreadable_counts() -> list[Column]:
+    """Aggregates of raw sales that count the ``unreadable_values`` of each column, under its name."""
+    return [F.count(value).alias(name) for name, value in _lost_values().items()]
+
+
 def clean_residents(raw: DataFrame) -> DataFrame:
     """Resident counts with the prefix cut from the ward names of the one year that has it."""
     bare_name = drop_leading(F.col(WARD), len(ADDRESS_PREFIX))
@@ -80,6 +81,16 @@ def _walk_text() -> Column:
     return F.replace("time_to_station", F.lit(WAVE_DASH), F.lit(TILDE))
 
 
+def _lost_values() -> dict[str, Column]:
+    """Raw column -> its value where no number is read from it, and it is not one of the censored ones."""
+    censored = {AREA: OPEN_ENDED_AREA, "building_year": PRE_WAR}
+    lost = {}
+    for name, number in _numbers().items():
+        explained = F.col(name) == censored[name] if name in censored else F.lit(False)
+        lost[name] = F.when(number.isNull() & ~explained, F.col(name))
+    return lost
+
+
 def _numbers() -> dict[str, Column]:
     """Raw column -> the number read from it."""
     ranges = F.create_map(*(F.lit(item) for entry in WALK_RANGE_MINUTES.items() for item in entry))

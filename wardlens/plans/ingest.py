@@ -47,6 +47,13 @@ def raw_residents(files: DataFrame) -> DataFrame:
     return resident_records(files).drop("file_name", "record_no")
 
 
+def resident_files_without_wards(files: DataFrame) -> DataFrame:
+    """The ``file_name`` and ``problem`` of each resident file whose records are lost for want of a ward column."""
+    lost = csv_records(files, layouts.RESIDENT_FILES).where(F.isnull(WARD)).groupBy("file_name").count()
+    problem = F.format_string(f"no column {layouts.RESIDENT_FILES.header[0]} for its %d records", "count")
+    return lost.select("file_name", problem.alias("problem"))
+
+
 def raw_lodgings(files: DataFrame) -> DataFrame:
     """Every record of the lodging register; a coordinate that is no number is null."""
     return csv_records(files, layouts.LODGING_FILES).select(

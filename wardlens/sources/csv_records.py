@@ -8,48 +8,55 @@ order of revisions rest on. Only the splitting is done here; typing and cleaning
 import codecs
 import csv
 import io
-import re
 from collections.abc import Iterable, Iterator
 from itertools import islice, zip_longest
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.csv
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from wardlens.batches import filled_up
 from wardlens.functions.numeric import constant_array
-from wardlens.sources.files import each_file, file_size
+from wardlens.sources.files import each_file
 from wardlens.sources.layouts import CsvLayout
 
-# A file larger than this is cut into pieces for several tasks. Changing it changes the ids of such a file's records.
-PIECE_BYTES = 8 * 1024 * 1024
-
 _RECORDS_PER_BATCH = 10_000
 _LONGEST_FIELD = 2**31 - 1
-_BEFORE_HEADER = re.compile(rb"(\xef\xbb\xbf)?[\r\n]*")
+
+# Every quote that opens a field is closed where the field ends. Neither UTF-8 nor code page 932 uses the bytes of a
+# quote, a comma or a line end inside another character, so this can be tested before decoding.
+_FIELD = r'''(?:"(?:[^"]|"")*"|[^",\r\n][^,\r\n]*)?'''
+_SOUND_QUOTING = rf"\A(?:\xef\xbb\xbf)?(?:{_FIELD}[,\r\n])*{_FIELD}\z"
+
 _OUTLINE = pa.schema(
     {"file_name": pa.string(), "has_bom": pa.bool_(), "header": pa.list_(pa.string()), "record_count": pa.int64()}
 )
 
 
-def csv_records(files: DataFrame, layout: CsvLayout, piece_bytes: int = PIECE_BYTES) -> DataFrame:
-    """One row per data record: ``file_name``, a ``record_no`` that rises through the file, and the layout's columns.
+def csv_records(files: DataFrame, layout: CsvLayout) -> DataFrame:
+    """One row per data record: ``file_name``, its ``record_no`` in the file (from 1), and the layout's columns.
 
     Fields go by header and stay unchanged text. An empty field is empty text, and a column that the file lacks is
     null. A file that cannot be decoded, has broken quoting, overlong records or a header that the layout does not
-    admit fails the job.
+    admit fails the job. A file of any size is split by one task, from its first byte on.
     """
     schema = ", ".join(["file_name string", "record_no bigint", *(f"{name} string" for name in layout.names)])
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for (name, content), offset in zip(each_file([batch]), batch["offset"].to_pylist()):
+            sound = pc.match_substring_regex(batch["file_bytes"], _SOUND_QUOTING).to_pylist()
+            for (name, content), soundly_quoted in zip(each_file([batch]), sound):
                 try:
-                    yield from _record_batches(name, content, offset, layout)
+                    yield from _record_batches(name, content, soundly_quoted, layout)
                 except (ValueError, csv.Error) as error:
                     raise ValueError(f"Cannot load {name}: {error}") from error
 
-    return _in_pieces(files, piece_bytes).mapInArrow(split, schema)
+    contents = files.select("file_name", "file_bytes")
+    return contents.mapInArrow(lambda batches: filled_up(split(batches), _RECORDS_PER_BATCH), schema)
 
 
 def csv_outline(files: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -71,42 +78,6 @@ def csv_outline(files: DataFrame, layout: CsvLayout) -> DataFrame:
     )
 
 
-def _in_pieces(files: DataFrame, piece_bytes: int) -> DataFrame:
-    """Small files as they are, and large ones as pieces that each have the header and know their byte ``offset``.
-
-    Cutting costs a fraction of parsing, and only the pieces are shuffled, so one outsized file holds up no load.
-    """
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for name, content in each_file(batches):
-            header = content[: _record_end(content, 0, _BEFORE_HEADER.match(content).end())]
-            start = 0
-            while start < len(content):
-                end = _record_end(content, start, max(start + piece_bytes, len(header) - 1))
-                piece = (header if start else b"") + content[start:end]
-                yield pa.record_batch({"file_name": [name], "file_bytes": [piece], "offset": [start]})
-                start = end
-
-    large = file_size(files) > piece_bytes
-    whole = files.where(~large).selectExpr("file_name", "file_bytes", "0L AS offset")
-    pieces = files.where(large).select("file_name", "file_bytes").mapInArrow(cut, whole.schema)
-    return whole.union(pieces.repartition("file_name", "offset"))
-
-
-def _record_end(content: bytes, start: int, earliest: int) -> int:
-    """The first record boundary past ``earliest``: a line end with an even number of quotes since boundary ``start``.
-
-    Neither UTF-8 nor code page 932 uses the bytes of a quote or a line feed inside another character.
-    """
-    quotes, end = content.count(b'"', start, earliest), earliest
-    while line_end := content.find(b"\n", end) + 1:
-        quotes += content.count(b'"', end, line_end)
-        end = line_end
-        if quotes % 2 == 0:
-            return end
-    return len(content)
-
-
 def _outline(name: str, content: bytes, encoding: str) -> dict:
     records = _records(content, encoding, strict=False)
     return {
@@ -125,7 +96,7 @@ def _records(content: bytes, encoding: str, strict: bool) -> Iterator[list[str]]
     return filter(None, csv.reader(text, strict=strict))
 
 
-def _record_batches(name: str, content: bytes, offset: int, layout: CsvLayout) -> Iterator[pa.RecordBatch]:
+def _record_batches(name: str, content: bytes, soundly_quoted: bool, layout: CsvLayout) -> Iterator[pa.RecordBatch]:
     records = _records(content, layout.encoding, strict=True)
     header = next(records, [])
     if layout.fixed and header != layout.header:
@@ -133,18 +104,37 @@ def _record_batches(name: str, content: bytes, offset: int, layout: CsvLayout) -
     known = {**layout.aliases, **layout.columns}
     places = {column: header.index(title) for title, column in known.items() if title in header}
 
-    # A record is at least a byte long, so numbering on from the offset cannot overlap the pieces before.
-    done = offset
+    regular = _regular_fields(content, layout.encoding, len(header)) if soundly_quoted and header else None
+    done = 0
+    for fields in _ragged_fields(records, header) if regular is None else regular:
+        count = len(fields)
+        columns = {"file_name": pa.repeat(name, count), "record_no": np.arange(done + 1, done + count + 1)}
+        for column in layout.names:
+            columns[column] = fields[places[column]] if column in places else pa.nulls(count, pa.string())
+        yield pa.record_batch(columns)
+        done += count
+
+
+def _regular_fields(content: bytes, encoding: str, width: int) -> list[pa.RecordBatch] | None:
+    """The data records, split without making a Python object of any field; None unless all have ``width`` fields."""
+    names = [str(place) for place in range(width)]
+    text = content.removeprefix(codecs.BOM_UTF8).decode(encoding).encode()
+    try:
+        table = pyarrow.csv.read_csv(
+            pa.BufferReader(text),
+            pyarrow.csv.ReadOptions(use_threads=False, block_size=min(len(text), _LONGEST_FIELD), column_names=names),
+            pyarrow.csv.ParseOptions(newlines_in_values=True),
+            pyarrow.csv.ConvertOptions(check_utf8=False, column_types=dict.fromkeys(names, pa.string())),
+        )
+    except pa.ArrowInvalid:
+        return None
+    return table[1:].to_batches(_RECORDS_PER_BATCH)
+
+
+def _ragged_fields(records: Iterator[list[str]], header: list[str]) -> Iterator[pa.RecordBatch]:
+    """The data records one by one, short ones filled up with empty fields. Raises on whatever is wrong with a file."""
     while chunk := list(islice(records, _RECORDS_PER_BATCH)):
         fields = [values[1:] for values in zip_longest(header, *chunk, fillvalue="")]
         if any(map(any, fields[len(header) :])):
             raise ValueError("a record has more fields than the header")
-        columns = {
-            "file_name": pa.repeat(name, len(chunk)),
-            "record_no": pa.array(range(done + 1, done + len(chunk) + 1), pa.int64()),
-        }
-        for column in layout.names:
-            values = fields[places[column]] if column in places else [None] * len(chunk)
-            columns[column] = pa.array(values, pa.string())
-        yield pa.record_batch(columns)
-        done += len(chunk)
+        yield pa.record_batch([pa.array(values, pa.string()) for values in fields[: len(header)]], header)

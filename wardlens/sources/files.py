@@ -10,57 +10,36 @@ from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import pyarrow.fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.filesystem import ClusterPath
+from wardlens.session import own_session
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_BYTES_PER_TASK = 64 * 1024 * 1024
 
-# With its default settings, Spark gives a task no more files than this, however tiny they are.
-_MOST_FILES_PER_SCAN_TASK = 32
-
-# What would hide a file from Spark, lead out of its folder or be refused by the file system.
-_UNSAFE_IN_NAME = re.compile(r"^[._]|[/:\0]")
+# What would hide a file from Spark, lead out of its folder or be refused by the file system. A name with any of it is
+# restored percent-encoded, under an ending that says so.
+_ENCODED = ".percent-encoded"
+_UNSAFE_NAME = re.compile(rf"\A[._]|[/:\0]|(\A|\._COPYING_|\{_ENCODED})\Z")
 
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files of a folder whose names match. As everywhere in Spark, a leading ``.`` or ``_`` hides a file."""
-    files = spark.read.format("binaryFile").load(folder, pathGlobFilter=pattern)
-    count, size = files.selectExpr("count(*)", "coalesce(sum(length), 0)").first()
-    tasks = max(spark.sparkContext.defaultParallelism, size // _BYTES_PER_TASK)
-    # Tiny files would make for tiny tasks that write tiny files in turn. Coalescing is no cure: the listing is sorted
-    # by size, so the first task would get all the largest files.
-    if count > 2 * tasks * _MOST_FILES_PER_SCAN_TASK:
-        files = files.repartition(tasks, "path")
-    return _named_files(files)
+    return _named_files(_small_file_session(spark).read.format("binaryFile").load(folder, pathGlobFilter=pattern))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The files of a folder as a stream that delivers each of them once."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = _small_file_session(spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return _named_files(reader.options(**stream_options(files_per_batch)).load(folder))
 
 
-def small_file_settings(spark: SparkSession) -> dict[str, int]:
-    """Settings for a stream of many small files. By default it spends a task on listing each, and one per few dozen."""
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": 64 * 1024,
-    }
-
-
 def stream_options(files_per_batch: int) -> dict[str, object]:
     """By default a stream ignores files dated a week before the newest, and copied files often keep their old dates."""
     return {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
 
 
-def file_size(files: DataFrame) -> Column:
-    """Each file's size. Files in a folder know it from the listing, so filtering on it does not open them."""
-    return F.col("length") if "length" in files.columns else F.octet_length("file_bytes")
-
-
 def each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
     """Inside a task: the name and content of one file after another."""
     for batch in batches:
@@ -71,7 +50,7 @@ def each_file(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
 def restore_folder(archive: DataFrame, folder: str) -> None:
     """Write archived files back into a folder, each from the task that reads it.
 
-    A character that a file's name cannot have there is percent-encoded.
+    Any name comes back unchanged from ``read_folder``, also one that a file cannot have.
     """
     target = ClusterPath(archive.sparkSession, folder).qualified()
     target.make_folder()
@@ -80,21 +59,39 @@ def restore_folder(archive: DataFrame, folder: str) -> None:
     def restore(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filesystem, root = _task_filesystem(uri)
         for name, content in each_file(batches):
-            safe_name = _UNSAFE_IN_NAME.sub(lambda match: f"%{ord(match[0]):02X}", name)
             # Written under a hidden name first, so that a task that dies leaves no partial file in sight.
             draft = posixpath.join(root, f".{uuid.uuid4().hex}")
             with filesystem.open_output_stream(draft, compression=None) as stream:
                 stream.write(content)
-            filesystem.move(draft, posixpath.join(root, safe_name))
+            filesystem.move(draft, posixpath.join(root, _safe_name(name)))
         yield from ()
 
     archive.select("file_name", "file_bytes").mapInArrow(restore, "done int").write.format("noop").mode("append").save()
 
 
+def _small_file_session(spark: SparkSession) -> SparkSession:
+    """A session whose scans pack small files into full tasks by their size, so that no file has to be shuffled.
+
+    By default Spark spends a task on listing each file, and gives a task no more than 32 of them however tiny they are.
+    """
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": 16 * 1024,
+    }
+    return own_session(spark, settings)
+
+
+def _safe_name(name: str) -> str:
+    if not _UNSAFE_NAME.search(name):
+        return name
+    return "-" + re.sub(r"[/:\0%+]", lambda match: f"%{ord(match[0]):02X}", name) + _ENCODED
+
+
 def _named_files(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(
-        F.substring_index("path", "/", -1).alias("file_name"), F.col("content").alias("file_bytes"), "length"
-    )
+    stored = F.substring_index("path", "/", -1)
+    decoded = F.try_url_decode(stored.substr(F.lit(2), F.length(stored) - len(_ENCODED) - 1))
+    name = F.coalesce(F.when(stored.endswith(_ENCODED), decoded), stored)
+    return binary_files.select(name.alias("file_name"), F.col("content").alias("file_bytes"))
 
 
 def _task_filesystem(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
