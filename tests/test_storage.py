@@ -8,8 +8,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support import in_order, rows_of
-from wardlens.session import session_settings
+from tests.support import forget_tables, in_order, rows_of, session_settings
+from wardlens.session import own_session
 from wardlens.sources.dataset import read_input
 from wardlens.sources.reports import Report
 from wardlens.sources.tables import Table
@@ -40,7 +40,21 @@ def test_a_table_is_replaced_whole_or_not_at_all(spark, warehouse, partition_by)
     assert table.read().count() == 3
     assert rows_of(table.replace(table.read().where("id > 1"), partition_by)) == [(2, 2)]
     assert all(file.exists() for file in first_files)
-    assert [entry.name for entry in spark.catalog.listTables(table.zone) if not entry.isTemporary] == ["numbers"]
+    entries = [entry.tableType for entry in spark.catalog.listTables(table.zone) if not entry.isTemporary]
+    assert sorted(entries) == ["EXTERNAL", "VIEW"]
+
+
+def test_a_partitioned_table_is_readable_and_whole_between_any_two_statements(spark, warehouse, monkeypatch):
+    table, run_statement, seen = warehouse.raw("numbers"), spark.sql, []
+    table.replace(good_rows(spark, 3), "value")
+
+    def watched(statement):
+        seen.append(table.read().count())
+        return run_statement(statement)
+
+    monkeypatch.setattr(spark, "sql", watched)
+    table.replace(good_rows(spark, 5), "value")
+    assert seen == sorted(seen) and set(seen) == {3, 5}
 
 
 @pytest.mark.parametrize("partition_by", [None, "value"])
@@ -57,7 +71,7 @@ def test_a_table_that_the_catalog_has_lost_is_recovered_from_its_files(spark, wa
             table.replace_partition(failing_rows(spark).selectExpr("value AS id"), "value", 2)
         assert rows_of(table.read()) == [(0, 0), (2, 2), (7, None), (20, 1), (30, 5)]
     before = table.read().dtypes, rows_of(table.read())
-    spark.sql(f"DROP TABLE {table}")
+    forget_tables(spark, table.zone)
     table.recover()
     assert (table.read().dtypes, rows_of(table.read())) == before
     assert list(tmp_path.iterdir()) == [Path(table.root)]
@@ -71,7 +85,7 @@ def test_a_table_can_change_its_columns(spark, warehouse):
 def test_a_managed_table_is_not_dropped(spark, warehouse):
     table = Table(spark, "default", warehouse.raw_zone)
     good_rows(spark, 1).write.saveAsTable(str(table))
-    with pytest.raises(ValueError, match="not an external table"):
+    with pytest.raises(ValueError, match="made by something else"):
         table.replace(spark.range(5))
     assert table.read().count() == 1
 
@@ -125,11 +139,11 @@ def test_stages_lie_in_the_checkpoint_folder_and_temporary_ones_go(spark):
     assert temporary and not any(file.exists() for file in temporary)
 
 
-def test_settings_end_with_their_block(spark):
-    chosen, unset = "spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes"
-    with session_settings(spark, {chosen: 3, unset: 5}):
-        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("3", "5")
-    assert (spark.conf.get(chosen), spark.conf.get(unset, None)) == ("8", None)
+def test_a_session_of_its_own_inherits_settings_and_changes_none(spark):
+    chosen, inherited = "spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes"
+    with session_settings(spark, {inherited: 5}):
+        other = own_session(spark, {chosen: 3})
+    assert (other.conf.get(chosen), other.conf.get(inherited), spark.conf.get(chosen)) == ("3", "5", "8")
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

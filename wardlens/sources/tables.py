@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from wardlens.filesystem import ClusterPath
 from wardlens.sources.versions import VersionedFolder
@@ -16,7 +17,10 @@ _REPLACED = "_replaced"
 
 @dataclass(frozen=True)
 class Table:
-    """An external Parquet table in a zone (a database), optionally partitioned by one integer column.
+    """Parquet data under a name in a zone (a database), optionally partitioned by one integer column.
+
+    Each version is an external table of its own, and the name is a view of the current one. Switching versions is thus
+    a single change in the catalog, whatever their columns and partitions.
 
     If the zone has to be created, it is put in a folder of its name under ``root``, or else in the session's
     warehouse folder. No operation here deletes a data file.
@@ -41,31 +45,19 @@ class Table:
         return self.spark.table(str(self))
 
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Make ``rows`` the table's content and return it. Until all is written, readers see the old content.
-
-        If the layout stays the same, the switch is one change of location. A partitioned table, or one with new
-        columns, is built under another name and then takes over this one.
-        """
-        columns, details = self._description()
-        if details.get("Type", "EXTERNAL") != "EXTERNAL":
-            raise ValueError(f"{self} is not an external table; replacing it would destroy it")
-        if partition_by is None and columns == rows.dtypes and details.get("Provider") == "parquet":
-            self.spark.sql(f"ALTER TABLE {self} SET LOCATION {_quoted(self._versions().replace(rows))}")
-        else:
-            staged = f"{self}_{uuid.uuid4().hex}"
-            rows.write.saveAsTable(staged, "parquet", partitionBy=partition_by, path=self._versions().next_location())
-            self.spark.sql(f"DROP TABLE IF EXISTS {self}")
-            self.spark.sql(f"ALTER TABLE {staged} RENAME TO {self}")
-        self.spark.catalog.refreshTable(str(self))
+        """Make ``rows`` the table's content and return it. Until all is written, readers see the old content."""
+        previous = self._current_table()
+        location = self._versions().save(rows.write.format("parquet").partitionBy(*filter(None, [partition_by])))
+        self._switch(previous, self._register(location, rows.schema, partition_by))
         return self.read()
 
     def replace_partition(self, rows: DataFrame, column: str, value: int) -> None:
         """Make ``rows`` the content of one partition, by one change of its location; the others are not touched."""
-        _, details = self._description()
-        if not details:
+        table = self._current_table()
+        if table is None:
             raise LookupError(f"There is no table {self} to replace a part of")
-        versions = VersionedFolder(self.spark, f"{details['Location']}/{_REPLACED}/{column}={value:d}")
-        self._move_partition(column, value, versions.replace(rows.drop(column)))
+        versions = VersionedFolder(self.spark, f"{self._details(table)['Location']}/{_REPLACED}/{column}={value:d}")
+        self._move_partition(table, column, value, versions.replace(rows.drop(column)))
 
     def recover(self) -> None:
         """Enter the table's stored rows, if it has any, in a catalog that does not know it.
@@ -77,26 +69,43 @@ class Table:
         if all(name.startswith(("_", ".")) for name in entries):
             return
         column = next((name.partition("=")[0] for name in entries if "=" in name), None)
-        if column is None:
-            self.spark.catalog.createTable(str(self), location, "parquet")
-        else:
-            self._recover_partitioned(location, column)
-
-    def _recover_partitioned(self, location: str, column: str) -> None:
-        others = self.spark.read.parquet(location).drop(column).schema.toDDL()
-        layout = f"({others}) USING parquet PARTITIONED BY (`{column}` bigint)"
-        self.spark.sql(f"CREATE TABLE {self} {layout} LOCATION {_quoted(location)}")
-        self.spark.catalog.recoverPartitions(str(self))
-        replaced = ClusterPath(self.spark, location) / _REPLACED
+        stored = self.spark.read.parquet(location)
+        schema = stored.drop(column).schema.add(column, "long") if column else stored.schema
+        table, replaced = self._register(location, schema, column), ClusterPath(self.spark, location) / _REPLACED
         for name in replaced.child_names():
             if current := VersionedFolder(self.spark, str(replaced / name)).current_location():
-                self._move_partition(column, int(name.partition("=")[2]), current)
+                self._move_partition(table, column, int(name.partition("=")[2]), current)
+        self._switch(None, table)
+
+    def _register(self, location: str, schema: StructType, partition_by: str | None) -> str:
+        """Enter a stored version in the catalog under a new name, and return that."""
+        table = f"{self}_{uuid.uuid4().hex}"
+        layout = f"({schema.toNullable().toDDL()}) USING parquet"
+        partitioning = f"PARTITIONED BY (`{partition_by}`)" if partition_by else ""
+        self.spark.sql(f"CREATE TABLE {table} {layout} {partitioning} LOCATION {_quoted(location)}")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(table)
+        return table
+
+    def _switch(self, previous: str | None, table: str) -> None:
+        self.spark.sql(f"{'ALTER' if previous else 'CREATE'} VIEW {self} AS SELECT * FROM {table}")
+        if previous:
+            self.spark.sql(f"DROP TABLE IF EXISTS {previous}")
+
+    def _current_table(self) -> str | None:
+        """The version that the name shows, if it exists. A table or view of any other making is never touched."""
+        if not self.exists():
+            return None
+        shown = re.fullmatch(rf"SELECT \* FROM ({self}_\w{{32}})", self._details(str(self)).get("View Text", ""), re.I)
+        if shown is None:
+            raise ValueError(f"{self} was made by something else; replacing it would destroy it")
+        return shown[1]
 
-    def _move_partition(self, column: str, value: int, location: str) -> None:
+    def _move_partition(self, table: str, column: str, value: int, location: str) -> None:
         partition = f"PARTITION (`{column}` = {value:d})"
-        self.spark.sql(f"ALTER TABLE {self} ADD IF NOT EXISTS {partition} LOCATION {_quoted(location)}")
-        self.spark.sql(f"ALTER TABLE {self} {partition} SET LOCATION {_quoted(location)}")
-        self.spark.catalog.refreshTable(str(self))
+        self.spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {partition} LOCATION {_quoted(location)}")
+        self.spark.sql(f"ALTER TABLE {table} {partition} SET LOCATION {_quoted(location)}")
+        self.spark.catalog.refreshTable(table)
 
     def _versions(self) -> VersionedFolder:
         """Where the table's files go, after creating the zone if it is absent."""
@@ -107,13 +116,8 @@ class Table:
         zone_folder = unquote(self.spark.catalog.getDatabase(self.zone).locationUri)
         return VersionedFolder(self.spark, f"{zone_folder}/{self.name}")
 
-    def _description(self) -> tuple[list[tuple[str, str]], dict[str, str]]:
-        """The catalog's list of columns and partitioning, and its further details; both empty for a new table."""
-        if not self.exists():
-            return [], {}
-        lines = [(line.col_name, line.data_type) for line in self.spark.sql(f"DESCRIBE EXTENDED {self}").collect()]
-        divider = lines.index(("", ""))
-        return lines[:divider], dict(lines[divider:])
+    def _details(self, name: str) -> dict[str, str]:
+        return {line.col_name: line.data_type for line in self.spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
 
 
 @dataclass(frozen=True)
