@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.lookups import broadcast_if_small, join_groups
-from wardlens.staging import materialize
+from wardlens.staging import materialize, materialize_measuring
 
 # The most rows of one group that a task is asked to sort.
 GROUP_LIMIT = 50_000
@@ -20,9 +20,6 @@ GROUP_LIMIT = 50_000
 # Once a pass is needed, it also narrows the groups of at least this share of the limit, which spares them the shuffle.
 _WORTHWHILE_SHARE = 0.02
 
-# Up to this many such groups are picked out by a broadcast list; beyond that, every group is narrowed.
-_LISTED_GROUPS = 100_000
-
 # Buckets per factor of e in successive passes. A median splits one bucket per group, so it can split it more finely.
 _MEDIAN_RESOLUTIONS = (2**6, 2**18, 2**30, 2**42, None)
 _EDGE_RESOLUTIONS = tuple(2**bits for bits in range(10, 53, 6))
@@ -36,13 +33,14 @@ def median_by(
     *,
     weight: str | None = None,
     largest_group: int | None = None,
+    many_groups: bool = False,
     group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
     """The exact median of ``value`` per group: nulls skipped, the middle pair averaged.
 
     Returns the keys, ``row_count``, ``value_count`` (rows with a value) and the median as ``alias``. ``weight`` names
-    a column that says how many rows each row stands for. A caller who has few groups and knows the size of the
-    ``largest_group`` saves the pass that counts them.
+    a column that says how many rows each row stands for. A caller who knows the size of the ``largest_group`` may
+    save a pass. One who expects ``many_groups`` has them counted first, which for small groups costs less than buckets.
 
     A median does not change when all values on one side of it are replaced by the nearest of them. So a group of more
     than ``group_limit`` rows is narrowed to the rows of its middle bucket and one weighted row for either side, with
@@ -50,20 +48,19 @@ def median_by(
     """
     result_columns = [*keys, "row_count", "value_count", alias]
     values, keys = _weighted_values(rows, keys, value, weight)
-    if largest_group is None:
-        crowded = _rows_to_narrow(values, keys, group_limit)
-    else:
-        crowded = values if largest_group > group_limit else None
+    if largest_group is None and many_groups:
+        largest_group = values.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
 
-    for resolution in _MEDIAN_RESOLUTIONS:
-        if crowded is None:
+    for step, resolution in enumerate(_MEDIAN_RESOLUTIONS):
+        if largest_group is not None and largest_group <= group_limit:
             break
-        brackets = materialize(_brackets(_histogram(crowded, keys, resolution), keys))
-        values = _narrowed(values, keys, brackets)
-        if brackets.where(F.col("rows_inside") > group_limit).isEmpty():
+        values = materialize(values) if step else values
+        buckets = _histogram(values, keys, resolution)
+        large = _brackets(buckets, keys).where(F.col("rows") > group_limit * _WORTHWHILE_SHARE)
+        brackets, most = materialize_measuring(large, rows=F.max("rows"), rows_inside=F.max("rows_inside"))
+        if (most["rows"] or 0) <= group_limit:
             break
-        values = materialize(values)
-        crowded = _rows_to_narrow(values, keys, group_limit)
+        values, largest_group = _narrowed(values, keys, brackets), most["rows_inside"]
 
     middle_pair = _in_order(values, keys, "value").where("value_count BETWEEN 2 * below AND 2 * through")
     medians = middle_pair.groupBy(*keys, "row_count", "value_count").agg(F.min("value") / 2 + F.max("value") / 2)
@@ -71,27 +68,29 @@ def median_by(
 
 
 def quantile_edges(
-    rows: DataFrame, keys: Sequence[str], value: str, parts: int, rank_error: float, group_limit: int = GROUP_LIMIT
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    parts: int,
+    weight: str | None = None,
+    group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
-    """The values that cut each group into ``parts`` equally full parts, the same on every run.
+    """The values that cut each group into ``parts`` equally full parts. They are exact at every size.
 
-    Returns the keys, ``edge_no`` (1 to ``parts - 1``), ``value_count`` and ``edge_value``. Each edge is a value of the
-    group whose rank is off by at most ``rank_error`` times the group's size. The input is read once, into a tally of
-    its values; while a group has more than ``group_limit`` different ones, close neighbours are merged.
+    Returns the keys, ``edge_no`` (1 to ``parts - 1``), ``value_count`` and ``edge_value``. The input is read once, into
+    a tally of its values. While a group has more than ``group_limit`` different ones, each bucket of them that holds no
+    edge becomes one weighted row, which moves no edge.
     """
     result_columns = [*keys, "edge_no", "value_count", "edge_value"]
-    values, keys = _weighted_values(rows, keys, value, weight=None)
-    tally = materialize(values.where("value IS NOT NULL").groupBy(*keys, "value").agg(F.count("*").alias("weight")))
+    values, keys = _weighted_values(rows, keys, value, weight)
+    tally = materialize(values.dropna(subset="value").groupBy(*keys, "value").agg(F.sum("weight").alias("weight")))
     for resolution in _EDGE_RESOLUTIONS:
         if tally.groupBy(*keys).count().where(F.col("count") > group_limit).isEmpty():
             break
-        tally = materialize(_merge_neighbours(tally, keys, resolution, rank_error))
+        tally = materialize(_merged_between_edges(tally, keys, resolution, parts))
 
-    # Edge k is the value of rank ceil(k * n / parts), so each bucket knows from its ranks which edges it holds.
     return (
-        _in_order(tally, keys, "value")
-        .withColumn("first_edge", F.expr(f"(below * {parts}) div value_count + 1"))
-        .withColumn("last_edge", F.expr(f"least((through * {parts}) div value_count, {parts - 1})"))
+        _with_edge_numbers(tally, keys, "value", parts)
         .where("first_edge <= last_edge")
         .select(*keys, F.explode(F.sequence("first_edge", "last_edge")), "value_count", "value")
         .toDF(*result_columns)
@@ -107,20 +106,8 @@ def _weighted_values(
     return values.toDF(*numbered, "value", "weight"), numbered
 
 
-def _rows_to_narrow(values: DataFrame, keys: Sequence[str], group_limit: int) -> DataFrame | None:
-    """The rows of the large groups, or None if no group exceeds the limit."""
-    large = values.groupBy(*keys).count().where(F.col("count") > group_limit * _WORTHWHILE_SHARE)
-    listed = large.limit(_LISTED_GROUPS + 1).toArrow()
-    if listed.num_rows > _LISTED_GROUPS:
-        return values
-    if max(listed["count"].to_pylist(), default=0) <= group_limit:
-        return None
-    groups = values.sparkSession.createDataFrame(listed, large.schema)
-    return join_groups(values, F.broadcast(groups), keys, "left_semi")
-
-
 def _brackets(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the bucket that hides its median and ``stand_ins`` for all other rows.
+    """Per group, its ``rows``, the bucket that hides its median and ``stand_ins`` for all other rows.
 
     That bucket runs from ``low`` to ``high`` and has ``rows_inside``. There is none if the middle falls between two
     buckets or in one of equal values, because then the stand-ins alone give the median.
@@ -144,6 +131,7 @@ def _brackets(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
         .withColumn("side", side)
         .groupBy(*keys)
         .agg(
+            F.sum("rows").alias("rows"),
             F.min(on("middle", "low")).alias("low"),
             F.max(on("middle", "high")).alias("high"),
             F.sum(on("middle", "rows").otherwise(0)).alias("rows_inside"),
@@ -159,14 +147,22 @@ def _narrowed(values: DataFrame, keys: Sequence[str], brackets: DataFrame) -> Da
     return inside.union(brackets.select(*keys, F.inline("stand_ins")).where("weight IS NOT NULL"))
 
 
-def _merge_neighbours(tally: DataFrame, keys: Sequence[str], resolution: int, largest_share: float) -> DataFrame:
-    """``tally`` with one row for each bucket that holds at most ``largest_share`` of its group's weight."""
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy(*keys))
-    buckets = materialize(_histogram(tally, keys, resolution).withColumn("too_full", share > largest_share))
-    bucket_keys = [*keys, "sign", "step"]
-    too_full = broadcast_if_small(buckets.where("too_full").select(*bucket_keys))
-    unmerged = join_groups(tally.select("*", *_bucket(resolution)), too_full, bucket_keys, "left_semi")
-    return unmerged.select(*tally.columns).union(buckets.where("NOT too_full").select(*keys, "low", "weight"))
+def _with_edge_numbers(rows: DataFrame, keys: Sequence[str], value: str, parts: int) -> DataFrame:
+    """Edge k is the value of rank ceil(k * n / parts), so each row knows from its ranks which ones it holds."""
+    return (
+        _in_order(rows, keys, value)
+        .withColumn("first_edge", F.expr(f"(below * {parts}) div value_count + 1"))
+        .withColumn("last_edge", F.expr(f"least((through * {parts}) div value_count, {parts - 1})"))
+    )
+
+
+def _merged_between_edges(tally: DataFrame, keys: Sequence[str], resolution: int, parts: int) -> DataFrame:
+    """``tally`` with one row for each bucket that holds no edge."""
+    buckets = materialize(_with_edge_numbers(_histogram(tally, keys, resolution), keys, "low", parts))
+    bucket_keys, holds_edge = [*keys, "sign", "step"], F.col("first_edge") <= F.col("last_edge")
+    kept = broadcast_if_small(buckets.where(holds_edge).select(*bucket_keys))
+    unmerged = join_groups(tally.select("*", *_bucket(resolution)), kept, bucket_keys, "left_semi")
+    return unmerged.select(*tally.columns).union(buckets.where(~holds_edge).select(*keys, "low", "weight"))
 
 
 def _bucket(resolution: int | None) -> list[Column]:
