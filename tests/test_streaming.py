@@ -50,23 +50,42 @@ def test_medians_count_no_sale_twice(spark, run_with_a_stop, awkward_data, tmp_p
     assert_same_table(table.read().toArrow(), by_sql("ward_quarter_medians", awkward_data))
 
 
-def test_a_tally_that_was_half_written_is_completed(spark, awkward_data, tmp_path):
-    table, tally = VersionedFolder(spark, str(tmp_path / "table")), tmp_path / "tally"
+def test_a_tally_that_was_half_written_is_passed_over(spark, awkward_data, tmp_path):
+    table, tally, sales = VersionedFolder(spark, str(tmp_path / "table")), tmp_path / "tally", made_up.awkward_sales()
     landing, checkpoint = made_up.folder(tmp_path / "landing", {}), tmp_path / "progress"
-    pq.write_table(made_up.arrow_table("raw_transactions", made_up.awkward_sales()), f"{landing}/all.parquet")
 
-    def run():
+    def deliver(name, arrivals):
+        pq.write_table(made_up.arrow_table("raw_transactions", arrivals), f"{landing}/{name}.parquet")
         catch_up(summaries.ward_quarter_medians(watch_arrivals(spark, landing, 1), table, str(tally)), str(checkpoint))
-        return rows_of(spark.read.parquet(str(tally)))
 
-    whole = run()
+    deliver("first", sales[:900])
     forget_last_commit(checkpoint)
-    for never_arrived in sorted(tally.glob("*/*.parquet"))[::2]:
+    for never_arrived in [*sorted(tally.glob("*/*/*.parquet"))[::2], *tally.glob("*/_SUCCESS")]:
         never_arrived.unlink()
-    assert run() == whole
+    deliver("second", sales[900:905])
+    deliver("third", sales[905:])
     assert_same_table(table.read().toArrow(), by_sql("ward_quarter_medians", awkward_data))
 
 
+def test_many_batches_keep_few_tally_files_and_read_only_their_own_quarters(spark, tmp_path):
+    table, tally = VersionedFolder(spark, str(tmp_path / "table")), tmp_path / "tally"
+    landing = made_up.folder(tmp_path / "landing", {})
+
+    def deliver(batches):
+        for name, arrivals in batches.items():
+            pq.write_table(made_up.arrow_table("raw_transactions", arrivals), f"{landing}/{name}.parquet")
+        job = summaries.ward_quarter_medians(watch_arrivals(spark, landing, 1), table, str(tally))
+        catch_up(job, str(tmp_path / "progress"))
+
+    deliver({"early": [sale(quarter=1, price=7, area=1)]})
+    (untouched,) = tally.glob("*/*/*.parquet")
+    untouched.write_bytes(b"spoilt on purpose, so that reading it would fail")
+    deliver({price: [sale(quarter=2 + price % 2, price=price, area=1)] for price in range(8)})
+    medians = rows_of(table.read(), "transaction_quarter", "sale_count", "median_price_per_sqm")
+    assert medians == [(1, 1, 7.0), (2, 4, 3.0), (3, 4, 4.0)]
+    assert len(list(tally.glob("*/*/*.parquet"))) == 4
+
+
 def test_monthly_arrivals_count_no_sale_twice(spark, run_with_a_stop, awkward_data, tmp_path):
     table = VersionedFolder(spark, str(tmp_path / "table"))
     run_with_a_stop(lambda arrivals: summaries.monthly_arrivals(arrivals, table))
@@ -106,6 +125,14 @@ def test_the_first_arrivals_of_a_year_get_the_features_of_a_full_rebuild(spark,
     assert_same_table(market.features_of_arrivals(sales.where(of_year)).toArrow(), expected)
 
 
+def test_an_arrival_of_any_later_year_gets_its_lags(spark, tmp_path):
+    known = made_up.numbered([sale(year=2020, price=10, area=1), sale(year=2025, price=20, area=1)])
+    market = inputs.market(spark, made_up.write_awkward_dataset(tmp_path, raw_transactions=known))
+    arrivals = clean_sales(made_up.raw_sales(spark, [sale(year=year) for year in (None, 2020, 2025, 2031, 9999)]))
+    lags = rows_of(market.features_of_arrivals(arrivals), "id", "median_price_1year_ago", "median_price_2year_ago")
+    assert [row[1:] for row in lags] == [(None, None), (None, None), (10, None), (20, 10), (20, 10)]
+
+
 def test_every_file_is_picked_up_once_with_the_same_ids_in_both_tables(spark, tmp_path):
     inbox = made_up.folder(tmp_path / "inbox", {"2025.csv": sale_file([sale(price=1), sale(price=1)])})
     assert ingest.pick_up_new_files(spark, inbox, str(tmp_path), files_per_batch=1).count() == 2

@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame
 from wardlens.columns import BASE_COLUMNS, DISTANCE, FEATURE_COLUMNS, STATION, WARD, YEAR
 from wardlens.operators.lookups import GrowingLookup, attach, broadcast_if_small, join_groups, require_unique
 from wardlens.plans.events import add_event_flags, event_flags, flag_starts
-from wardlens.plans.prices import trading_lags_of_any_year, ward_year_medians, with_trading_lags, with_unit_price
-from wardlens.session import keep_wide_stages_compiled
+from wardlens.plans.prices import (
+    upcoming_trading_lags,
+    ward_year_medians,
+    with_lags_of_any_year,
+    with_trading_lags,
+    with_unit_price,
+)
 from wardlens.staging import concurrently, materialize
-from wardlens.study import FORECAST_YEARS
 
 # Lookup -> the columns of a sale that it is matched on.
 LOOKUP_KEYS = {"guests": [YEAR], "residents": [WARD, YEAR], "facilities": [WARD], "stations": [STATION]}
@@ -77,7 +81,6 @@ class Market:
 
         ``locate_stations`` returns a table with the distance of each station.
         """
-        keep_wide_stages_compiled(sales.sparkSession)
         statistics = {"guests": guests, "residents": residents, "facilities": facilities}
         starts = flag_starts(calendar)
         ward_years, distances = concurrently(
@@ -96,25 +99,26 @@ class Market:
         """The feature table."""
         return self.joined().select(*FEATURE_COLUMNS)
 
-    def features_of_arrivals(self, arrivals: DataFrame, last_year: int = FORECAST_YEARS.last) -> DataFrame:
+    def features_of_arrivals(self, arrivals: DataFrame) -> DataFrame:
         """The feature table of further silver sales, in a batch or a stream, by a snapshot of the present figures.
 
         An arrival may be the first of its ward and year. So figures that depend on only one of the two are looked up
-        by that one, and lags are held ready for every year up to ``last_year``.
+        by that one, and its lags follow from its ward's last year with a sale before it.
         """
         checked = {name: _checked(name, lookup) for name, lookup in self.statistics.items()}
-        lags = trading_lags_of_any_year(self.ward_years, last_year)
+        lags = upcoming_trading_lags(self.ward_years)
         by_year, by_ward, by_both = concurrently(
             arrivals.sparkSession,
             lambda: materialize(checked["guests"]),
-            lambda: materialize(checked["facilities"].join(self.flag_starts, WARD, "full")),
-            lambda: materialize(checked["residents"].join(lags, [WARD, YEAR], "full")),
+            lambda: materialize(checked["facilities"].join(self.flag_starts, WARD, "full").join(lags, WARD, "full")),
+            lambda: materialize(checked["residents"]),
         )
         rows = (
             with_unit_price(arrivals)
             .transform(attach, by_year, [YEAR])
             .transform(attach, by_ward, [WARD])
             .transform(attach, by_both, [WARD, YEAR])
+            .transform(with_lags_of_any_year)
         )
         return self.distances.attach_to(rows.withColumns(event_flags())).select(*FEATURE_COLUMNS)
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.columns import AREA, LAGS, MEDIAN_PRICE, PERIOD, PRICE, QUARTER, SERIES, UNIT_PRICE, WARD, YEAR
+from wardlens.columns import AREA, LAGS, MEDIAN_PRICE, PERIOD, PRICE, QUARTER, SERIES, STATION, UNIT_PRICE, WARD, YEAR
 from wardlens.functions.quarters import quarter_label, quarter_start
 from wardlens.operators.lookups import attach
 from wardlens.operators.panels import densify, interpolate_linear, lag_by_calendar, lag_by_position, observed_quarters
@@ -30,7 +30,7 @@ def dated(sales: DataFrame) -> DataFrame:
 
 def median_prices(priced: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Per group: ``sale_count``, the ``priced_count`` of sales with a unit price, and the exact median of those."""
-    medians = median_by(priced, keys, UNIT_PRICE, MEDIAN_PRICE, weight=weight)
+    medians = median_by(priced, keys, UNIT_PRICE, MEDIAN_PRICE, weight=weight, many_groups=STATION in keys)
     return medians.withColumnsRenamed({"row_count": "sale_count", "value_count": "priced_count"})
 
 
@@ -44,16 +44,17 @@ def with_trading_lags(yearly: DataFrame) -> DataFrame:
     return lag_by_position(yearly, [WARD, F.isnull(YEAR)], YEAR, MEDIAN_PRICE, LAGS)
 
 
-def trading_lags_of_any_year(lagged: DataFrame, last_year: int) -> DataFrame:
-    """The lags of ``with_trading_lags``, also for a ward's years up to ``last_year`` that have had no sale yet."""
-    next_traded = F.lead(YEAR, default=last_year).over(Window.partitionBy(WARD).orderBy(YEAR))
+def upcoming_trading_lags(lagged: DataFrame) -> DataFrame:
+    """Per ward, the list ``upcoming_lags``: each year with a sale, latest first, and the lags of any year after it."""
     one_step_on = (F.col(nearer).alias(lag) for lag, nearer in zip(LAGS, (MEDIAN_PRICE, *LAGS)))
-    return (
-        lagged.where(F.isnotnull(YEAR))
-        .withColumn("next_traded", next_traded)
-        .where(F.col(YEAR) < F.col("next_traded"))
-        .select(WARD, F.explode(F.sequence(F.col(YEAR) + 1, "next_traded")).alias(YEAR), *one_step_on)
-    )
+    latest_first = F.sort_array(F.collect_list(F.struct(YEAR, *one_step_on)), asc=False)
+    return lagged.where(F.isnotnull(YEAR)).groupBy(WARD).agg(latest_first.alias("upcoming_lags"))
+
+
+def with_lags_of_any_year(rows: DataFrame) -> DataFrame:
+    """Give rows that have their ward's ``upcoming_lags`` those of ``with_trading_lags``, however late their year is."""
+    latest = F.get(F.filter("upcoming_lags", lambda entry: entry[YEAR] < F.col(YEAR)), 0)
+    return rows.withColumn("upcoming_lags", latest).withColumns({lag: F.col("upcoming_lags")[lag] for lag in LAGS})
 
 
 def with_calendar_lags(yearly: DataFrame) -> DataFrame:

@@ -10,12 +10,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from wardlens.columns import QUARTER, UNIT_PRICE, WARD, YEAR
 from wardlens.filesystem import ClusterPath
 from wardlens.functions.quarters import quarter_start
-from wardlens.operators.lookups import join_groups
-from wardlens.operators.merging import rows_of_touched_groups, upsert
+from wardlens.operators.merging import upsert
 from wardlens.plans.cleaning import clean_sales
 from wardlens.plans.prices import median_prices, with_unit_price
 from wardlens.sources.versions import VersionedFolder
-from wardlens.staging import temporary_stages
+from wardlens.staging import materialize, temporary_stages
+from wardlens.streaming.state import PartitionedState
 
 # A sale is late once the quarter after its own has ended.
 LATE_AFTER_MONTHS = 6
@@ -32,28 +32,19 @@ _WARD_QUARTER = [WARD, YEAR, QUARTER]
 def ward_quarter_medians(arrivals: DataFrame, table: VersionedFolder, tally_folder: str) -> DataStreamWriter:
     """Keep the exact median unit price, the sale count and the last arrival of every ward and quarter current.
 
-    An exact median needs all of a quarter's prices, which is too much for one state entry. So each batch appends its
-    count per price to a tally partitioned by year, and the quarters it touched are recomputed from that. A batch that
-    is run again appends only the rows that are not yet stored under its number.
+    An exact median needs all of a quarter's prices, which is too much for one state entry. So they are kept as counts
+    per price in a ``PartitionedState``, and a batch reads and rewrites only the quarters that it has sales of.
     """
-    ClusterPath(arrivals.sparkSession, tally_folder).make_folder()
-    store = _upserter(table, _WARD_QUARTER)
+    tally, store = PartitionedState(arrivals.sparkSession, tally_folder, "quarter_no"), _upserter(table, _WARD_QUARTER)
+
+    def added_up(counts: DataFrame) -> DataFrame:
+        by_price = counts.groupBy("quarter_no", *_WARD_QUARTER, UNIT_PRICE)
+        return by_price.agg(F.sum("sales").alias("sales"), F.max("received_at").alias("received_at"))
 
     @temporary_stages()
     def revise(batch: DataFrame, batch_no: int) -> None:
-        fresh = (
-            batch.groupBy(*_WARD_QUARTER, UNIT_PRICE)
-            .agg(F.count("*").alias("sales"), F.max("received_at").alias("received_at"))
-            .withColumn("batch_no", F.lit(batch_no).cast("bigint"))
-        )
-        reader, of_batch = batch.sparkSession.read.schema(fresh.schema), F.col("batch_no") == batch_no
-        first_attempt = reader.parquet(tally_folder).where(of_batch)
-        if not first_attempt.isEmpty():
-            fresh = join_groups(fresh, first_attempt, [*_WARD_QUARTER, UNIT_PRICE], "left_anti")
-        fresh.write.parquet(tally_folder, mode="append", partitionBy=YEAR)
-
-        tally = reader.parquet(tally_folder)
-        touched = rows_of_touched_groups(tally, tally.where(of_batch), _WARD_QUARTER, YEAR)
+        counts = batch.withColumns({"quarter_no": F.col(YEAR) * 10 + F.col(QUARTER), "sales": F.lit(1)})
+        touched = tally.update(batch_no, materialize(added_up(counts)), added_up)
         medians = median_prices(touched, _WARD_QUARTER, weight="sales").drop("priced_count")
         latest = touched.groupBy(*_WARD_QUARTER).agg(F.max("received_at").alias("last_received_at"))
         store(medians.join(latest, _WARD_QUARTER))
@@ -65,8 +56,8 @@ def ward_quarter_medians(arrivals: DataFrame, table: VersionedFolder, tally_fold
 def monthly_arrivals(arrivals: DataFrame, table: VersionedFolder) -> DataStreamWriter:
     """Keep the counts of all, late and undated sales per ward and month of arrival current.
 
-    The state is three counters per ward and month, so start the job with the ``SMALL_STATE`` settings. Batches emit
-    running totals, and upserting one twice does no harm.
+    The state is three counters per ward and month, so read the arrivals in a session with ``SMALL_STATE``. Batches
+    emit running totals, and upserting one twice does no harm.
     """
     month = F.trunc(F.col("received_at").cast("date"), "month")
     late = month >= F.add_months(quarter_start(F.col(YEAR), F.col(QUARTER)), LATE_AFTER_MONTHS)
