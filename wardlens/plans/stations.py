@@ -15,6 +15,9 @@ SEARCH_SUFFIX = "駅, 大阪府"
 
 STATION_SCHEMA = f"{STATION} string, latitude double, longitude double, {DISTANCE} double"
 
+_REPLY_FIELDS = "status string, results array<struct<geometry: struct<location: struct<lat: variant, lng: variant>>>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 class Position(NamedTuple):
     """A point on the globe, in degrees."""
@@ -61,17 +64,16 @@ def _resolved(replies: DataFrame) -> DataFrame:
 
 def _read_replies(replies: DataFrame) -> DataFrame:
     """Per station searched for, either the coordinates of the first result or the ``problem`` with the reply."""
-    # The parser stops after one complete value. Making it read on to a closing `true` exposes trailing garbage.
-    reply = F.try_parse_json(F.concat(F.lit("["), F.col("reply_json"), F.lit(",true]")))
+    reply = F.coalesce(_parsed(F.col("reply_json")), _parsed(_without_repeated_keys(F.col("reply_json"))))
     fields = F.struct(
-        F.try_variant_get("reply", "$[1]", "boolean").alias("complete"),
+        F.isnotnull("reply").alias("complete"),
         F.try_variant_get("reply", "$[0].status", "string").alias("status"),
         _first_result("lat").alias("latitude"),
         _first_result("lng").alias("longitude"),
     )
     station = F.left("search_text", F.length("search_text") - len(SEARCH_SUFFIX)).alias(STATION)
     problem = (
-        F.when(~F.col("complete").eqNullSafe(True), "unreadable reply")
+        F.when(~F.col("complete"), "unreadable reply")
         .when(~F.col("status").eqNullSafe("OK"), F.concat(F.lit("status "), F.coalesce("status", F.lit("missing"))))
         .when(F.isnull("latitude") | F.isnull("longitude"), "no coordinates")
     )
@@ -86,6 +88,27 @@ def _read_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def _sealed(text: Column) -> Column:
+    """A JSON array of ``text`` and its digest.
+
+    Parsers stop after one complete value and overlook what follows. No text contains its own digest, so finding that
+    as the second element proves that the text was exactly one value.
+    """
+    return F.concat(F.lit("["), text, F.lit(',"'), F.md5(text), F.lit('"]'))
+
+
+def _parsed(text: Column) -> Column:
+    """A variant array whose first element is ``text``; null unless that is valid JSON without repeated keys."""
+    attempt = F.array(F.try_parse_json(_sealed(text)))
+    return F.get(F.filter(attempt, lambda value: F.try_variant_get(value, "$[1]", "string") == F.md5(text)), 0)
+
+
+def _without_repeated_keys(text: Column) -> Column:
+    """The fields of interest as JSON again, with the last of any repeated key; null unless ``text`` is valid JSON."""
+    valid = F.get(F.from_json(_sealed(text), "array<string>", _STRICT_JSON), 1) == F.md5(text)
+    return F.when(valid, F.to_json(F.from_json(text, _REPLY_FIELDS)))
+
+
 def _first_result(axis: str) -> Column:
     """One coordinate, if it is a JSON number. Any other value has quotes or brackets that fail the cast."""
     value = F.try_variant_get("reply", f"$[0].results[0].geometry.location.{axis}", "variant")
