@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from tests import made_up
 from tests.made_up import model_cells
 from tests.support import by_sql, cell_by_cell, plan_of, rows_of
+from wardlens.columns import EVENT_FLAGS
 from wardlens.model import additive, evaluation, explain
 from wardlens.model.additive import AdditiveModel
 from wardlens.model.training import AdditiveRegressor, NoTrainingRows
 from wardlens.plans import valuation
-from wardlens.queries import modelling
+from wardlens.queries import inputs, modelling
 from wardlens.staging import materialize
 from wardlens.study import FOLDS, Fold, Years
 
@@ -40,7 +41,10 @@ def planted(spark):
     return materialize(rows.selectExpr("*", f"{truth} AS truth", f"bigint({truth}) + {noise} AS label"))
 
 
-def test_scoring_adds_every_cell_that_holds_even_in_an_irregular_table(spark):
+@pytest.mark.parametrize("joined", [False, True])
+def test_scoring_adds_every_cell_that_holds_even_in_an_irregular_table(spark, monkeypatch, joined):
+    if joined:
+        monkeypatch.setattr(additive, "PLANNED_CATEGORIES", 0)
     cells = model_cells(
         (1,),
         (2, ("x", None, 5)),
@@ -55,10 +59,10 @@ def test_scoring_adds_every_cell_that_holds_even_in_an_irregular_table(spark):
     )
     cells += [{**cells[1], "cell_id": 20, "test_a": "unknown"}, {**cells[6], "cell_id": 21, "feature_a": None}]
     table = made_up.table(spark, "price_model_terms", cells)
-    grid = list(product((None, -1e300, 4.9, 5.0, 6.0, 7.0), (None, "", "a", "A"), (None, 0)))
-    model = AdditiveModel.from_table(table, {"t"})
+    grid = list(product((None, float("nan"), -1e300, 4.9, 5.0, 6.0, 7.0), (None, "", "a", "A"), (None, 0)))
+    model = AdditiveModel(table, {"t"})
     scored = model.transform(spark.createDataFrame(grid, "x double, t string, y int"))
-    assert not any(operator in plan_of(scored) for operator in ("Exchange", "Python", "Join"))
+    assert joined == any(operator in plan_of(scored) for operator in ("Exchange", "Python", "Join"))
     scored = scored.toPandas()
     assert list(scored["prediction"]) == list(cell_by_cell(table.collect(), scored)[0].sum(axis=1))
 
@@ -69,19 +73,42 @@ def test_a_model_of_other_features_is_refused(spark, feature):
         valuation.load_model(made_up.table(spark, "price_model_terms", model_cells((1, (feature, 0, 1)))))
 
 
-def test_categories_that_score_nothing_do_not_count_towards_the_size_limit(spark, monkeypatch):
-    monkeypatch.setattr(additive, "SIZE_LIMIT", 10)
-    table = made_up.table(spark, "price_model_terms", model_cells(*((0, ("t", str(number))) for number in range(50))))
-    explained = explain.contributions(AdditiveModel.from_table(table, {"t"}), spark.sql("SELECT '3' AS t"))
-    assert rows_of(explained) == [("t", None, "3", 0.0)]
-    with pytest.raises(ValueError, match="more cells than the limit"):
-        AdditiveModel.from_table(table, {"t"}, every_cell=True)
+def test_a_model_of_very_many_categories_is_scored_and_explained_on_the_cluster(spark):
+    notes = spark.range(300_000).selectExpr(
+        "id + 10 AS cell_id", "'t' AS term", "'t' AS feature_a", "'equal' AS test_a", "string(id) AS category_a"
+    )
+    table = made_up.table(spark, "price_model_terms", model_cells((0.5,), (-3, ("t",))))
+    model = AdditiveModel(table.unionByName(notes.withColumn("score", F.expr("double(category_a)")), True), {"t"})
+    assert sum(len(term.cells) for term in model.terms) == 2
+    rows = spark.createDataFrame([(None,), ("299999",), ("7",), ("7",), ("unseen",)], "t string")
+    assert [row[1] for row in rows_of(model.transform(rows))] == [-2.5, 299_999.5, 7.5, 7.5, 0.5]
+    importance = (3 + 299_999 + 14) / 5
+    assert rows_of(explain.term_importance(model, rows)) == [("intercept", 0.5), ("t", importance)]
+    usage = explain.cell_usage(model, rows).where("term = 't'")
+    assert usage.count() == 300_001
+    used = rows_of(usage.where("row_count > 0"), "cell_id", "row_count", "importance")
+    assert used == [(2, 1, importance), (17, 2, importance), (300_009, 1, importance)]
+
+
+def test_every_one_of_many_categories_is_learned_alone_and_in_pairs(spark):
+    rows = spark.range(24_000).selectExpr(
+        "string(id % 200) AS street", "string(pmod(xxhash64(id), 3) + id % 200) AS agent", "id div 200 % 2 AS corner"
+    )
+    effects = "pmod(xxhash64(street), 999) + pmod(hash(agent), 999) + (corner - 0.5) * pmod(xxhash64(street, 1), 999)"
+    rows = materialize(rows.withColumn("label", F.expr(f"bigint(1000 * ({effects}))")))
+    regressor = AdditiveRegressor(inputCols=["street", "agent", "corner"], numPairs=1)
+    model = regressor.fit(rows)
+    scored = model.transform(rows).toPandas()
+    assert np.var(scored["label"] - scored["prediction"]) < 0.05 * scored["label"].var()
+    scores, hits = cell_by_cell(model.table.collect(), scored)
+    assert (hits == 1).all(axis=None) and (scores.drop(columns="intercept").mean().abs() < 1).all()
+    assert rows_of(model.table) == rows_of(regressor.fit_table(rows.repartition(3)))
 
 
 def test_a_coarse_pair_of_finely_cut_features_stays_small(spark):
     singles = [(step, (feature, step, step + 1)) for feature in "xy" for step in range(600)]
     table = made_up.table(spark, "price_model_terms", model_cells(*singles, (0.5, ("x", 300, None), ("y", None, 7))))
-    model = AdditiveModel.from_table(table, set())
+    model = AdditiveModel(table, set())
     assert model.terms[-1].scores.size == 9
     scored = model.transform(spark.createDataFrame([(299, 6), (300, 6), (300, 7)], "x int, y int"))
     assert rows_of(scored, "prediction") == [(305.0,), (306.5,), (307.0,)]
@@ -121,11 +148,11 @@ def test_tiny_labels_and_more_bins_than_a_byte_can_number(planted):
 def test_a_fit_ignores_partitioning_and_is_flat_outside_its_data(spark, planted):
     regressor = AdditiveRegressor(inputCols=FEATURES, numPairs=2)
     model = regressor.fit(planted)
-    assert rows_of(model.table(spark)) == rows_of(regressor.fit(planted.repartition(5)).table(spark))
-    assert model.table(spark).where("term = 'note' AND test_a = 'equal'").count() == 2000
-    assert len(model.axes["note"].categories) == 64
+    assert rows_of(model.table) == rows_of(regressor.fit(planted.repartition(5)).table)
+    assert model.table.where("term = 'note' AND test_a = 'equal'").count() == 2000
+    assert model.table.where("term = 'note' AND score = 0").count() < 5
 
-    probes = [(99.9, 0, "note 5997"), (1e9, -1000, "never seen")]
+    probes = [(99.9, 0, "not seen either"), (1e9, -1000, "never seen")]
     rows = spark.createDataFrame(probes, "size double, age bigint, note string")
     rows = rows.withColumns({"kind": F.lit("a"), **dict.fromkeys(["rare_flag", "constant", "absent"], F.lit(0))})
     assert len(set(rows_of(model.transform(rows), "prediction"))) == 1
@@ -209,6 +236,34 @@ def test_held_out_years_are_predicted_better_than_by_the_mean(spark, request, da
         assert result.mae == pytest.approx((tested["transaction_price"] - tested["prediction"]).abs().mean())
         assert result.mae <= min(0.8 * result.baseline_mae, result.rmse)
 
-    explained = modelling.explain_holdout(spark, data_dir).groupBy("id").sum("contribution")
-    last_fold = held_out[held_out["fold"] == len(FOLDS)]
-    assert rows_of(explained) == sorted(zip(last_fold["id"], last_fold["prediction"]))
+    shown = ["id", "transaction_price", "prediction"]
+    explained = modelling.explain_holdout(spark, data_dir).groupBy(*shown).sum("contribution").orderBy("id").toPandas()
+    last_fold = held_out[held_out["fold"] == len(FOLDS)].sort_values("id", ignore_index=True)
+    pd.testing.assert_frame_equal(explained[shown], last_fold[shown])
+    assert explained["sum(contribution)"].equals(explained["prediction"])
+
+
+def test_an_uplift_planted_on_an_event_flag_shows_and_no_flag_is_left_unexplained(spark, small_data):
+    flag, price = "expo_implementation_flag", "transaction_price"
+    rows = valuation.training_table(inputs.market(spark, small_data))
+    raised = rows.withColumn(price, F.col(price) + 2_000_000 * F.col(flag))
+    before, after = (valuation.price_regressor().fit(each) for each in (rows, raised))
+
+    def effect(model):
+        scores, _ = cell_by_cell(model.table.where(F.col("term") == flag).collect(), pd.DataFrame({flag: [0, 1]}))
+        return scores[flag].diff()[1]
+
+    assert effect(after) - effect(before) > 500_000
+    scored = after.transform(raised).toPandas()
+    residuals = scored[price] - scored["prediction"]
+    for flagged in (residuals[scored[name] == 1] for name in EVENT_FLAGS):
+        assert flagged.empty or abs(flagged.mean()) < 2 * flagged.sem()
+
+
+def test_the_price_model_ranks_every_pair_and_selects_those_it_fits(spark, tiny_data):
+    ranking = modelling.pair_interaction_ranking(spark, tiny_data).orderBy("pair_rank").toPandas()
+    pairs = ranking["feature_a"] + " & " + ranking["feature_b"]
+    assert list(ranking["pair_rank"]) == list(range(1, 667)) and pairs.is_unique
+    assert ranking["mse_reduction"].astype("float32").is_monotonic_decreasing
+    fitted = modelling.additive_model_fit(spark, tiny_data).where("feature_b IS NOT NULL")
+    assert set(pairs[ranking["selected"]]) == {term for (term,) in rows_of(fitted, "term")}

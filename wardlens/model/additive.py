@@ -1,26 +1,28 @@
 """The model as a table of cells, and scoring with it.
 
 A cell adds its score to every row that meets its conditions. For scoring, the cells of a term are laid out as one
-array of scores indexed by slot, so a prediction is a projection: no join, no shuffle and no Python.
+array of scores indexed by slot, so a prediction is a projection: no join, no shuffle and no Python. Only the cells
+of a feature with very many categories are joined instead (``joined_cells``), to the same effect.
 """
 
 from __future__ import annotations
 
 import json
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlens.functions.numeric import constant_array
 from wardlens.model.axes import Axis, Coding, Condition, axes_spanning, slot_name, with_slots
+from wardlens.model.joined_cells import CellKind, JoinedCells, keyed
 
 CELL_SCHEMA = (
     "cell_id bigint, term string, "
@@ -30,8 +32,14 @@ CELL_SCHEMA = (
 )
 INTERCEPT = "intercept"
 
-# A model becomes part of the query plan, so it may have at most this many cells, and places in any one term.
-SIZE_LIMIT = 250_000
+# The cells of a feature with more categories than this are joined. There may be any number of those.
+PLANNED_CATEGORIES = 400
+
+# A table of up to this many cells is simply fetched to see how many categories it has.
+_SMALL_TABLE = 10_000
+
+# Ranges are always part of the plan, which takes this many of them. A fitted model has a few thousand at any data size.
+RANGE_LIMIT = 250_000
 
 
 class Cell(NamedTuple):
@@ -56,19 +64,33 @@ def own_slot(feature: str) -> str:
 class Term:
     """The cells that share a name, laid over the grid that their conditions form. Cells that overlap add up."""
 
-    def __init__(self, name: str, cells: Sequence[Cell], text_features: set[str], slotted_on: Mapping[str, Axis]):
+    def __init__(
+        self,
+        name: str,
+        cells: Sequence[Cell],
+        joined: Sequence[JoinedCells],
+        text_features: set[str],
+        slotted_on: Mapping[str, Axis],
+    ):
         self.name = name
         self.cells = cells
-        grid = _axes_of(cells, text_features)
-        self.features = tuple(grid)
+        self.joined = joined
+        grid = axes_spanning((condition for cell in cells for condition in cell.conditions), text_features)
+        self.features = tuple(dict.fromkeys([*grid, *(feature for part in joined for feature in part.features)]))
         self._axes = list(grid.values())
         self._coding = Coding.of(self._axes, slotted_on)
-        if self._coding.size > SIZE_LIMIT:
-            raise ValueError(f"The term {name} spans {self._coding.size} places, more than the limit of {SIZE_LIMIT}")
+        if self._coding.size > RANGE_LIMIT:
+            raise ValueError(f"The ranges of {name} make {self._coding.size} places, over the limit of {RANGE_LIMIT}")
         self.scores = np.zeros(self._coding.size)
         for cell in cells:
             self.scores[self.places_of(cell)] += cell.score
 
+    @property
+    def slotted(self) -> list[str]:
+        """What a row needs slots for, to be scored: features, and the names of joined cells."""
+        joined = (name for part in self.joined for name in (part.name, part.other) if name)
+        return [*self._coding.offsets, *joined]
+
     def places_of(self, cell: Cell) -> np.ndarray:
         """The places on the flattened grid that ``cell`` covers."""
         places = np.zeros(1, dtype=int)
@@ -90,11 +112,8 @@ class Term:
 
     def contribution_sql(self, slot: Callable[[str], str] = own_slot) -> str:
         """A row's score."""
-        return _lookup(self.scores, "double", self.place_sql(slot))
-
-
-def _axes_of(cells: Iterable[Cell], text_features: set[str]) -> dict[str, Axis]:
-    return axes_spanning((condition for cell in cells for condition in cell.conditions), text_features)
+        planned = _lookup(self.scores, "double", self.place_sql(slot))
+        return " + ".join([planned, *(part.contribution_sql(slot) for part in self.joined)])
 
 
 def _lookup(values: np.ndarray, element_type: str, index: str) -> str:
@@ -112,10 +131,9 @@ class TermSplit(NamedTuple):
     shared: list[Term]
     mixed: list[Term]
 
-    def mixed_slots(self, features: Iterable[str]) -> list[str]:
-        """The slot columns of those ``features`` that a mixed term tests."""
-        tested = {feature for term in self.mixed for feature in term.features}
-        return [slot_name(feature) for feature in features if feature in tested]
+    def mixed_slots(self, shared_features: Collection[str]) -> list[str]:
+        """The slot columns that mixed terms need of a row itself."""
+        return [slot_name(name) for term in self.mixed for name in term.slotted if name not in shared_features]
 
 
 def total_of(terms: Iterable[Term], slot: Callable[[str], str] = own_slot) -> Column:
@@ -128,67 +146,43 @@ def contributions_of(terms: Iterable[Term], slot: Callable[[str], str] = own_slo
     return F.expr(f"CAST(array({', '.join(term.contribution_sql(slot) for term in terms)}) AS array<double>)")
 
 
-def name_among(terms: Iterable[Term], number: str) -> Column:
+def name_among(terms: Iterable[Term], number: str | Column) -> Column:
     """As ``term``, the name of the one of ``terms`` whose position is in the column ``number``."""
     return F.get(constant_array((term.name for term in terms), "string"), number).alias("term")
 
 
+def table_of(spark: SparkSession, cells: Iterable[Cell]) -> DataFrame:
+    """``cells`` as a model table."""
+    schema = StructType.fromDDL(CELL_SCHEMA)
+    flat = ((cell.cell_id, cell.term, *cell.first, *cell.second, cell.score) for cell in cells)
+    rows = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in flat], to_arrow_schema(schema))
+    return spark.createDataFrame(rows, schema).coalesce(1)
+
+
 class AdditiveModel(Model):
     """A transformer that adds a ``prediction``: the sum of the scores of all cells whose conditions a row meets.
 
-    ``idle_categories`` (``feature``, ``category``) are categories that were seen in training but score 0. There can
-    be as many as there were rows, so they stay a DataFrame and matter only to ``table``.
+    It is made from a ``table`` in the form of ``CELL_SCHEMA``. Its features are numeric, but for the ``text_features``.
     """
 
-    def __init__(self, cells: Sequence[Cell], text_features: set[str], idle_categories: DataFrame | None = None):
+    def __init__(self, table: DataFrame, text_features: set[str]):
         super().__init__()
-        self.cells = cells
-        self.idle_categories = idle_categories
-        self.axes = _axes_of(cells, text_features)
-        by_term = defaultdict(list)
-        for cell in cells:
-            by_term[cell.term].append(cell)
-        self.terms = [Term(name, members, text_features, self.axes) for name, members in by_term.items()]
-
-    @classmethod
-    def from_table(cls, table: DataFrame, text_features: set[str], every_cell: bool = False) -> AdditiveModel:
-        """Load a stored model. Its features are numeric, except for the ``text_features``.
-
-        Unless ``every_cell`` is asked for, categories that score 0 are left on the cluster: no prediction depends
-        on them.
-        """
-        if not every_cell:
-            idle = F.expr("score = 0 AND test_a <=> 'equal'")
-            blanked = {name: F.when(~idle, F.col(name)) for name in ("cell_id", "category_a")}
-            table = table.withColumns(blanked).distinct()
-        stored = table.select(*StructType.fromDDL(CELL_SCHEMA).names).take(SIZE_LIMIT + 1)
-        if len(stored) > SIZE_LIMIT:
-            raise ValueError(f"The model has more cells than the limit of {SIZE_LIMIT}")
+        self.table = table.select(*StructType.fromDDL(CELL_SCHEMA).names)
+        stored, joinable = _divide(self.table, text_features)
         stored.sort(key=lambda row: (row.cell_id is None, row.cell_id or 0, row.term))
         cells = [Cell(*row[:2], Condition(*row[2:7]), Condition(*row[7:12]), row.score) for row in stored]
-        return cls(cells, text_features)
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        """The model as the table that ``from_table`` reads."""
-        schema = StructType.fromDDL(CELL_SCHEMA)
-        flat = ((cell.cell_id, cell.term, *cell.first, *cell.second, cell.score) for cell in self.cells)
-        rows = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in flat], to_arrow_schema(schema))
-        table = spark.createDataFrame(rows, schema).coalesce(1)
-        if self.idle_categories is None:
-            return table
-        idle = self.idle_categories.selectExpr(
-            f"shiftrightunsigned(xxhash64(feature, category), 2) + {2**62} AS cell_id",
-            "feature AS term",
-            "feature AS feature_a",
-            "'equal' AS test_a",
-            "category AS category_a",
-            "0D AS score",
-        )
-        return table.unionByName(idle, allowMissingColumns=True)
+        kinds = [] if joinable is None else _kinds_of(joinable)
+        conditions = [*(each for cell in cells for each in cell.conditions), *(kind.rest for kind in kinds)]
+        self.axes = axes_spanning((each for each in conditions if each.feature is not None), text_features)
+
+        alike = _grouped(kinds, lambda kind: (kind.term, kind.keys, kind.rest.feature)).values()
+        self.joined = [JoinedCells.gather(f"cells_{no}", joinable, own, self.axes) for no, own in enumerate(alike)]
+        planned, joined = (_grouped(members, lambda member: member.term) for members in (cells, self.joined))
+        self.terms = [Term(name, planned[name], joined[name], text_features, self.axes) for name in planned | joined]
 
     def require_features(self, available: Iterable[str]) -> None:
         """Fail if the model tests a feature that is not ``available``."""
-        if lacking := sorted(set(self.axes) - set(available)):
+        if lacking := sorted({feature for term in self.terms for feature in term.features} - set(available)):
             raise ValueError(f"The model tests features that the rows lack: {', '.join(lacking)}")
 
     def split(self, shared_features: Collection[str]) -> TermSplit:
@@ -210,9 +204,50 @@ class AdditiveModel(Model):
         Slots that are there already stay, so those of a lookup can be found before it is joined to many rows.
         """
         present = set(rows.columns)
+        for part in self.joined:
+            if present.issuperset(part.keys) and slot_name(part.name) not in present:
+                rows = part.attach_to(rows)
         pending = (axis for name, axis in self.axes.items() if name in present and slot_name(name) not in present)
         return with_slots(rows, pending)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         self.require_features(dataset.columns)
         return self.with_slots(dataset).select(*dataset.columns, total_of(self.terms).alias("prediction"))
+
+
+def _divide(table: DataFrame, text_features: set[str]) -> tuple[list[Row], DataFrame | None]:
+    """The cells that go into the plan, and the ``keyed`` ones that are to be joined, if there are any."""
+    stored = table.take(_SMALL_TABLE + 1)
+    named = {(row[f"feature_{side}"], row[f"category_{side}"]) for row in stored for side in "ab"}
+    most_categories = max(Counter(feature for feature, _ in named).values(), default=0)
+    if len(stored) <= _SMALL_TABLE and most_categories <= PLANNED_CATEGORIES:
+        return stored, None
+
+    named = table.selectExpr("stack(2, feature_a, category_a, feature_b, category_b) AS (feature, category)").dropna()
+    counts = named.distinct().groupBy("feature").count().collect()
+    wide = [feature for feature, count in counts if count > PLANNED_CATEGORIES and feature in text_features]
+    first, second = (
+        F.expr(f"test_{side} = 'equal' AND category_{side} IS NOT NULL") & F.col(f"feature_{side}").isin(wide)
+        for side in "ab"
+    )
+    joinable = (first | second).eqNullSafe(True)
+    return _fetch(table.where(~joinable)), keyed(table.where(joinable), text_features)
+
+
+def _kinds_of(joinable: DataFrame) -> list[CellKind]:
+    kinds = sorted(_fetch(joinable.select("kind", "term", "keys", "rest").distinct()), key=lambda row: row.kind)
+    return [CellKind(number, term, tuple(keys), Condition(*rest or ())) for number, term, keys, rest in kinds]
+
+
+def _fetch(ranges: DataFrame) -> list[Row]:
+    fetched = ranges.take(RANGE_LIMIT + 1)
+    if len(fetched) > RANGE_LIMIT:
+        raise ValueError(f"The model has more ranges than the limit of {RANGE_LIMIT}")
+    return fetched
+
+
+def _grouped(members: Iterable, key: Callable) -> defaultdict[object, list]:
+    groups = defaultdict(list)
+    for member in members:
+        groups[key(member)].append(member)
+    return groups

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import constant_array
-from wardlens.session import keep_wide_stages_compiled
+
+# The slot of a text feature for all text that has none of its own.
+OTHER_TEXT = 1
 
 
 class Condition(NamedTuple):
@@ -103,7 +105,7 @@ class CategoryAxis:
         return len(self.categories) + 2
 
     def conditions(self) -> list[Condition | None]:
-        """What a value must meet to fall into each slot. No condition describes other text, so it never scores."""
+        """What a value must meet to fall into each slot. No single condition describes other text."""
         equals = (Condition(self.feature, "equal", category=category) for category in self.categories)
         return [Condition(self.feature, "missing"), None, *equals]
 
@@ -125,13 +127,13 @@ class CategoryAxis:
         return met
 
     def coarsened(self, counts: np.ndarray, parts: int) -> CategoryAxis:
-        """An axis of the categories with ``1 / parts**2`` of the rows or more, given the ``counts`` per slot."""
+        """An axis on which categories under ``1 / parts**2`` of the rows are other text, given ``counts`` per slot."""
         common = np.flatnonzero(counts[2:] * parts**2 >= counts.sum())
         return CategoryAxis(self.feature, tuple(self.categories[place] for place in common))
 
     def basis(self) -> np.ndarray:
-        """The shapes (columns) that a score is built from: one for null and one for each category."""
-        return np.delete(np.eye(self.size), 1, axis=1)
+        """The shapes (columns) that a score is built from: one for each slot."""
+        return np.eye(self.size)
 
 
 Axis = RangeAxis | CategoryAxis
@@ -153,6 +155,10 @@ class Coding(NamedTuple):
         }
         return cls(math.prod(sizes), offsets)
 
+    def places_of(self, slots: Mapping[str, np.ndarray]) -> np.ndarray:
+        """The places of a batch of rows, given their slots for each feature."""
+        return sum(offsets[slots[feature]] for feature, offsets in self.offsets.items())
+
 
 def axes_spanning(conditions: Iterable[Condition], text_features: Container[str]) -> dict[str, Axis]:
     """For each feature that ``conditions`` test, the coarsest axis on which each of them covers whole slots."""
@@ -176,22 +182,24 @@ def text_columns(rows: DataFrame) -> set[str]:
 
 
 def with_slots(rows: DataFrame, axes: Iterable[Axis]) -> DataFrame:
-    """Add, under ``slot_name``, the slot of each row on every axis."""
-    keep_wide_stages_compiled(rows.sparkSession)
-    places, cut = {}, {}
+    """Add, under ``slot_name``, the slot of each row on every axis. NaN counts as null."""
+    places, cut, sizes = {}, {}, {}
     for axis in axes:
         name = slot_name(axis.feature)
+        sizes[name] = axis.size
         if isinstance(axis, CategoryAxis):
             places[name] = F.array_position(constant_array(axis.categories, "string"), F.col(axis.feature))
         elif axis.edges:
             cut[name] = axis
         else:
-            places[name] = F.when(F.isnotnull(axis.feature), 0)
+            places[name] = F.when(F.isnotnull(axis.feature) & ~F.isnan(axis.feature), 0)
     rows = rows.withColumns(places)
     if cut:
         rows = Bucketizer(
             inputCols=[axis.feature for axis in cut.values()],
             outputCols=list(cut),
             splitsArray=[[-math.inf, *axis.edges, math.inf] for axis in cut.values()],
+            handleInvalid="keep",
         ).transform(rows)
-    return rows.withColumns({name: F.expr(f"coalesce(int(`{name}`) + 1, 0)") for name in (*places, *cut)})
+    # NaN gets a bucket after the last one, which wraps round to slot 0.
+    return rows.withColumns({name: F.expr(f"coalesce((int(`{name}`) + 1) % {sizes[name]}, 0)") for name in sizes})

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.staging import materialize, stored_bytes
@@ -57,7 +57,11 @@ class GrowingLookup:
     @classmethod
     def prepare(cls, lookup: DataFrame, key: str, rows: DataFrame) -> GrowingLookup:
         """Materialize ``lookup`` to learn its true size and, if it is large, find the hot keys of ``rows``."""
-        table = materialize(lookup)
+        return cls.of_stored(materialize(lookup), key, rows)
+
+    @classmethod
+    def of_stored(cls, table: DataFrame, key: str, rows: DataFrame) -> GrowingLookup:
+        """Like ``prepare``, for a ``table`` that is stored already."""
         return cls(table, key, hot_keys=None) if is_small(table) else cls.salted(table, key, rows, ROWS_PER_SALT)
 
     @classmethod
@@ -70,7 +74,7 @@ class GrowingLookup:
     def takes_a_shuffle(self) -> bool:
         return self.hot_keys is not None
 
-    def attach_to(self, rows: DataFrame, row_id: str = "id") -> DataFrame:
+    def attach_to(self, rows: DataFrame, row_id: str | Column = "id") -> DataFrame:
         """Like ``attach``. A row's part follows from its ``row_id``, so a retried task sends it the same way."""
         if not self.takes_a_shuffle:
             return attach(rows, self.table, [self.key])

@@ -85,16 +85,16 @@ class Forecaster:
             .selectExpr(WARD, "history_year", "is_forecast", f"history[history_year] AS {MEDIAN_PRICE}")
         )
 
-    def features_in(self, year: int) -> DataFrame:
-        """Every property's whole scenario row as the recursive forecast scores it in ``year``."""
-        shared = _shared_features(self._wards_before(year), [year], follow_history=True)
+    def features_in(self, year: int, recursive: bool = True) -> DataFrame:
+        """Every property's whole scenario row as the recursive or the static forecast scores it in ``year``."""
+        shared = _shared_features(self._wards_before(year, recursive=recursive), [year], follow_history=recursive)
         rows = attach(scenario.properties(self._market), shared.select(WARD, *SHARED_FEATURES), [WARD])
         return rows.select(*SCENARIO_COLUMNS)
 
-    def changes(self, before: int, after: int) -> DataFrame:
-        """Per property, the terms whose contribution to the recursive forecast differs between two years."""
-        wards = self._wards_before(before, after)
-        rows = self._with_states(self._ward_states(wards, {before, after}, follow_history=True), {before, after})
+    def changes(self, before: int, after: int, recursive: bool = True) -> DataFrame:
+        """Per property, the terms whose contribution to the recursive or static forecast differs between two years."""
+        wards = self._wards_before(before, after, recursive=recursive)
+        rows = self._with_states(self._ward_states(wards, {before, after}, follow_history=recursive), {before, after})
         changing = [*self._terms.shared, *self._terms.mixed]
         earlier, later = (contributions_of(changing, _slots_from(f"in_{year}")) for year in (before, after))
         return (
@@ -114,14 +114,14 @@ class Forecaster:
         """Each property cut down to the sum of its own terms and the slots that mixed terms need."""
         rows = scenario.properties(self._market)
         self._model.require_features([*rows.columns, *SHARED_FEATURES])
-        kept = dict.fromkeys([*self._carried, WARD, AREA, *self._terms.mixed_slots(rows.columns)])
+        kept = dict.fromkeys([*self._carried, WARD, AREA, *self._terms.mixed_slots(SHARED_FEATURES)])
         return self._model.with_slots(rows).select(*kept, total_of(self._terms.own).alias("own_part"))
 
-    def _wards_before(self, *years: int) -> DataFrame:
+    def _wards_before(self, *years: int, recursive: bool = True) -> DataFrame:
         """The ward table with all the history that the given forecast years look back on."""
         if not set(years) <= set(self._years.each()):
             raise ValueError(f"Forecast years lie between {self._years.first} and {self._years.last}")
-        return self._wards_through(max(years) - 1)
+        return self._wards_through(max(years) - 1) if recursive else self._wards
 
     def _wards_through(self, last_year: int) -> DataFrame:
         """The ward table with its history carried forward. Predictions never replace the last observed median."""

@@ -11,6 +11,7 @@ from wardlens.model import evaluation, explain
 from wardlens.model.additive import AdditiveModel, total_of
 from wardlens.model.axes import text_columns
 from wardlens.model.training import AdditiveRegressor
+from wardlens.operators.lookups import attach
 from wardlens.operators.ranking import position
 from wardlens.plans.features import Market
 from wardlens.staging import materialize
@@ -30,6 +31,7 @@ NOT_FEATURES = (
 )
 MODEL_FEATURES = tuple(name for name in FEATURE_COLUMNS if name not in NOT_FEATURES)
 NUMERIC_FEATURES = tuple(name for name in MODEL_FEATURES if name not in SALE_TEXT_COLUMNS)
+WARD_YEAR_FEATURES = (WARD, *SHARED_FEATURES)
 
 
 def select_features(rows: DataFrame, *kept: str) -> DataFrame:
@@ -57,7 +59,7 @@ def require_same_features(training: DataFrame, scoring: DataFrame) -> None:
 
 def price_regressor() -> AdditiveRegressor:
     """The estimator of a sale's price from the model's features."""
-    return AdditiveRegressor(inputCols=list(MODEL_FEATURES), labelCol=PRICE)
+    return AdditiveRegressor(inputCols=list(MODEL_FEATURES), labelCol=PRICE, sharedCols=WARD_YEAR_FEATURES)
 
 
 def training_rows(sales: DataFrame, years: Years = TRAINING_YEARS) -> DataFrame:
@@ -68,16 +70,16 @@ def training_rows(sales: DataFrame, years: Years = TRAINING_YEARS) -> DataFrame:
 def training_table(market: Market, years: Years = TRAINING_YEARS) -> DataFrame:
     """The target and features of the market's ``training_rows``, ready for the passes of a fit.
 
-    Enriching the sales again is cheaper than storing them, unless the station lookup is so large that it takes a
-    shuffle.
+    The sales are cleaned once and stored with their own features only; those of the ward and year are looked up.
     """
-    rows = select_features(training_rows(market.features(), years), PRICE)
-    return materialize(rows) if market.distances.takes_a_shuffle else rows
+    own = [name for name in MODEL_FEATURES if name not in WARD_YEAR_FEATURES]
+    sales = materialize(training_rows(market.features(), years).select(PRICE, WARD, YEAR, *own))
+    return select_features(attach(sales, market.ward_years.select(*WARD_YEAR_FEATURES), [WARD, YEAR]), PRICE)
 
 
-def load_model(table: DataFrame, every_cell: bool = False) -> AdditiveModel:
+def load_model(table: DataFrame) -> AdditiveModel:
     """A stored price model. One that tests anything but the model's features is refused."""
-    model = AdditiveModel.from_table(table, set(SALE_TEXT_COLUMNS), every_cell)
+    model = AdditiveModel(table, set(SALE_TEXT_COLUMNS))
     model.require_features(MODEL_FEATURES)
     return model
 
@@ -97,9 +99,10 @@ def holdout_predictions(features: DataFrame, folds: Sequence[Fold] = FOLDS) -> D
 
 
 def explain_holdout(market: Market, fold: Fold) -> DataFrame:
-    """The term contributions to each sale of a fold's test years, by a model that saw only its training years."""
+    """Each sale of a fold's test years with its price, prediction and contributions, by a model of earlier years."""
     model = price_regressor().fit(training_table(market, fold.train))
-    return explain.contributions(model, valued_sales(model, market).where(F.col(YEAR).between(*fold.test)), "id")
+    tested = valued_sales(model, market).where(F.col(YEAR).between(*fold.test))
+    return explain.contributions(model, tested, "id", PRICE, "prediction")
 
 
 def feature_importance(model: AdditiveModel, rows: DataFrame) -> DataFrame:
@@ -114,7 +117,7 @@ def valued_sales(model: AdditiveModel, market: Market) -> DataFrame:
     The terms that depend on the ward and year alone are added up in the ward-year table, not once per sale.
     """
     model.require_features(MODEL_FEATURES)
-    terms = model.split([WARD, *SHARED_FEATURES])
+    terms = model.split(WARD_YEAR_FEATURES)
     ward_years = model.with_slots(market.ward_years).withColumn("ward_part", total_of(terms.shared))
     sales = replace(market, ward_years=ward_years).joined()
     return model.with_slots(sales).withColumn("prediction", F.col("ward_part") + total_of(terms.own + terms.mixed))
