@@ -9,12 +9,12 @@ from tests import made_up
 from tests.made_up import model_cells, numbered, sale
 from tests.support import by_sql, cell_by_cell, rows_of
 from wardlens.columns import EVENT_FLAGS, FROZEN_COLUMNS
-from wardlens.jobs import publishing
-from wardlens.plans import outlook, scenario
+from wardlens.jobs import appraisal, publishing
+from wardlens.plans import outlook, replay, scenario
 from wardlens.plans.forecast import Forecast, Forecaster
 from wardlens.queries import forecasts, inputs, reports
 from wardlens.sources.versions import VersionedFolder
-from wardlens.study import Years
+from wardlens.study import FOLDS, Years
 
 
 @pytest.fixture(scope="module")
@@ -37,6 +37,11 @@ def test_predictions_feed_later_lags_but_never_replace_the_observed_year(compoun
 
 def test_frozen_lags_give_a_flat_forecast(compounding):
     assert rows_of(compounding.static().rows) == [("北区", *[110] * 6)] * 2
+    assert compounding.changes(2025, 2030, recursive=False).isEmpty()
+    assert rows_of(compounding.features_in(2030, recursive=False), "median_price_1year_ago") == [(100,)] * 2
+    rates = outlook.match_rates({"static": compounding.static(), "recursive": compounding.recursive()})
+    expected = {"recursive": (2, 0, 0.0, False), "static": (2, 2, 1.0, True)}
+    assert rows_of(rates) == [(kind, year, *rate) for kind, rate in expected.items() for year in range(2026, 2031)]
 
 
 def test_changes_between_any_two_forecast_years(compounding):
@@ -96,3 +101,49 @@ def test_the_published_index_is_that_of_scoring_whole_rows_year_by_year(spark, a
         for name, indexes in (100 * predictions[year] / predictions[2025]).groupby(ward)
     ]
     assert rows_of(published) == sorted(expected)
+
+    model_path = str(tmp_path / publishing.MODEL_FOLDER)
+    ranking = forecasts.forecast_ward_index(spark, awkward_data, model_path)
+    assert rows_of(ranking.drop("ward_rank")) == rows_of(published.drop("property_count"))
+
+    appraised = appraisal.appraise(market, model_path, str(tmp_path)).orderBy("id").toPandas()
+    design = by_sql("design_matrix", awkward_data).to_pandas().sort_values("id", ignore_index=True)
+    scores = cell_by_cell(cells, design)[0]
+    top_terms = scores.drop(columns="intercept").sort_index(axis=1).abs().idxmax(axis=1)
+    by_hand = design[["id", "municipality", "transaction_price"]].assign(
+        prediction=scores.sum(axis=1),
+        price_gap=design["transaction_price"] - scores.sum(axis=1),
+        top_term=top_terms,
+        top_contribution=[scores.at[place] for place in top_terms.items()],
+        index_2030=100 * predictions[2030] / predictions[2025],
+        ward_rank=ward.map(dict(rows_of(ranking.where("forecast_year = 2030"), "municipality", "ward_rank"))),
+    )
+    pd.testing.assert_frame_equal(appraised, by_hand)
+    assert VersionedFolder(spark, f"{tmp_path}/contributions").read().count() == scores.size
+    importance = VersionedFolder(spark, f"{tmp_path}/term_importance").read()
+    assert dict(rows_of(importance)) == pytest.approx(dict(scores.abs().mean()))
+
+
+def test_replayed_forecasts_come_near_the_observed_medians(spark, small_data):
+    replayed = forecasts.forecast_replay(spark, small_data).toPandas()
+    yearly = by_sql("ward_year_medians", small_data).to_pandas()
+    for (_, rows), fold in zip(replayed.groupby("fold"), FOLDS, strict=True):
+        counts = yearly[yearly["transaction_year"].between(*fold.train)].groupby("municipality")["sale_count"].sum()
+        expected = [(ward, year, count) for ward, count in counts.items() for year in fold.test.each()]
+        assert sorted(zip(rows["municipality"], rows["forecast_year"], rows["property_count"])) == expected
+        assert rows["forecast_error"].equals(rows["forecast_median"] - rows["observed_median"])
+        assert (rows["forecast_error"].abs() / rows["observed_median"]).median() <= 0.25
+
+
+def test_a_replay_sees_no_later_price_and_is_null_without_an_earlier_one(spark, tmp_path):
+    def replayed(later_price):
+        sold = [sale(year=year, price=price, area=2) for year, price in ((2016, None), (2019, 80), (2020, later_price))]
+        data_dir = made_up.write_awkward_dataset(tmp_path / str(later_price), raw_transactions=numbered(sold))
+        return rows_of(replay.replay_forecasts(inputs.market(spark, data_dir), FOLDS[:2]).drop("municipality"))
+
+    for later_price in (100, 900):
+        assert replayed(later_price) == [
+            *((1, year, 1, None, None, None) for year in (2017, 2018, 2019)),
+            (2, 2020, 2, 40, later_price / 2, 40 - later_price / 2),
+            *((2, year, 2, 40, None, None) for year in (2021, 2022)),
+        ]

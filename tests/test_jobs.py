@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from tests import made_up
 from tests.made_up import files, raw_sales, sale, sale_file, utf8_file
-from tests.support import rows_of
+from tests.support import forget_tables, rows_of
 from wardlens import cli
 from wardlens.jobs import publishing, revisions
 from wardlens.jobs import warehouse as jobs
@@ -19,9 +19,7 @@ from wardlens.sources.versions import VersionedFolder
 
 def run(warehouse, command, *arguments):
     """Run a command as a new process without a metastore would: with the stored files, but an empty catalog."""
-    for subject in jobs.SUBJECTS:
-        for table in (warehouse.raw(subject), warehouse.silver(subject)):
-            warehouse.spark.sql(f"DROP TABLE IF EXISTS {table}")
+    forget_tables(warehouse.spark, warehouse.raw_zone, warehouse.silver_zone)
     zones = ["--root", warehouse.root, "--raw-zone", warehouse.raw_zone, "--silver-zone", warehouse.silver_zone]
     cli.main([command, *zones, *map(str, arguments)])
 
@@ -71,6 +69,7 @@ def test_a_sql_file_replaces_its_target_unless_it_fails(warehouse, tmp_path):
         sql_file.write_text(statement)
         with pytest.raises(PySparkException):
             run(warehouse, "materialize-sql", sql_file, target)
+    target.recover()
     assert rows_of(target.read()) == [("大阪市西区", ";")]
 
 
@@ -211,6 +210,12 @@ def test_the_study_runs_on_a_file_per_event_and_a_ready_station_lookup(spark, wa
     lookup = VersionedFolder(spark, str(output / "station_distances")).read("csv", header=True)
     assert rows_of(lookup) == [("甲", "34.7", "135.5", "12.5")]
 
+    options = ["--calendar", f"fair={kept}/expo.csv", "--station-distances", f"{kept}/stations.csv"]
+    run(warehouse, "appraise", *options, "--model", output / "price_model", "--output", tmp_path / "appraised")
+    appraised = VersionedFolder(spark, str(tmp_path / "appraised/appraisals")).read()
+    assert rows_of(appraised, "transaction_price", "ward_rank") == [(year * 10_000, 1) for year in range(2019, 2023)]
+    assert len(list((output / "price_model").iterdir())) == 1
+
 
 def test_queries_can_be_listed_and_run_from_the_command_line(spark, tiny_data, tmp_path, capsys):
     cli.main(["list-queries"])

@@ -5,13 +5,13 @@ from functools import cache
 import pytest
 
 from tests.made_up import numbered, sale, write_awkward_dataset
-from tests.support import assert_same_table, by_sql
+from tests.support import assert_same_table, by_sql, session_settings
 from wardlens.cli import available_queries
+from wardlens.model import additive
 from wardlens.operators import lookups
 from wardlens.operators.quantiles import median_by
 from wardlens.queries import inputs
 from wardlens.queries.sql import statement_names
-from wardlens.session import session_settings
 
 QUERIES = available_queries()
 
@@ -50,7 +50,9 @@ def test_query_matches_its_statement(spark, request, monkeypatch, shared_markets
     "name",
     [
         "category_frequencies",
+        "event_price_study",
         "score_sales",
+        "term_importance",
         "segment_medians",
         "station_growth_vs_city",
         "forecast_ward_index",
@@ -61,6 +63,7 @@ def test_query_matches_its_statement(spark, request, monkeypatch, shared_markets
 )
 def test_the_ways_taken_for_large_inputs_give_the_same_rows(spark, monkeypatch, awkward_data, name):
     monkeypatch.setitem(median_by.__kwdefaults__, "group_limit", 20)
+    monkeypatch.setattr(additive, "PLANNED_CATEGORIES", 0)
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     monkeypatch.setattr(lookups, "ROWS_PER_SALT", 50)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

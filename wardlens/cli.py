@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.columns import STATION
-from wardlens.jobs import publishing, revisions, warehouse
+from wardlens.jobs import appraisal, publishing, revisions, warehouse
 from wardlens.jobs.warehouse import SUBJECTS, Deliveries
 from wardlens.operators.lookups import require_unique
 from wardlens.plans import stations
@@ -42,7 +42,10 @@ def list_queries(_: Namespace) -> None:
 
 def query(options: Namespace) -> None:
     """Run one query on a folder of input tables; show its first rows or write all of them."""
-    result = available_queries()[options.name](get_session(), options.data_dir)
+    function, chosen = available_queries()[options.name], {"model_path": options.model} if options.model else {}
+    if not chosen.keys() <= inspect.signature(function).parameters.keys():
+        raise SystemExit(f"{options.name} uses no saved model")
+    result = function(get_session(), options.data_dir, **chosen)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -93,11 +96,19 @@ def ingest_new_files(options: Namespace) -> None:
 def publish_study(options: Namespace) -> None:
     """Run the whole study, from the delivered files to the dashboard files."""
     target = _warehouse(options)
-    calendar = reduce(DataFrame.unionByName, (_calendar(target.spark, source) for source in options.calendar))
+    calendar = _calendars(target.spark, options)
     geocoded, training_years = _geocoded_stations(target.spark, options), Years(*options.training_years)
     publishing.publish_study(target, _deliveries(options), calendar, geocoded, options.output, training_years)
 
 
+def appraise(options: Namespace) -> None:
+    """Value, explain and forecast every sale of the silver tables with a saved model, and rank the wards."""
+    source = _warehouse(options)
+    calendar = _calendars(source.spark, options)
+    market = publishing.stored_market(source, calendar, lambda: _geocoded_stations(source.spark, options))
+    appraisal.appraise(market, options.model, options.output)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that ``arguments`` name, by default those of the process."""
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -115,6 +126,14 @@ def _parser() -> argparse.ArgumentParser:
         folders.add_argument(f"--{subject}", required=True, metavar="FOLDER")
     strictness = argparse.ArgumentParser(add_help=False)
     strictness.add_argument("--strict", action="store_true", help="stop on a sale's unreadable number")
+    study = argparse.ArgumentParser(add_help=False)
+    study.add_argument(
+        "--calendar", required=True, nargs="+", help="the event calendar as Parquet or .csv, or EVENT=FILE per event"
+    )
+    places = study.add_mutually_exclusive_group(required=True)
+    places.add_argument("--geocode-replies", help="the stored geocoder replies, as Parquet or .csv")
+    places.add_argument("--station-distances", help="a CSV lookup of stations that have been placed before")
+    study.add_argument("--output", required=True, metavar="FOLDER")
 
     parser = argparse.ArgumentParser(prog="wardlens")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -129,6 +148,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = add(query)
     arguments.add_argument("name", choices=available_queries(), metavar="NAME")
     arguments.add_argument("data_dir")
+    arguments.add_argument("--model", help="a saved model to use in place of the folder's price_model_terms")
     arguments.add_argument("--output", help="new folder to write the result to, as Parquet")
     arguments = add(load, zones, strictness)
     arguments.add_argument("subject", choices=SUBJECTS)
@@ -145,15 +165,10 @@ def _parser() -> argparse.ArgumentParser:
     arguments.add_argument("inbox")
     arguments.add_argument("root", help="folder for the two tables and the record of progress")
     arguments.add_argument("--files-per-batch", type=int, default=10_000)
-    arguments = add(publish_study, zones, folders)
-    arguments.add_argument(
-        "--calendar", required=True, nargs="+", help="the event calendar as Parquet or .csv, or EVENT=FILE per event"
-    )
-    places = arguments.add_mutually_exclusive_group(required=True)
-    places.add_argument("--geocode-replies", help="the stored geocoder replies, as Parquet or .csv")
-    places.add_argument("--station-distances", help="a CSV lookup of stations that have been placed before")
+    arguments = add(publish_study, zones, folders, study)
     arguments.add_argument("--training-years", type=int, nargs=2, default=TRAINING_YEARS, metavar=("FIRST", "LAST"))
-    arguments.add_argument("--output", required=True, metavar="FOLDER")
+    arguments = add(appraise, zones, study)
+    arguments.add_argument("--model", required=True, help="a saved model, such as the study's folder price_model")
     return parser
 
 
@@ -163,6 +178,10 @@ def _warehouse(options: Namespace) -> Warehouse:
     return zones
 
 
+def _calendars(spark: SparkSession, options: Namespace) -> DataFrame:
+    return reduce(DataFrame.unionByName, (_calendar(spark, source) for source in options.calendar))
+
+
 def _calendar(spark: SparkSession, source: str) -> DataFrame:
     if of_one_event := re.fullmatch(r"(\w+)=(.+)", source):
         return read_event_history(spark, path=of_one_event[2], event=of_one_event[1])

@@ -1,5 +1,7 @@
 """Column names shared by several plans, and the column order of the wide tables."""
 
+from collections.abc import Sequence
+
 from wardlens.study import EVENTS, PHASES
 
 WARD = "municipality"
@@ -21,8 +23,13 @@ RESIDENT_COUNTS = ("foreign_male_counts", "foreign_female_counts", "total_counts
 # Lag column -> how many years it looks back.
 LAGS = {f"median_price_{years}year_ago": years for years in range(1, 6)}
 
-# Flag column -> the event and phase it marks.
-EVENT_FLAGS = {f"{event}_{phase}_flag": (event, phase) for event in EVENTS for phase in PHASES}
+
+def flag_columns(events: Sequence[str]) -> dict[str, tuple[str, str]]:
+    """Flag column -> the event and phase it marks."""
+    return {f"{event}_{phase}_flag": (event, phase) for event in events for phase in PHASES}
+
+
+EVENT_FLAGS = flag_columns(EVENTS)
 
 SALE_TEXT_COLUMNS = (
     "id",

@@ -1,11 +1,14 @@
 """Which phases of the large events a ward had reached in a given year."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.columns import EVENT_FLAGS, WARD, YEAR
+from wardlens.columns import WARD, YEAR, flag_columns
+from wardlens.functions.numeric import flag
 from wardlens.operators.lookups import attach
-from wardlens.study import PHASES
+from wardlens.study import EVENTS, PHASES
 
 FLAG_STARTS = "flag_starts"
 
@@ -16,20 +19,35 @@ def phase_years(calendar: DataFrame) -> DataFrame:
     return dated.groupBy("calendar_name", WARD).pivot("event_type", list(PHASES)).agg(F.min("event_year"))
 
 
-def flag_starts(calendar: DataFrame) -> DataFrame:
-    """One row per ward with the struct ``flag_starts``: for each event flag, the year from which it is set."""
+def flag_starts(calendar: DataFrame, events: Sequence[str] = EVENTS) -> DataFrame:
+    """One row per ward with the struct ``flag_starts``: for each flag of the ``events``, the year it is set from."""
+    event_of_row, phase_of_row, year = map(F.col, ("calendar_name", "event_type", "event_year"))
     starts = (
-        F.expr(f"min(if(calendar_name = '{event}' AND event_type = '{phase}', event_year, NULL)) AS {name}")
-        for name, (event, phase) in EVENT_FLAGS.items()
+        F.min(F.when((event_of_row == event) & (phase_of_row == phase), year)).alias(name)
+        for name, (event, phase) in flag_columns(events).items()
     )
     return calendar.groupBy(WARD).agg(F.struct(*starts).alias(FLAG_STARTS))
 
 
-def event_flags() -> dict[str, Column]:
-    """The flags of a row that has a year and ``flag_starts``: 1 from the first year of a phase on, otherwise 0."""
-    return {name: F.expr(f"if({YEAR} >= {FLAG_STARTS}.{name}, 1L, 0L)") for name in EVENT_FLAGS}
+def event_flags(events: Sequence[str] = EVENTS) -> dict[str, Column]:
+    """The flags of a row that has a year and ``flag_starts``."""
+    return {name: _reached(F.col(FLAG_STARTS)[name]) for name in flag_columns(events)}
 
 
-def add_event_flags(rows: DataFrame, starts: DataFrame) -> DataFrame:
+def add_event_flags(rows: DataFrame, starts: DataFrame, events: Sequence[str] = EVENTS) -> DataFrame:
     """Set the event flags of rows with a ward and a year, replacing any they have."""
-    return attach(rows, starts, [WARD]).withColumns(event_flags()).drop(FLAG_STARTS)
+    return attach(rows, starts, [WARD]).withColumns(event_flags(events)).drop(FLAG_STARTS)
+
+
+def flags_per_event(sales: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row per sale and ``calendar_name`` of the calendar, whatever the names are, with a flag for each phase."""
+    names = calendar.agg(F.collect_set("calendar_name")).scalar()
+    per_event = sales.select("id", WARD, YEAR, names.alias("names")).withColumn("calendar_name", F.explode("names"))
+    flags = (_reached(F.col(phase)).alias(f"{phase}_flag") for phase in PHASES)
+    dated = attach(per_event, phase_years(calendar), ["calendar_name", WARD])
+    return dated.select("id", WARD, YEAR, "calendar_name", *flags)
+
+
+def _reached(first_year: Column) -> Column:
+    """1 from the first year of a phase on, otherwise 0."""
+    return flag(F.col(YEAR) >= first_year)

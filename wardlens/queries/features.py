@@ -1,13 +1,16 @@
 """Queries for the feature table and each of its ingredients."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.columns import EVENT_FLAGS, LAGS, UNIT_PRICE, WARD, YEAR
+from wardlens.columns import LAGS, UNIT_PRICE, WARD, YEAR
 from wardlens.jobs.publishing import publish_station_lookup
 from wardlens.plans import events, features, prices
 from wardlens.queries import inputs
 from wardlens.sources.dataset import read_table
-from wardlens.staging import materialize, scratch_folder
+from wardlens.staging import materialize, scratch_space
+from wardlens.study import EVENTS
 
 
 def sale_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +21,7 @@ def sale_unit_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_distance_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published lookup of every station's coordinates and distance to the venue."""
     geocoded = inputs.geocoded_stations(spark, data_dir)
-    return publish_station_lookup(inputs.sales(spark, data_dir), geocoded, scratch_folder(spark, "output"))
+    return publish_station_lookup(inputs.sales(spark, data_dir), geocoded, scratch_space(spark, "output"))
 
 
 def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,10 +43,11 @@ def event_phase_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.phase_years(read_table(spark, data_dir, "event_calendar"))
 
 
-def event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sale with the phases of both events that its ward had reached in its year."""
-    flagged = events.add_event_flags(inputs.sales(spark, data_dir), inputs.flag_starts(spark, data_dir))
-    return flagged.select("id", WARD, YEAR, *EVENT_FLAGS)
+def event_flags(spark: SparkSession, data_dir: str, event_names: Sequence[str] = EVENTS) -> DataFrame:
+    """Every sale with the phases of each event that its ward had reached in its year."""
+    starts = events.flag_starts(read_table(spark, data_dir, "event_calendar"), event_names)
+    flagged = events.add_event_flags(inputs.sales(spark, data_dir).select("id", WARD, YEAR), starts, event_names)
+    return flagged.select("id", WARD, YEAR, flagged.colRegex("`(?s).*_flag`"))
 
 
 def base_table(spark: SparkSession, data_dir: str) -> DataFrame:

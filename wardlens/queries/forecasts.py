@@ -1,10 +1,10 @@
-"""Queries for scenarios and for forecasts with the stored model."""
+"""Queries for scenarios and for forecasts, with the folder's stored model unless ``model_path`` names a saved one."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.columns import WARD
 from wardlens.model import explain
-from wardlens.plans import features, outlook, scenario
+from wardlens.plans import features, outlook, replay, scenario
 from wardlens.plans.forecast import Forecaster
 from wardlens.plans.segments import SEGMENT_SOURCES
 from wardlens.queries import inputs
@@ -32,59 +32,75 @@ def scenario_flag_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenario.flag_pivot(inputs.sales(spark, data_dir), inputs.flag_starts(spark, data_dir), "ir")
 
 
-def forecast_static(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_static(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every property's value in each forecast year with the lags frozen."""
-    return _forecaster(spark, data_dir, "id").static().predictions("id", WARD)
+    return _forecaster(spark, data_dir, model_path, "id").static().predictions("id", WARD)
 
 
-def forecast_recursive(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_recursive(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every property's value in each forecast year, each year's ward medians feeding the next year's lags."""
-    return _forecaster(spark, data_dir, "id").recursive().predictions("id", WARD)
+    return _forecaster(spark, data_dir, model_path, "id").recursive().predictions("id", WARD)
 
 
-def forecast_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_side_by_side(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The recursive forecast with one row per property and one column per year."""
-    return _forecaster(spark, data_dir, "id").recursive().rows
+    return _forecaster(spark, data_dir, model_path, "id").recursive().rows
 
 
-def forecast_static_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_static_side_by_side(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The forecast with frozen lags in the same layout, to see property by property where it goes flat."""
-    return _forecaster(spark, data_dir, "id").static().rows
+    return _forecaster(spark, data_dir, model_path, "id").static().rows
 
 
-def forecast_median_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_median_history(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each ward's median unit price, first as observed and then as the recursive forecast carries it forward."""
-    return _forecaster(spark, data_dir).median_history()
+    return _forecaster(spark, data_dir, model_path).median_history()
 
 
-def forecast_match_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_match_rate(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Whether forecasts go flat: the share of predictions unchanged from the year before, for both kinds."""
-    forecaster = _forecaster(spark, data_dir)
+    forecaster = _forecaster(spark, data_dir, model_path)
     return outlook.match_rates({"static": forecaster.static(), "recursive": forecaster.recursive()})
 
 
-def forecast_ward_index(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_ward_index(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Wards ranked by their forecast price index in each year."""
-    return outlook.ward_ranking(_forecaster(spark, data_dir).recursive())
+    return outlook.ward_ranking(_forecaster(spark, data_dir, model_path).recursive())
 
 
-def explain_forecast(spark: SparkSession, data_dir: str, year: int = FORECAST_YEARS.last) -> DataFrame:
-    """Every property's recursive forecast for one year, broken into the contributions of the model's terms."""
-    market, model = inputs.market_and_model(spark, data_dir)
-    return explain.contributions(model, Forecaster(market, model).features_in(year), "id")
+def explain_forecast(
+    spark: SparkSession,
+    data_dir: str,
+    year: int = FORECAST_YEARS.last,
+    recursive: bool = True,
+    model_path: str | None = None,
+) -> DataFrame:
+    """Every property's recursive or static forecast for one year, broken into the contributions of the terms."""
+    market, model = inputs.market_and_model(spark, data_dir, model_path)
+    return explain.contributions(model, Forecaster(market, model).features_in(year, recursive), "id")
 
 
 def forecast_change_explained(
-    spark: SparkSession, data_dir: str, before: int = BASE_YEAR, after: int = BASE_YEAR + 1
+    spark: SparkSession,
+    data_dir: str,
+    before: int = BASE_YEAR,
+    after: int = BASE_YEAR + 1,
+    recursive: bool = True,
+    model_path: str | None = None,
 ) -> DataFrame:
-    """Why each property's forecast differs between two years, term by term."""
-    return _forecaster(spark, data_dir, "id").changes(before, after)
+    """Why each property's recursive or static forecast differs between two years, term by term."""
+    return _forecaster(spark, data_dir, model_path, "id").changes(before, after, recursive)
+
+
+def forecast_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast as it would have been made at the end of three past years, beside the medians observed since."""
+    return replay.replay_forecasts(inputs.market(spark, data_dir))
 
 
-def forecast_segment_screening(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_segment_screening(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Combinations of ward and kind of flat, ranked by their index in the last forecast year."""
-    return outlook.segment_screening(_forecaster(spark, data_dir, *SEGMENT_SOURCES).recursive())
+    return outlook.segment_screening(_forecaster(spark, data_dir, model_path, *SEGMENT_SOURCES).recursive())
 
 
-def _forecaster(spark: SparkSession, data_dir: str, *carried: str) -> Forecaster:
-    return Forecaster(*inputs.market_and_model(spark, data_dir), carried)
+def _forecaster(spark: SparkSession, data_dir: str, model_path: str | None, *carried: str) -> Forecaster:
+    return Forecaster(*inputs.market_and_model(spark, data_dir, model_path), carried)

@@ -5,16 +5,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.filesystem import ClusterPath
+from wardlens.jobs.appraisal import saved_model
 from wardlens.jobs.warehouse import Deliveries
 from wardlens.model.additive import AdditiveModel
-from wardlens.plans import cleaning, events, stations, valuation
+from wardlens.plans import cleaning, events, stations
 from wardlens.plans.features import Market
 from wardlens.plans.prices import with_unit_price
-from wardlens.sources.dataset import read_table
+from wardlens.sources.dataset import read_table, table_path
 from wardlens.sources.files import restore_folder
 from wardlens.sources.tables import Warehouse
-from wardlens.staging import concurrently, scratch_folder
+from wardlens.staging import concurrently, scratch_space
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,17 +63,16 @@ def market(spark: SparkSession, data_dir: str) -> Market:
     return Market.prepare(*silver_tables(spark, data_dir), calendar, partial(geocoded_stations, spark, data_dir))
 
 
-def market_and_model(spark: SparkSession, data_dir: str, every_cell: bool = False) -> tuple[Market, AdditiveModel]:
-    """The market and the stored price model."""
-    table = read_table(spark, data_dir, "price_model_terms")
-    return tuple(concurrently(spark, lambda: market(spark, data_dir), lambda: valuation.load_model(table, every_cell)))
+def market_and_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> tuple[Market, AdditiveModel]:
+    """The market and a price model: the one saved at ``model_path``, or else the folder's stored one."""
+    location = model_path or table_path(data_dir, "price_model_terms")
+    return tuple(concurrently(spark, lambda: market(spark, data_dir), lambda: saved_model(spark, location)))
 
 
 def delivered_folder(spark: SparkSession, data_dir: str, archive: str) -> str:
     """A new folder with the files of one of the archive tables, which lasts as long as the application."""
-    folder = scratch_folder(spark, archive)
+    folder = scratch_space(spark, archive)
     restore_folder(read_table(spark, data_dir, archive), folder)
-    ClusterPath(spark, folder).discard_at_exit()
     return folder
 
 
@@ -86,4 +85,4 @@ def deliveries(spark: SparkSession, data_dir: str) -> Deliveries:
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """Two zones of their own, which no other run uses."""
     run = uuid.uuid4().hex[:12]
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), f"raw_{run}", f"silver_{run}")
+    return Warehouse(spark, scratch_space(spark, "warehouse"), f"raw_{run}", f"silver_{run}")

@@ -1,15 +1,19 @@
-"""Queries that train the price model, test it, and score and explain sales with a stored one."""
+"""Queries that train the price model, test it, and score and explain sales with a stored one.
+
+That is the folder's ``price_model_terms``, unless ``model_path`` names a saved model.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.columns import PRICE, YEAR
-from wardlens.jobs.publishing import publish_model
+from wardlens.jobs.appraisal import appraise
+from wardlens.jobs.publishing import MODEL_FOLDER, publish_model
 from wardlens.model import binning, evaluation, explain
 from wardlens.model.additive import INTERCEPT
 from wardlens.plans import scenario, valuation
 from wardlens.queries import inputs
-from wardlens.staging import scratch_folder
+from wardlens.staging import scratch_space
 from wardlens.study import FOLDS, TRAINING_YEARS, Fold, Years
 
 
@@ -28,12 +32,13 @@ def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_bin_edges(spark: SparkSession, data_dir: str, years: Years = TRAINING_YEARS) -> DataFrame:
     """The quantile edges at which training cuts each numeric feature."""
-    return binning.bin_edges(_training_table(spark, data_dir, years), valuation.NUMERIC_FEATURES)
+    rows = _training_table(spark, data_dir, years)
+    return binning.bin_edges(rows, valuation.NUMERIC_FEATURES, shared=valuation.WARD_YEAR_FEATURES)
 
 
 def additive_model_fit(spark: SparkSession, data_dir: str, years: Years = TRAINING_YEARS) -> DataFrame:
     """The price model, trained on the sales of ``years``, as the saved table of its cells."""
-    return publish_model(_training_table(spark, data_dir, years), scratch_folder(spark, "output"))
+    return publish_model(_training_table(spark, data_dir, years), scratch_space(spark, "output"))
 
 
 def pair_interaction_ranking(spark: SparkSession, data_dir: str, years: Years = TRAINING_YEARS) -> DataFrame:
@@ -44,7 +49,7 @@ def pair_interaction_ranking(spark: SparkSession, data_dir: str, years: Years =
 def fitted_term_importance(spark: SparkSession, data_dir: str, years: Years = TRAINING_YEARS) -> DataFrame:
     """The features of a freshly trained and saved model, ranked by how much they move its predictions."""
     market = inputs.market(spark, data_dir)
-    saved = publish_model(valuation.training_table(market, years), scratch_folder(spark, "output"))
+    saved = publish_model(valuation.training_table(market, years), scratch_space(spark, "output"))
     model = valuation.load_model(saved)
     return valuation.feature_importance(model, valuation.training_rows(valuation.valued_sales(model, market), years))
 
@@ -60,32 +65,40 @@ def holdout_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explain_holdout(spark: SparkSession, data_dir: str, fold: Fold = FOLDS[-1]) -> DataFrame:
-    """The last fold's predictions broken into term contributions, to see why a sale was missed."""
+    """The last fold's predictions beside the actual prices, broken into terms, to see why a sale was missed."""
     return valuation.explain_holdout(inputs.market(spark, data_dir), fold)
 
 
-def score_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def appraise_with_saved_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every sale valued, explained and forecast by a saved model, which is fitted and saved first if none is given."""
+    market, output = inputs.market(spark, data_dir), scratch_space(spark, "output")
+    if model_path is None:
+        publish_model(valuation.training_table(market), output)
+    return appraise(market, model_path or f"{output}/{MODEL_FOLDER}", output)
+
+
+def score_sales(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every sale valued by the stored model."""
-    market, model = inputs.market_and_model(spark, data_dir)
+    market, model = inputs.market_and_model(spark, data_dir, model_path)
     return valuation.valued_sales(model, market).select("id", PRICE, "prediction")
 
 
-def score_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_metrics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The stored model's error per ward and year, to see where and when it drifts."""
-    market, model = inputs.market_and_model(spark, data_dir)
+    market, model = inputs.market_and_model(spark, data_dir, model_path)
     return valuation.errors_by_ward_year(valuation.valued_sales(model, market))
 
 
-def term_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def term_importance(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """The stored model as a whole: each cell with the sales it applies to and the importance of its term."""
-    market, model = inputs.market_and_model(spark, data_dir, every_cell=True)
+    market, model = inputs.market_and_model(spark, data_dir, model_path)
     usage = explain.cell_usage(model, valuation.valued_sales(model, market))
     return usage.where(F.col("term") != INTERCEPT).withColumnRenamed("row_count", "sale_count")
 
 
-def explain_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_sales(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every sale's valuation broken into the contributions of the stored model's terms."""
-    market, model = inputs.market_and_model(spark, data_dir)
+    market, model = inputs.market_and_model(spark, data_dir, model_path)
     return explain.contributions(model, valuation.valued_sales(model, market), "id")
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.columns import PERIOD, STATION, WARD, YEAR
-from wardlens.plans import prices, segments
+from wardlens.plans import hedonic, prices, segments
 from wardlens.queries import inputs
-from wardlens.study import RUN_UP_YEARS, Years
+from wardlens.study import BASE_YEAR, RUN_UP_YEARS, Years
 
 
 def ward_year_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,3 +47,8 @@ def segment_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_growth_ranking(spark: SparkSession, data_dir: str, years: Years = RUN_UP_YEARS) -> DataFrame:
     """The kinds of flat in each ward, ranked by price growth in the run-up to the event."""
     return segments.segment_growth(inputs.priced_sales(spark, data_dir), years)
+
+
+def hedonic_price_index(spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR) -> DataFrame:
+    """Each ward's yearly price index for one and the same kind of flat."""
+    return hedonic.price_index(inputs.priced_sales(spark, data_dir), base_year)

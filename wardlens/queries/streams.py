@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.plans.stations import STATION_SCHEMA
 from wardlens.queries import inputs
-from wardlens.session import session_settings
+from wardlens.session import own_session
 from wardlens.sources.dataset import read_table, table_path
 from wardlens.sources.versions import VersionedFolder
-from wardlens.staging import scratch_folder
+from wardlens.staging import scratch_space
 from wardlens.streaming import enrichment, ingest, summaries
 from wardlens.streaming.runner import catch_up, replay_arrivals, share_of
 
@@ -18,12 +18,12 @@ def stream_files_to_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver sales table after every sale file has been picked up from an inbox."""
     inbox = inputs.delivered_folder(spark, data_dir, "transaction_files")
     batch_size = share_of(read_table(spark, data_dir, "transaction_files").count(), BACKFILL_BATCHES)
-    return ingest.pick_up_new_files(spark, inbox, scratch_folder(spark, "stream"), batch_size)
+    return ingest.pick_up_new_files(spark, inbox, scratch_space(spark, "stream"), batch_size)
 
 
 def stream_ward_quarter_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running table of exact ward-quarter medians after the last sale has arrived."""
-    work = scratch_folder(spark, "stream")
+    work = scratch_space(spark, "stream")
     table = VersionedFolder(spark, f"{work}/medians")
     job = summaries.ward_quarter_medians(_arrivals(spark, data_dir, work), table, f"{work}/tally")
     catch_up(job, f"{work}/progress")
@@ -32,27 +32,26 @@ def stream_ward_quarter_medians(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_late_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrivals per ward and month, and how many of them reopened a quarter that had been reported."""
-    work = scratch_folder(spark, "stream")
+    work = scratch_space(spark, "stream")
     table = VersionedFolder(spark, f"{work}/arrivals")
-    job = summaries.monthly_arrivals(_arrivals(spark, data_dir, work), table)
-    with session_settings(spark, summaries.SMALL_STATE):
-        catch_up(job, f"{work}/progress")
+    arrivals = _arrivals(own_session(spark, summaries.SMALL_STATE), data_dir, work)
+    catch_up(summaries.monthly_arrivals(arrivals, table), f"{work}/progress")
     return table.read()
 
 
 def stream_station_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station lookup, grown one unseen station after another as sales arrive."""
-    work = scratch_folder(spark, "stream")
+    work = scratch_space(spark, "stream")
     replies = read_table(spark, data_dir, "geocode_replies")
     job = enrichment.extend_station_lookup(_arrivals(spark, data_dir, work), replies, f"{work}/stations")
     catch_up(job, f"{work}/progress")
     return spark.read.schema(STATION_SCHEMA).parquet(f"{work}/stations")
 
 
-def stream_score_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_score_sales(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Every city sale as the stored model valued it on arrival."""
-    work = scratch_folder(spark, "stream")
-    market, model = inputs.market_and_model(spark, data_dir)
+    work = scratch_space(spark, "stream")
+    market, model = inputs.market_and_model(spark, data_dir, model_path)
     job = enrichment.score_arrivals(_arrivals(spark, data_dir, work), market, model, f"{work}/scored")
     catch_up(job, f"{work}/progress")
     return spark.read.parquet(f"{work}/scored")

@@ -3,9 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.columns import PERIOD, SERIES
+from wardlens.jobs.publishing import study_events
 from wardlens.operators import series
 from wardlens.plans import trends
+from wardlens.plans.event_study import WINDOW_YEARS
 from wardlens.queries import inputs
+from wardlens.sources.dataset import read_table
+from wardlens.staging import scratch_space
 
 
 def ward_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,3 +63,9 @@ def distance_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of unit price and distance from the venue in each quarter."""
     stations = inputs.geocoded_stations(spark, data_dir)
     return trends.distance_price_correlation(inputs.priced_sales(spark, data_dir), stations)
+
+
+def event_price_study(spark: SparkSession, data_dir: str, window_years: int = WINDOW_YEARS) -> DataFrame:
+    """Each ward's price change around every phase of every event in the calendar, set against the city's."""
+    calendar = read_table(spark, data_dir, "event_calendar")
+    return study_events(inputs.sales(spark, data_dir), calendar, scratch_space(spark, "output"), window_years)

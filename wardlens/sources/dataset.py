@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from wardlens.columns import RESIDENT_COUNTS
 from wardlens.model.additive import CELL_SCHEMA
 from wardlens.sources.layouts import SALE_FILES
-from wardlens.study import EVENTS
 
 _ARCHIVED_FILES = "file_name string, file_bytes binary"
 _RESIDENT_COUNTS = ", ".join(f"{name} bigint" for name in RESIDENT_COUNTS)
@@ -49,8 +48,6 @@ def read_input(spark: SparkSession, path: str, kind: str) -> DataFrame:
 
 def read_event_history(spark: SparkSession, path: str, event: str) -> DataFrame:
     """The CSV file of a single event's milestones, as that event's rows of the event calendar."""
-    if event not in EVENTS:
-        raise ValueError(f"The study's events are {' and '.join(EVENTS)}, not {event}")
     milestones = read_hand_kept(spark, path, "municipality string, event_type string, year bigint, detail string")
     return milestones.select(F.lit(event).alias("calendar_name"), "*").withColumnRenamed("year", "event_year")
 
