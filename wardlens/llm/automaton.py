@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import chain
 from re import _parser as syntax
 
 import numpy as np
@@ -178,22 +179,28 @@ def _compile(nfa: _Nfa) -> Automaton:
 
 
 def _subset_construction(nfa: _Nfa, byte_of_class: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    subsets = [nfa.closure([0])]
+    """A state is known by the targets of the arcs that lead to it, so that each closure is taken only once."""
+    steps = [
+        [(symbol, target) for members, target in arcs for symbol, value in enumerate(byte_of_class) if value in members]
+        for arcs in nfa.arcs
+    ]
+    subsets = [frozenset([0])]
     numbers = {subsets[0]: 0}
-    moves = []
-    for subset in subsets:
-        arcs = [arc for state in subset for arc in nfa.arcs[state]]
+    moves, accepts = [], []
+    for subset in map(nfa.closure, subsets):
+        targets = [[] for _ in byte_of_class]
+        for symbol, target in chain.from_iterable(steps[state] for state in subset):
+            targets[symbol].append(target)
         row = []
-        for value in byte_of_class:
-            following = nfa.closure(target for members, target in arcs if value in members)
+        for following in map(frozenset, targets):
             if following not in numbers:
                 numbers[following] = len(subsets)
                 subsets.append(following)
             row.append(numbers[following])
         moves.append(row)
+        accepts.append(sum(nfa.accepts.get(state, 0) for state in subset))
         if len(subsets) > MOST_STATES:
             raise ValueError(f"The patterns need over {MOST_STATES} states; use fewer counted repeats")
-    accepts = [sum(nfa.accepts.get(state, 0) for state in subset) for subset in subsets]
     return np.array(moves), np.array(accepts, dtype=np.int64)
 
 
