@@ -44,7 +44,7 @@ def drifting_copies(seed):
     return rows + [(None, rows[5][1]), (None, "alone"), (600, None), (601, " "), (602, " "), rows[9], (rows[4][0], "x")]
 
 
-@pytest.mark.parametrize("threshold", ["0.3", "0.8", "0.85", "1"])
+@pytest.mark.parametrize("threshold", ["0.3", "0.65", "0.8", "0.85", "1"])
 def test_sets_exactly_as_similar_as_asked_share_a_signature(threshold):
     chance, scheme = np.random.default_rng(4), PrefixScheme(Fraction(threshold), (3, 6))
     for _ in range(1500):

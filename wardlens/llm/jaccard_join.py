@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import unpack
 from wardlens.llm.components import connected_components
-from wardlens.llm.joins import apply_facts, broadcast_if_small, document_key, look_up
+from wardlens.llm.joins import apply_facts, broadcast_if_small, document_key, look_up, unused_name
 from wardlens.llm.shingle_counts import signed_nodes
 from wardlens.llm.shingles import PrefixScheme, similar_sets, smallest_reachable
 from wardlens.staging import materialize, materialize_outcome
@@ -79,8 +79,8 @@ class JaccardJoin:
             return keepers.agg((F.count_if(F.col("size") > 0) > 1).alias("repeated"))
 
         def once_each(rows: DataFrame, fact: Column) -> DataFrame:
-            whole_row = F.struct(*(documents[number] for number in range(len(documents.columns))))
-            return rows.where(fact["repeated"]).groupBy(fact).agg(F.first(whole_row).alias("row")).select("row.*")
+            key = unused_name()
+            return rows.where(fact.isNotNull()).withColumn(key, fact).dropDuplicates([key]).drop(key)
 
         keepers = materialize_outcome(find_keepers)
         single, repeated = keepers.where("not repeated"), keepers.where("repeated")

@@ -72,10 +72,10 @@ class PrefixScheme:
         return sorted(indexed), sorted(probing - indexed)
 
     def _groups(self, least_size: int) -> int:
-        """Hash groups per class; 0 where sets are too small to afford combinations and use single tokens only."""
-        idle_tokens = max(sum(range(len(self.class_limits) + 1)), 1)
-        affordable = (ceil(self.threshold * least_size) - 1) // idle_tokens
-        return min(max(self.may_lack(least_size) // 2, 1), affordable)
+        """Hash groups per class; 0 where a set might run out of tokens to extend its prefix, and uses single ones."""
+        groups = max(self.may_lack(least_size) // 2, 1)
+        idle_tokens = groups * sum(range(len(self.class_limits) + 1))
+        return groups if idle_tokens < self.threshold * least_size else 0
 
     def _prefix(self, ranked: list[tuple[int, int]], groups: int) -> Iterator[tuple[int, int]]:
         """Each signature, with the number of tokens that a set must lack to miss all earlier ones."""
