@@ -15,9 +15,9 @@ def planted(spark, tmp_path_factory):
     """The folder of tables, and the ids and texts that should come out."""
     chance, folder = random.Random(17), tmp_path_factory.mktemp("corpus")
     item = prose(chance, 30)
-    clean = [(number, prose(chance, 120)) for number in range(60)]
+    clean = [(number, prose(chance, 70 + number)) for number in range(60)]
     odd = [(None, prose(chance, 50)), (200, None), (201, ""), (202, prose(chance, 60_000))]
-    toxic = [(number, prose(chance, 100) + " You stupid, worthless idiot.") for number in range(100, 130)]
+    toxic = [(number, prose(chance, number - 20) + " You stupid, worthless idiot.") for number in range(100, 130)]
     rows = [(number, text + "\nAll rights reserved." * (number < 12)) for number, text in clean] + odd + toxic
     rows += [clean[20], (300, clean[21][1]), (301, clean[22][1] + " More."), (302, prose(chance, 90) + " " + item)]
     table = documents(spark, rows).withColumn("n_chars", F.length("text").cast("long"))

@@ -68,7 +68,7 @@ def test_labels_that_teach_nothing(spark, known, score):
 def test_disguised_insults_count_and_only_a_nearby_pronoun_aims_them():
     texts = [b"You 1d10t", b"you a b c d e STUP!D", b"a$$hole$$$", b"you"]
     features = Wording(TextBlock.of(texts)).features(Lexicon(np.array([], np.uint64), np.array([])))
-    n_words, insults, aimed = features[:, [0, 1, 6]].T.tolist()
+    n_words, insults, aimed = features[:, [-1, 0, 5]].T.tolist()
     assert (n_words, insults, aimed) == ([2, 7, 1, 1], [1 / 2, 1 / 7, 1, 0], [1 / 2, 0, 0, 0])
 
 

@@ -92,7 +92,7 @@ class Wording:
         return terms, np.bincount(pairs & 0xFFFFFFFF, minlength=len(terms))
 
     def features(self, lexicon: Lexicon) -> np.ndarray:
-        """One row per text: length, lexicon densities, second-person proximity, capitals, punctuation, obfuscation."""
+        """One row per text: lexicon densities, second-person proximity, capitals, punctuation, obfuscation, length."""
         n_words = np.maximum(self.words.counts, 1)
         weight = lexicon.weigh(self.terms).max(axis=1)[self.codes]
         insult = np.isin(self.terms[:, 0], _INSULTS)[self.codes]
@@ -109,7 +109,7 @@ class Wording:
             self._per_text(self.owners[addressing], None),
         ]
         densities = (tally / (n_words + padding) for padding in (0, PADDING_WORDS) for tally in tallies)
-        return np.column_stack([n_words, *densities, *self._styles(n_words)])
+        return np.column_stack([*densities, *self._styles(n_words), n_words])
 
     def _styles(self, n_words: np.ndarray) -> list[np.ndarray]:
         block = self.block
