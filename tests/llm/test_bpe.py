@@ -3,7 +3,9 @@
 import os
 import random
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,6 +13,8 @@ from hypothesis import strategies as st
 from tests.llm.made_up import documents, prose, with_clashes
 from tests.support import plan_of, rows_of
 from wardlens.llm import bpe
+from wardlens.llm.pieces import SPLIT_PATTERN, unicode_splitter
+from wardlens.llm.texts import TextBlock
 from wardlens.llm.transducer import Transducer, stream_text
 
 
@@ -19,7 +23,7 @@ def vocabulary():
     return bpe.Vocabulary.load()
 
 
-def library(ranks, pattern=bpe.SPLIT_PATTERN):
+def library(ranks, pattern=SPLIT_PATTERN):
     return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
@@ -43,13 +47,21 @@ def test_arbitrary_ranks_and_a_transducer_that_keeps_forgetting(seed):
     tokens += dict.fromkeys(bytes(chance.choices(b"abc", k=chance.randrange(2, 6))) for _ in range(60))
     ranks = {token: rank for rank, token in enumerate(tokens)}
     transducer, expected = Transducer(ranks, most_arcs=50), library(ranks, ".+")
-    for text in ("".join(chance.choices("abc", [5, 2, 1], k=chance.randrange(1, 40))) for _ in range(200)):
-        assert transducer.encode(text.encode()) == expected(text)
+    texts = ["".join(chance.choices("abc", [5, 2, 1], k=chance.randrange(1, 40))) for _ in range(200)]
+    assert transducer.encode(pa.array(texts, pa.binary())).to_pylist() == list(map(expected, texts))
+
+
+def test_pieces_are_the_matches_of_the_split_pattern():
+    chance = random.Random(18)
+    texts = ["".join(chance.choices("'''   \n\xa0\x1cstrevmldSé1².😀", k=chance.randrange(25))) for _ in range(20_000)]
+    pieces = unicode_splitter().split(TextBlock.of([text.encode() for text in texts]))
+    found = pa.ListArray.from_arrays(pieces.bounds, pieces.spellings().cast(pa.string()))
+    assert found.to_pylist() == [regex.findall(SPLIT_PATTERN, text) for text in texts]
 
 
 def test_the_transducer_does_not_grow_with_a_repetitive_piece(vocabulary):
     transducer = Transducer(vocabulary.ranks)
-    transducer.encode(b"-" * 200_000 + b"ab" * 100_000)
+    transducer.encode(pa.array([b"-" * 200_000 + b"ab" * 100_000]))
     assert len(transducer._states) < 500
 
 
@@ -70,10 +82,10 @@ def test_unknown_ids_and_null_lists(spark, vocabulary):
 
 
 def test_clashing_columns_and_empty_tables(spark, vocabulary):
-    table = with_clashes(documents(spark, [(None, "a")] * 2), "token_ids", "decoded")
+    table = with_clashes(documents(spark, [(None, "a")] * 2 + [(1, None)] * 9), "token_ids", "decoded")
     result = bpe.decode(bpe.encode(table, vocabulary), vocabulary)
     assert result.columns == table.columns and "Exchange" not in plan_of(result)
-    assert rows_of(result, "decoded") == [("a",)] * 2
+    assert rows_of(result, "decoded") == [("",)] * 9 + [("a",)] * 2
     assert bpe.decode(bpe.encode(documents(spark, []), vocabulary), vocabulary).collect() == []
 
 

@@ -4,72 +4,81 @@ from __future__ import annotations
 
 import base64
 import os
-from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlens.llm.arrays import bounds_of, expand, slices_within
+from wardlens.llm.joins import unused_name
+from wardlens.llm.pieces import unicode_splitter
+from wardlens.llm.texts import Words, text_blocks
 from wardlens.llm.transducer import Transducer, stream_text
 
-# The public split pattern of the GPT-2 family of vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
-_REMEMBERED_PIECES = 300_000
-_LONGEST_REMEMBERED_PIECE = 64
+_TEXT_BYTES_AT_ONCE = 2 << 20
 _IDS_PER_CHUNK = 1024
 _IDS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The rank of every token, which is also its id, and the pattern that splits a text before it is encoded."""
+    """The rank of every token, which is also its id."""
 
     ranks: dict[bytes, int]
-    split_pattern: str = SPLIT_PATTERN
 
     def __post_init__(self):
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each of the 256 bytes")
 
     @classmethod
-    def load(cls, path: str | None = None, split_pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def load(cls, path: str | None = None) -> Vocabulary:
         """Read lines of a base64 token and its rank, by default from ``DEFAULT_RANKS_FILE`` in ``$TOKENIZER_DIR``.
 
         The ranks travel with the job, so executors do not need the file.
         """
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_RANKS_FILE)
         lines = (line.split() for line in file.read_bytes().splitlines() if line.strip())
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, split_pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
 
 
-def encode(rows: DataFrame, vocabulary: Vocabulary, text_col: str = "text", ids_col: str = "token_ids") -> DataFrame:
+def encode(
+    rows: DataFrame,
+    vocabulary: Vocabulary,
+    text_col: str = "text",
+    ids_col: str = "token_ids",
+    decoded_col: str | None = None,
+) -> DataFrame:
     """Add ``ids_col``: the ids of the whole text, however long, without special tokens.
 
-    Each match of the split pattern is encoded separately, and of two equal merges the left one goes first. A null or
-    empty text has no ids. Repeated rows stay repeated, and an empty table stays empty. Other columns pass through
-    whatever they hold, except that one named ``ids_col`` is replaced.
+    Each match of ``SPLIT_PATTERN`` is encoded separately, and of two equal merges the left one goes first. Naming a
+    ``decoded_col`` also adds what ``decode`` makes of the ids, in the same pass.
+
+    A null or empty text has no ids. Repeated rows stay repeated, and an empty table stays empty. Other columns pass
+    through whatever they hold, except that those named like the results are replaced.
     """
+    splitter = unicode_splitter()
+
+    def start_task() -> Callable[[pa.Array], Iterator[list[pa.Array]]]:
+        transducer, spellings = Transducer(vocabulary.ranks), _spellings(vocabulary)
 
-    @F.arrow_udf("array<int>")
-    def to_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        split, encoded = regex.compile(vocabulary.split_pattern).findall, _EncodedPieces(vocabulary)
-        for texts in batches:
-            packed = [b"".join(map(encoded.__getitem__, split(text.as_py() or ""))) for text in texts]
-            bounds = bounds_of([len(ids) // 4 for ids in packed])
-            yield pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), np.int32))
+        def convert(texts: pa.Array) -> Iterator[list[pa.Array]]:
+            for block in text_blocks(texts, _TEXT_BYTES_AT_ONCE):
+                ids = _encoded(splitter.split(block), transducer)
+                yield [ids, pa.concat_arrays(_decoded(ids, spellings))] if decoded_col else [ids]
 
-    return rows.withColumn(ids_col, to_ids(F.col(text_col).cast("string")))
+        return convert
+
+    results = {ids_col: "array<int>"} | ({decoded_col: "string"} if decoded_col else {})
+    return _with_converted(rows, F.make_valid_utf8(F.col(text_col).cast("string")), start_task, results)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -78,36 +87,55 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
     Null and empty lists give an empty text. A null or unknown id, and bytes that are not UTF-8, give U+FFFD.
     """
 
-    @F.arrow_udf("string")
-    def to_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        tokens = {rank: token for token, rank in vocabulary.ranks.items()}
-        spellings = pa.array([tokens.get(rank, _REPLACEMENT) for rank in range(max(tokens) + 2)])
-        for lists in batches:
-            lengths = lists.value_lengths().fill_null(0).to_numpy()
-            parts = slices_within(lengths, _IDS_AT_ONCE)
-            texts = (_spelt(lists[part].flatten(), lengths[part], spellings) for part in parts)
-            yield pa.concat_arrays([pa.array(part, pa.string()) for part in texts])
+    def start_task() -> Callable[[pa.Array], Iterator[list[pa.Array]]]:
+        spellings = _spellings(vocabulary)
+        return lambda lists: ([texts] for texts in _decoded(lists, spellings))
+
+    return _with_converted(rows, F.col(ids_col), start_task, {text_col: "string"})
+
+
+def _with_converted(rows: DataFrame, source: Column, start_task: Callable, results: dict[str, str]) -> DataFrame:
+    """Add the ``results`` (name and type) that a task's converter yields, a few rows at a time, for ``source``.
+
+    A UDF would have to hold the results of a whole batch, and ids take more room than their text.
+    """
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        convert = start_task()
+        for batch in batches:
+            waiting = batch["row"]
+            for arrays in convert(batch["source"]):
+                done, waiting = waiting[: len(arrays[0])], waiting[len(arrays[0]) :]
+                yield pa.record_batch([done, *arrays], ["row", *stand_ins])
+
+    stand_ins = [unused_name() for _ in results]
+    packed = rows.select(F.struct("*").alias("row"), source.alias("source"))
+    added = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in zip(stand_ins, results.values())))
+    converted = packed.mapInArrow(run, StructType([packed.schema["row"], *added])).select("row.*", *stand_ins)
+    return converted.withColumns(dict(zip(results, map(F.col, stand_ins)))).drop(*stand_ins)
+
 
-    return rows.withColumn(text_col, to_text(F.col(ids_col)))
+def _encoded(pieces: Words, transducer: Transducer) -> pa.Array:
+    """The ids of each text. Most pieces come up again and again, and are run through the transducer only once."""
+    distinct = pieces.spellings().dictionary_encode()
+    ids = transducer.encode(distinct.dictionary).take(distinct.indices)
+    return pa.ListArray.from_arrays(ids.offsets.take(pieces.bounds), ids.values)
 
 
-class _EncodedPieces(dict):
-    """The packed ids of recent pieces. Most words come up again and again, and need not be run through twice."""
+def _spellings(vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each id, followed by what stands for unknown ones."""
+    tokens = {rank: token for token, rank in vocabulary.ranks.items()}
+    return pa.array([tokens.get(rank, _REPLACEMENT) for rank in range(max(tokens) + 2)])
 
-    def __init__(self, vocabulary: Vocabulary):
-        self._transducer = Transducer(vocabulary.ranks)
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = array("i", self._transducer.encode(piece.encode())).tobytes()
-        if len(self) >= _REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED_PIECE:
-            self[piece] = packed
-        return packed
+def _decoded(lists: pa.ListArray, spellings: pa.Array) -> Iterator[pa.Array]:
+    lengths = lists.value_lengths().fill_null(0).to_numpy()
+    for part in slices_within(lengths, _IDS_AT_ONCE):
+        yield pa.array(_spelt(lists[part].flatten(), lengths[part], spellings), pa.string())
 
 
 def _spelt(ids: pa.Array, lengths: np.ndarray, spellings: pa.Array) -> Iterator[str]:
-    """Stream each list's ids through the decoder a chunk at a time. The last spelling stands for unknown ids."""
+    """Stream each list's ids through the decoder a chunk at a time."""
     numbers = ids.fill_null(-1).to_numpy()
     tokens = spellings.take(np.where((numbers >= 0) & (numbers < len(spellings)), numbers, len(spellings) - 1))
     n_chunks = -(-lengths // _IDS_PER_CHUNK)

@@ -9,8 +9,18 @@ deterministic form is far too large to build, but real text visits little of it,
 from collections.abc import Iterable, Iterator, Mapping
 from math import inf
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from wardlens.llm.arrays import bounds_of
+
 # Beyond this many arcs the transducer starts afresh, which bounds its memory whatever the text.
-MOST_ARCS = 400_000
+MOST_ARCS = 300_000
+
+# Fewer pieces than this are stepped one by one rather than side by side.
+_FEWEST_SIDE_BY_SIDE = 32
 
 # A guess: the tokens that it has read but not emitted, and the bytes it has read of the token after them.
 _Guess = tuple[tuple[int, ...], bytes]
@@ -26,63 +36,118 @@ class Transducer:
     def __init__(self, ranks: Mapping[bytes, int], most_arcs: int = MOST_ARCS):
         self._ranks = ranks
         self._spellings = {rank: token for token, rank in ranks.items()}
+        self._tokens, self._ids = pa.array(list(ranks), pa.binary()), list(ranks.values())
         self._unfinished = {token[:length] for token in ranks for length in range(1, len(token))}
         self._most_arcs = most_arcs
         self._states: list[tuple[_Guess, ...]] = []
         self._numbers: dict[tuple[_Guess, ...], int] = {}
         self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
-        self._verdicts: dict[tuple[int, ...], bool] = {}
+        self._histories: dict[int, list[tuple[float, bytes, bytes]]] = {}
         self._forget()
 
-    def encode(self, piece: bytes) -> list[int]:
-        """The ids of one piece of split text."""
-        if (whole := self._ranks.get(piece)) is not None:
-            return [whole]
-        state, ids, arcs = 0, [], self._arcs
-        for byte in piece:
-            state, emitted = arcs.get(state | byte) or self._add_arc(state, byte)
+    def encode(self, pieces: pa.BinaryArray) -> pa.ListArray:
+        """The ids of each piece of split text. As in tiktoken, a piece that is a token is not taken apart."""
+        wholes = pc.index_in(pieces, self._tokens)
+        lengths = np.where(wholes.is_valid(), 0, pc.binary_length(pieces))
+        firsts = np.frombuffer(pieces.buffers()[1], np.int32, len(pieces), 4 * pieces.offset)
+        data = np.frombuffer(pieces.buffers()[2], np.uint8)
+
+        # A piece has a seat for what each of its bytes emits, and one for what is left at its end.
+        seats, outputs = bounds_of(lengths + 1), []
+        seated = np.empty(seats[-1], np.int64)
+        states, running = np.zeros(len(pieces), np.int64), np.arange(len(pieces))
+        for step in range(lengths.max(initial=0) + 1):
+            ended, running = running[lengths[running] == step], running[lengths[running] > step]
+            codes, finals = pd.factorize(states[ended])
+            seated[seats[ended] + step] = len(outputs) + codes
+            outputs += map(self._left_over, finals.tolist())
+            if len(running) < _FEWEST_SIDE_BY_SIDE:
+                break
+            if len(self._arcs) >= self._most_arcs:
+                states[running] = self._forget(states[running].tolist())
+            codes, keys = pd.factorize(states[running] | data[firsts[running] + step])
+            targets, emitted = zip(*(self._arcs.get(key) or self._add_arc(key) for key in keys.tolist()))
+            states[running], seated[seats[running] + step] = np.array(targets)[codes], len(outputs) + codes
+            outputs += emitted
+
+        stragglers = [self._states[state >> 8] for state in states[running]]
+        for piece, guesses in zip(running, stragglers):
+            rest = data[firsts[piece] + step : firsts[piece] + lengths[piece]].tobytes()
+            seated[seats[piece] + step : seats[piece + 1]] = len(outputs)
+            seated[seats[piece] + step] += 1
+            outputs += [(), self._run(self._number(guesses), rest)]
+
+        known = np.flatnonzero(wholes.is_valid())
+        seated[seats[known]] = len(outputs) + np.arange(len(known))
+        outputs += ([self._ids[place]] for place in wholes.drop_null().to_pylist())
+        emissions = pa.array(outputs, pa.list_(pa.int32())).take(seated)
+        return pa.ListArray.from_arrays(emissions.offsets.take(seats), emissions.values)
+
+    def _run(self, state: int, data: bytes) -> list[int]:
+        ids = []
+        for byte in data:
+            if len(self._arcs) >= self._most_arcs:
+                (state,) = self._forget([state])
+            state, emitted = self._arcs.get(state | byte) or self._add_arc(state | byte)
             ids += emitted
-        ids += self._states[state >> 8][-1][0]
-        return ids
-
-    def _add_arc(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """One step of the subset construction. A state's last guess is always the one that ends a token right there."""
-        before = self._states[state >> 8]
-        if len(self._arcs) >= self._most_arcs:
-            self._forget()
-            state = self._number(before)
-
-        guesses, complete, read = [], None, bytes([byte])
-        for held, started in before:
+        return [*ids, *self._left_over(state)]
+
+    def _left_over(self, state: int) -> tuple[int, ...]:
+        """What a state emits at the end of a piece. Its last guess is always the one that ends a token right there."""
+        return self._states[state >> 8][-1][0]
+
+    def _add_arc(self, key: int) -> tuple[int, tuple[int, ...]]:
+        """One step of the subset construction: the state that follows on a state and a byte, and what is emitted."""
+        guesses, complete, read = [], None, bytes([key & 0xFF])
+        for held, started in self._states[key >> 8]:
             started += read
             if started in self._unfinished:
                 guesses.append((held, started))
-            if complete is None and started in self._ranks and self._stands((*held[-1:], self._ranks[started])):
+            if complete is None and started in self._ranks and self._may_follow(held, self._ranks[started]):
                 complete = (*held, self._ranks[started])
-        guesses.append((complete, b""))
 
-        agreed = 0
-        for tokens in zip(*(held for held, _ in guesses)):
-            if tokens.count(tokens[0]) < len(tokens):
-                break
-            agreed += 1
-        following = self._number(tuple((held[agreed:], started) for held, started in guesses))
-        arc = self._arcs[state | byte] = following, complete[:agreed]
+        agreed = len(complete)
+        for held, _ in guesses:
+            while held[:agreed] != complete[:agreed]:
+                agreed -= 1
+        guesses.append((complete, b""))
+        if agreed:
+            guesses = [(held[agreed:], started) for held, started in guesses]
+        arc = self._arcs[key] = self._number(tuple(guesses)), complete[:agreed]
         return arc
 
-    def _stands(self, tokens: tuple[int, ...]) -> bool:
-        """Whether the merges, applied to the bytes of one or two tokens, give those tokens back."""
-        if tokens not in self._verdicts:
-            self._verdicts[tokens] = self._merged(b"".join(map(self._spellings.get, tokens))) == tokens
-        return self._verdicts[tokens]
-
-    def _merged(self, data: bytes) -> tuple[int, ...]:
-        rank = self._ranks.get
-        parts = [data[at : at + 1] for at in range(len(data))]
-        while (best := min(joined := [rank(a + b, inf) for a, b in zip(parts, parts[1:])], default=inf)) < inf:
-            at = joined.index(best)
-            parts[at : at + 2] = [self._spellings[best]]
-        return tuple(map(rank, parts))
+    def _may_follow(self, held: tuple[int, ...], token: int) -> bool:
+        """Whether merging yields ``token``, and no merge across its border with the last ``held`` one comes first."""
+        right = self._history(token)
+        if not right or not held:
+            return bool(right)
+        left, in_left, in_right = self._history(held[-1]), 0, 0
+        while True:
+            (next_left, _, before), (next_right, after, _) = left[in_left], right[in_right]
+            across = self._ranks.get(before + after, inf)
+            if across < next_left and across <= next_right:
+                return False
+            if next_left > next_right:
+                in_right += 1
+            elif next_left < inf:
+                in_left += 1
+            else:
+                return True
+
+    def _history(self, token: int) -> list[tuple[float, bytes, bytes]]:
+        """How a token's bytes merge: each next merge's rank, and the first and last part before it.
+
+        Empty if the merges do not lead to the token.
+        """
+        if token not in self._histories:
+            parts, history = [bytes([byte]) for byte in self._spellings[token]], []
+            while not history or history[-1][0] < inf:
+                merges = [self._ranks.get(first + second, inf) for first, second in zip(parts, parts[1:])]
+                history.append((best := min(merges, default=inf), parts[0], parts[-1]))
+                if best < inf:
+                    parts[merges.index(best) : merges.index(best) + 2] = [self._spellings[best]]
+            self._histories[token] = history if len(parts) == 1 else []
+        return self._histories[token]
 
     def _number(self, guesses: tuple[_Guess, ...]) -> int:
         """A state's number leaves its low eight bits free, so that state and byte make one key."""
@@ -91,10 +156,13 @@ class Transducer:
             self._states.append(guesses)
         return self._numbers[guesses]
 
-    def _forget(self) -> None:
-        for memory in (self._states, self._numbers, self._arcs, self._verdicts):
+    def _forget(self, in_use: Iterable[int] = ()) -> list[int]:
+        """Start afresh, and return the new numbers of the states ``in_use``."""
+        kept = [self._states[state >> 8] for state in in_use]
+        for memory in (self._states, self._numbers, self._arcs):
             memory.clear()
         self._number((((), b""),))
+        return [self._number(guesses) for guesses in kept]
 
 
 class Utf8Stream:
