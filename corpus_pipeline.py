@@ -55,8 +55,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     These replace any columns of the same names. Every row stays; a null or empty text has no tokens.
     """
-    vocabulary = bpe.Vocabulary.load()
-    decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary, text_col="round_trips")
+    decoded = bpe.encode(docs, bpe.Vocabulary.load(), decoded_col="round_trips")
     same = F.col("round_trips") == F.coalesce("text", F.lit(""))
     return decoded.withColumns({"round_trips": same, "n_tokens": F.size("token_ids").cast("long")})
 
