@@ -143,7 +143,8 @@ def test_a_replay_sees_no_later_price_and_is_null_without_an_earlier_one(spark,
 
     for later_price in (100, 900):
         assert replayed(later_price) == [
-            *((1, year, 1, None, None, None) for year in (2017, 2018, 2019)),
+            *((1, year, 1, None, None, None) for year in (2017, 2018)),
+            (1, 2019, 1, None, 40, None),
             (2, 2020, 2, 40, later_price / 2, 40 - later_price / 2),
             *((2, year, 2, 40, None, None) for year in (2021, 2022)),
         ]
