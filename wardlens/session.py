@@ -28,8 +28,8 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def own_session(spark: SparkSession, settings: Mapping[str, str | int]) -> SparkSession:
     """A session beside ``spark``, with its catalog and settings, for a job that needs some ``settings`` otherwise."""
-    session = spark.newSession()
-    inherited = dict(spark.conf.getAll.items() - session.conf.getAll.items())
-    for key, value in {**inherited, **settings}.items():
+    # Unlike ``newSession``, a clone keeps what has been set since the application started.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for key, value in settings.items():
         session.conf.set(key, value)
     return session
