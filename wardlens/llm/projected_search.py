@@ -17,8 +17,9 @@ import numpy as np
 from wardlens.llm.arrays import changes
 
 _LEAF_POINTS = 128
-_RADIUS_GROWTH = 1.5
+_RADIUS_GROWTH = 2.0
 _PAIRS_AT_ONCE = 2048
+_ROUNDING = 1e-9
 _NOBODY = np.iinfo(np.int64).max
 
 
@@ -87,13 +88,22 @@ class ProjectedIndex:
         centres = queries / norms[:, None] @ self.projection[:-1]
         leaders = Leaders(len(queries), k)
         searched = np.full(len(queries), -np.inf)
-        radii = np.full(len(queries), stopping_ratio / 64)
+        radii = np.full(len(queries), stopping_ratio / 8)
         asking = np.arange(len(queries))
         while len(asking):
             for members, near in self.tree.leaves_near(centres, radii, asking):
                 points = self.points[members]
-                projected = _squares(centres[near])[:, None] + _squares(points) - 2 * centres[near] @ points.T
-                rows, columns = np.nonzero((projected > searched[near, None]) & (projected <= radii[near, None]))
+                projected = -2 * centres[near] @ points.T
+                projected += _squares(points)
+                projected += _squares(centres[near])[:, None]
+                due = (projected > searched[near, None]) & (projected <= radii[near, None])
+                near, due = near[due.any(axis=1)], due[due.any(axis=1)]
+                leaders.n_verified += np.count_nonzero(due)
+
+                # A matrix product is fast, but its last digits depend on a vector's place, which would break ties
+                # between copies. So it only screens, and what may be among the best is multiplied out pair by pair.
+                to_beat = leaders.scores[near, -1] - _ROUNDING * norms[near] * self.longest
+                rows, columns = np.nonzero(due & (queries[near] @ self.vectors[members].T >= to_beat[:, None]))
                 others = query_ids[near[rows]] != self.ids[members[columns]]
                 query, point = near[rows[others]], members[columns[others]]
                 leaders.offer(query, self.ids[point], self._inner_products(queries, query, point))
@@ -127,7 +137,6 @@ class Leaders:
         self._waiting, self._n_waiting = [], 0
 
     def offer(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        self.n_verified += len(query)
         last = self.scores[query, -1]
         better = (scores > last) | ((scores == last) & (ids <= self.ids[query, -1]))
         self._waiting.append((query[better], ids[better], scores[better]))
