@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardlens.llm.joins import look_up_stored
+from wardlens.llm.joins import broadcast_if_small, look_up, look_up_stored
 from wardlens.llm.warc_records import TRAILER, payload_digest, records_in, response_record, revisit_record, split_record
 from wardlens.staging import materialize, temporary_stages
 
@@ -63,7 +63,7 @@ class Archive:
     def create(cls, records: DataFrame, folder: str) -> Archive:
         """Store rows of ``record_id`` and ``record`` in a folder that holds no archive yet.
 
-        Payloads are compressed before they are shuffled, and each task passes on only one of its equal payloads.
+        Payloads are compressed at once, and which of them are surplus is decided from their addresses alone.
         """
         records = records.select("record_id", "record")
         schema = (
@@ -74,12 +74,16 @@ class Archive:
             serial = F.monotonically_increasing_id()
             parts = materialize(_flat_map(records, _take_apart, schema).withColumn("serial", serial))
             seniority = F.struct(F.isnull("record_id").alias("unnamed"), "record_id", "head", "serial")
-            payloads = parts.groupBy("address").agg(
-                F.first("compressed").alias("compressed"),
+            repeated = parts.dropna(subset="address").groupBy("address").agg(
+                F.count("*").alias("copies"),
+                F.min("serial").alias("keeper"),
                 F.min(F.when(F.col("record_type") == "response", seniority)).alias("original"),
             )
-            payloads.where(F.isnotnull("address")).write.parquet(f"{folder}/payloads")
-            parts.drop("compressed").write.parquet(f"{folder}/heads")
+            heads = look_up(parts.drop("compressed"), repeated.where("copies > 1"), "address", spread_by="serial")
+            surplus = broadcast_if_small(materialize(heads.where("serial != keeper").select("serial")))
+            payloads = parts.join(surplus, "serial", "left_anti").select("address", "compressed").dropna()
+            payloads.write.parquet(f"{folder}/payloads")
+            heads.drop("copies", "keeper").write.parquet(f"{folder}/heads")
         return cls(records.sparkSession, folder)
 
     def records(self) -> DataFrame:
