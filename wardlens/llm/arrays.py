@@ -59,3 +59,12 @@ def unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray,
     lists = column.to_pylist()
     sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // np.dtype(dtype).itemsize
     return np.frombuffer(b"".join(lists), dtype), bounds_of(sizes)
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Workers outlive their tasks, and the allocators of Arrow and NumPy each hold on to the most they have ever needed.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()

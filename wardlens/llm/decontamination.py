@@ -16,6 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from wardlens.llm.arrays import release_memory
 from wardlens.llm.joins import apply_facts, broadcast_if_small, document_key, look_up
 from wardlens.llm.postings import TEXT_START, Segment, index_words, posting_lists
 from wardlens.llm.texts import TextBlock, per_text, text_blocks
@@ -166,13 +167,16 @@ def _segments(batches: Iterable[pa.RecordBatch], segment_bytes: int) -> Iterator
     for batch in batches:
         keys = pa.table(batch.drop_columns("text"))
         for block in text_blocks(batch["text"], segment_bytes):
-            segment, words = next(numbers), index_words(block)
-            own, keys = keys[: len(block)], keys[len(block) :]
-            documents = {name: own[name] for name in own.column_names}
-            documents.update(segment=np.full(len(block), segment), ordinal=np.arange(len(block)), n_words=words.counts)
-            lists = posting_lists(words)
-            lists.update(segment=np.full(len(lists["term"]), segment))
-            yield from pa.concat_tables([pa.table(documents), pa.table(lists)], promote_options="default").to_batches()
+            yield from _segment(next(numbers), keys[: len(block)], block).to_batches()
+            keys = keys[len(block) :]
+            release_memory()
+
+
+def _segment(number: int, keys: pa.Table, block: TextBlock) -> pa.Table:
+    words = index_words(block)
+    documents = keys.append_column("ordinal", [np.arange(len(block))]).append_column("n_words", [words.counts])
+    rows = pa.concat_tables([documents, pa.table(posting_lists(words))], promote_options="default")
+    return rows.add_column(len(keys.columns), "segment", [np.full(len(rows), number)])
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:

@@ -28,7 +28,10 @@ def posting_lists(words: Words) -> dict[str, pa.Array]:
     terms = pa.concat_arrays([encoded.dictionary, pa.array([TEXT_START])])
     stream = np.insert(encoded.indices.to_numpy(), words.bounds[:-1], len(terms) - 1).astype(np.int64)
     frequencies = np.bincount(stream, minlength=len(terms))
-    positions = np.sort(stream << 32 | np.arange(len(stream))).astype(np.uint32)
+    stream <<= 32
+    stream |= np.arange(len(stream), dtype=np.uint32)
+    stream.sort()
+    positions = stream.astype(np.uint32)
     return {"term": terms, "frequency": pa.array(frequencies), "positions": pack(positions, bounds_of(frequencies))}
 
 

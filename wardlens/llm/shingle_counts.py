@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wardlens.llm.arrays import bounds_of, pack, slices_within, unpack
+from wardlens.llm.arrays import bounds_of, pack, release_memory, slices_within, unpack
 from wardlens.llm.shingles import PrefixScheme, shingle_sets
 from wardlens.llm.texts import BLOCK_BYTES, TextBlock
 
@@ -90,6 +90,7 @@ class _Packer:
 
     def _open(self, texts: pa.Table) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The digests, shingles and set sizes of the pack's distinct texts, in the same order on every attempt."""
+        release_memory()
         stored = dict(zip(texts["digest"].to_pylist(), zip(texts["text"].to_pylist(), texts["length"].to_pylist())))
         digests = sorted(stored)
         codec = pa.Codec("zstd")

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardlens.llm.arrays import GOLDEN, bounds_of, expand, mix, pack, slices_within
+from wardlens.llm.arrays import GOLDEN, bounds_of, expand, mix, pack, release_memory, slices_within
 
 # Follows every text of a block. UTF-8 never uses this byte.
 END_OF_TEXT = b"\xff"
@@ -57,9 +57,10 @@ class Words:
 
     def spellings(self) -> pa.Array:
         """The words themselves, as binary values."""
-        edges = np.append(np.column_stack([self.starts, self.ends]), len(self.data))
+        edges = np.full(2 * len(self.starts) + 1, len(self.data), np.int32)
+        edges[0:-1:2], edges[1::2] = self.starts, self.ends
         words_and_gaps = pack(np.frombuffer(self.data, np.uint8), edges)
-        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2))
+        return words_and_gaps.take(np.arange(0, len(words_and_gaps), 2, dtype=np.int32))
 
 
 @dataclass(frozen=True)
@@ -101,6 +102,7 @@ class TextBlock:
 
 def text_blocks(texts: pa.Array | pa.ChunkedArray, block_bytes: int = BLOCK_BYTES) -> Iterator[TextBlock]:
     """The texts in order, in blocks small enough to keep working memory low. No text is ever cut."""
+    release_memory()
     binary = texts.cast(pa.large_binary()).fill_null(b"")
     for rows in slices_within(pc.binary_length(binary).to_numpy() + 1, block_bytes):
         yield TextBlock.of(binary[rows].to_pylist())

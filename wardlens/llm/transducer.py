@@ -6,6 +6,7 @@ where each token ends, and has an arc from one token to the next only if no merg
 deterministic form is far too large to build, but real text visits little of it, so it is built as it is used.
 """
 
+import marshal
 from collections.abc import Iterable, Iterator, Mapping
 from math import inf
 
@@ -39,8 +40,8 @@ class Transducer:
         self._tokens, self._ids = pa.array(list(ranks), pa.binary()), list(ranks.values())
         self._unfinished = {token[:length] for token in ranks for length in range(1, len(token))}
         self._most_arcs = most_arcs
-        self._states: list[tuple[_Guess, ...]] = []
-        self._numbers: dict[tuple[_Guess, ...], int] = {}
+        self._states: list[bytes] = []
+        self._numbers: dict[bytes, int] = {}
         self._arcs: dict[int, tuple[int, tuple[int, ...]]] = {}
         self._histories: dict[int, list[tuple[float, bytes, bytes]]] = {}
         self._forget()
@@ -94,12 +95,12 @@ class Transducer:
 
     def _left_over(self, state: int) -> tuple[int, ...]:
         """What a state emits at the end of a piece. Its last guess is always the one that ends a token right there."""
-        return self._states[state >> 8][-1][0]
+        return marshal.loads(self._states[state >> 8])[-1][0]
 
     def _add_arc(self, key: int) -> tuple[int, tuple[int, ...]]:
         """One step of the subset construction: the state that follows on a state and a byte, and what is emitted."""
         guesses, complete, read = [], None, bytes([key & 0xFF])
-        for held, started in self._states[key >> 8]:
+        for held, started in marshal.loads(self._states[key >> 8]):
             started += read
             if started in self._unfinished:
                 guesses.append((held, started))
@@ -113,7 +114,7 @@ class Transducer:
         guesses.append((complete, b""))
         if agreed:
             guesses = [(held[agreed:], started) for held, started in guesses]
-        arc = self._arcs[key] = self._number(tuple(guesses)), complete[:agreed]
+        arc = self._arcs[key] = self._number(_packed(guesses)), complete[:agreed]
         return arc
 
     def _may_follow(self, held: tuple[int, ...], token: int) -> bool:
@@ -149,7 +150,7 @@ class Transducer:
             self._histories[token] = history if len(parts) == 1 else []
         return self._histories[token]
 
-    def _number(self, guesses: tuple[_Guess, ...]) -> int:
+    def _number(self, guesses: bytes) -> int:
         """A state's number leaves its low eight bits free, so that state and byte make one key."""
         if guesses not in self._numbers:
             self._numbers[guesses] = len(self._states) << 8
@@ -161,10 +162,15 @@ class Transducer:
         kept = [self._states[state >> 8] for state in in_use]
         for memory in (self._states, self._numbers, self._arcs):
             memory.clear()
-        self._number((((), b""),))
+        self._number(_packed([((), b"")]))
         return [self._number(guesses) for guesses in kept]
 
 
+def _packed(guesses: list[_Guess]) -> bytes:
+    """A state as one small object. Version 2 of the format is the last that writes equal values alike."""
+    return marshal.dumps(guesses, 2)
+
+
 class Utf8Stream:
     """Turns bytes into text as they arrive. Its state is the start of a character whose last bytes are still to come.
 
