@@ -2,6 +2,7 @@
 
 import os
 import random
+import sys
 
 import pyarrow as pa
 import pytest
@@ -51,6 +52,15 @@ def test_arbitrary_ranks_and_a_transducer_that_keeps_forgetting(seed):
     assert transducer.encode(pa.array(texts, pa.binary())).to_pylist() == list(map(expected, texts))
 
 
+@pytest.mark.parametrize("member, pattern", [("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s")])
+def test_every_character_is_of_the_class_that_the_library_gives_it(member, pattern):
+    characters = [chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point < 0xE000]
+    matched_bytes = library({bytes([value]): value for value in range(256)}, pattern)("".join(characters))
+    pieces = unicode_splitter().split(TextBlock.of([(member + character).encode() for character in characters]))
+    joining = (character for character, count in zip(characters, pieces.counts) if count == 1)
+    assert set(joining) == set(bytes(matched_bytes).decode())
+
+
 def test_pieces_are_the_matches_of_the_split_pattern():
     chance = random.Random(18)
     texts = ["".join(chance.choices("'''   \n\xa0\x1cstrevmldSé1².😀", k=chance.randrange(25))) for _ in range(20_000)]

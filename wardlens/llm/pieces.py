@@ -4,9 +4,10 @@ import sys
 from dataclasses import dataclass
 
 import numpy as np
-import regex
+import pyarrow as pa
+import pyarrow.compute as pc
 
-from wardlens.llm.arrays import changes
+from wardlens.llm.arrays import changes, pack
 from wardlens.llm.texts import END_OF_TEXT, TextBlock, Words
 
 # The public split pattern of the GPT-2 family of vocabularies, and the endings that it takes with an apostrophe.
@@ -15,6 +16,9 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _OTHER, _LETTER, _NUMBER, _SPACE, _END = range(5)
 
+# Control characters that Arrow counts as white space and the pattern does not.
+_INFORMATION_SEPARATORS = slice(0x1C, 0x20)
+
 
 @dataclass(frozen=True)
 class Splitter:
@@ -49,12 +53,19 @@ class Splitter:
 
 
 def unicode_splitter() -> Splitter:
-    """A splitter with the letters, numbers and white space of Unicode."""
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    kinds = np.full(len(everything), _OTHER, np.uint8)
-    for kind, members in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
-        for run in regex.finditer(members, everything):
-            kinds[run.start() : run.end()] = kind
+    """A splitter with the letters, numbers and white space of Arrow's Unicode tables."""
+    characters = _all_characters()
+    kinds = np.full(len(characters), _OTHER, np.uint8)
+    for kind, is_member in ((_LETTER, pc.utf8_is_alpha), (_NUMBER, pc.utf8_is_numeric), (_SPACE, pc.utf8_is_space)):
+        kinds[is_member(characters).to_numpy(zero_copy_only=False)] = kind
+    kinds[_INFORMATION_SEPARATORS] = _OTHER
     kinds[ord(END_OF_TEXT.decode(errors="surrogateescape"))] = _END
     firsts = np.flatnonzero(changes(kinds))
     return Splitter(kinds[firsts], np.diff(firsts, append=len(kinds)))
+
+
+def _all_characters() -> pa.Array:
+    """Every code point as a string of its own, with U+FFFD in place of the surrogates."""
+    text = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "replace")
+    data = np.frombuffer(text.encode(), np.uint8)
+    return pack(data, np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))).cast(pa.string())
