@@ -53,6 +53,19 @@ def test_null_empty_long_and_repeated_rows_and_clashing_columns(spark, model):
     assert model.score(documents(spark, [])).collect() == []
 
 
+def test_a_crowd_of_copies_teaches_no_more_than_one_of_them(spark, corpus):
+    text = made_up_text(random.Random(14), True) + " harmless closing words"
+    known = [(number, int(number % 6 == 0)) for number in range(300)]
+
+    def learned_with(copies):
+        crowd = range(1000, 1000 + copies)
+        table = corpus.union(documents(spark, [(number, text) for number in crowd]))
+        lexicon = fit_toxicity_model(table, labels(spark, known + [(number, 1) for number in crowd])).lexicon
+        return dict(zip(lexicon.terms, lexicon.weights))
+
+    assert learned_with(150) == learned_with(1)
+
+
 def test_a_fit_does_not_depend_on_partitioning(spark, corpus):
     known = labels(spark, [(number, int(number % 6 == 0 or number % 31 == 0)) for number in range(200)])
     first, second = (fit_toxicity_model(corpus.repartition(parts), known).score(corpus) for parts in (1, 5))

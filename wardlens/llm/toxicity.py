@@ -2,6 +2,7 @@
 
 No fixed word list suits every corpus and language, so most of the lexicon is learned from the labels. A training text
 is described with a lexicon learned from the other folds; otherwise the trees would trust words that only it contains.
+For the same reason copies of a text, and most of its near copies, count as one training text.
 """
 
 from collections.abc import Iterable, Iterator
@@ -12,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.arrays import pack, unpack
+from wardlens.llm.arrays import bounds_of, pack, unpack
 from wardlens.llm.boosted_trees import CalibratedTrees, fit_calibrated_trees
 from wardlens.llm.joins import broadcast_if_small
 from wardlens.llm.sampling import lottery_limit
+from wardlens.llm.shingles import shingle_sets
 from wardlens.llm.texts import TextBlock, per_text, text_blocks
 from wardlens.llm.toxicity_features import Lexicon, Wording
 from wardlens.staging import materialize, temporary_stages
@@ -29,6 +31,7 @@ LEAST_EVIDENCE = 14.0
 LEAST_ODDS_RATIO = 4.0
 
 _TALLY_BLOCK_BYTES = 4 << 20
+_SHINGLE_WORDS = 5
 
 
 @dataclass(frozen=True)
@@ -75,8 +78,9 @@ def fit_toxicity_model(
     """Learn from up to ``max_training_rows`` of the ``labels`` (0 or 1 by id), drawn by a hash of the id.
 
     Null ids, null labels and labels without a document are passed over. An id counts once: it is toxic if any of its
-    labels says so, and stands for the least of its texts. Other columns are ignored. Of more than ``max_lexicon_terms``
-    telling terms, those with the most evidence are kept. If all labels are alike, every text scores that label.
+    labels says so, and stands for the least of its texts. Copies with the same label count once, however many ids they
+    have. Other columns are ignored. Of more than ``max_lexicon_terms`` telling terms, those with the most evidence are
+    kept. If all labels are alike, every text scores that label.
     """
     with temporary_stages():
         sample = _training_sample(documents, labels, max_training_rows, id_col, text_col, label_col)
@@ -101,8 +105,18 @@ def _training_sample(
     toxic = F.max(F.col(label_col).cast("boolean")).cast("long").alias("toxic")
     verdicts = broadcast_if_small(materialize(drawn.groupBy(ticket).agg(toxic)))
     texts = documents.select(ticket, F.col(text_col).cast("string").alias("text"))
-    sample = texts.join(verdicts, "ticket").groupBy("ticket", "toxic").agg(F.min("text").alias("text"))
-    return materialize(sample.withColumn("fold", F.pmod("ticket", F.lit(FOLDS))))
+    labelled = texts.join(verdicts, "ticket").groupBy("ticket", "toxic").agg(F.min("text").alias("text"))
+    families = labelled.withColumn("family", per_text(_smallest_shingles, "long", F.col("text")))
+    sample = families.groupBy("family", "toxic").agg(F.min(F.struct("ticket", "text")).alias("first"))
+    return materialize(sample.select("first.*", "toxic", F.pmod("family", F.lit(FOLDS)).alias("fold")))
+
+
+def _smallest_shingles(block: TextBlock) -> pa.Array:
+    """Each text's smallest shingle hash, or 0. Two texts share it with a probability equal to their similarity."""
+    shingles, sizes = shingle_sets(block, _SHINGLE_WORDS)
+    smallest = np.zeros(len(block), np.int64)
+    smallest[sizes > 0] = np.minimum.reduceat(shingles.view(np.int64), bounds_of(sizes)[:-1][sizes > 0])
+    return pa.array(smallest)
 
 
 def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
