@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests.llm.made_up import with_clashes
 from tests.support import in_order, rows_of
 from wardlens.llm.warc import UNKNOWN_DATE, Archive, records_of_files, records_of_pages
+from wardlens.llm.warc_files import write_files
 from wardlens.llm.warc_records import header_fields, response_record, split_record
 
 TRICKY = "é\r\n\r\nWARC/1.1\r\nContent-Length: 1\r\n\r\n"
@@ -72,6 +73,23 @@ def test_files_are_read_and_faulty_records_kept_whole(spark, tmp_path):
     assert rows_of(archive.deduplicated(), "record_type") == [("resource",), ("response",), ("revisit",)]
 
 
+def test_written_files_give_the_records_back_in_sequence_and_by_their_index(spark, tmp_path):
+    records = Archive.create(records_of_pages(pages(spark, PAGES)), f"{tmp_path}/archive").deduplicated()
+    odd = records.unionByName(spark.sql("SELECT 77L AS record_id"), allowMissingColumns=True).coalesce(2)
+    folder = tmp_path / "files"
+    clashing = odd.withColumns(dict.fromkeys(["file_name", "file_bytes", "entries", "offset"], F.lit("mine")))
+    index = write_files(clashing, str(folder), file_bytes=600).collect()
+
+    def fetch(entry):
+        return gzip.decompress((folder / entry.file_name).read_bytes()[entry.offset : entry.offset + entry.length])
+
+    assert in_order((entry.record_id, fetch(entry)) for entry in index) == rows_of(records, "record_id", "record")
+    assert rows_of(records_of_files(spark, str(folder)), "record") == rows_of(records, "record")
+    assert 2 < len(list(folder.iterdir())) < len(PAGES)
+    with pytest.raises(FileExistsError):
+        write_files(records, str(folder))
+
+
 def test_a_swapped_payload_is_noticed(spark, tmp_path):
     Archive.create(records_of_pages(pages(spark, [(1, "u", "aaa"), (2, "u", "bbb")])), f"{tmp_path}/good")
     payloads = spark.read.parquet(f"{tmp_path}/good/payloads")
@@ -84,3 +102,4 @@ def test_a_swapped_payload_is_noticed(spark, tmp_path):
 def test_an_empty_table(spark, tmp_path):
     archive = Archive.create(records_of_pages(pages(spark, [])), str(tmp_path))
     assert archive.records().collect() == archive.deduplicated().collect() == []
+    assert write_files(archive.records(), f"{tmp_path}/files").collect() == []
