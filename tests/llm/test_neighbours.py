@@ -32,6 +32,12 @@ def test_recall_over_several_shards_and_blocks_with_uneven_norms(spark):
     assert (found["score"] >= np.sort(scores)[found["query_id"], -10] - 1e-9).mean() >= 0.95
 
 
+def test_the_size_of_blocks_does_not_change_what_is_found(spark):
+    table = embeddings(spark, enumerate(np.random.default_rng(11).normal(size=(1100, 8)).tolist()))
+    whole, cut = (nearest_neighbours(table, table, k=3, shard_vectors=100, block_queries=size) for size in (1100, 400))
+    assert rows_of(whole) == rows_of(cut)
+
+
 def test_on_clustered_vectors_few_are_verified():
     chance = np.random.default_rng(10)
     vectors = np.repeat(chance.normal(size=(50, 64)), 100, axis=0) + chance.normal(0, 0.2, (5000, 64))

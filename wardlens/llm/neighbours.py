@@ -1,5 +1,6 @@
 """Approximate nearest neighbours by inner product. Every block of queries searches every shard of the vectors."""
 
+from collections.abc import Iterator
 from math import ceil
 
 import numpy as np
@@ -10,6 +11,9 @@ from pyspark.sql import functions as F
 from wardlens.llm.projected_search import ProjectedIndex, chi_square_quantile
 from wardlens.staging import materialize
 
+_QUERIES_AT_ONCE = 512
+_FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
+
 
 def nearest_neighbours(
     vectors: DataFrame,
@@ -18,7 +22,7 @@ def nearest_neighbours(
     projections: int = 12,
     confidence: float = 0.95,
     shard_vectors: int = 32_768,
-    block_queries: int = 512,
+    block_queries: int = 32_768,
     seed: int = 0,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
@@ -28,7 +32,8 @@ def nearest_neighbours(
     Every vector is indexed (see ``projected_search``), and a true neighbour is found with a probability of at least
     ``confidence``. Scores are exact, in double precision, and ties go to the smaller id. A vector with the query's own
     id is no candidate; a query with fewer than ``k`` candidates gets them all. Shards and blocks are drawn by id, so
-    copies of one vector spread evenly.
+    copies of one vector spread evenly. A shard is shuffled and indexed once per block, so blocks are smaller than
+    ``block_queries`` only where cores would otherwise stay idle.
 
     Both tables need an integer ``id_col`` and a ``vector_col``; other columns are ignored. A row takes no part if its
     id is null or its vector is null, empty, zero or has a null or non-finite component. Rows of one id count once, with
@@ -40,14 +45,18 @@ def nearest_neighbours(
 
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
-            return pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()}).empty_table()
-        query_ids, wanted = _as_matrix(block)
-        leaders = ProjectedIndex(*_as_matrix(shard), projections, seed).search(query_ids, wanted, k, stopping_ratio)
-        found = np.nonzero(leaders.found)
-        return pa.table({"query_id": query_ids[found[0]], "vec_id": leaders.ids[found], "score": leaders.scores[found]})
+            return _FOUND.empty_table()
+        index, results = ProjectedIndex(*_as_matrix(shard), projections, seed), []
+        for query_ids, wanted in _in_portions(*_as_matrix(block)):
+            leaders = index.search(query_ids, wanted, k, stopping_ratio)
+            found = np.nonzero(leaders.found)
+            results.append(pa.table([query_ids[found[0]], leaders.ids[found], leaders.scores[found]], schema=_FOUND))
+        return pa.concat_tables(results)
 
     vectors, queries = (materialize(_usable(table, id_col, vector_col)) for table in (vectors, queries))
-    n_shards, n_blocks = ceil(vectors.count() / shard_vectors) or 1, ceil(queries.count() / block_queries) or 1
+    n_shards, n_queries = ceil(vectors.count() / shard_vectors) or 1, queries.count()
+    cores_per_shard = vectors.sparkSession.sparkContext.defaultParallelism / n_shards
+    n_blocks = ceil(max(n_queries / block_queries, min(n_queries / _QUERIES_AT_ONCE, cores_per_shard))) or 1
     shards = vectors.withColumn("shard", _dealt(n_shards)).withColumn("block", _each(n_blocks))
     blocks = queries.withColumn("shard", _each(n_shards)).withColumn("block", _dealt(n_blocks))
     # A stated number of partitions keeps these small but costly groups from being coalesced into a few tasks.
@@ -77,3 +86,8 @@ def _each(parts: int) -> Column:
 def _as_matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     table = table.sort_by("id")
     return table["id"].to_numpy(), table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
+
+
+def _in_portions(ids: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for first in range(0, len(ids), _QUERIES_AT_ONCE):
+        yield ids[first : first + _QUERIES_AT_ONCE], vectors[first : first + _QUERIES_AT_ONCE]
