@@ -10,7 +10,8 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     """One of these tables, with any further columns it has.
 
     ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
-    text), ``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding).
+    text), ``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding, label) and ``conversations`` (conv_id,
+    turn, role, text).
     """
     return spark.read.parquet(table_path(data_dir, name))
 
