@@ -8,6 +8,7 @@ from wardlens.llm.decontamination import measure_contamination
 from wardlens.llm.jaccard_join import JaccardJoin
 from wardlens.llm.line_dedup import drop_repeated_lines
 from wardlens.llm.neighbours import nearest_neighbours
+from wardlens.llm.packing import cut_pieces, pack_pieces
 from wardlens.llm.quality import fit_quality_model
 from wardlens.llm.secret_scan import GENERIC_RULES, find_secrets
 from wardlens.llm.tables import is_held_out, read_corpus_table, training_labels
@@ -111,5 +112,11 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return JaccardJoin(shingle_words=4, threshold=0.85).components(read_corpus_table(spark, data_dir, "documents"))
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a tokenized document: a checksum of its ids, and its place in a sequence of at most 4,096 tokens."""
+    pieces = cut_pieces(read_corpus_table(spark, data_dir, "documents"), end_id=1)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
 def _score_and_prediction(name: str) -> list[Column]:
     return [F.col(name).alias("score"), (F.col(name) >= 0.5).cast("int").alias("predicted")]
