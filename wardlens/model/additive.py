@@ -13,11 +13,10 @@ from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml import Model
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from wardlens.functions.numeric import constant_array
@@ -151,15 +150,7 @@ def name_among(terms: Iterable[Term], number: str | Column) -> Column:
     return F.get(constant_array((term.name for term in terms), "string"), number).alias("term")
 
 
-def table_of(spark: SparkSession, cells: Iterable[Cell]) -> DataFrame:
-    """``cells`` as a model table."""
-    schema = StructType.fromDDL(CELL_SCHEMA)
-    flat = ((cell.cell_id, cell.term, *cell.first, *cell.second, cell.score) for cell in cells)
-    rows = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in flat], to_arrow_schema(schema))
-    return spark.createDataFrame(rows, schema).coalesce(1)
-
-
-class AdditiveModel(Model):
+class AdditiveModel(Model, MLReadable, MLWritable):
     """A transformer that adds a ``prediction``: the sum of the scores of all cells whose conditions a row meets.
 
     It is made from a ``table`` in the form of ``CELL_SCHEMA``. Its features are numeric, but for the ``text_features``.
@@ -168,6 +159,7 @@ class AdditiveModel(Model):
     def __init__(self, table: DataFrame, text_features: set[str]):
         super().__init__()
         self.table = table.select(*StructType.fromDDL(CELL_SCHEMA).names)
+        self.text_features = text_features
         stored, joinable = _divide(self.table, text_features)
         stored.sort(key=lambda row: (row.cell_id is None, row.cell_id or 0, row.term))
         cells = [Cell(*row[:2], Condition(*row[2:7]), Condition(*row[7:12]), row.score) for row in stored]
@@ -210,11 +202,38 @@ class AdditiveModel(Model):
         pending = (axis for name, axis in self.axes.items() if name in present and slot_name(name) not in present)
         return with_slots(rows, pending)
 
+    def write(self) -> MLWriter:
+        return _ModelWriter(self)
+
+    @classmethod
+    def read(cls) -> MLReader:
+        return _ModelReader()
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         self.require_features(dataset.columns)
         return self.with_slots(dataset).select(*dataset.columns, total_of(self.terms).alias("prediction"))
 
 
+class _ModelWriter(MLWriter):
+    """Saves the usual metadata of a stage, and the table as Parquet in ``cells``, where SQL can read it too."""
+
+    def __init__(self, model: AdditiveModel):
+        super().__init__()
+        self._model = model
+
+    def saveImpl(self, path: str) -> None:
+        described = {"textFeatures": sorted(self._model.text_features)}
+        DefaultParamsWriter.saveMetadata(self._model, path, self.sparkSession, described)
+        self._model.table.write.parquet(f"{path}/cells")
+
+
+class _ModelReader(MLReader):
+    def load(self, path: str) -> AdditiveModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        table = self.sparkSession.read.schema(CELL_SCHEMA).parquet(f"{path}/cells")
+        return AdditiveModel(table, set(metadata["textFeatures"]))._resetUid(metadata["uid"])
+
+
 def _divide(table: DataFrame, text_features: set[str]) -> tuple[list[Row], DataFrame | None]:
     """The cells that go into the plan, and the ``keyed`` ones that are to be joined, if there are any."""
     stored = table.take(_SMALL_TABLE + 1)

@@ -83,9 +83,10 @@ def quantile_edges(
     """
     result_columns = [*keys, "edge_no", "value_count", "edge_value"]
     values, keys = _weighted_values(rows, keys, value, weight)
-    tally = materialize(values.dropna(subset="value").groupBy(*keys, "value").agg(F.sum("weight").alias("weight")))
+    tally = values.dropna(subset="value").groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
+    tally, size = materialize_measuring(tally, rows=F.count("*"))
     for resolution in _EDGE_RESOLUTIONS:
-        if tally.groupBy(*keys).count().where(F.col("count") > group_limit).isEmpty():
+        if size["rows"] <= group_limit or tally.groupBy(*keys).count().where(F.col("count") > group_limit).isEmpty():
             break
         tally = materialize(_merged_between_edges(tally, keys, resolution, parts))
 
