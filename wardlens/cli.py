@@ -11,10 +11,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.columns import STATION
-from wardlens.jobs import appraisal, publishing, revisions, warehouse
+from wardlens.jobs import appraisal, publishing, revisions, tuning, warehouse
 from wardlens.jobs.warehouse import SUBJECTS, Deliveries
+from wardlens.model.validation import BIN_LIMITS, SMOOTHINGS
 from wardlens.operators.lookups import require_unique
 from wardlens.plans import stations
+from wardlens.plans.features import Market
 from wardlens.queries import features, forecasts, loading, modelling, prices, profiles, reports, streams, trends
 from wardlens.session import get_session
 from wardlens.sources.dataset import read_event_history, read_hand_kept, read_input
@@ -103,10 +105,13 @@ def publish_study(options: Namespace) -> None:
 
 def appraise(options: Namespace) -> None:
     """Value, explain and forecast every sale of the silver tables with a saved model, and rank the wards."""
-    source = _warehouse(options)
-    calendar = _calendars(source.spark, options)
-    market = publishing.stored_market(source, calendar, lambda: _geocoded_stations(source.spark, options))
-    appraisal.appraise(market, options.model, options.output)
+    appraisal.appraise(_market(options), options.model, options.output)
+
+
+def tune_model(options: Namespace) -> None:
+    """Choose the price model's bins and smoothing on later years of the silver tables, and save it as a pipeline."""
+    report = tuning.publish_validated_model(_market(options), options.output, options.max_bins, options.smoothing)
+    report.orderBy("setting_no", "fold").show(report.count())
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -169,6 +174,9 @@ def _parser() -> argparse.ArgumentParser:
     arguments.add_argument("--training-years", type=int, nargs=2, default=TRAINING_YEARS, metavar=("FIRST", "LAST"))
     arguments = add(appraise, zones, study)
     arguments.add_argument("--model", required=True, help="a saved model, such as the study's folder price_model")
+    arguments = add(tune_model, zones, study)
+    arguments.add_argument("--max-bins", type=int, nargs="+", default=BIN_LIMITS)
+    arguments.add_argument("--smoothing", type=float, nargs="+", default=SMOOTHINGS)
     return parser
 
 
@@ -178,6 +186,12 @@ def _warehouse(options: Namespace) -> Warehouse:
     return zones
 
 
+def _market(options: Namespace) -> Market:
+    source = _warehouse(options)
+    calendar = _calendars(source.spark, options)
+    return publishing.stored_market(source, calendar, lambda: _geocoded_stations(source.spark, options))
+
+
 def _calendars(spark: SparkSession, options: Namespace) -> DataFrame:
     return reduce(DataFrame.unionByName, (_calendar(spark, source) for source in options.calendar))
 

@@ -30,6 +30,9 @@ class ClusterPath:
     def make_folder(self) -> None:
         self._filesystem.mkdirs(self._path)
 
+    def make_empty_file(self) -> None:
+        self._filesystem.createNewFile(self._path)
+
     def child_names(self) -> list[str]:
         """Names of the entries of this folder; none if the folder is absent."""
         if not self.exists():

@@ -2,10 +2,12 @@
 
 from dataclasses import replace
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.columns import PRICE, SALE_COLUMNS, WARD
+from wardlens.filesystem import ClusterPath
 from wardlens.model import explain
 from wardlens.model.additive import AdditiveModel
 from wardlens.operators.lookups import attach
@@ -17,8 +19,10 @@ from wardlens.staging import concurrently, materialize, temporary_stages
 
 
 def saved_model(spark: SparkSession, location: str) -> AdditiveModel:
-    """The price model in a Parquet table of cells, or the newest one in a folder of saved versions."""
+    """The price model in a Parquet table of cells or a saved pipeline, or the newest one in a folder of saved versions."""
     newest = VersionedFolder(spark, location).current_location() or location
+    if (ClusterPath(spark, newest) / "stages").exists():
+        return PipelineModel.load(newest).stages[-1]
     return valuation.load_model(spark.read.parquet(newest))
 
 

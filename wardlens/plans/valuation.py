@@ -3,13 +3,15 @@
 from collections.abc import Sequence
 from dataclasses import replace
 
+from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import FEATURE_COLUMNS, PRICE, SALE_TEXT_COLUMNS, SHARED_FEATURES, STATION, UNIT_PRICE, WARD, YEAR
-from wardlens.model import evaluation, explain
+from wardlens.model import bootstrap, evaluation, explain
 from wardlens.model.additive import AdditiveModel, total_of
 from wardlens.model.axes import text_columns
+from wardlens.model.selection import FeatureSelector
 from wardlens.model.training import AdditiveRegressor
 from wardlens.operators.lookups import attach
 from wardlens.operators.ranking import position
@@ -33,6 +35,9 @@ MODEL_FEATURES = tuple(name for name in FEATURE_COLUMNS if name not in NOT_FEATU
 NUMERIC_FEATURES = tuple(name for name in MODEL_FEATURES if name not in SALE_TEXT_COLUMNS)
 WARD_YEAR_FEATURES = (WARD, *SHARED_FEATURES)
 
+# Terms are centred to within this many yen, so a band must keep further than that from 0 to show an effect.
+LEAST_EFFECT = 1
+
 
 def select_features(rows: DataFrame, *kept: str) -> DataFrame:
     """The ``kept`` columns and the model's features. Training, test and scenario rows all pass through here."""
@@ -62,19 +67,26 @@ def price_regressor() -> AdditiveRegressor:
     return AdditiveRegressor(inputCols=list(MODEL_FEATURES), labelCol=PRICE, sharedCols=WARD_YEAR_FEATURES)
 
 
+def price_pipeline(regressor: AdditiveRegressor | None = None) -> Pipeline:
+    """Feature selection and then the price model. Once fitted, it scores feature and scenario tables as they are."""
+    regressor = regressor or price_regressor()
+    selector = FeatureSelector(droppedCols=NOT_FEATURES, keptCols=["id", PRICE])
+    return Pipeline(stages=[selector, regressor.copy({regressor.inputCols: []})])
+
+
 def training_rows(sales: DataFrame, years: Years = TRAINING_YEARS) -> DataFrame:
     """The priced sales of ``years``."""
     return sales.where(F.isnotnull(PRICE) & F.col(YEAR).between(*years))
 
 
-def training_table(market: Market, years: Years = TRAINING_YEARS) -> DataFrame:
-    """The target and features of the market's ``training_rows``, ready for the passes of a fit.
+def training_table(market: Market, years: Years = TRAINING_YEARS, kept: Sequence[str] = ()) -> DataFrame:
+    """The ``kept`` columns, target and features of the market's ``training_rows``, ready for the passes of a fit.
 
     The sales are cleaned once and stored with their own features only; those of the ward and year are looked up.
     """
     own = [name for name in MODEL_FEATURES if name not in WARD_YEAR_FEATURES]
-    sales = materialize(training_rows(market.features(), years).select(PRICE, WARD, YEAR, *own))
-    return select_features(attach(sales, market.ward_years.select(*WARD_YEAR_FEATURES), [WARD, YEAR]), PRICE)
+    sales = materialize(training_rows(market.features(), years).select(*kept, PRICE, WARD, YEAR, *own))
+    return select_features(attach(sales, market.ward_years.select(*WARD_YEAR_FEATURES), [WARD, YEAR]), *kept, PRICE)
 
 
 def load_model(table: DataFrame) -> AdditiveModel:
@@ -105,6 +117,13 @@ def explain_holdout(market: Market, fold: Fold) -> DataFrame:
     return explain.contributions(model, tested, "id", PRICE, "prediction")
 
 
+def error_bands(market: Market, years: Years = TRAINING_YEARS, resamples: int = bootstrap.RESAMPLES) -> DataFrame:
+    """The price model's cells with their ``sale_count``, a 95% band, and whether that is ``clear_of_zero``."""
+    bands = bootstrap.error_bands(price_regressor(), training_table(market, years, ["id"]), "id", resamples)
+    clear = (F.col("lower_bound") > LEAST_EFFECT) | (F.col("upper_bound") < -LEAST_EFFECT)
+    return bands.withColumnRenamed("row_count", "sale_count").withColumn("clear_of_zero", clear)
+
+
 def feature_importance(model: AdditiveModel, rows: DataFrame) -> DataFrame:
     """The terms of single features, ranked by how much they move the predictions for ``rows``."""
     singles = explain.term_importance(model, rows).where(F.col("term").isin(*MODEL_FEATURES))

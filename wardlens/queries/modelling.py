@@ -3,14 +3,19 @@
 That is the folder's ``price_model_terms``, unless ``model_path`` names a saved model.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.columns import PRICE, YEAR
 from wardlens.jobs.appraisal import appraise
 from wardlens.jobs.publishing import MODEL_FOLDER, publish_model
+from wardlens.jobs.tuning import publish_validated_model
 from wardlens.model import binning, evaluation, explain
 from wardlens.model.additive import INTERCEPT
+from wardlens.model.bootstrap import RESAMPLES
+from wardlens.model.validation import BIN_LIMITS, SMOOTHINGS
 from wardlens.plans import scenario, valuation
 from wardlens.queries import inputs
 from wardlens.staging import scratch_space
@@ -41,6 +46,21 @@ def additive_model_fit(spark: SparkSession, data_dir: str, years: Years = TRAINI
     return publish_model(_training_table(spark, data_dir, years), scratch_space(spark, "output"))
 
 
+def validated_model_fit(
+    spark: SparkSession, data_dir: str, bin_limits: Sequence[int] = BIN_LIMITS, smoothings: Sequence[float] = SMOOTHINGS
+) -> DataFrame:
+    """The error on later years of each setting of bins and smoothing. The best is refitted and saved as a pipeline."""
+    output = scratch_space(spark, "output")
+    return publish_validated_model(inputs.market(spark, data_dir), output, bin_limits, smoothings)
+
+
+def term_error_bands(
+    spark: SparkSession, data_dir: str, years: Years = TRAINING_YEARS, resamples: int = RESAMPLES
+) -> DataFrame:
+    """The price model's cells with a bootstrap band around each score, to tell an effect from noise."""
+    return valuation.error_bands(inputs.market(spark, data_dir), years, resamples)
+
+
 def pair_interaction_ranking(spark: SparkSession, data_dir: str, years: Years = TRAINING_YEARS) -> DataFrame:
     """All pairs of features by how much they explain beyond single features; the best become pair terms."""
     return valuation.price_regressor().rank_pairs(_training_table(spark, data_dir, years))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from wardlens.filesystem import ClusterPath
 
 _PREFIX = "version-"
+_COMPLETE = "_SUCCESS"
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ class VersionedFolder:
     def current_location(self) -> str | None:
         """The newest subfolder whose write has finished, if any has."""
         newest_first = map(self._location, sorted(self._numbers(), reverse=True))
-        return next((version.location for version in newest_first if (version / "_SUCCESS").exists()), None)
+        return next((version.location for version in newest_first if (version / _COMPLETE).exists()), None)
 
     def save(self, writer: DataFrameWriter) -> str:
         """Run ``writer`` into a new version and return where that lies."""
@@ -35,6 +36,10 @@ class VersionedFolder:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(location)
         return location
 
+    def mark_complete(self, location: str) -> None:
+        """Let readers see a version that was written to ``next_location`` by other means than ``save``."""
+        (ClusterPath(self.spark, location) / _COMPLETE).make_empty_file()
+
     def replace(self, rows: DataFrame) -> str:
         """Write ``rows`` as Parquet into a new version and return where that lies."""
         return self.save(rows.write.format("parquet"))
