@@ -2,6 +2,7 @@
 
 import contextlib
 import io
+import uuid
 
 import duckdb
 import numpy as np
@@ -97,3 +98,15 @@ def plan_of(table: DataFrame, mode: str = "simple") -> str:
     with contextlib.redirect_stdout(io.StringIO()) as text:
         table.explain(mode)
     return text.getvalue()
+
+
+@contextlib.contextmanager
+def counting_jobs(spark: SparkSession):
+    """Yields a list that, once the block has ended, holds the ids of the Spark jobs that it started."""
+    context, group, jobs = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield jobs
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs += context.statusTracker().getJobIdsForGroup(group)
