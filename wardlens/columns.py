@@ -66,8 +66,10 @@ BASE_COLUMNS = (*SALE_COLUMNS, GUESTS, *RESIDENT_COUNTS, FACILITIES)
 FEATURE_COLUMNS = (*BASE_COLUMNS, UNIT_PRICE, *LAGS, *EVENT_FLAGS, DISTANCE)
 SCENARIO_COLUMNS = tuple(name for name in FEATURE_COLUMNS if name not in (PRICE, UNIT_PRICE))
 
+OUTSIDE_FIGURES = (GUESTS, *RESIDENT_COUNTS)
+
 # What a scenario holds at its last observed value.
-FROZEN_COLUMNS = (GUESTS, *RESIDENT_COUNTS, *LAGS)
+FROZEN_COLUMNS = (*OUTSIDE_FIGURES, *LAGS)
 
 # What all sales of a ward have in common in any one year.
 SHARED_FEATURES = (YEAR, FACILITIES, *FROZEN_COLUMNS, *EVENT_FLAGS)

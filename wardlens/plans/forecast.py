@@ -12,7 +12,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.columns import AREA, LAGS, MEDIAN_PRICE, SCENARIO_COLUMNS, SHARED_FEATURES, UNIT_PRICE, WARD, YEAR
+from wardlens.columns import (
+    AREA,
+    LAGS,
+    MEDIAN_PRICE,
+    OUTSIDE_FIGURES,
+    SCENARIO_COLUMNS,
+    SHARED_FEATURES,
+    UNIT_PRICE,
+    WARD,
+    YEAR,
+)
 from wardlens.functions.numeric import constant_array
 from wardlens.model.additive import AdditiveModel, contributions_of, name_among, own_slot, total_of
 from wardlens.model.axes import slot_name
@@ -52,18 +62,24 @@ class Forecast:
 class Forecaster:
     """Forecasts a market's properties with a model. The first of ``years`` is the last one observed.
 
-    ``carried`` names the columns of a sale that forecasts should have besides the ward.
+    ``carried`` names the columns of a sale that forecasts should have besides the ward. Guests and residents stay as
+    they were in that year, unless they are to be ``projected`` along their trends.
     """
 
     def __init__(
-        self, market: Market, model: AdditiveModel, carried: Sequence[str] = (), years: Years = FORECAST_YEARS
+        self,
+        market: Market,
+        model: AdditiveModel,
+        carried: Sequence[str] = (),
+        years: Years = FORECAST_YEARS,
+        projected: bool = False,
     ):
         self._market, self._model, self._carried, self._years = market, model, carried, years
         self._terms = model.split(SHARED_FEATURES)
         self._properties, self._wards = concurrently(
             market.sales.sparkSession,
             lambda: materialize(self._scored_properties()),
-            lambda: scenario.ward_baseline(market, years.first),
+            lambda: scenario.ward_baseline(market, years.first, projected_to=years.last if projected else None),
         )
         self._largest_ward = self._wards.agg(F.max("property_count")).first()[0] or 0
 
@@ -158,9 +174,11 @@ class Forecaster:
 
 
 def _shared_features(wards: DataFrame, years: Iterable[int], follow_history: bool) -> DataFrame:
-    """The ward table once per year, with that year's flags and, if they ``follow_history``, its lags."""
+    """The ward table once per year, with that year's flags, any projections and, if they ``follow_history``, lags."""
     lags = {name: F.expr(f"history[{YEAR} - {back}]") for name, back in LAGS.items()} if follow_history else {}
-    return wards.withColumn(YEAR, F.explode(constant_array(years, "bigint"))).withColumns({**event_flags(), **lags})
+    moving = OUTSIDE_FIGURES if "projections" in wards.columns else ()
+    figures = {name: F.expr(f"coalesce(projections[{YEAR}].{name}, {name})") for name in moving}
+    return wards.withColumn(YEAR, F.explode(constant_array(years, "bigint"))).withColumns(event_flags() | lags | figures)
 
 
 def _slots_from(state: str) -> Callable[[str], str]:

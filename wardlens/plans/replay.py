@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from wardlens.columns import MEDIAN_PRICE, WARD, YEAR
 from wardlens.functions.numeric import constant_array
+from wardlens.model.additive import AdditiveModel
 from wardlens.model.evaluation import by_fold
-from wardlens.model.training import NoTrainingRows
 from wardlens.operators.lookups import attach
 from wardlens.plans import valuation
 from wardlens.plans.features import Market
@@ -19,29 +19,36 @@ from wardlens.staging import concurrently, materialize_outcome
 from wardlens.study import FOLDS, Fold, Years
 
 
-def replay_forecasts(market: Market, folds: Sequence[Fold] = FOLDS) -> DataFrame:
+def replay_forecasts(market: Market, folds: Sequence[Fold] = FOLDS, projected: bool = False) -> DataFrame:
     """Per ``fold``, ward and test year: the ``forecast_median`` unit price, the observed one, and their difference.
 
     A fold's model learns from its training years only, and forecasts the ``property_count`` sales of those years as if
-    the last of them were the present. The forecast is null if the fold has no price to learn from.
+    the last of them were the present. The forecast is null if the fold has no price to learn from. Outside figures
+    are frozen there, or ``projected`` from there on.
     """
-    replays = (partial(materialize_outcome, partial(_replay, market, fold)) for fold in folds)
-    forecasts = by_fold(concurrently(market.sales.sparkSession, *replays))
+    spans = [fold.train for fold in folds]
+    all_years = Years(min(span.first for span in spans), max(span.last for span in spans))
+
+    def replay_all() -> DataFrame:
+        models = valuation.price_regressor().fit_spans(valuation.training_table(market, all_years), YEAR, spans)
+        replays = (partial(_replay, market, fold, model, projected) for fold, model in zip(folds, models))
+        return by_fold(concurrently(market.sales.sparkSession, *replays))
+
+    forecasts = materialize_outcome(replay_all)
     observed = market.ward_years.selectExpr(WARD, f"{YEAR} AS forecast_year", f"{MEDIAN_PRICE} AS observed_median")
     compared = attach(forecasts, observed, [WARD, "forecast_year"]).select(*forecasts.columns, "observed_median")
     return compared.withColumn("forecast_error", F.expr("forecast_median - observed_median"))
 
 
-def _replay(market: Market, fold: Fold) -> DataFrame:
+def _replay(market: Market, fold: Fold, model: AdditiveModel | None, projected: bool) -> DataFrame:
     in_training = F.col(YEAR).between(*fold.train)
     test_years = F.explode(constant_array(fold.test.each(), "bigint")).alias("forecast_year")
     wards = market.ward_years.where(in_training).groupBy(WARD).agg(F.sum("sale_count").alias("property_count"))
     rows = wards.select(WARD, test_years, "property_count")
-    try:
-        model = valuation.price_regressor().fit(valuation.training_table(market, fold.train))
-    except NoTrainingRows:
+    if model is None:
         return rows.withColumn("forecast_median", F.lit(None).cast("double"))
     past = replace(market, sales=market.sales.where(in_training))
-    history = Forecaster(past, model, years=Years(fold.train.last, fold.test.last)).median_history()
+    years = Years(fold.train.last, fold.test.last)
+    history = Forecaster(past, model, years=years, projected=projected).median_history()
     medians = history.selectExpr(WARD, "history_year AS forecast_year", f"{MEDIAN_PRICE} AS forecast_median")
     return attach(rows, medians, [WARD, "forecast_year"])

@@ -8,6 +8,7 @@ from wardlens.columns import (
     FACILITIES,
     FROZEN_COLUMNS,
     MEDIAN_PRICE,
+    OUTSIDE_FIGURES,
     PRICE,
     QUARTER,
     SCENARIO_COLUMNS,
@@ -20,6 +21,7 @@ from wardlens.operators.lookups import attach
 from wardlens.plans.events import add_event_flags, event_flags
 from wardlens.plans.features import Market
 from wardlens.plans.prices import with_unit_price
+from wardlens.plans.projection import projected_covariates
 from wardlens.staging import materialize
 from wardlens.study import BASE_YEAR, SCENARIO_YEARS, Years
 
@@ -33,16 +35,21 @@ def frozen_covariates(ward_years: DataFrame, year: int = BASE_YEAR) -> DataFrame
     return snapshot.selectExpr(WARD, *(f"double({name}) AS {name}" for name in FROZEN_COLUMNS))
 
 
-def ward_baseline(market: Market, year: int = BASE_YEAR) -> DataFrame:
+def ward_baseline(market: Market, year: int = BASE_YEAR, projected_to: int | None = None) -> DataFrame:
     """One materialized row per ward with all that a scenario starting from ``year`` needs to know about it.
 
     That is its ``property_count``, its facilities, its ``history`` (a map from year to median unit price), its
-    frozen covariates and the years in which its event flags start.
+    frozen covariates and the years in which its event flags start. If a year is given for them to be
+    ``projected_to``, ``projections`` maps each year up to it to the ward's outside figures.
     """
     observed = F.when(F.col(YEAR) <= year, F.struct(YEAR, MEDIAN_PRICE))
     wards = market.ward_years.groupBy(WARD, FACILITIES).agg(
         F.sum("sale_count").alias("property_count"), F.map_from_entries(F.collect_list(observed)).alias("history")
     )
+    if projected_to is not None:
+        by_year = F.map_from_entries(F.collect_list(F.struct(YEAR, F.struct(*OUTSIDE_FIGURES)))).alias("projections")
+        projected = projected_covariates(market.ward_years, Years(year + 1, projected_to))
+        wards = attach(wards, projected.groupBy(WARD).agg(by_year), [WARD])
     frozen = frozen_covariates(market.ward_years, year)
     return materialize(attach(attach(wards, frozen, [WARD]), market.flag_starts, [WARD]))
 

@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.columns import WARD
+from wardlens.columns import WARD, YEAR
 from wardlens.model import explain
-from wardlens.plans import features, outlook, replay, scenario
+from wardlens.plans import features, intervals, outlook, projection, replay, scenario
 from wardlens.plans.forecast import Forecaster
 from wardlens.plans.segments import SEGMENT_SOURCES
 from wardlens.queries import inputs
+from wardlens.staging import materialize
 from wardlens.study import BASE_YEAR, FORECAST_YEARS
 
 
@@ -17,6 +18,16 @@ def frozen_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
     return scenario.frozen_covariates(features.ward_year_figures(inputs.sales(spark, data_dir), **statistics))
 
 
+def projected_covariates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ward's guests and residents in the forecast years, if they go on along their damped trends."""
+    return projection.projected_covariates(_outside_figures(spark, data_dir)).withColumnRenamed(YEAR, "forecast_year")
+
+
+def covariate_projection_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether projecting each outside figure from three past years would have come nearer than freezing it."""
+    return projection.projection_errors(_outside_figures(spark, data_dir))
+
+
 def scenario_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sold property re-dated to a future quarter, with outside figures frozen."""
     return scenario.scenario_table(inputs.market(spark, data_dir))
@@ -63,9 +74,12 @@ def forecast_match_rate(spark: SparkSession, data_dir: str, model_path: str | No
     return outlook.match_rates({"static": forecaster.static(), "recursive": forecaster.recursive()})
 
 
-def forecast_ward_index(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Wards ranked by their forecast price index in each year."""
-    return outlook.ward_ranking(_forecaster(spark, data_dir, model_path).recursive())
+def forecast_ward_index(
+    spark: SparkSession, data_dir: str, model_path: str | None = None, projected: bool = False
+) -> DataFrame:
+    """Wards ranked by their forecast price index in each year, with outside figures frozen or ``projected``."""
+    forecaster = Forecaster(*inputs.market_and_model(spark, data_dir, model_path), projected=projected)
+    return outlook.ward_ranking(forecaster.recursive())
 
 
 def explain_forecast(
@@ -92,9 +106,14 @@ def forecast_change_explained(
     return _forecaster(spark, data_dir, model_path, "id").changes(before, after, recursive)
 
 
-def forecast_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_replay(spark: SparkSession, data_dir: str, projected: bool = False) -> DataFrame:
     """The forecast as it would have been made at the end of three past years, beside the medians observed since."""
-    return replay.replay_forecasts(inputs.market(spark, data_dir))
+    return replay.replay_forecasts(inputs.market(spark, data_dir), projected=projected)
+
+
+def forecast_intervals(spark: SparkSession, data_dir: str, level: float = intervals.LEVEL) -> DataFrame:
+    """Each ward's forecast unit price with a range set by past misses, and how often such ranges held since."""
+    return intervals.forecast_intervals(inputs.market(spark, data_dir), level)
 
 
 def forecast_segment_screening(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -104,3 +123,9 @@ def forecast_segment_screening(spark: SparkSession, data_dir: str, model_path: s
 
 def _forecaster(spark: SparkSession, data_dir: str, model_path: str | None, *carried: str) -> Forecaster:
     return Forecaster(*inputs.market_and_model(spark, data_dir, model_path), carried)
+
+
+def _outside_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    statistics = {"guests": inputs.guests(spark, data_dir), "residents": inputs.residents(spark, data_dir)}
+    ward_years = inputs.sales(spark, data_dir).select(WARD, YEAR).distinct()
+    return materialize(features.add_statistics(ward_years, **statistics))
