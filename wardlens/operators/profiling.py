@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.numeric import constant_array
-from wardlens.operators.lookups import attach
-from wardlens.staging import materialize
+from wardlens.operators.lookups import GrowingLookup, attach
+from wardlens.operators.running import mid_ranks
+from wardlens.staging import concurrently, materialize
 
 # 2**14 registers give a distinct count a standard error of about 0.8 percent.
 _SKETCH_BITS = 14
@@ -105,5 +106,25 @@ def correlation_by(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> Data
     return pairs.groupBy(*keys).agg(F.count("x").alias("pair_count"), F.when(varies, pearson).alias("correlation"))
 
 
+def rank_correlation_by(rows: DataFrame, keys: Sequence[str], x: str, y: str) -> DataFrame:
+    """Like ``correlation_by``, but Spearman's: that of the values' ranks among the group's complete pairs.
+
+    Tied values share their mean rank. A few absurd values hardly move it, and any steady relation counts in full.
+    """
+    complete = F.isnotnull(x) & F.isnotnull(y)
+    both = (F.when(complete, F.col(name)).alias(axis) for name, axis in ((x, "_x"), (y, "_y")))
+    ranked = pairs = materialize(rows.select(*keys, *both, F.monotonically_increasing_id().alias("_row")))
+
+    def ranks_of(axis: str) -> GrowingLookup:
+        key = F.struct(*keys, axis).alias("_key")
+        return GrowingLookup.prepare(mid_ranks(pairs, keys, axis).select(key, "mid_rank"), "_key", pairs.select(key))
+
+    lookups = concurrently(rows.sparkSession, lambda: ranks_of("_x"), lambda: ranks_of("_y"))
+    for axis, ranks in zip(("_x", "_y"), lookups):
+        keyed = ranked.withColumn("_key", F.struct(*keys, axis)).drop(axis)
+        ranked = ranks.attach_to(keyed, "_row").withColumnRenamed("mid_rank", axis)
+    return correlation_by(ranked, keys, "_x", "_y")
+
+
 def _column_name(rows: DataFrame) -> Column:
     return constant_array(rows.columns, "string")[F.col("column_no")].alias("column_name")

@@ -9,7 +9,7 @@ from wardlens.columns import DISTANCE, MEDIAN_PRICE, PERIOD, SERIES, STATION, UN
 from wardlens.operators import series
 from wardlens.operators.decomposition import decompose
 from wardlens.operators.lookups import attach
-from wardlens.operators.profiling import correlation_by
+from wardlens.operators.profiling import correlation_by, rank_correlation_by
 from wardlens.plans.features import distance_lookup
 from wardlens.plans.prices import dated, filled_panel, quarterly_medians
 from wardlens.staging import materialize
@@ -95,10 +95,10 @@ def station_growth_vs_city(priced: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def distance_price_correlation(priced: DataFrame, stations: DataFrame) -> DataFrame:
-    """How strongly unit prices go with the distance from the venue, quarter by quarter."""
+def distance_price_correlation(priced: DataFrame, stations: DataFrame, by_rank: bool = False) -> DataFrame:
+    """How strongly unit prices go with the distance from the venue, quarter by quarter, by value or ``by_rank``."""
     located = distance_lookup(stations, priced).attach_to(dated(priced))
-    return correlation_by(located, [PERIOD], DISTANCE, UNIT_PRICE)
+    return (rank_correlation_by if by_rank else correlation_by)(located, [PERIOD], DISTANCE, UNIT_PRICE)
 
 
 def _medians_with_city(priced: DataFrame, place: Column) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wardlens.columns import PERIOD, SERIES
 from wardlens.jobs.publishing import study_events
 from wardlens.operators import series
-from wardlens.plans import trends
+from wardlens.plans import counterfactual, level_shifts, trends
 from wardlens.plans.event_study import WINDOW_YEARS
 from wardlens.queries import inputs
 from wardlens.sources.dataset import read_table
@@ -65,7 +65,32 @@ def distance_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.distance_price_correlation(inputs.priced_sales(spark, data_dir), stations)
 
 
+def distance_price_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spearman's correlation of unit price and venue distance in each quarter, which misplaced stations cannot swamp."""
+    stations = inputs.geocoded_stations(spark, data_dir)
+    return trends.distance_price_correlation(inputs.priced_sales(spark, data_dir), stations, by_rank=True)
+
+
 def event_price_study(spark: SparkSession, data_dir: str, window_years: int = WINDOW_YEARS) -> DataFrame:
     """Each ward's price change around every phase of every event in the calendar, set against the city's."""
     calendar = read_table(spark, data_dir, "event_calendar")
     return study_events(inputs.sales(spark, data_dir), calendar, scratch_space(spark, "output"), window_years)
+
+
+def event_counterfactual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each event ward's prices beside a matching blend of untouched wards, with the gap ranked against theirs."""
+    return counterfactual.event_counterfactuals(*_sales_and_calendar(spark, data_dir))
+
+
+def counterfactual_donors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The untouched wards that stand in for each event ward, with their weights."""
+    return counterfactual.event_donors(*_sales_and_calendar(spark, data_dir))
+
+
+def price_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each ward's and station's prices moved lastingly against the city's, and whether an event was announced."""
+    return level_shifts.level_shifts(*_sales_and_calendar(spark, data_dir))
+
+
+def _sales_and_calendar(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return inputs.priced_sales(spark, data_dir), read_table(spark, data_dir, "event_calendar")
