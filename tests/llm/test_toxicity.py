@@ -7,10 +7,11 @@ import pytest
 
 from tests.llm.made_up import documents, prose, with_clashes
 from tests.support import plan_of, rows_of
+from wardlens.llm import toxicity
 from wardlens.llm.boosted_trees import fit_trees, isotonic_curve
 from wardlens.llm.texts import TextBlock
 from wardlens.llm.toxicity import fit_toxicity_model
-from wardlens.llm.toxicity_features import Lexicon, Wording
+from wardlens.llm.toxicity_features import PASSAGE_WORDS, Lexicon, Wording
 
 
 def labels(spark, rows):
@@ -66,6 +67,49 @@ def test_a_crowd_of_copies_teaches_no_more_than_one_of_them(spark, corpus):
     assert learned_with(150) == learned_with(1)
 
 
+def test_different_texts_with_one_footer_are_all_learned_from(spark, monkeypatch):
+    chance, sizes = random.Random(15), []
+    footer = prose(chance, 60)
+    texts = [f"{prose(chance, 50)} {footer}" for _ in range(1000)]
+    texts += [texts[3]] * 20 + [f"{prose(random.Random(16), 400)} {ending}" for ending in ("one", "two", "three")]
+    monkeypatch.setattr(toxicity, "fit_calibrated_trees", lambda rows, *_: sizes.append(len(rows)))
+    fit_toxicity_model(documents(spark, enumerate(texts)), labels(spark, ((number, 0) for number in range(len(texts)))))
+    assert sizes == [1001]
+
+
+def test_clean_words_do_not_hide_a_toxic_passage(spark, model):
+    chance = random.Random(17)
+    texts = [f"{prose(chance, 2000)} {made_up_text(chance, number % 2)} {prose(chance, 3000)}" for number in range(100)]
+    flagged = rows_of(model.score(documents(spark, enumerate(texts))).where("toxicity >= 0.5"), "doc_id")
+    assert len(flagged) >= 45 and all(number % 2 for (number,) in flagged)
+
+
+def test_a_score_on_the_threshold_is_toxic(spark, model):
+    table = documents(spark, [(1, "Some words.")])
+    assert model.drop_toxic(table, threshold=model.score(table).first().toxicity).isEmpty()
+
+
+def test_densities_are_those_of_sliding_a_window_over_each_text():
+    chance = random.Random(18)
+    texts = [chance.choices(["idiot", "fine"], [1, 30], k=chance.randrange(1, 900)) for _ in range(60)]
+    block = TextBlock.of([" ".join(words).encode() for words in texts])
+    found = Wording(block).features(Lexicon(np.array([], np.uint64), np.array([])))[:, 0]
+    peaks = [max(words[at : at + PASSAGE_WORDS].count("idiot") for at in range(len(words))) for words in texts]
+    assert list(found) == [peak / min(len(words), PASSAGE_WORDS) for peak, words in zip(peaks, texts)]
+
+
+def test_scores_are_those_of_walking_each_tree(corpus, model):
+    trees, curve = model.classifier.trees, (model.classifier.knots, model.classifier.probabilities)
+    for _, text, score in model.score(corpus.where("doc_id >= 870")).collect():
+        (features,), margin = Wording(TextBlock.of([text.encode()])).features(model.lexicon), trees.base
+        for tested, limits, leaves in zip(trees.features, trees.thresholds, trees.leaves):
+            node = 0
+            while node < len(tested):
+                node = 2 * node + (2 if features[tested[node]] > limits[node] else 1)
+            margin += leaves[node - len(tested)]
+        assert score == pytest.approx(np.interp(margin, *curve))
+
+
 def test_a_fit_does_not_depend_on_partitioning(spark, corpus):
     known = labels(spark, [(number, int(number % 6 == 0 or number % 31 == 0)) for number in range(200)])
     first, second = (fit_toxicity_model(corpus.repartition(parts), known).score(corpus) for parts in (1, 5))

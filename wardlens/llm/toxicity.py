@@ -2,7 +2,7 @@
 
 No fixed word list suits every corpus and language, so most of the lexicon is learned from the labels. A training text
 is described with a lexicon learned from the other folds; otherwise the trees would trust words that only it contains.
-For the same reason copies of a text, and most of its near copies, count as one training text.
+For the same reason copies and verified near copies count as one training text, and similar texts share a fold.
 """
 
 from collections.abc import Iterable, Iterator
@@ -32,6 +32,7 @@ LEAST_ODDS_RATIO = 4.0
 
 _TALLY_BLOCK_BYTES = 4 << 20
 _SHINGLE_WORDS = 5
+_NEAR_COPY_SIMILARITY = 0.8
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,6 @@ def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
     max_training_rows: int = 20_000,
-    max_lexicon_terms: int = 50_000,
     n_trees: int = 40,
     depth: int = 3,
     learning_rate: float = 0.2,
@@ -79,12 +79,12 @@ def fit_toxicity_model(
 
     Null ids, null labels and labels without a document are passed over. An id counts once: it is toxic if any of its
     labels says so, and stands for the least of its texts. Copies with the same label count once, however many ids they
-    have. Other columns are ignored. Of more than ``max_lexicon_terms`` telling terms, those with the most evidence are
-    kept. If all labels are alike, every text scores that label.
+    have; every other drawn text is learned from, and every telling term is listed. Other columns are ignored. If all
+    labels are alike, every text scores that label.
     """
     with temporary_stages():
         sample = _training_sample(documents, labels, max_training_rows, id_col, text_col, label_col)
-        lexicon, *lexicons_without = _learn_lexicons(sample, max_lexicon_terms)
+        lexicon, *lexicons_without = _learn_lexicons(sample)
         described = sample.mapInArrow(
             lambda batches: _describe(batches, lexicons_without), "ticket long, fold long, toxic long, features binary"
         )
@@ -107,8 +107,30 @@ def _training_sample(
     texts = documents.select(ticket, F.col(text_col).cast("string").alias("text"))
     labelled = texts.join(verdicts, "ticket").groupBy("ticket", "toxic").agg(F.min("text").alias("text"))
     families = labelled.withColumn("family", per_text(_smallest_shingles, "long", F.col("text")))
-    sample = families.groupBy("family", "toxic").agg(F.min(F.struct("ticket", "text")).alias("first"))
-    return materialize(sample.select("first.*", "toxic", F.pmod("family", F.lit(FOLDS)).alias("fold")))
+    in_order = families.repartition("family").sortWithinPartitions("family", "toxic", F.xxhash64("text"), "ticket")
+    sample = in_order.mapInArrow(_without_copies, in_order.schema)
+    return materialize(sample.select("ticket", "text", "toxic", F.pmod("family", F.lit(FOLDS)).alias("fold")))
+
+
+def _without_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Leave out each text that proves a near copy of the first, or of the last one kept, of its family and label."""
+    current, kept = None, []
+    for batch in batches:
+        kinds, stays = zip(batch["family"].to_pylist(), batch["toxic"].to_pylist()), []
+        for block in text_blocks(batch["text"]):
+            shingles, sizes = shingle_sets(block, _SHINGLE_WORDS)
+            for own, kind in zip(np.split(shingles, np.cumsum(sizes)[:-1]), kinds):
+                if kind != current:
+                    current, kept = kind, []
+                stays.append(not any(_are_near_copies(own, other) for other in kept))
+                if stays[-1]:
+                    kept[1:] = [own]
+        yield batch.filter(stays)
+
+
+def _are_near_copies(one: np.ndarray, other: np.ndarray) -> bool:
+    shared = len(np.intersect1d(one, other, assume_unique=True))
+    return shared >= _NEAR_COPY_SIMILARITY * (len(one) + len(other) - shared)
 
 
 def _smallest_shingles(block: TextBlock) -> pa.Array:
@@ -119,34 +141,26 @@ def _smallest_shingles(block: TextBlock) -> pa.Array:
     return pa.array(smallest)
 
 
-def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
+def _learn_lexicons(sample: DataFrame) -> list[Lexicon]:
     """The lexicon of the whole sample, then one without each fold."""
     texts = np.zeros((FOLDS, 2))
     for fold, toxic, count in sample.groupBy("fold", "toxic").count().collect():
         texts[fold, toxic] = count
-    weights, evidence = zip(*(_weight_and_evidence(texts, left_out) for left_out in (None, *range(FOLDS))))
+    weights = F.array(*(_weight(texts, left_out) for left_out in (None, *range(FOLDS)))).alias("weights")
     tallies = sample.mapInArrow(_tally_terms, "term long, fold long, toxic long, texts long")
     counts = [
         F.sum(F.when((F.col("fold") == fold) & (F.col("toxic") == toxic), F.col("texts")).otherwise(0)).alias(name)
         for fold in range(FOLDS)
         for toxic, name in enumerate((f"clean_{fold}", f"toxic_{fold}"))
     ]
-    listed = (
-        tallies.groupBy("term")
-        .agg(*counts)
-        .select("term", F.array(*weights).alias("weights"), F.greatest(*evidence).alias("evidence"))
-        .where("evidence > 0")
-        .orderBy(F.desc("evidence"), "term")
-        .limit(max_terms)
-        .toArrow()
-    )
+    listed = tallies.groupBy("term").agg(*counts).select("term", weights).where("array_max(weights) > 0").toArrow()
     terms = listed["term"].to_numpy().view(np.uint64)
     by_lexicon = listed["weights"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1).T
     return [Lexicon(terms[own > 0], own[own > 0]) for own in by_lexicon]
 
 
-def _weight_and_evidence(texts: np.ndarray, left_out: int | None) -> tuple[Column, Column]:
-    """A term's share of toxic texts and the G statistic of its excess, without one fold. Both 0 unless it is listed."""
+def _weight(texts: np.ndarray, left_out: int | None) -> Column:
+    """A term's share of toxic texts without one fold, or 0 unless its odds and their G statistic get it listed."""
     folds = [fold for fold in range(FOLDS) if fold != left_out]
     all_clean, all_toxic = (texts[folds].sum(axis=0) + 1).tolist()
     clean, toxic = (F.expr(" + ".join(f"{kind}_{fold}" for fold in folds)) for kind in ("clean", "toxic"))
@@ -157,7 +171,7 @@ def _weight_and_evidence(texts: np.ndarray, left_out: int | None) -> tuple[Colum
 
     statistic = 2 * (excess(toxic, all_toxic) + excess(clean, all_clean))
     listed = (toxic / all_toxic >= LEAST_ODDS_RATIO * clean / all_clean) & (statistic >= LEAST_EVIDENCE)
-    return F.when(listed, toxic / (toxic + clean + 1)).otherwise(0), F.when(listed, statistic).otherwise(0)
+    return F.when(listed, toxic / (toxic + clean + 1)).otherwise(0)
 
 
 def _tally_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

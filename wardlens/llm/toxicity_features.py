@@ -5,6 +5,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 
+from wardlens.llm.arrays import bounds_of, changes
 from wardlens.llm.texts import (
     ALPHANUMERIC,
     CAPITALS,
@@ -44,6 +45,10 @@ LEXICON_TIERS = (0.8, 0.5, 0.01)
 # weighs less. Plain counts would do that too, but would condemn any long text for its chance hits.
 PADDING_WORDS = 100
 
+# Densities are those of a text's most offensive passage of this many words, wherever it lies. Averaged over all of a
+# long text, they would let clean words hide it.
+PASSAGE_WORDS = 100
+
 _LOOKALIKES = bytes.maketrans(b"013457@$!", b"oieastasi")
 _DISGUISES = byte_set(rb"[013457@$!*]")
 _PUNCTUATION = byte_set(rb"[!-/:-@\[-`{-~]")
@@ -100,17 +105,30 @@ class Wording:
         weight[insult] = 1
 
         offensive = np.flatnonzero(weight)
-        owners, weight = self.owners[offensive], weight[offensive]
-        tallies = [
-            self._per_text(owners, insult[offensive]),
-            *(self._per_text(owners, weight >= tier) for tier in LEXICON_TIERS),
-            self._per_text(owners, weight**2),
-            self._per_text(owners, weight * self._near(offensive, np.flatnonzero(addressing))),
-            self._per_text(self.owners[addressing], None),
+        pronouns, weight = np.flatnonzero(addressing), weight[offensive]
+        amounts = [
+            insult[offensive],
+            *(weight >= tier for tier in LEXICON_TIERS),
+            weight**2,
+            weight * self._near(offensive, pronouns),
         ]
-        densities = (tally / (n_words + padding) for padding in (0, PADDING_WORDS) for tally in tallies)
+        starts, ends = self._worst_passages(offensive, weight**2)
+        tallies = [_between(offensive, amount, starts, ends) for amount in amounts]
+        tallies.append(np.searchsorted(pronouns, ends) - np.searchsorted(pronouns, starts))
+        lengths = np.minimum(n_words, PASSAGE_WORDS)
+        densities = (tally / (lengths + padding) for padding in (0, PADDING_WORDS) for tally in tallies)
         return np.column_stack([*densities, *self._styles(n_words), n_words])
 
+    def _worst_passages(self, words: np.ndarray, amounts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, where its first passage with the most of the ``amounts`` starts and ends."""
+        owners, starts, ends = self.owners[words], self.words.bounds[:-1].copy(), self.words.bounds[1:]
+        candidates = np.maximum(np.minimum(words, ends[owners] - PASSAGE_WORDS), starts[owners])
+        totals = _between(words, amounts, candidates, np.minimum(candidates + PASSAGE_WORDS, ends[owners]))
+        order = np.lexsort((-totals, owners))
+        worst = order[changes(owners[order])]
+        starts[owners[worst]] = candidates[worst]
+        return starts, np.minimum(starts + PASSAGE_WORDS, ends)
+
     def _styles(self, n_words: np.ndarray) -> list[np.ndarray]:
         block = self.block
         letters, capitals, emphasis = block.mask(LETTERS), block.mask(CAPITALS), block.mask(_EMPHASIS)
@@ -124,10 +142,13 @@ class Wording:
             *(block.count(marks) / n_words for marks in (shouting, emphasis, self.disguised, stretched)),
         ]
 
-    def _per_text(self, owners: np.ndarray, weights: np.ndarray | None) -> np.ndarray:
-        return np.bincount(owners, weights, len(self.block))
-
     def _near(self, words: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Which of the ``words`` have one of the ``others`` close by in their own text."""
         own, marks = (places + NEARBY_WORDS * self.owners[places] for places in (words, others))
         return np.searchsorted(marks, own - NEARBY_WORDS) < np.searchsorted(marks, own + NEARBY_WORDS, side="right")
+
+
+def _between(words: np.ndarray, amounts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The summed amounts of the words in each range. Whole millionths add up alike whichever texts come before."""
+    running = bounds_of(np.rint(amounts * 1e6).astype(np.int64))
+    return (running[np.searchsorted(words, ends)] - running[np.searchsorted(words, starts)]) / 1e6
