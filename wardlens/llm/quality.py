@@ -4,8 +4,8 @@ Heuristic labellers vote on every document (``quality_signals``). How they agree
 accuracies (``label_model``), and the resulting posteriors are the soft labels of a linear scorer on hashed features.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -14,14 +14,12 @@ from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import pack, unpack
 from wardlens.llm.label_model import LabelModel, fit_label_model
+from wardlens.llm.logistic import SparseRows, fit_logistic, logistic
 from wardlens.llm.quality_signals import LABELLERS, Prose
 from wardlens.llm.sampling import lottery_limit
 from wardlens.llm.texts import TextBlock, per_text, text_blocks
 from wardlens.staging import materialize, temporary_stages
 
-_TEXTS_PER_SHARD = 2500
-_GRADIENT_STEPS = 300
-
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -54,7 +52,7 @@ class QualityModel:
         prose = Prose(block)
         texts, features, values = prose.hashed_features(len(self.weights))
         margins = self.intercept + np.bincount(texts, self.weights[features] * values)
-        return pa.array((prose.words.counts > 0) * _logistic(margins))
+        return pa.array((prose.words.counts > 0) * logistic(margins))
 
 
 def fit_quality_model(
@@ -62,12 +60,14 @@ def fit_quality_model(
     max_training_rows: int = 20_000,
     n_features: int = 1 << 15,
     penalty: float = 1e-5,
+    tol: float = 1e-6,
     text_col: str = "text",
 ) -> QualityModel:
     """Fit the label model on the votes on all rows, and the scorer on up to ``max_training_rows`` distinct texts.
 
-    Those are drawn by a hash of the text, so a large group of copies counts once. They are dealt into shards, whose
-    scorers are fitted side by side and averaged. Other columns are ignored. Without any row, texts score 0.5.
+    Those are drawn by a hash of the text, so a large group of copies counts once. Tasks hash their features, and
+    one regression on all of them is solved until no slope exceeds ``tol``. Other columns are ignored. Without any row,
+    texts score 0.5.
     """
     texts = documents.select(F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     ticket = F.xxhash64("text").alias("ticket")
@@ -82,13 +82,16 @@ def fit_quality_model(
 
         limit = lottery_limit(ballots, F.col("ticket"), max_training_rows)
 
-    n_shards = ceil(min(tally["count"].to_numpy().sum(), max_training_rows) / _TEXTS_PER_SHARD)
-    sample = texts.where(ticket <= limit).distinct().withColumn("shard", F.pmod(ticket, F.lit(n_shards)))
-    scorers = sample.groupBy("shard").applyInArrow(
-        lambda shard: _fit_scorer(shard, label_model, n_features, penalty), "n_texts long, weights binary"
-    )
-    fitted = scorers.toArrow().sort_by("weights")
-    weights = np.average(unpack(fitted["weights"], np.float64)[0].reshape(len(fitted), -1), 0, fitted["n_texts"])
+    types = dict(zip(SparseRows._fields, (np.int64, np.min_scalar_type(n_features), np.float32, np.float64)))
+
+    def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in text_blocks(batch["text"])):
+            rows = _training_rows(block, label_model, n_features)._asdict()
+            yield pa.record_batch({name: [values.astype(types[name]).tobytes()] for name, values in rows.items()})
+
+    sample = texts.where(ticket <= limit).distinct().mapInArrow(describe, ", ".join(f"{name} binary" for name in types))
+    parts = [SparseRows(*map(np.frombuffer, row, types.values())) for row in sample.collect()]
+    weights = fit_logistic(parts, n_features + 1, penalty, tol)
     return QualityModel(label_model, weights[:-1], float(weights[-1]))
 
 
@@ -96,26 +99,11 @@ def _votes(block: TextBlock) -> pa.Array:
     return pack(Prose(block).votes().ravel(), np.arange(len(block) + 1) * len(LABELLERS))
 
 
-def _fit_scorer(shard: pa.Table, label_model: LabelModel, n_features: int, penalty: float) -> pa.Table:
-    """Logistic regression on the posteriors, by accelerated gradient descent. The last weight is the intercept."""
-    parts, n_texts = [], 0
-    for block in text_blocks(shard.sort_by("text")["text"]):
-        prose = Prose(block)
-        texts, features, values = prose.hashed_features(n_features)
-        cells, codes = np.unique((n_texts + texts) * n_features + features, return_inverse=True)
-        parts.append((*np.divmod(cells, n_features), np.bincount(codes, values), label_model.posterior(prose.votes())))
-        n_texts += len(block)
-    texts, features, values, posteriors = map(np.concatenate, zip(*parts))
-
-    step = 1 / ((1 + values @ values / n_texts) / 4 + penalty)
-    weights = ahead = np.zeros(n_features + 1)
-    for number in range(_GRADIENT_STEPS):
-        errors = (_logistic(ahead[-1] + np.bincount(texts, ahead[features] * values)) - posteriors) / n_texts
-        slopes = np.bincount(features, errors[texts] * values, n_features) + penalty * ahead[:-1]
-        before, weights = weights, ahead - step * np.append(slopes, errors.sum())
-        ahead = weights + number / (number + 3) * (weights - before)
-    return pa.table({"n_texts": [n_texts], "weights": [weights.tobytes()]})
-
-
-def _logistic(margins: np.ndarray) -> np.ndarray:
-    return (1 + np.tanh(margins / 2)) / 2
+def _training_rows(block: TextBlock, label_model: LabelModel, n_features: int) -> SparseRows:
+    """The texts' hashed features with a last one for the intercept, labelled with their posteriors."""
+    prose, width = Prose(block), n_features + 1
+    texts, features, values = prose.hashed_features(n_features)
+    cells = np.concatenate([texts * width + features, np.arange(len(block)) * width + n_features])
+    cells, codes = np.unique(cells, return_inverse=True)
+    values = np.bincount(codes, np.concatenate([values, np.ones(len(block))]))
+    return SparseRows(np.bincount(cells // width), cells % width, values, label_model.posterior(prose.votes()))
