@@ -2,6 +2,8 @@
 
 import random
 import re
+import string
+from itertools import product
 
 import numpy as np
 import pytest
@@ -10,23 +12,24 @@ from hypothesis import strategies as st
 
 from tests.llm.made_up import documents, with_clashes
 from tests.support import plan_of
+from wardlens.llm import automaton as compiler
 from wardlens.llm.automaton import anchored, finding_starts
 from wardlens.llm.secret_scan import DEFAULT_RULES, SecretRule, find_secrets
 
 PATTERNS = [r"a(b|cd)*e?", r"(?i:ab){2,3}", r"[^a\s]c.", r"(a|)+\d", r"e\x20*d"]
 
 
-def by_regex(text):
+def by_regex(text, rules=DEFAULT_RULES):
     found = []
-    for number, rule in enumerate(DEFAULT_RULES):
+    for number, rule in enumerate(rules):
         for match in re.finditer(f"(?:{rule.lead})(?P<value>{rule.value})", text or "", re.ASCII):
             if len(match["value"].encode()) >= rule.min_length:
                 found.append((match.start(), number, (rule.kind, *match.span(), match.start("value"))))
     return [finding for *_, finding in sorted(found)]
 
 
-def scanned(spark, texts):
-    result = find_secrets(documents(spark, enumerate(texts))).orderBy("doc_id")
+def scanned(spark, texts, rules=DEFAULT_RULES):
+    result = find_secrets(documents(spark, enumerate(texts)), rules).orderBy("doc_id")
     return [[tuple(finding) for finding in row.secrets] for row in result.collect()]
 
 
@@ -40,11 +43,27 @@ def test_one_backward_pass_finds_every_start(pieces):
         assert np.flatnonzero(accepted >> number & 1).tolist() == starts
 
 
+def test_random_patterns_accept_what_the_standard_library_accepts():
+    chance, texts = random.Random(3), ["".join(each) for size in range(1, 5) for each in product("aB]\n", repeat=size)]
+
+    def pattern(depth):
+        atoms = ["a", "b", ".", "[]a]", "[^B]", r"\n", r"\x42", r"\W", r"[\]-a]"]
+        if depth:
+            atoms += [f"({kind}{pattern(depth - 1)}|{pattern(depth - 1)})" for kind in ("", "?:", "?i:", "?s:")]
+        counts = ["", "", "", "*", "+", "?", "{2}", "{,2}", "{2,}", "{1,3}", "{0}"]
+        return "".join(chance.choice(atoms) + chance.choice(counts) for _ in range(chance.randrange(4)))
+
+    for expression in (pattern(2) for _ in range(150)):
+        ends_at = anchored([expression]).longest_match
+        accepted = [text for text in texts if ends_at(text.encode(), 0, len(text), 0) == len(text)]
+        assert accepted == [text for text in texts if re.fullmatch(expression, text)], expression
+
+
 def test_equivalent_patterns_get_the_same_minimal_automaton():
     assert len(anchored(["(a|b)*abb"]).moves) == len(anchored(["(a*b*)*(abb|aabb)"]).moves) == 5
 
 
-@pytest.mark.parametrize("value", [r"^a", r"(a)\1", r"a+?", r"a*"])
+@pytest.mark.parametrize("value", [r"^a", r"(a)\1", r"a+?", r"a{2}?", r"\ba", r"(?=a)b", r"(a", r"[a", r"a*"])
 def test_rules_beyond_an_automaton_are_refused(spark, value):
     with pytest.raises(ValueError):
         find_secrets(documents(spark, []), [SecretRule("odd", value)])
@@ -70,6 +89,20 @@ def test_random_fragments_and_very_long_texts(spark):
     assert scanned(spark, texts) == expected
 
 
+@pytest.mark.parametrize("most_states", [compiler.MOST_STATES, 1500])
+def test_a_hundred_rules_with_counted_repeats_in_one_automaton_or_in_several(spark, monkeypatch, most_states):
+    chance, counts = random.Random(4), ["{48}", "{20,40}", "{16,}", "+", "{8}-[0-9]{4}"]
+    prefixes = ["".join(chance.choices(string.ascii_lowercase, k=3)) + chance.choice("-_") for _ in range(100)]
+    rules = [*DEFAULT_RULES, *(SecretRule(each, f"{each}[A-Za-z0-9]{chance.choice(counts)}") for each in prefixes)]
+    finding_starts([rule.lead + rule.value for rule in rules])
+    monkeypatch.setattr(compiler, "MOST_STATES", most_states)
+    keys = [each + "X7" * half + ending for each in prefixes for half in (2, 4, 9, 24, 30) for ending in (" ", "-1234")]
+    texts = ["".join(chance.choices(keys, k=20)) for _ in range(200)]
+    expected = [by_regex(text, rules) for text in texts]
+    assert {finding[0] for found in expected for finding in found} >= set(prefixes)
+    assert scanned(spark, texts, rules) == expected
+
+
 def test_repeated_rows_clashing_columns_and_empty_tables(spark):
     table = with_clashes(documents(spark, [(None, "secret=12345678")] * 2), "secrets")
     result = find_secrets(table)

@@ -1,28 +1,20 @@
 """Several regular expressions as one minimal deterministic automaton over bytes."""
 
-import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import chain
-from re import _parser as syntax
 
 import numpy as np
+import pandas as pd
 
-from wardlens.llm.texts import END_OF_TEXT, byte_set
+from wardlens.llm.positions import Positions
 
-MOST_PATTERNS = 63
 MOST_STATES = 50_000
 
 _LANE_BYTES = 256
-_ANY_BYTE = frozenset(range(256)) - set(END_OF_TEXT)
-_CATEGORIES = {
-    syntax.CATEGORY_DIGIT: rb"\d",
-    syntax.CATEGORY_NOT_DIGIT: rb"\D",
-    syntax.CATEGORY_SPACE: rb"\s",
-    syntax.CATEGORY_NOT_SPACE: rb"\S",
-    syntax.CATEGORY_WORD: rb"\w",
-    syntax.CATEGORY_NOT_WORD: rb"\W",
-}
+
+
+class TooManyStates(ValueError):
+    """The patterns do not fit into one automaton."""
 
 
 @dataclass(frozen=True)
@@ -61,7 +53,7 @@ class Automaton:
 
     def longest_match(self, data: bytes, start: int, stop: int, pattern: int) -> int:
         """Where the longest match of one pattern that begins at ``start`` ends; ``start`` itself if there is none."""
-        moves, accepts = memoryview(self.moves), memoryview(self.accepts)
+        moves, accepts = memoryview(self.moves), self.accepts
         state, end = self.start, start
         for at in range(start, stop):
             state = moves[state, self.classes[data[at]]]
@@ -74,103 +66,23 @@ class Automaton:
 
 def anchored(patterns: Sequence[str]) -> Automaton:
     """Accepts where a match ends that began at the first byte read."""
-    return _compile(_Nfa(patterns, backwards=False))
+    return _compile(Positions(patterns), restarting=False)
 
 
 def finding_starts(patterns: Sequence[str]) -> Automaton:
-    """To be fed a text from its end to its beginning. Accepts at every byte at which a match starts."""
-    nfa = _Nfa(patterns, backwards=True)
-    nfa.arcs[0].append((frozenset(range(256)), 0))
-    return _compile(nfa)
-
-
-class _Nfa:
-    """Thompson's construction for all patterns together. State 0 is the start."""
-
-    def __init__(self, patterns: Sequence[str], backwards: bool):
-        if len(patterns) > MOST_PATTERNS:
-            raise ValueError(f"One automaton takes up to {MOST_PATTERNS} patterns, not {len(patterns)}")
-        self.backwards = backwards
-        self.arcs: list[list[tuple[frozenset[int], int]]] = [[]]
-        self.jumps: list[list[int]] = [[]]
-        self.accepts: dict[int, int] = {}
-        for number, pattern in enumerate(patterns):
-            tree = syntax.parse(pattern.encode("ascii"))
-            last = self._sequence(tree, self._state_after(0), tree.state.flags)
-            self.accepts[self._state_after(last)] = 1 << number
-
-    def closure(self, states: Iterable[int]) -> frozenset[int]:
-        reached = set(states)
-        pending = list(reached)
-        while pending:
-            new = set(self.jumps[pending.pop()]) - reached
-            reached |= new
-            pending.extend(new)
-        return frozenset(reached)
-
-    def _state_after(self, *sources: int) -> int:
-        self.arcs.append([])
-        self.jumps.append([])
-        for source in sources:
-            self.jumps[source].append(len(self.arcs) - 1)
-        return len(self.arcs) - 1
-
-    def _sequence(self, nodes, state: int, flags: int) -> int:
-        for kind, detail in reversed(nodes) if self.backwards else nodes:
-            state = self._node(kind, detail, state, flags)
-        return state
-
-    def _node(self, kind, detail, state: int, flags: int) -> int:
-        if kind is syntax.SUBPATTERN:
-            _, switched_on, switched_off, nodes = detail
-            return self._sequence(nodes, state, (flags | switched_on) & ~switched_off)
-        if kind is syntax.BRANCH:
-            return self._state_after(*(self._sequence(nodes, self._state_after(state), flags) for nodes in detail[1]))
-        if kind is syntax.MAX_REPEAT:
-            return self._repeat(*detail, state, flags)
-        target = self._state_after()
-        self.arcs[state].append((_bytes_matching(kind, detail, flags), target))
-        return target
-
-    def _repeat(self, least: int, most: int, nodes, state: int, flags: int) -> int:
-        for _ in range(least):
-            state = self._sequence(nodes, state, flags)
-        if most is syntax.MAXREPEAT:
-            loop = self._state_after(state)
-            self.jumps[self._sequence(nodes, loop, flags)].append(loop)
-            return self._state_after(loop)
-        exits = [state]
-        for _ in range(most - least):
-            exits.append(self._sequence(nodes, exits[-1], flags))
-        return self._state_after(*exits)
-
-
-def _bytes_matching(kind, detail, flags: int) -> frozenset[int]:
-    if kind is syntax.LITERAL or kind is syntax.RANGE:
-        low, high = detail if kind is syntax.RANGE else (detail, detail)
-        members = bytes(range(low, high + 1))
-        return _ANY_BYTE.intersection(members + members.swapcase() if flags & re.IGNORECASE else members)
-    if kind is syntax.NOT_LITERAL:
-        return _ANY_BYTE - _bytes_matching(syntax.LITERAL, detail, flags)
-    if kind is syntax.ANY:
-        return _ANY_BYTE if flags & re.DOTALL else _ANY_BYTE - {ord("\n")}
-    if kind is syntax.CATEGORY:
-        return frozenset(value for value, member in enumerate(byte_set(_CATEGORIES[detail])) if member)
-    if kind is syntax.IN:
-        negated = detail[0][0] is syntax.NEGATE
-        members = frozenset().union(*(_bytes_matching(*item, flags) for item in detail[negated:]))
-        return _ANY_BYTE - members if negated else members
-    raise ValueError(f"An automaton cannot express {kind}; use literals, classes, groups, | and greedy repeats")
-
-
-def _compile(nfa: _Nfa) -> Automaton:
-    """Give bytes that no arc tells apart one class, determinise, and merge the states that behave alike."""
-    labels = list({members for arcs in nfa.arcs for members, _ in arcs})
+    """To be fed a text from its end to its beginning. Accepts at every byte at which a match starts.
+
+    Counting the repeats of many patterns at once would multiply their states. So a long one that follows something else
+    is hardly counted, and such a pattern may also be accepted where only its count is wrong.
+    """
+    return _compile(Positions(patterns, backwards=True, relaxed=True), restarting=True)
+
+
+def _compile(positions: Positions, restarting: bool) -> Automaton:
+    """Give bytes that no position tells apart one class, determinise, and merge the states that behave alike."""
     class_of = {}
-    classes = bytes(
-        class_of.setdefault(tuple(value in members for members in labels), len(class_of)) for value in range(256)
-    )
-    moves, accepts = _subset_construction(nfa, [classes.index(number) for number in range(len(class_of))])
+    classes = bytes(class_of.setdefault(readers, len(class_of)) for readers in positions.reading_each_byte())
+    moves, accepts = _subset_construction(positions, list(class_of), restarting)
     merged = _equivalent_states(moves, accepts)
     kept = np.unique(merged, return_index=True)[1]
     moves, accepts = merged[moves[kept]].astype(np.int32), accepts[kept]
@@ -178,37 +90,27 @@ def _compile(nfa: _Nfa) -> Automaton:
     return Automaton(classes, moves, accepts, int(merged[0]), int(stuck[0]) if len(stuck) else None)
 
 
-def _subset_construction(nfa: _Nfa, byte_of_class: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """A state is known by the targets of the arcs that lead to it, so that each closure is taken only once."""
-    steps = [
-        [(symbol, target) for members, target in arcs for symbol, value in enumerate(byte_of_class) if value in members]
-        for arcs in nfa.arcs
-    ]
-    subsets = [frozenset([0])]
-    numbers = {subsets[0]: 0}
-    moves, accepts = [], []
-    for subset in map(nfa.closure, subsets):
-        targets = [[] for _ in byte_of_class]
-        for symbol, target in chain.from_iterable(steps[state] for state in subset):
-            targets[symbol].append(target)
-        row = []
-        for following in map(frozenset, targets):
-            if following not in numbers:
-                numbers[following] = len(subsets)
-                subsets.append(following)
-            row.append(numbers[following])
-        moves.append(row)
-        accepts.append(sum(nfa.accepts.get(state, 0) for state in subset))
+def _subset_construction(positions: Positions, readers: list[int], restarting: bool) -> tuple[np.ndarray, np.ndarray]:
+    """A state is the set of positions that have just read a byte, with the start among them if a match may begin."""
+    subsets, numbers, moves = [1], {1: 0}, []
+    for subset in subsets:
+        candidates = positions.after(subset)
+        targets = [candidates & own | restarting for own in readers]
+        for target in targets:
+            if numbers.setdefault(target, len(subsets)) == len(subsets):
+                subsets.append(target)
+        moves.append([numbers[target] for target in targets])
         if len(subsets) > MOST_STATES:
-            raise ValueError(f"The patterns need over {MOST_STATES} states; use fewer counted repeats")
-    return np.array(moves), np.array(accepts, dtype=np.int64)
+            raise TooManyStates(f"The patterns need over {MOST_STATES} states; use fewer counted repeats")
+    accepts = [sum(1 << number for number, ends in enumerate(positions.ends) if subset & ends) for subset in subsets]
+    return np.array(moves), np.array(accepts, dtype=object)
 
 
 def _equivalent_states(moves: np.ndarray, accepts: np.ndarray) -> np.ndarray:
     """Moore's minimisation: split groups of states until all members of a group move to the same groups."""
-    groups = np.unique(accepts, return_inverse=True)[1]
-    while True:
-        refined = np.unique(np.column_stack([groups, groups[moves]]), axis=0, return_inverse=True)[1].ravel()
-        if refined.max() == groups.max():
-            return refined
-        groups = refined
+    groups, n_groups = pd.factorize(accepts)[0], 0
+    while n_groups <= groups.max():
+        n_groups = groups.max() + 1
+        for targets in moves.T:
+            groups = pd.factorize(groups * len(moves) + groups[targets])[0]
+    return groups

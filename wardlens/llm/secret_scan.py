@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.automaton import Automaton, anchored, finding_starts
+from wardlens.llm.automaton import Automaton, TooManyStates, anchored, finding_starts
 from wardlens.llm.texts import CHARACTERS, TextBlock, per_text
 
 FINDINGS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, value_start: bigint>>"
@@ -20,7 +20,6 @@ class SecretRule:
 
     Both are ASCII regular expressions over the bytes of UTF-8, without anchors or back-references. A match whose value
     has under ``min_length`` bytes is dropped, though it still keeps overlapping matches of its rule from being found.
-    Unlike a counted repeat, ``min_length`` adds no states to the automaton.
     """
 
     kind: str
@@ -62,24 +61,35 @@ def find_secrets(
 
     A finding has the rule's ``kind`` and the ``start``, ``end`` (exclusive) and ``value_start`` of the match in code
     points. Findings are ordered by start, and ties as the rules are listed; those of different rules may overlap.
+    There may be any number of rules. Should they outgrow one automaton, they are halved until each part fits into one.
 
     Every row is scanned whole and on its own, repeated rows too. A null or empty text has no findings. Other columns
     pass through whatever they hold, except that one named ``secrets`` is replaced. An empty table stays empty.
     """
     patterns = [f"(?:{rule.lead})(?:{rule.value})" for rule in rules]
-    starts = finding_starts(patterns)
-    if starts.accepts[starts.start]:
+    starts = _start_finders(patterns)
+    if any(finder.accepts[finder.start] for finder in starts.values()):
         raise ValueError("A rule must not match the empty text")
     scanner = _Scanner(rules, starts, [anchored([pattern, rule.lead]) for pattern, rule in zip(patterns, rules)])
     return documents.withColumn("secrets", per_text(scanner.scan, FINDINGS_TYPE, F.col(text_col)))
 
 
+def _start_finders(patterns: Sequence[str], first: int = 0) -> dict[int, Automaton]:
+    """Automata for runs of the patterns, by the number of their first one."""
+    try:
+        return {first: finding_starts(patterns)}
+    except TooManyStates:
+        if not (half := len(patterns) // 2):
+            raise
+        return _start_finders(patterns[:half], first) | _start_finders(patterns[half:], first + half)
+
+
 @dataclass(frozen=True)
 class _Scanner:
-    """One backward pass finds where any rule's matches start. Only the bytes of a match are read again, for its end."""
+    """One backward pass finds where matches may start. Only bytes from there are read again, to find a match's end."""
 
     rules: Sequence[SecretRule]
-    starts: Automaton
+    starts: dict[int, Automaton]
     wholes: Sequence[Automaton]
 
     def scan(self, block: TextBlock) -> pa.Array:
@@ -98,16 +108,21 @@ class _Scanner:
         return pa.ListArray.from_arrays(np.searchsorted(start, block.bounds), findings)
 
     def _matches(self, data: bytes) -> Iterator[tuple[int, int, int, int]]:
-        states = self.starts.run(data[::-1])[::-1]
-        places = np.flatnonzero((self.starts.accepts != 0)[states])
-        rules_there = self.starts.accepts[states[places]]
-        for number, (rule, whole) in enumerate(zip(self.rules, self.wholes)):
-            starts = places[(rules_there >> number & 1) == 1]
-            following = 0
+        for number, starts in self._possible_starts(data):
+            rule, whole, following = self.rules[number], self.wholes[number], 0
             while following < len(starts):
                 start = int(starts[following])
                 end = whole.longest_match(data, start, len(data), pattern=0)
                 value_start = whole.longest_match(data, start, end, pattern=1) if rule.lead else start
-                if end - value_start >= rule.min_length:
+                if end > start and end - value_start >= rule.min_length:
                     yield start, number, end, value_start
-                following = np.searchsorted(starts, end)
+                following = max(np.searchsorted(starts, end), following + 1)
+
+    def _possible_starts(self, data: bytes) -> Iterator[tuple[int, np.ndarray]]:
+        for first, finder in self.starts.items():
+            states = finder.run(data[::-1])[::-1]
+            places = np.flatnonzero((finder.accepts != 0)[states])
+            reached, codes = np.unique(states[places], return_inverse=True)
+            rules_there = finder.accepts[reached]
+            for number in range(max(rules_there, default=0).bit_length()):
+                yield first + number, places[(rules_there >> number & 1).astype(bool)[codes]]
