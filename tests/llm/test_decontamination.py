@@ -6,8 +6,8 @@ import re
 import pytest
 
 from tests.llm.made_up import ascii_lower, documents, with_clashes
-from tests.support import in_order, rows_of
-from wardlens.llm import decontamination
+from tests.support import in_order, plan_of, rows_of, session_settings
+from wardlens.llm import decontamination, joins
 from wardlens.llm.decontamination import PositionalIndex, drop_contaminated, measure_contamination
 
 REPORT = ("doc_id", "n_words", "n_hit", "item_ids")
@@ -53,6 +53,13 @@ def test_random_texts_in_many_segments_and_blocks(spark, monkeypatch, either_joi
     assert rows_of(result, *REPORT) == in_order(by_scanning(rows, items, 5, slop))
 
 
+def test_the_index_is_never_shuffled_by_term_alone(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(PositionalIndex.build(documents(spark, [(1, "a b")])).matches(benchmark(spark, [(1, "a")])))
+    assert "hashpartitioning(term" in plan and not re.search(r"hashpartitioning\(term#\d+, \d+\)", plan)
+
+
 def test_a_stored_index_gives_exact_and_proximity_matches(spark, tmp_path):
     rows = [(1, "So: one two three four"), (2, "one two and three"), (3, "one two"), (4, "three two one")]
     PositionalIndex.build(documents(spark, rows).coalesce(1), f"{tmp_path}/index")

@@ -42,6 +42,7 @@ def test_the_threshold_counts_documents_and_is_inclusive(spark):
 def test_a_text_of_very_many_lines(spark):
     rows = [(1, "\n".join(f"own {number}\nshared" for number in range(100_000))), (2, "shared")]
     assert rows_of(drop_repeated_lines(documents(spark, rows), 2, with_counts=True)) == list(by_hand(rows, 2))
+    assert rows_of(drop_repeated_lines(documents(spark, rows), 2).where("text != ''"), "doc_id") == [(1,)]
 
 
 def test_other_columns_pass_through_and_no_python_runs(spark):

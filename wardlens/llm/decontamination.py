@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import release_memory
-from wardlens.llm.joins import apply_facts, broadcast_if_small, document_key, look_up
+from wardlens.llm.joins import apply_facts, document_key, join_spread, look_up
 from wardlens.llm.postings import TEXT_START, Segment, index_words, posting_lists
 from wardlens.llm.texts import TextBlock, per_text, text_blocks
 from wardlens.staging import materialize, materialize_outcome
@@ -27,6 +27,9 @@ SEGMENT_BYTES = 8 << 20
 # A larger benchmark is searched in several blocks of items, so that no task has to hold all of it.
 WINDOWS_PER_BLOCK = 200_000
 
+# Where the benchmark is too large to broadcast, the posting lists of one word are spread over this many tasks.
+PARTS_PER_TERM = 64
+
 _PLACE = ["segment", "ordinal"]
 
 
@@ -106,21 +109,25 @@ class PositionalIndex:
         windows = self._anchored(_windows(benchmark, window_words))
         terms = F.explode(F.array_append("words", F.lit(TEXT_START))).alias("term")
         needed = materialize(windows.select("block", terms).distinct())
-        lists = self.table.select("segment", "term", "positions").join(broadcast_if_small(needed), "term")
-        probes = self.table.select(F.col("segment").alias("target"), "term").join(broadcast_if_small(windows), "term")
+        lists = self._with_terms(needed).select("segment", "block", "term", "positions")
+        probes = self._with_terms(windows).withColumnRenamed("segment", "target")
         schema = f"segment long, ordinal long, item_id {windows.dtypes[0][1]}, exact boolean, start long, end long"
         meetings = lists.groupBy("segment", "block").cogroup(
             probes.select("target", F.col("block").alias("part"), "item_id", "words").groupBy("target", "part")
         )
         return meetings.applyInArrow(lambda own, sought: _search(own, sought, slop), schema)
 
+    def _with_terms(self, stored: DataFrame, how: str = "inner") -> DataFrame:
+        """The posting lists joined to rows of the benchmark. A common word has a list in every segment."""
+        return join_spread(self.table, stored, "term", "segment", PARTS_PER_TERM, how)
+
     def _anchored(self, windows: DataFrame) -> DataFrame:
         """The windows whose words all occur, each with its rarest ``term``. Only segments with that term are asked."""
         windows = materialize(windows)
         n_blocks = windows.count() // WINDOWS_PER_BLOCK + 1
         words = windows.withColumn("term", F.explode(F.array_distinct("words")))
         terms = materialize(words.select("term").distinct())
-        occurring = self.table.join(broadcast_if_small(terms), "term", "left_semi")
+        occurring = self._with_terms(terms, "left_semi")
         frequencies = occurring.groupBy("term").agg(F.sum("frequency").alias("frequency"))
         return materialize(
             look_up(words, frequencies, "term", spread_by="words")

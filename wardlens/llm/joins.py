@@ -20,18 +20,28 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored_bytes(stored) <= BROADCAST_BYTES else stored
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str | Column) -> DataFrame:
     """Left join to a ``lookup`` with one row per ``key``. The rows of a hot key are split up by ``spread_by``."""
     return look_up_stored(rows, materialize(lookup), key, spread_by)
 
 
-def look_up_stored(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> DataFrame:
+def look_up_stored(rows: DataFrame, table: DataFrame, key: str, spread_by: str | Column) -> DataFrame:
     """Like ``look_up``, for a ``table`` that is stored already."""
     if stored_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, "left")
     return GrowingLookup.salted(table, key, rows, ROWS_PER_SALT).attach_to(rows, spread_by)
 
 
+def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str, parts: int, how: str = "inner") -> DataFrame:
+    """Join to a much smaller stored ``table``. Unless that is broadcast, the rows of every key go ``parts`` ways."""
+    if stored_bytes(table) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), key, how)
+    salt = unused_name()
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    salted = rows.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(parts)).cast("int"))
+    return salted.join(copies, [key, salt], how).drop(salt)
+
+
 def document_key(id_col: str, text_col: str) -> list[Column]:
     """``doc_id`` and ``text_hash``, which tell documents apart even where an id is null or used twice."""
     return [F.col(id_col).alias("doc_id"), F.xxhash64(F.col(text_col).cast("string")).alias("text_hash")]

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.joins import apply_facts, document_key, look_up, unused_name
+from wardlens.llm.joins import apply_facts, document_key, look_up
 from wardlens.staging import materialize, materialize_outcome
 
 
@@ -47,7 +47,8 @@ def _positions_to_drop(keyed: DataFrame, min_documents: int, min_key_length: int
         .agg(F.count_distinct(F.struct("doc_id")).alias("n_documents"))
         .where(F.col("n_documents") >= min_documents)
     )
-    dropped = look_up(lines, repeated, "key", spread_by="doc_id").where(F.isnotnull("n_documents"))
+    origin = F.struct("doc_id", "text_hash", "position")
+    dropped = look_up(lines, repeated, "key", spread_by=origin).where(F.isnotnull("n_documents"))
     return dropped.groupBy("doc_id", "text_hash").agg(F.collect_set("position").alias("positions"))
 
 
@@ -60,12 +61,16 @@ def _key_hash(stripped: Column, min_key_length: int) -> Column:
 
 
 def _reassemble(rows: DataFrame, fact: Column, text_col: str, with_counts: bool) -> DataFrame:
-    name = unused_name()
-    lines, dropped, text = F.col(name), fact["positions"], F.col(text_col).cast("string")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
-    rejoined = F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
-    results = {text_col: F.when(dropped.isNull(), text).otherwise(rejoined)}
+    dropped, text = fact["positions"], F.col(text_col).cast("string")
+    split = F.split(F.coalesce(text, F.lit("")), "\n")
+
+    def rejoin(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped)
+        return F.array_join(F.transform(kept, lambda position: lines[position]), "\n")
+
+    # As a lambda's argument the text is split once. As a column, a pushed-down filter would split it once per line.
+    results = {text_col: F.when(dropped.isNull(), text).otherwise(F.transform(F.array(split), rejoin)[0])}
     if with_counts:
-        results["n_lines"] = F.size(lines).cast("long")
+        results["n_lines"] = F.size(split).cast("long")
         results["n_dropped"] = F.coalesce(F.array_size(dropped), F.lit(0)).cast("long")
-    return rows.withColumn(name, F.split(F.coalesce(text, F.lit("")), "\n")).withColumns(results).drop(name)
+    return rows.withColumns(results)
