@@ -75,3 +75,10 @@ def test_ties_repeated_rows_clashing_columns_and_empty_tables(spark):
     assert judged(spark, ["x://a/"], []) == [("a", "/", None, None, ALLOW)]
     with pytest.raises(ValueError, match="not maybe"):
         judge_urls(table, [SiteRule("maybe", "a")])
+
+
+def test_a_byte_that_is_no_utf8_does_not_stop_the_verdict(spark):
+    # The damage is made up for the test.
+    pages = spark.sql("SELECT concat('http://a.test/', string(X'FF')) AS url")
+    judged = judge_urls(pages, [SiteRule("block", "a.test")]).select("path", "verdict")
+    assert tuple(judged.first()) == ("/\ufffd", "block")

@@ -73,6 +73,16 @@ def test_files_are_read_and_faulty_records_kept_whole(spark, tmp_path):
     assert rows_of(archive.deduplicated(), "record_type") == [("resource",), ("response",), ("revisit",)]
 
 
+def test_a_cut_off_file_and_a_damaged_url_cost_only_themselves(spark, tmp_path):
+    # The damage is made up for the test.
+    good = response_record("1", "http://a.test/", b"payload", UNKNOWN_DATE)
+    (tmp_path / "cut.warc.gz").write_bytes((gzip.compress(good) * 3)[:-40])
+    archive = Archive.create(records_of_files(spark, str(tmp_path / "cut.warc.gz")), str(tmp_path / "out"))
+    assert [record for _, record in rows_of(archive.records())] == [good, good, None] and archive.faults().count() == 1
+    page = spark.sql("SELECT 1 AS page_id, concat('http://a.test/', string(X'FF')) AS url, '' AS html")
+    assert header_fields(records_of_pages(page).first().record)["warc-target-uri"] == "http://a.test/\ufffd"
+
+
 def test_written_files_give_the_records_back_in_sequence_and_by_their_index(spark, tmp_path):
     records = Archive.create(records_of_pages(pages(spark, PAGES)), f"{tmp_path}/archive").deduplicated()
     odd = records.unionByName(spark.sql("SELECT 77L AS record_id"), allowMissingColumns=True).coalesce(2)

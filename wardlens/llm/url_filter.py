@@ -88,12 +88,13 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, ur
 
     URLs of any length are read whole. Rows are judged on their own and not shuffled, so repeated rows stay repeated and
     an empty table stays empty. Other columns pass through, except that those named like the five results are replaced.
+    Bytes that are no UTF-8 count as replacement characters.
     """
     if len(rules) > MOST_RULES:
         raise ValueError(f"A list may have up to {MOST_RULES} rules, not {len(rules)}")
     if unknown := {default, *(rule.verdict for rule in rules)} - {ALLOW, BLOCK}:
         raise ValueError(f"A verdict is {ALLOW} or {BLOCK}, not {unknown.pop()}")
-    urls = F.col(url_col).cast("string")
+    urls = F.make_valid_utf8(F.col(url_col).cast("string"))
     index = RuleIndex(rules, _token_counts(pages.select(urls), {token for rule in rules for token in rule.tokens()}))
 
     @F.arrow_udf(", ".join(f"{name} string" for name in _RESULTS))

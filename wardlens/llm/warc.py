@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -27,22 +28,29 @@ def records_of_pages(pages: DataFrame, date: str = UNKNOWN_DATE) -> DataFrame:
     """A response ``record`` for each row of ``page_id``, ``url`` and ``html``, with the page's id as ``record_id``.
 
     The payload is the whole HTML in UTF-8, and empty where that is null. A null or empty URL is written as
-    ``about:blank``, and white space and control characters in a URL are percent-encoded. Other columns are ignored.
+    ``about:blank``, and white space and control characters in a URL are percent-encoded, and its bytes that are no
+    UTF-8 replaced. Other columns are ignored.
     """
 
     def write(page_id, url: str | None, html: bytes | None) -> Iterator[tuple]:
         yield page_id, response_record(str(page_id), url, html or b"", date)
 
-    columns = pages.select("page_id", F.col("url").cast("string"), F.col("html").cast("binary"))
+    columns = pages.select("page_id", F.make_valid_utf8(F.col("url").cast("string")), F.col("html").cast("binary"))
     return _flat_map(columns, write, f"record_id {columns.dtypes[0][1]}, record binary")
 
 
 def records_of_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``record`` of plain or gzipped WARC files under 2 GB, with its file and number as ``record_id``."""
+    """Each ``record`` of plain or gzipped WARC files under 2 GB, with its file and number as ``record_id``.
+
+    Where a file can no longer be decompressed, one null record stands for the rest. An archive lists it as a fault.
+    """
 
     def read(name: str, content: bytes) -> Iterator[tuple]:
         stream = gzip.open(io.BytesIO(content)) if content.startswith(b"\x1f\x8b") else io.BytesIO(content)
-        return ((f"{name}#{number:010d}", record) for number, record in enumerate(records_in(stream)))
+        try:
+            yield from ((f"{name}#{number:010d}", record) for number, record in enumerate(records_in(stream)))
+        except (EOFError, gzip.BadGzipFile, zlib.error):
+            yield f"{name}#rest", None
 
     files = spark.read.format("binaryFile").load(path)
     return _flat_map(files.select("path", "content"), read, "record_id string, record binary")
