@@ -6,13 +6,16 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import ascii_lower, documents, with_clashes
 from tests.support import in_order, rows_of
+from wardlens.llm import bitmap_screen, jaccard_join
 from wardlens.llm.components import connected_components
 from wardlens.llm.jaccard_join import JaccardJoin
 from wardlens.llm.shingles import PrefixScheme
+from wardlens.staging import materialize
 
 
 def all_pairs(rows, width, threshold):
@@ -72,6 +75,36 @@ def test_no_link_is_lost_or_counted_twice(spark):
     assert rows_of(join.components(documents(spark, rows), count_links=True)) == all_pairs(rows, 3, 0.7)
 
 
+@pytest.mark.parametrize("count_links", [False, True])
+def test_of_pages_from_one_template_only_the_similar_ones_are_verified(spark, monkeypatch, count_links):
+    chance, seated = random.Random(7), []
+    pages = [[f"w{at}" if at % 10 else f"v{at}-{chance.randrange(4)}" for at in range(300)] for _ in range(240)]
+    pages += [[*page[:150], *other[150:170], *page[170:]] for page, other in zip(pages[:20], pages[20:])]
+    rows = [(number, " ".join(page)) for number, page in enumerate(pages)]
+
+    def screening(*arguments):
+        seated.append(materialize(bitmap_screen.screened_seats(*arguments)))
+        assert seated[-1].count() < len(rows)
+        return seated[-1]
+
+    monkeypatch.setattr(jaccard_join, "screened_seats", screening)
+    found = rows_of(JaccardJoin(4, 0.85, block_shingles=3000).components(documents(spark, rows), count_links))
+    assert seated and found == [row[: 3 + count_links] for row in all_pairs(rows, 4, 0.85)]
+    assert len({row[2] for row in found}) == 240
+
+
+def test_bitmaps_of_any_sizes_rule_out_no_similar_sets():
+    chance = np.random.default_rng(8)
+    tokens = chance.integers(2**64, size=400, dtype=np.uint64)
+    sets = [tokens[chance.integers(5) : size] for size in range(5, 400, 3)]
+    bitmaps = bitmap_screen.bitmaps(pa.array([each.tobytes() for each in sets]))
+    members = pa.StructArray.from_arrays([[len(each) for each in sets], bitmaps], ["size", "bitmap"])
+    similar = np.array([[5 * len(set(a) & set(b)) >= 4 * len(set(a) | set(b)) for b in sets] for a in sets])
+    for first in (0, 20, 80):
+        possible = bitmap_screen.may_be_similar(members[first:], members[first:], Fraction(4, 5))
+        assert (possible >= similar[first:, first:]).all() and not possible.all()
+
+
 def test_the_threshold_itself_links_and_long_texts_count_whole(spark):
     def numbers(first, last):
         return " ".join(map(str, range(first, last)))

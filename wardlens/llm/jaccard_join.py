@@ -5,7 +5,8 @@
 3. Each node takes its prefix signatures (``shingles.PrefixScheme``). Most share none of them and are done.
 4. Nodes that share signatures are put into blocks of bounded size, and blocks are verified against one another. Each
    block first meets only the most typical node of its kind, which connects a group of near copies in linear time. Then
-   every pair of blocks is verified that still shares a signature across components, so no link is lost.
+   every pair of blocks is verified that still shares a signature across components, so no link is lost. Where
+   blocks have many partners, ``bitmap_screen`` first picks out the nodes that need to meet them.
 
 Pairs of documents exist only as a matrix inside the task that verifies two blocks; they are never rows.
 """
@@ -21,15 +22,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.llm.arrays import unpack
+from wardlens.llm.bitmap_screen import screened_seats
 from wardlens.llm.components import connected_components
 from wardlens.llm.joins import apply_facts, broadcast_if_small, document_key, look_up, unused_name
 from wardlens.llm.shingle_counts import signed_nodes
 from wardlens.llm.shingles import PrefixScheme, similar_sets, smallest_reachable
-from wardlens.staging import materialize, materialize_outcome
+from wardlens.staging import materialize, materialize_measuring, materialize_outcome
 
 # What a node weighs beyond its text or its shingles, so that packs and blocks of tiny texts are bounded as well.
 _NODE_OVERHEAD = 256
 
+# With fewer pairs per block than this, screening would cost more than it saves. It never changes the result.
+PAIRS_WORTH_SCREENING = 3
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -97,7 +102,8 @@ class JaccardJoin:
         text = F.coalesce(F.col(self.text_col).cast("string"), F.lit("")).cast("binary")
         digest = F.unhex(F.substring(F.sha2(text, 256), 1, 32)).alias("digest")
         length = F.length(text).alias("length")
-        rows = materialize(documents.select(*document_key(self.id_col, self.text_col), digest, length))
+        serial = F.monotonically_increasing_id().alias("serial")
+        rows = materialize(documents.select(*document_key(self.id_col, self.text_col), digest, length, serial))
         texts = materialize(
             rows.groupBy("digest", "length").agg(F.count("*").alias("copies"), F.min(_seniority()).alias("first"))
         )
@@ -115,7 +121,7 @@ class JaccardJoin:
         firsts = texts.groupBy("component").agg(F.min("first").alias("first"))
         texts = look_up(texts.drop("first"), firsts, "component", spread_by="node")
         n_links = F.when(F.col("size") > 0, F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).otherwise(0)
-        members = look_up(rows, texts.select("digest", "size", "first", n_links.alias("n_links")), "digest", "doc_id")
+        members = look_up(rows, texts.select("digest", "size", "first", n_links.alias("n_links")), "digest", "serial")
         return members.withColumn("first", F.when(F.col("size") > 0, F.col("first")).otherwise(_seniority()))
 
     def _label(self, nodes: DataFrame) -> DataFrame:
@@ -127,14 +133,13 @@ class JaccardJoin:
         unsettled = materialize(_contested(_with_component(postings, broadcast_if_small(labels))))
         if unsettled.isEmpty():
             return labels
-        merges = self._verify(_in_candidate_pairs(unsettled, self._blocks(unsettled)), nodes)
+        merges = self._verify(self._seats(unsettled, nodes), nodes)
         return connected_components(merges.select("a", "b").union(labels))
 
     def _label_and_count(self, nodes: DataFrame, copies: DataFrame) -> DataFrame:
         """Like ``_label``, with the ``n_links`` to rows of other texts."""
         postings = materialize(_contested(_postings(nodes).withColumn("component", F.col("node"))))
-        seats = _in_candidate_pairs(postings, self._blocks(postings))
-        links = materialize(self._verify(seats, nodes.join(copies, "node")))
+        links = materialize(self._verify(self._seats(postings, nodes), nodes.join(copies, "node")))
         counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("n_links").alias("n_links"))
         return connected_components(links).join(counts, "node")
 
@@ -150,6 +155,14 @@ class JaccardJoin:
         block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
         return sized.select("node", "component", "lead", block)
 
+    def _seats(self, contested: DataFrame, nodes: DataFrame) -> DataFrame:
+        """Which nodes are verified in each candidate pair of blocks."""
+        blocks, of_blocks = materialize_measuring(self._blocks(contested).drop("lead"), n=F.approx_count_distinct("block"))
+        pairs, of_pairs = materialize_measuring(_candidate_pairs(contested, blocks), n=F.count("*"))
+        if of_pairs["n"] > PAIRS_WORTH_SCREENING * of_blocks["n"]:
+            return screened_seats(pairs, blocks, nodes, self._scheme.threshold)
+        return pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))).join(blocks, "block")
+
     def _verify(self, seats: DataFrame, nodes: DataFrame) -> DataFrame:
         """For each node with a link in a pair of blocks: an edge from its component ``a`` to ``b``, and ``n_links``."""
         threshold = self._scheme.threshold
@@ -198,22 +211,20 @@ def _beside_their_leads(blocks: DataFrame) -> DataFrame:
     return guests.withColumns({"component": F.col("node"), "left": F.col("block"), "right": F.col("block")})
 
 
-def _in_candidate_pairs(contested: DataFrame, blocks: DataFrame) -> DataFrame:
-    """Seats that have two blocks meet if they share a signature, unless both hold it only within its lead component."""
-    blocks = materialize(blocks.drop("lead"))
+def _candidate_pairs(contested: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Two blocks meet if they share a signature, unless both hold it only within its lead component."""
     holders = materialize(
         contested.join(broadcast_if_small(blocks).select("node", "block"), "node")
         .groupBy("signature", "block")
         .agg(F.bool_or("indexed").alias("indexed"), F.bool_or(F.expr("component != lead")).alias("outside"))
     )
     outsiders = holders.where("outside").selectExpr("signature", "block AS other", "indexed AS other_indexed")
-    pairs = (
+    return (
         holders.join(outsiders, "signature")
         .where("indexed OR other_indexed")
         .select(F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
         .distinct()
     )
-    return pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))).join(blocks, "block")
 
 
 def _links_among(seated: pa.StructArray, threshold: Fraction) -> np.ndarray:
