@@ -48,6 +48,25 @@ def test_on_clustered_vectors_few_are_verified():
     assert leaders.n_verified < 0.03 * 50 * 5000
 
 
+def test_even_uniform_vectors_take_fewer_products_than_comparing_all():
+    class Counted(np.ndarray):
+        """Vectors that can be taken row by row, and read in no other way."""
+
+        def take(self, rows, axis):
+            taken.append(len(rows))
+            return vectors[rows]
+
+        __getitem__ = __array_ufunc__ = None
+
+    vectors, ids, taken = np.random.default_rng(12).normal(size=(2000, 64)), np.arange(2000), []
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    index = ProjectedIndex(ids, vectors, 12, 0)
+    index.vectors = vectors.view(Counted)
+    leaders = index.search(ids[::20], vectors[::20], 20, chi_square_quantile(0.95, 12))
+    assert sum(taken) == leaders.n_verified < 0.85 * 100 * 2000
+    assert (leaders.scores >= np.sort(vectors[::20] @ vectors.T)[:, -21, None] - 1e-9).mean() >= 0.9
+
+
 def test_copies_tie_to_the_smaller_ids(spark):
     table = embeddings(spark, ((number, [0.1, -0.7, 0.3]) for number in range(700)))
     found = nearest_neighbours(table, table.where("vec_id IN (1, 500)"), k=3, shard_vectors=300)

@@ -33,7 +33,8 @@ def nearest_neighbours(
     ``confidence``. Scores are exact, in double precision, and ties go to the smaller id. A vector with the query's own
     id is no candidate; a query with fewer than ``k`` candidates gets them all. Shards and blocks are drawn by id, so
     copies of one vector spread evenly. A shard is shuffled and indexed once per block, so blocks are smaller than
-    ``block_queries`` only where cores would otherwise stay idle.
+    ``block_queries`` only where cores would otherwise stay idle. Each shard finds its own ``k``, so more shards miss
+    fewer neighbours at more work; which ones are missed depends on ``shard_vectors`` as it does on the ``seed``.
 
     Both tables need an integer ``id_col`` and a ``vector_col``; other columns are ignored. A row takes no part if its
     id is null or its vector is null, empty, zero or has a null or non-finite component. Rows of one id count once, with

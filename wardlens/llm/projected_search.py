@@ -18,8 +18,7 @@ from wardlens.llm.arrays import changes
 
 _LEAF_POINTS = 128
 _RADIUS_GROWTH = 2.0
-_PAIRS_AT_ONCE = 2048
-_ROUNDING = 1e-9
+_PAIRS_AT_ONCE = 256
 _NOBODY = np.iinfo(np.int64).max
 
 
@@ -96,16 +95,10 @@ class ProjectedIndex:
                 projected = -2 * centres[near] @ points.T
                 projected += _squares(points)
                 projected += _squares(centres[near])[:, None]
-                due = (projected > searched[near, None]) & (projected <= radii[near, None])
-                near, due = near[due.any(axis=1)], due[due.any(axis=1)]
-                leaders.n_verified += np.count_nonzero(due)
-
-                # A matrix product is fast, but its last digits depend on a vector's place, which would break ties
-                # between copies. So it only screens, and what may be among the best is multiplied out pair by pair.
-                to_beat = leaders.scores[near, -1] - _ROUNDING * norms[near] * self.longest
-                rows, columns = np.nonzero(due & (queries[near] @ self.vectors[members].T >= to_beat[:, None]))
+                rows, columns = np.nonzero((projected > searched[near, None]) & (projected <= radii[near, None]))
                 others = query_ids[near[rows]] != self.ids[members[columns]]
                 query, point = near[rows[others]], members[columns[others]]
+                leaders.n_verified += len(query)
                 leaders.offer(query, self.ids[point], self._inner_products(queries, query, point))
             leaders.settle()
             kth_distance = np.fmin(2 - 2 * (leaders.scores[:, -1] / norms / self.longest), 4)
@@ -119,6 +112,7 @@ class ProjectedIndex:
         return 4 * (self.projection**2).sum() + 1
 
     def _inner_products(self, queries: np.ndarray, query: np.ndarray, point: np.ndarray) -> np.ndarray:
+        """The only full-length products of a search: one for each pair that falls due, so never more than all pairs."""
         scores = np.empty(len(query))
         for first in range(0, len(query), _PAIRS_AT_ONCE):
             part = slice(first, first + _PAIRS_AT_ONCE)
