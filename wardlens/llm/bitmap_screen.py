@@ -1,9 +1,9 @@
 """For the Jaccard join: ruling out candidates by small bitmaps, before any shingle set is moved to meet them.
 
 Pages from one template share signatures with nearly every block of their kind, and yet are similar to hardly any. Each
-token flips one bit of its set's bitmap, so two sets differ in at least as many tokens as their bitmaps do in bits (Sandes,
-Teodoro and Melo, "Bitmap filter", 2017). That bound is exact, so no link is lost. Bitmaps are some twenty times smaller
-than sets, which also lets many blocks travel together as one bundle.
+token flips one bit of its set's bitmap, so two sets differ in at least as many tokens as their bitmaps do in bits
+(Sandes, Teodoro and Melo, "Bitmap filter", 2017). That bound is exact, so no link is lost. Bitmaps are some twenty
+times smaller than sets, which also lets many blocks travel together as one bundle.
 """
 
 from collections.abc import Iterable, Iterator
@@ -54,7 +54,7 @@ def screened_seats(pairs: DataFrame, blocks: DataFrame, sets: DataFrame, thresho
 
 
 def bitmaps(shingles: pa.Array) -> pa.Array:
-    """Each set's bitmap. Its number of words is a power of two, so that it can be folded to the size of any smaller one."""
+    """Each set's bitmap. Its length is a power of two, so that it can be folded to that of any shorter one."""
     tokens, bounds = unpack(shingles, np.uint64)
     sizes = np.diff(bounds)
     widths = 1 << np.ceil(np.log2(np.maximum(sizes * _BITS_PER_TOKEN / 64, 1))).astype(np.int64)

@@ -157,7 +157,8 @@ class JaccardJoin:
 
     def _seats(self, contested: DataFrame, nodes: DataFrame) -> DataFrame:
         """Which nodes are verified in each candidate pair of blocks."""
-        blocks, of_blocks = materialize_measuring(self._blocks(contested).drop("lead"), n=F.approx_count_distinct("block"))
+        blocks = self._blocks(contested).drop("lead")
+        blocks, of_blocks = materialize_measuring(blocks, n=F.approx_count_distinct("block"))
         pairs, of_pairs = materialize_measuring(_candidate_pairs(contested, blocks), n=F.count("*"))
         if of_pairs["n"] > PAIRS_WORTH_SCREENING * of_blocks["n"]:
             return screened_seats(pairs, blocks, nodes, self._scheme.threshold)

@@ -32,7 +32,7 @@ def look_up_stored(rows: DataFrame, table: DataFrame, key: str, spread_by: str |
     return GrowingLookup.salted(table, key, rows, ROWS_PER_SALT).attach_to(rows, spread_by)
 
 
-def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str, parts: int, how: str = "inner") -> DataFrame:
+def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str, parts: int, how: str) -> DataFrame:
     """Join to a much smaller stored ``table``. Unless that is broadcast, the rows of every key go ``parts`` ways."""
     if stored_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), key, how)

@@ -53,7 +53,7 @@ class PrefixTrie:
         whole. Rows with a null id belong to no conversation, and other columns are ignored. Without a conversation
         there is no node, not even a root.
 
-        ``conversations`` may list the ``conv_id``s to use. One without turns ends at the root; others' turns are unused.
+        ``conversations`` may list the only ``conv_id``s to use. One of them without turns ends at the root.
         """
         steps = materialize(_steps(turns, conversations))
         ends = materialize(_collapse(steps))
@@ -88,8 +88,8 @@ def _steps(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
         turns.select(*numbers, *content, F.octet_length(text).cast("long").alias("n_bytes")).dropna(subset="conv_id"),
         segments=F.max(segment) - F.min(segment),
     )
-    order = ["turn", *_HALVES]
-    numbered = with_running(hashed, ["conv_id"], order, segment if spread["segments"] else None, depth=Running(F.lit(1)))
+    segment = segment if spread["segments"] else None
+    numbered = with_running(hashed, ["conv_id"], ["turn", *_HALVES], segment, depth=Running(F.lit(1)))
     steps = numbered.select("conv_id", "depth", *(F.xxhash64(half, "depth").alias(half) for half in _HALVES), "n_bytes")
     used = (hashed if conversations is None else conversations).select(F.col("conv_id").cast("long")).dropna()
     return steps.unionByName(used.distinct().withColumns(dict.fromkeys(steps.columns[1:], F.lit(0))))
@@ -129,7 +129,8 @@ def _places_in_tree(prefixes: DataFrame, sequences: DataFrame) -> DataFrame:
     Those run from ``branch_depth`` to its end, hold ``branch_bytes``, and hang from a node of ``branch_parent``. The
     branches share no node and leave none out, which lets a sum over sequences count each node of a subtree once.
     """
-    distinct = materialize(prefixes.groupBy("node", "parent", "depth", "n_bytes").agg(F.expr("min(conv_id) AS conv_id")))
+    smallest = F.min("conv_id").alias("conv_id")
+    distinct = materialize(prefixes.groupBy("node", "parent", "depth", "n_bytes").agg(smallest))
     continued = distinct.selectExpr("parent AS node").distinct()
     leaves = sequences.join(continued, "node", "left_anti").selectExpr("conv_id", "true AS is_leaf")
     branches = distinct.groupBy("conv_id").agg(
