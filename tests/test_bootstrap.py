@@ -33,7 +33,8 @@ def test_a_weighted_refit_equals_a_fit_on_copies_of_the_drawn_rows(spark):
 
     table = rows.toPandas()
     copies = spark.createDataFrame(table.loc[table.index.repeat(Resample(3).weights(table["id"].to_numpy()))])
-    alone = regressor.fit_singles(regressor.pack(copies.coalesce(1), F.lit(0), [original]), [original]).with_pairs(pairs)
+    packed = regressor.pack(copies.coalesce(1), F.lit(0), [original])
+    alone = regressor.fit_singles(packed, [original]).with_pairs(pairs)
     expected = rows_of(alone.table(alone.fits[0]), "cell_id", "score")
     refitted = dict(rows_of(both.table(both.fits[0], both.fits[1:]), "cell_id", "refitted"))
     assert len(expected) > 300 and [(cell_id, *refitted[cell_id]) for cell_id, _ in expected] == expected

@@ -28,7 +28,7 @@ def test_cuts_are_those_of_an_exhaustive_search_ties_included(length, shortest):
     chance = np.random.default_rng(length)
     steps = np.cumsum(chance.random((60, length)) < 0.25, axis=1).astype(float)
     ramp = np.sign(np.arange(length) - length // 2)
-    series = np.vstack([steps, steps % 2, steps + chance.normal(0, 0.3, steps.shape), ramp, ramp * 1e-6, 0 * ramp + 0.1])
+    series = np.vstack([steps, steps % 2, chance.normal(steps, 0.3), ramp, ramp * 1e-6, 0 * ramp + 0.1])
     found = [np.flatnonzero(own).tolist() for own in best_bounds(series, shortest)]
     assert found == [by_every_way(values, shortest) for values in series]
 

@@ -53,7 +53,7 @@ def test_a_planted_uplift_is_recovered_and_none_is_found_without_one(spark):
     shares = {f"{number}区": number / 11 for number in range(12)} | {"raised": 0.3, "plain": 0.6, "late": 0.5}
     sales = []
     for ward, share in shares.items():
-        prices = (share * courses[0] + (1 - share) * courses[1]) * chance.normal(1, 0.003, 32) * chance.uniform(1e7, 5e7)
+        prices = np.array([share, 1 - share]) @ courses * chance.normal(1, 0.003, 32) * chance.uniform(1e7, 5e7)
         prices[24:] *= 1.2 if ward == "raised" else 1
         quarters = range(20 if ward == "late" else 0, 32)
         sales += [sale(ward, 2014 + step // 4, step % 4 + 1, int(prices[step])) for step in quarters]
@@ -97,5 +97,5 @@ def test_every_case_is_that_of_a_plain_computation(spark, request, dataset):
         np.testing.assert_allclose(rows[["observed_index", "synthetic_index"]].T, [own[ward], others @ weights], 1e-6)
         np.testing.assert_allclose(blend.reindex(donors, fill_value=0), weights, atol=1e-6)
         rank = 1 + sum(round(ratio, 6) > round(ratios[ward], 6) for ratio in ratios.values())
-        assert set(zip(rows["first_year"], rows["donor_count"], rows["placebo_rank"])) == {(first_year, len(donors), rank)}
+        assert (rows[["first_year", "donor_count", "placebo_rank"]] == [first_year, len(donors), rank]).all(axis=None)
     assert not cases and not blends

@@ -56,4 +56,5 @@ def test_every_ward_gets_ranges_from_the_errors_of_the_early_origins(spark, tiny
         margin = errors[math.ceil(Fraction(9, 10) * (len(errors) + 1)) - 1]
         coverage = (rows.query("origin_year == 2022")["error"].dropna() <= margin).mean()
         np.testing.assert_allclose(rows[["calibration_count", "coverage"]].drop_duplicates(), [[len(errors), coverage]])
-        np.testing.assert_allclose(rows["lower_bound"], rows["forecast_median"] - margin * rows["forecast_median"].abs())
+        forecast = rows["forecast_median"]
+        np.testing.assert_allclose(rows["lower_bound"], forecast - margin * forecast.abs())

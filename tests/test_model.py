@@ -163,6 +163,14 @@ def test_a_single_feature_of_either_type_is_enough(planted, features):
     assert [term.name for term in AdditiveRegressor(inputCols=features).fit(planted).terms] == ["intercept", *features]
 
 
+def test_later_passes_read_stored_rows_and_only_pooled_ones_are_stored_again(planted):
+    regressor = AdditiveRegressor(inputCols=["size", "note"])
+    variants = [regressor.own_variant(planted)]
+    packed = regressor.fit_singles(regressor.pack(planted, F.lit(0), variants), variants).packed
+    assert "Join" not in plan_of(packed.every())
+    assert (packed.every().count(), packed.set_aside.count()) == (6000, 2000 - 64)
+
+
 def test_nothing_to_learn_from_is_an_error(planted):
     with pytest.raises(NoTrainingRows):
         AdditiveRegressor(inputCols=FEATURES).fit(planted.where("id < 0"))

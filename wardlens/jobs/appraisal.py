@@ -19,7 +19,7 @@ from wardlens.staging import concurrently, materialize, temporary_stages
 
 
 def saved_model(spark: SparkSession, location: str) -> AdditiveModel:
-    """The price model in a Parquet table of cells or a saved pipeline, or the newest one in a folder of saved versions."""
+    """The price model in a Parquet table of cells or a saved pipeline, or the newest in a folder of versions."""
     newest = VersionedFolder(spark, location).current_location() or location
     if (ClusterPath(spark, newest) / "stages").exists():
         return PipelineModel.load(newest).stages[-1]

@@ -20,9 +20,9 @@ def error_bands(
 ) -> DataFrame:
     """The cells that ``regressor`` fits to ``rows``, each with its training ``row_count``, ``score_sd`` and bounds.
 
-    On every resample all scores are fitted again together, on the same cells, and centred on that resample. ``score_sd``
-    is the sample standard deviation of a cell's refitted scores, and ``lower_bound`` and ``upper_bound`` lie ``width``
-    times that from its score. They show sampling noise, and not the bias that smoothing brings.
+    On every resample all scores are fitted again together, on the same cells, and centred on that resample.
+    ``score_sd`` is the sample standard deviation of a cell's refitted scores, and ``lower_bound`` and ``upper_bound``
+    lie ``width`` times that from its score. They show sampling noise, and not the bias that smoothing brings.
 
     How often a row is drawn follows from its ``row_id``, so order and partitioning do not matter. Rows with the same id
     are drawn together, which suits rows that are not independent. A resample that draws no row at all is passed over,

@@ -26,7 +26,8 @@ def conformal_margins(errors: DataFrame, keys: Sequence[str], error: str, level:
         raise ValueError("The level must lie between 0 and 1")
     upwards = Window.partitionBy(*keys).orderBy(error)
     count = F.count("*").over(upwards.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ranked = errors.dropna(subset=error).withColumns({"_place": F.row_number().over(upwards), "calibration_count": count})
+    place = F.row_number().over(upwards)
+    ranked = errors.dropna(subset=error).withColumns({"_place": place, "calibration_count": count})
     # In binary fractions 0.55 * 100 comes to a little over 55, and would be rounded up to the wrong place.
     wanted = F.ceil(F.lit(Decimal(str(level))) * (F.col("calibration_count") + 1))
     margin = F.max(F.when(F.col("_place") == wanted, F.col(error)))

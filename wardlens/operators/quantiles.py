@@ -85,13 +85,14 @@ def quantile_edges(
     values, keys = _weighted_values(rows, keys, value, weight)
     tally = values.dropna(subset="value").groupBy(*keys, "value").agg(F.sum("weight").alias("weight"))
     tally, size = materialize_measuring(tally, rows=F.count("*"))
-    for resolution in _EDGE_RESOLUTIONS:
-        if size["rows"] <= group_limit or tally.groupBy(*keys).count().where(F.col("count") > group_limit).isEmpty():
+    fits_one_task = size["rows"] <= group_limit
+    for resolution in () if fits_one_task else _EDGE_RESOLUTIONS:
+        if tally.groupBy(*keys).count().where(F.col("count") > group_limit).isEmpty():
             break
         tally = materialize(_merged_between_edges(tally, keys, resolution, parts))
 
     return (
-        _with_edge_numbers(tally, keys, "value", parts)
+        _with_edge_numbers(tally.coalesce(1) if fits_one_task else tally, keys, "value", parts)
         .where("first_edge <= last_edge")
         .select(*keys, F.explode(F.sequence("first_edge", "last_edge")), "value_count", "value")
         .toDF(*result_columns)

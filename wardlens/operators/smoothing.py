@@ -15,7 +15,7 @@ from wardlens.functions.numeric import constant_array
 
 
 class Smoothing(NamedTuple):
-    """The share of the trend that lasts a period (under 1), and of an error that moves the level, and then the trend."""
+    """The share of the trend that lasts a period (under 1), and of an error that moves level and then trend."""
 
     damping: float
     level_gain: float
@@ -44,7 +44,8 @@ def project_damped_trends(
     if not all(0 <= setting.damping < 1 for setting in settings):
         raise ValueError("Damping must be at least 0 and under 1")
     point = F.struct(F.col(period).cast("bigint").alias("at"), F.col(value).cast("double").alias("value"))
-    series = rows.dropna(subset=[period, value]).groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("_points"))
+    points = F.sort_array(F.collect_list(point)).alias("_points")
+    series = rows.dropna(subset=[period, value]).groupBy(*keys).agg(points)
 
     def tried(setting: Column, number: Column) -> Column:
         def ranked(end: Column) -> Column:

@@ -66,7 +66,7 @@ def counterfactuals(panel: DataFrame, keys: Sequence[str], ridge: float = 1.0) -
 
 
 def rebased_to_before(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The panel with every unit scaled to average 100 before the change, so that blends match courses and not levels."""
+    """The panel with every unit scaled to average 100 before the change, so that blends match courses, not levels."""
     base = F.avg(F.when(F.col("before"), F.col("value"))).over(Window.partitionBy(*keys, "unit"))
     return panel.withColumn("value", F.try_divide("value", base) * 100)
 

@@ -35,7 +35,7 @@ def event_counterfactuals(priced: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def event_donors(priced: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Per case, each ``donor`` ward in its blend with its ``weight``, for judging whether the comparison is credible."""
+    """Per case, each ``donor`` ward in its blend with its ``weight``, to judge whether the comparison is credible."""
     weights = synthetic_control.donor_weights(case_panels(priced, calendar), CASE)
     return weights.where(F.col("unit") == F.col(WARD)).drop("unit")
 

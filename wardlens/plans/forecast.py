@@ -178,7 +178,8 @@ def _shared_features(wards: DataFrame, years: Iterable[int], follow_history: boo
     lags = {name: F.expr(f"history[{YEAR} - {back}]") for name, back in LAGS.items()} if follow_history else {}
     moving = OUTSIDE_FIGURES if "projections" in wards.columns else ()
     figures = {name: F.expr(f"coalesce(projections[{YEAR}].{name}, {name})") for name in moving}
-    return wards.withColumn(YEAR, F.explode(constant_array(years, "bigint"))).withColumns(event_flags() | lags | figures)
+    dated = wards.withColumn(YEAR, F.explode(constant_array(years, "bigint")))
+    return dated.withColumns(event_flags() | lags | figures)
 
 
 def _slots_from(state: str) -> Callable[[str], str]:

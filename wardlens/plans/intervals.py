@@ -30,7 +30,8 @@ def forecast_intervals(
     origins, horizon = sorted({*calibration_origins, check_origin, BASE_YEAR}), FORECAST_YEARS.last - BASE_YEAR
     folds = [Fold(Years(TRAINING_YEARS.first, origin), Years(origin + 1, origin + horizon)) for origin in origins]
     origin = constant_array(origins, "bigint")[F.col("fold") - 1].alias("origin_year")
-    replayed = replay_forecasts(market, folds).select(origin, WARD, "forecast_year", "forecast_median", "observed_median")
+    medians = ("forecast_median", "observed_median")
+    replayed = replay_forecasts(market, folds).select(origin, WARD, "forecast_year", *medians)
     return with_intervals(replayed, level, calibration_origins, check_origin)
 
 
@@ -40,7 +41,7 @@ def with_intervals(
     """Give each ``forecast_median`` a ``lower_bound`` and an ``upper_bound``, a relative ``margin`` to either side.
 
     A horizon's margin comes from the ``calibration_count`` errors of all wards from the ``calibration_origins``. Its
-    ``coverage`` is the share of the errors from the ``check_origin`` that stayed within it, to be held against ``level``.
+    ``coverage`` is the share of the errors from the ``check_origin`` that stayed within it, ideally ``level``.
     """
     if check_origin in calibration_origins:
         raise ValueError("Coverage cannot be checked on errors that set the margins")

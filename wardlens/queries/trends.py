@@ -66,7 +66,7 @@ def distance_price_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distance_price_rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spearman's correlation of unit price and venue distance in each quarter, which misplaced stations cannot swamp."""
+    """Spearman's correlation of unit price and venue distance by quarter, which misplaced stations cannot swamp."""
     stations = inputs.geocoded_stations(spark, data_dir)
     return trends.distance_price_correlation(inputs.priced_sales(spark, data_dir), stations, by_rank=True)
 
