@@ -2,11 +2,13 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.made_up import ascii_lower, with_clashes
-from tests.support import plan_of, rows_of
+from tests.support import plan_of, rows_of, session_settings
 from wardlens.llm.queries import SITE_RULES
 from wardlens.llm.url_filter import ALLOW, BLOCK, UNWANTED_PATTERNS, PatternRule, RuleIndex, SiteRule, judge_urls
 
@@ -16,7 +18,7 @@ def judged(spark, urls, rules):
     return [row[2:] for row in rows_of(judge_urls(table, rules))]
 
 
-def test_verdicts_by_hand(spark):
+def test_verdicts_by_hand(spark, either_join):
     long_path = "/" + "a/" * 300_000 + "ads"
     cases = {
         "https://WWW.Example.NET/en/1?x#y": ("www.example.net", "/en/1", "example.net/en/", None, ALLOW),
@@ -36,7 +38,7 @@ def test_verdicts_by_hand(spark):
     assert judged(spark, cases, SITE_RULES + UNWANTED_PATTERNS) == list(cases.values())
 
 
-def test_the_index_loses_no_rule(spark):
+def test_the_index_loses_no_rule(spark, either_join):
     chance = random.Random(8)
 
     def drawn(pieces, most):
@@ -61,16 +63,73 @@ def test_the_index_loses_no_rule(spark):
     assert [(rule or pattern, verdict) for *_, rule, pattern, verdict in result] == [decisive(url) for url in urls]
 
 
-def test_a_url_fetches_only_the_rules_of_its_rare_tokens():
+def test_a_url_fetches_only_the_rules_of_its_rare_tokens(spark):
     rules = [SiteRule(BLOCK, f"site{number}.com") for number in range(5000)]
-    assert RuleIndex(rules, {"com": 900, "site7": 3}).candidates("http://www.site7.com/") == [rules[7]]
-
-
-def test_ties_repeated_rows_clashing_columns_and_empty_tables(spark):
-    table = with_clashes(spark.createDataFrame([("x://a/",)] * 2, "url string"), "host", "verdict")
+    urls = spark.createDataFrame([("http://www.site7.com/",), ("http://other.com/",)], "url string")
+    candidates = RuleIndex.build(rules, urls).candidates(urls)
+    assert rows_of(candidates, "url", "token", "name") == [("http://www.site7.com/", "site7", "site7.com")]
+
+
+def test_a_table_of_100_000_rules_agrees_with_trying_every_rule(spark):
+    rules = spark.range(100_000).selectExpr(
+        "if(id % 3 = 0, 'allow', 'block') AS verdict",
+        "if(id % 2 = 0, concat('s', id div 4, '.test'), NULL) AS host",
+        "if(id % 4 = 2, concat('/p', id % 3), NULL) AS path",
+        "if(id % 2 = 1, concat('/w', id, '/'), NULL) AS pattern",
+    )
+    listed = [tuple(row) for row in rules.collect()]
+    sites = [(f".{host}", path or "", verdict) for verdict, host, path, _ in listed if host]
+    patterns = [(pattern, verdict) for verdict, *_, pattern in listed if pattern]
+
+    def decisive(host, path):
+        of_host = [(site[1:] + start, start, verdict) for site, start, verdict in sites if host.endswith(site)]
+        fitting = [(name, verdict) for name, start, verdict in of_host if path.startswith(start)]
+        fitting = fitting or [rule for rule in patterns if rule[0] in path]
+        return max(fitting, key=lambda rule: len(rule[0]), default=(None, ALLOW))
+
+    draw = random.Random(5).randrange
+    places = [(f"www.s{draw(50_000)}.test", f"/p{draw(3)}/w{draw(100_000)}/") for _ in range(300)]
+    pages = spark.createDataFrame([(n, f"http://{host}{path}") for n, (host, path) in enumerate(places)], ["n", "url"])
+    result = judge_urls(pages, rules).select("n", F.coalesce("rule", "pattern"), "verdict")
+    assert [row[1:] for row in sorted(result.collect())] == [decisive(*place) for place in places]
+
+
+def test_no_python_runs_and_few_decisions_shuffle_no_page(spark):
+    pages = spark.range(10).selectExpr("concat('http://a', id, '.net/') AS url")
+    plans = [plan_of(RuleIndex.build(SITE_RULES, pages).decisions(pages)), plan_of(judge_urls(pages, SITE_RULES))]
+    assert not re.search("Python|Arrow|Pandas|ExistingRDD|NestedLoop|Cartesian", "".join(plans))
+    assert "hashpartitioning" not in plans[1]
+
+
+@pytest.mark.parametrize("either_join", ["salted"], indirect=True)
+def test_wholly_repeated_rows_spread_over_tasks(spark, either_join):
+    pages = spark.range(0, 600, numPartitions=30).selectExpr("'http://a.net/' AS url")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        places = Counter(judge_urls(pages, SITE_RULES).select(F.spark_partition_id(), "verdict").collect())
+    assert {verdict for _, verdict in places} == {BLOCK}
+    assert places.total() == 600 and max(places.values()) <= 200
+
+
+def test_odd_rows_of_a_rule_table(spark):
+    schema = "verdict string, host string, path string, pattern string"
+    rules = [(BLOCK, None, "/", None), (BLOCK, "A.test", "/(x)+\\E", None), *[(BLOCK, "b.test", "/", "$[1]")] * 2]
+    urls = ["x://a.test/(x)+\\E/", "x://a.test/xx", "x://b.test/", "x://c.test/$[1]"]
+    assert [row[2:] for row in judged(spark, urls, spark.createDataFrame(rules, schema))] == [
+        ("A.test/(x)+\\E", None, BLOCK),
+        (None, None, ALLOW),
+        (None, None, ALLOW),
+        (None, "$[1]", BLOCK),
+    ]
+    with pytest.raises(ValueError, match="not None"):
+        judged(spark, urls, spark.createDataFrame([(None, "a.test", None, None)], schema))
+
+
+def test_ties_repeated_rows_clashing_columns_and_empty_tables(spark, either_join):
+    working = ("digest", "name", "_salt", "given_0")
+    table = with_clashes(spark.createDataFrame([("x://a/",)] * 2, "url string"), "host", "verdict", *working)
     result = judge_urls(table, [SiteRule(ALLOW, "a"), SiteRule(BLOCK, "a")])
     assert rows_of(result, "host", "verdict", "text_hash") == [("a", BLOCK, "mine")] * 2
-    assert "Exchange" not in plan_of(result) and plan_of(result).count("judge(") == 1
+    assert rows_of(result, *working) == [("mine",) * len(working)] * 2
     assert judged(spark, [], SITE_RULES) == []
     assert judged(spark, ["x://a/"], []) == [("a", "/", None, None, ALLOW)]
     with pytest.raises(ValueError, match="not maybe"):

@@ -15,9 +15,14 @@ BROADCAST_BYTES = 2 * 1024 * 1024
 ROWS_PER_SALT = 200_000
 
 
+def is_small(stored: DataFrame) -> bool:
+    """Whether the files of a materialized table are within ``BROADCAST_BYTES``."""
+    return stored_bytes(stored) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a materialized table for broadcast if its files are within ``BROADCAST_BYTES``."""
-    return F.broadcast(stored) if stored_bytes(stored) <= BROADCAST_BYTES else stored
+    """Mark a materialized table for broadcast if it is small."""
+    return F.broadcast(stored) if is_small(stored) else stored
 
 
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str | Column) -> DataFrame:
@@ -27,14 +32,14 @@ def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str | Colum
 
 def look_up_stored(rows: DataFrame, table: DataFrame, key: str, spread_by: str | Column) -> DataFrame:
     """Like ``look_up``, for a ``table`` that is stored already."""
-    if stored_bytes(table) <= BROADCAST_BYTES:
+    if is_small(table):
         return rows.join(F.broadcast(table), key, "left")
     return GrowingLookup.salted(table, key, rows, ROWS_PER_SALT).attach_to(rows, spread_by)
 
 
 def join_spread(rows: DataFrame, table: DataFrame, key: str, spread_by: str, parts: int, how: str) -> DataFrame:
     """Join to a much smaller stored ``table``. Unless that is broadcast, the rows of every key go ``parts`` ways."""
-    if stored_bytes(table) <= BROADCAST_BYTES:
+    if is_small(table):
         return rows.join(F.broadcast(table), key, how)
     salt = unused_name()
     copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))

@@ -1,28 +1,31 @@
-"""Allowing and blocking URLs by rule lists of any usual size.
+"""Allowing and blocking URLs by a table of rules of any size, with built-in functions only.
 
-Every rule is filed under the one of its literal tokens that the fewest URLs have. A URL fetches the rules filed under
-its own tokens, and only their regular expressions run, so the cost of a URL hardly depends on the length of the list.
+Every rule is filed under the one of its literal tokens that the fewest URLs have. A URL's tokens are joined to that
+index, and only the rules they fetch run their regular expressions, so a URL's cost hardly depends on the table's size.
 """
 
-import re
-from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from __future__ import annotations
+
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import lru_cache
+from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ALLOW, BLOCK = "allow", "block"
+from wardlens.llm.joins import broadcast_if_small, is_small, look_up, look_up_stored
+from wardlens.staging import materialize
 
-# Every task gets the whole list.
-MOST_RULES = 1_000_000
+ALLOW, BLOCK = "allow", "block"
+RULE_COLUMNS = ("verdict", "host", "path", "pattern")
 
-_COMPILED_RULES = 50_000
-_RESULTS = ("host", "path", "rule", "pattern", "verdict")
-_PARTS = re.compile(r"://([^/?#]*)([^?#]*)")
-_TOKEN = re.compile(r"[a-z0-9]+")
+# A token that every URL counts as having. Rules without a literal token are filed under it.
+_ANY_URL = ""
+_HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_TOKEN = r"[a-z0-9]+"
+_TOKEN_CLEAR_OF_STARS = r"(?<![a-z0-9*])[a-z0-9]++(?!\*)"
+_SEPARATOR = r"(?:\A|[^a-z0-9]|\z)"
 
 
 @dataclass(frozen=True)
@@ -37,13 +40,6 @@ class SiteRule:
     def name(self) -> str:
         return self.host + self.path
 
-    def tokens(self) -> list[str]:
-        """Tokens that every fitting URL has. The path's last one may go on in the URL, unless a separator follows."""
-        return _whole_tokens(f".{self.host}.{self.path}*")
-
-    def expression(self) -> str:
-        return rf"\A(?:[^/?#]*\.)?{re.escape(_lower(self.host))}#{re.escape(self.path)}"
-
 
 @dataclass(frozen=True)
 class PatternRule:
@@ -60,15 +56,6 @@ class PatternRule:
     def name(self) -> str:
         return self.pattern
 
-    def tokens(self) -> list[str]:
-        return _whole_tokens(f"*{self.pattern}*")
-
-    def expression(self) -> str:
-        # The first place where a part fits is as good as any, so atomic groups can rule out backtracking.
-        separator = r"(?:\A|[^a-z0-9]|\Z)"
-        parts = (separator.join(map(re.escape, part.split("^"))) for part in _lower(self.pattern).split("*"))
-        return r"(?s)\A" + "".join(f"(?>.*?{part})" for part in parts)
-
 
 Rule = SiteRule | PatternRule
 
@@ -79,87 +66,145 @@ UNWANTED_PATTERNS = tuple(
 )
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, url_col: str = "url") -> DataFrame:
+def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
+    """Rules that are written in code, as a table of ``RULE_COLUMNS``."""
+    schema = pa.schema(dict.fromkeys(RULE_COLUMNS, pa.string()))
+    return spark.createDataFrame(pa.Table.from_pylist([vars(rule) for rule in rules], schema))
+
+
+def judge_urls(
+    pages: DataFrame, rules: DataFrame | Iterable[Rule], default: str = ALLOW, url_col: str = "url"
+) -> DataFrame:
     """Add the URL's ``host`` and ``path``, the site ``rule`` or else the ``pattern`` that decides, and the ``verdict``.
 
     The host follows the first ``://`` up to a ``/``, ``?`` or ``#`` and has A to Z in lower case; the path follows up
     to a ``?`` or ``#``. Both are empty for a null URL and one without ``://``. Site rules go before patterns, longer
     rules before shorter ones, and on a tie a block goes before an allow. Where nothing fits, ``default`` holds.
 
-    URLs of any length are read whole. Rows are judged on their own and not shuffled, so repeated rows stay repeated and
-    an empty table stays empty. Other columns pass through, except that those named like the five results are replaced.
-    Bytes that are no UTF-8 count as replacement characters.
+    A table of ``rules`` has ``RULE_COLUMNS``. A row with a pattern is a ``PatternRule``, one with only a host a
+    ``SiteRule`` (a null path is empty), and one with neither is ignored. Any verdict but allow or block is an error.
+
+    URLs of any length are read whole. Repeated rows stay repeated and an empty table stays empty. Other columns pass
+    through, except that those named like the five results are replaced. Bytes that are no UTF-8 count as replacement
+    characters. Pages are shuffled only if the URLs that some rule fits are too many to broadcast.
     """
-    if len(rules) > MOST_RULES:
-        raise ValueError(f"A list may have up to {MOST_RULES} rules, not {len(rules)}")
-    if unknown := {default, *(rule.verdict for rule in rules)} - {ALLOW, BLOCK}:
-        raise ValueError(f"A verdict is {ALLOW} or {BLOCK}, not {unknown.pop()}")
-    urls = F.make_valid_utf8(F.col(url_col).cast("string"))
-    index = RuleIndex(rules, _token_counts(pages.select(urls), {token for rule in rules for token in rule.tokens()}))
+    if default not in (ALLOW, BLOCK):
+        raise _unknown_verdict(default)
+    url = F.coalesce(F.make_valid_utf8(F.col(url_col).cast("string")), F.lit("")).alias("url")
+    urls = pages.select(url)
+    decisions = RuleIndex.build(rules, urls).decisions(urls)
+
+    results = {
+        "host": _host(),
+        "path": _path(),
+        "rule": F.when(~F.col("is_pattern"), F.col("name")),
+        "pattern": F.when(F.col("is_pattern"), F.col("name")),
+        "verdict": F.coalesce("verdict", F.lit(default)),
+    }
+    given = {f"given_{place}": name for place, name in enumerate(pages.columns)}
+    rows = pages.select("*", url).toDF(*given, "url").withColumn("digest", _digest())
+    judged = look_up(rows, decisions, "digest", spread_by=F.spark_partition_id())
+    kept = (F.col(stand_in).alias(name) for stand_in, name in given.items() if name.lower() not in results)
+    return judged.select(*kept, *(value.alias(name) for name, value in results.items()))
 
-    @F.arrow_udf(", ".join(f"{name} string" for name in _RESULTS))
-    def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        compiled = lru_cache(_COMPILED_RULES)(lambda rule: re.compile(rule.expression()))
-        for batch in batches:
-            rows = [_judged(url or "", index, compiled, default) for url in batch.to_pylist()]
-            yield pa.array(rows, pa.struct(dict.fromkeys(_RESULTS, pa.string())))
 
-    judged = judge(urls)
-    return pages.withColumns({name: judged[name] for name in _RESULTS})
+@dataclass(frozen=True)
+class RuleIndex:
+    """A stored table of rules, each ``filed`` under one ``token``. Its methods take tables of a non-null ``url``."""
 
+    filed: DataFrame
 
-class RuleIndex:
-    """Rules in order of precedence, each filed under its token that is rarest among URLs, and then among rules."""
+    @classmethod
+    def build(cls, rules: DataFrame | Iterable[Rule], urls: DataFrame) -> RuleIndex:
+        """File each rule under its token that is rarest among ``urls``, and then among rules.
+
+        The index is right for any URLs; those given only decide how few candidates it fetches.
+        """
+        table = rules if isinstance(rules, DataFrame) else rule_table(urls.sparkSession, rules)
+        options = materialize(_rules_by_token(table))
+        if unknown := options.where(F.isnull("verdict") | ~F.col("verdict").isin(ALLOW, BLOCK)).first():
+            raise _unknown_verdict(unknown.verdict)
+
+        seen = urls.select(_each_token())
+        if is_small(options):
+            seen = seen.join(F.broadcast(options.select("token")), "token", "left_semi")
+        uses = seen.selectExpr("token", "1 AS urls", "0 AS rules").union(options.selectExpr("token", "0", "1"))
+        rarity = uses.groupBy("token").agg(F.sum("urls").alias("urls"), F.sum("rules").alias("rules"))
+        rated = look_up(options, rarity.where("rules > 0"), "token", spread_by="name")
+        rarest = F.min(F.struct("urls", "rules", "token"))["token"].alias("token")
+        return cls(materialize(rated.groupBy("is_pattern", "name", "verdict", "expression").agg(rarest)))
+
+    def candidates(self, urls: DataFrame) -> DataFrame:
+        """A row for each URL and rule that may fit it."""
+        described = urls.select(
+            "url", F.concat_ws("#", _host(), _path()).alias("site"), _lower(F.col("url")).alias("lowered"), _digest()
+        )
+        if is_small(self.filed):
+            return described.select("*", _each_token()).join(F.broadcast(self.filed), "token")
+        # Tokens travel with a digest, as a copy of the URL for each would grow with the square of its length.
+        described = materialize(described.dropDuplicates(["digest"]))
+        fetched = look_up_stored(described.select("digest", _each_token()), self.filed, "token", spread_by="digest")
+        return fetched.where(F.isnotnull("name")).join(broadcast_if_small(described), "digest")
+
+    def decisions(self, urls: DataFrame) -> DataFrame:
+        """For the ``digest`` of each URL that a rule fits: ``is_pattern``, ``name`` and ``verdict`` of the first."""
+        subject = F.when(F.col("is_pattern"), F.col("lowered")).otherwise(F.col("site"))
+        fitting = self.candidates(urls).where(F.regexp_like(subject, F.col("expression")))
+        precedence = F.struct("is_pattern", -F.length("name"), F.col("verdict") == ALLOW, "name", "verdict")
+        decided = fitting.groupBy("digest").agg(F.min(precedence).alias("first"))
+        return decided.select("digest", "first.is_pattern", "first.name", "first.verdict")
+
+
+def _rules_by_token(rules: DataFrame) -> DataFrame:
+    """Each rule with its regular ``expression``, once for every ``token`` that all the URLs it fits must have."""
+    verdict, host, path, pattern = (F.make_valid_utf8(F.col(name).cast("string")) for name in RULE_COLUMNS)
+    path, is_pattern = F.coalesce(path, F.lit("")), pattern.isNotNull()
+    expression = F.when(is_pattern, _pattern_expression(pattern)).otherwise(_site_expression(host, path))
+    # A pattern's first and last token may go on in the URL, and so may a path's last.
+    outline = F.when(is_pattern, F.format_string("*%s*", pattern)).otherwise(F.format_string(".%s.%s*", host, path))
+    tokens = F.array_distinct(F.regexp_extract_all(_lower(outline), F.lit(_TOKEN_CLEAR_OF_STARS), 0))
+    described = rules.where(is_pattern | host.isNotNull()).select(
+        is_pattern.alias("is_pattern"),
+        F.coalesce(pattern, F.concat(host, path)).alias("name"),
+        verdict.alias("verdict"),
+        expression.alias("expression"),
+        F.explode_outer(tokens).alias("token"),
+    )
+    return described.fillna({"token": _ANY_URL})
 
-    def __init__(self, rules: Sequence[Rule], urls_with: Mapping[str, int]):
-        self._rules = sorted(set(rules), key=_precedence)
-        tokens_of = [rule.tokens() for rule in self._rules]
-        rules_with = Counter(token for tokens in tokens_of for token in tokens)
-        self._filed = defaultdict(list)
-        for precedence, tokens in enumerate(tokens_of):
-            rarest = min(tokens, key=lambda token: (urls_with.get(token, 0), rules_with[token]), default=None)
-            self._filed[rarest].append(precedence)
 
-    def candidates(self, url: str) -> list[Rule]:
-        """The rules that may fit, in order of precedence."""
-        fetched = (precedence for token in {None, *_tokens(url)} for precedence in self._filed.get(token, ()))
-        return [self._rules[precedence] for precedence in sorted(fetched)]
+def _site_expression(host: Column, path: Column) -> Column:
+    literal_host, literal_path = (F.regexp_replace(part, r"\p{Punct}", r"\\$0") for part in (_lower(host), path))
+    return F.format_string(r"\A(?:[^/?#]*\.)?%s#%s", literal_host, literal_path)
 
 
-def _precedence(rule: Rule) -> tuple:
-    return isinstance(rule, PatternRule), -len(rule.name), rule.verdict == ALLOW, rule.name
+def _pattern_expression(pattern: Column) -> Column:
+    literal = F.regexp_replace(_lower(pattern), r"[\p{Punct}&&[^*^]]", r"\\$0")
+    separated = F.replace(literal, F.lit("^"), F.lit(_SEPARATOR))
+    # The first place where a part between stars fits is as good as any, so atomic groups can rule out backtracking.
+    return F.format_string(r"(?s)\A(?>.*?%s)", F.replace(separated, F.lit("*"), F.lit(")(?>.*?")))
 
 
-def _judged(url: str, index: RuleIndex, compiled, default: str) -> tuple[str, str, str | None, str | None, str]:
-    parts = _PARTS.search(url)
-    host, path = (_lower(parts[1]), parts[2]) if parts else ("", "")
-    for rule in index.candidates(url):
-        if isinstance(rule, SiteRule):
-            if compiled(rule).match(f"{host}#{path}"):
-                return host, path, rule.name, None, rule.verdict
-        elif compiled(rule).match(_lower(url)):
-            return host, path, None, rule.name, rule.verdict
-    return host, path, None, None, default
+def _each_token() -> Column:
+    tokens = F.regexp_extract_all(_lower(F.col("url")), F.lit(_TOKEN), 0)
+    return F.explode(F.array_union(tokens, F.array(F.lit(_ANY_URL)))).alias("token")
 
 
-def _token_counts(urls: DataFrame, wanted: set[str]) -> dict[str, int]:
-    """How many of all URLs have each of the rules' tokens."""
+def _host() -> Column:
+    return _lower(F.regexp_extract("url", _HOST_AND_PATH, 1))
 
-    def tally(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = Counter(token for batch in batches for url in batch[0].to_pylist() for token in _tokens(url) & wanted)
-        yield pa.record_batch([pa.array(counts, pa.string()), pa.array(counts.values(), pa.int64())], ["token", "urls"])
 
-    return dict(urls.mapInArrow(tally, "token string, urls long").groupBy("token").sum("urls").collect())
+def _path() -> Column:
+    return F.regexp_extract("url", _HOST_AND_PATH, 2)
 
 
-def _tokens(url: str | None) -> set[str]:
-    return set(_TOKEN.findall(_lower(url or "")))
+def _digest() -> Column:
+    return F.unhex(F.substring(F.sha2("url", 256), 1, 32)).alias("digest")
 
 
-def _whole_tokens(pattern: str) -> list[str]:
-    """The tokens that no ``*`` touches."""
-    return [token for token in re.findall(r"[a-z0-9*]+", _lower(pattern)) if "*" not in token]
+def _lower(text: Column) -> Column:
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
-def _lower(text: str) -> str:
-    return text.encode().lower().decode()
+def _unknown_verdict(verdict: str | None) -> ValueError:
+    return ValueError(f"A verdict is {ALLOW} or {BLOCK}, not {verdict}")
