@@ -14,6 +14,9 @@ BROADCAST_BYTES = 2 * 1024 * 1024
 
 ROWS_PER_SALT = 200_000
 
+# Only the largest crowds are split, so that their list can be broadcast. Any other is a tiny share of the rows.
+_MOST_CROWDS = 50_000
+
 
 def is_small(stored: DataFrame) -> bool:
     """Whether the files of a materialized table are within ``BROADCAST_BYTES``."""
@@ -61,16 +64,38 @@ def apply_facts(
 ) -> DataFrame:
     """Bring stored ``facts``, one row per ``document_key``, to the documents without touching any of their columns.
 
-    ``use`` gets the joined rows and the facts as a struct, which is null for a document that has none.
+    ``use`` gets the joined rows and the facts as a struct, which is null for a document that has none. Where the join
+    takes a shuffle, a crowd of wholly repeated rows is split by the partitions it comes from.
     """
-    name = unused_name()
-    fact = F.col(name)
+    fact, crowd, salt, copy = (unused_name() for _ in range(4))
     doc_id, text_hash = document_key(id_col, text_col)
-    side = broadcast_if_small(facts).select(F.struct("*").alias(name))
-    joined = documents.join(side, doc_id.eqNullSafe(fact["doc_id"]) & (text_hash == fact["text_hash"]), "left")
-    return use(joined, fact).drop(name)
+
+    def is_about(name: str) -> Column:
+        return doc_id.eqNullSafe(F.col(name)["doc_id"]) & (text_hash == F.col(name)["text_hash"])
+
+    side, matching = broadcast_if_small(facts).select(F.struct("*").alias(fact)), is_about(fact)
+    if not is_small(facts) and (crowds := _crowds(documents.select(doc_id, text_hash))) is not None:
+        crowds = F.broadcast(crowds).select(F.struct("*").alias(crowd))
+        parts = F.coalesce(F.col(crowd)["parts"], F.lit(1))
+        same_key = [F.col(fact)[name].eqNullSafe(F.col(crowd)[name]) for name in ("doc_id", "text_hash")]
+        side = side.join(crowds, same_key, "left").select(fact, F.explode(F.sequence(F.lit(0), parts - 1)).alias(copy))
+        documents = documents.join(crowds, is_about(crowd), "left").withColumn(salt, F.spark_partition_id() % parts)
+        matching &= F.col(salt) == F.col(copy)
+    return use(documents.join(side, matching, "left").drop(crowd, salt, copy), F.col(fact)).drop(fact)
 
 
 def unused_name() -> str:
     """A name for a working column that cannot clash with one of the caller's."""
     return f"_{uuid.uuid4().hex}"
+
+
+def _crowds(keys: DataFrame) -> DataFrame | None:
+    """The ``document_key``s that need several ``parts``. None, without reading a text, if no id is that frequent."""
+
+    def crowded(rows: DataFrame) -> DataFrame:
+        parts = F.ceil(F.count("*") / ROWS_PER_SALT).alias("parts")
+        return rows.groupBy(*rows.columns).agg(parts).where("parts > 1")
+
+    if crowded(keys.select("doc_id")).isEmpty():
+        return None
+    return materialize(crowded(keys).orderBy(F.desc("parts")).limit(_MOST_CROWDS))
