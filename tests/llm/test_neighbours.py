@@ -18,11 +18,12 @@ def test_chi_square_quantiles_of_the_tables(probability, degrees, expected):
     assert chi_square_quantile(probability, degrees) == pytest.approx(expected, abs=1e-4)
 
 
-def test_recall_over_several_shards_and_blocks_with_uneven_norms(spark):
+@pytest.mark.parametrize("shard", [900, 150])
+def test_recall_over_several_shards_waves_and_blocks_with_uneven_norms(spark, shard):
     chance = np.random.default_rng(9)
     vectors = chance.normal(size=(3000, 32)) * chance.lognormal(0, 0.5, (3000, 1))
     table = embeddings(spark, enumerate(vectors.tolist()))
-    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=10, shard_vectors=900, block_queries=60)
+    found = nearest_neighbours(table, table.where("vec_id % 20 = 0"), k=10, shard_vectors=shard, block_queries=60)
     found = found.toPandas().sort_values(["query_id", "rank"])
     scores = vectors @ vectors.T
     np.fill_diagonal(scores, -np.inf)
@@ -48,6 +49,18 @@ def test_on_clustered_vectors_few_are_verified():
     assert leaders.n_verified < 0.03 * 50 * 5000
 
 
+def test_a_score_from_earlier_shards_spares_most_products_and_loses_no_better_vector():
+    chance, ratio = np.random.default_rng(13), chi_square_quantile(0.95, 12)
+    vectors = np.tile(chance.normal(size=(1000, 64)), (14, 1)) + chance.normal(0, 0.2, (14_000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    queries, earlier, shard = vectors[:50], vectors[1000:12_000], vectors[12_000:]
+    to_beat = np.sort(queries @ earlier.T)[:, -10]
+    index = ProjectedIndex(np.arange(12_000, 14_000), shard, 12, 0)
+    alone, informed = (index.search(np.arange(50), queries, 10, ratio, bar) for bar in (-np.inf, to_beat))
+    assert informed.n_verified < alone.n_verified / 20
+    assert (informed.scores >= to_beat[:, None]).sum() == (queries @ shard.T >= to_beat[:, None]).sum() > 50
+
+
 def test_even_uniform_vectors_take_fewer_products_than_comparing_all():
     class Counted(np.ndarray):
         """Vectors that can be taken row by row, and read in no other way."""
@@ -67,9 +80,10 @@ def test_even_uniform_vectors_take_fewer_products_than_comparing_all():
     assert (leaders.scores >= np.sort(vectors[::20] @ vectors.T)[:, -21, None] - 1e-9).mean() >= 0.9
 
 
-def test_copies_tie_to_the_smaller_ids(spark):
+@pytest.mark.parametrize("shard", [300, 70])
+def test_copies_tie_to_the_smaller_ids(spark, shard):
     table = embeddings(spark, ((number, [0.1, -0.7, 0.3]) for number in range(700)))
-    found = nearest_neighbours(table, table.where("vec_id IN (1, 500)"), k=3, shard_vectors=300)
+    found = nearest_neighbours(table, table.where("vec_id IN (1, 500)"), k=3, shard_vectors=shard)
     assert [row[2] for row in rows_of(found)] == [0, 2, 3, 0, 1, 2]
 
 

@@ -1,4 +1,8 @@
-"""Approximate nearest neighbours by inner product. Every block of queries searches every shard of the vectors."""
+"""Approximate nearest neighbours by inner product. Every block of queries searches every shard of the vectors.
+
+Shards are searched in growing waves, and a query takes its k-th score so far into the next. A shard that holds none of
+its neighbours is then left after a short look, where on its own it would have had to find ``k`` distant vectors.
+"""
 
 from collections.abc import Iterator
 from math import ceil
@@ -11,6 +15,9 @@ from pyspark.sql import functions as F
 from wardlens.llm.projected_search import ProjectedIndex, chi_square_quantile
 from wardlens.staging import materialize
 
+# By how much each wave multiplies the number of shards searched.
+WAVE_GROWTH = 4
+
 _QUERIES_AT_ONCE = 512
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -33,8 +40,8 @@ def nearest_neighbours(
     ``confidence``. Scores are exact, in double precision, and ties go to the smaller id. A vector with the query's own
     id is no candidate; a query with fewer than ``k`` candidates gets them all. Shards and blocks are drawn by id, so
     copies of one vector spread evenly. A shard is shuffled and indexed once per block, so blocks are smaller than
-    ``block_queries`` only where cores would otherwise stay idle. Each shard finds its own ``k``, so more shards miss
-    fewer neighbours at more work; which ones are missed depends on ``shard_vectors`` as it does on the ``seed``.
+    ``block_queries`` only where cores would otherwise stay idle. The ``confidence`` holds for any number of shards;
+    which neighbours are missed depends on ``shard_vectors`` as it does on the ``seed``.
 
     Both tables need an integer ``id_col`` and a ``vector_col``; other columns are ignored. A row takes no part if its
     id is null or its vector is null, empty, zero or has a null or non-finite component. Rows of one id count once, with
@@ -47,24 +54,45 @@ def nearest_neighbours(
     def search(shard: pa.Table, block: pa.Table) -> pa.Table:
         if not len(shard) or not len(block):
             return _FOUND.empty_table()
-        index, results = ProjectedIndex(*_as_matrix(shard), projections, seed), []
-        for query_ids, wanted in _in_portions(*_as_matrix(block)):
-            leaders = index.search(query_ids, wanted, k, stopping_ratio)
-            found = np.nonzero(leaders.found)
+        index, results = ProjectedIndex(*_as_matrix(shard.sort_by("id")), projections, seed), []
+        for portion in _in_portions(block.sort_by("id")):
+            (query_ids, wanted), to_beat = _as_matrix(portion), portion["to_beat"].fill_null(-np.inf).to_numpy()
+            leaders = index.search(query_ids, wanted, k, stopping_ratio, to_beat)
+            found = np.nonzero(leaders.found & (leaders.scores >= to_beat[:, None]))
             results.append(pa.table([query_ids[found[0]], leaders.ids[found], leaders.scores[found]], schema=_FOUND))
         return pa.concat_tables(results)
 
+    def search_wave(wave: range, asking: DataFrame) -> DataFrame:
+        cores_per_shard = vectors.sparkSession.sparkContext.defaultParallelism / len(wave)
+        n_blocks = ceil(max(n_queries / block_queries, min(n_queries / _QUERIES_AT_ONCE, cores_per_shard))) or 1
+        shards = vectors.withColumn("shard", _dealt(n_shards)).where(F.col("shard").between(wave[0], wave[-1]))
+        shards = shards.withColumn("block", _each(range(n_blocks)))
+        blocks = asking.withColumn("shard", _each(wave)).withColumn("block", _dealt(n_blocks))
+        # A stated number of partitions keeps these small but costly groups from being coalesced into a few tasks.
+        n_tasks = min(2 * len(wave) * n_blocks, 1 << 20)
+        meeting = ("length", "shard", "block")
+        shards, blocks = (side.repartition(n_tasks, *meeting).groupBy(*meeting) for side in (shards, blocks))
+        return shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score double")
+
     vectors, queries = (materialize(_usable(table, id_col, vector_col)) for table in (vectors, queries))
     n_shards, n_queries = ceil(vectors.count() / shard_vectors) or 1, queries.count()
-    cores_per_shard = vectors.sparkSession.sparkContext.defaultParallelism / n_shards
-    n_blocks = ceil(max(n_queries / block_queries, min(n_queries / _QUERIES_AT_ONCE, cores_per_shard))) or 1
-    shards = vectors.withColumn("shard", _dealt(n_shards)).withColumn("block", _each(n_blocks))
-    blocks = queries.withColumn("shard", _each(n_shards)).withColumn("block", _dealt(n_blocks))
-    # A stated number of partitions keeps these small but costly groups from being coalesced into a few tasks.
-    n_tasks = min(2 * n_shards * n_blocks, 1 << 20)
-    meeting = ("length", "shard", "block")
-    shards, blocks = (side.repartition(n_tasks, *meeting).groupBy(*meeting) for side in (shards, blocks))
-    found = shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score double")
+    first_wave, *later_waves = _waves(n_shards)
+    best = _ranked(search_wave(first_wave, queries.withColumn("to_beat", F.lit(None).cast("double"))), k)
+    for wave in later_waves:
+        best = materialize(best)
+        bars = best.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS to_beat")
+        best = _ranked(search_wave(wave, queries.join(bars, "id", "left")).unionByName(best.drop("rank")), k)
+    return best
+
+
+def _waves(n_shards: int) -> Iterator[range]:
+    wave = range(0)
+    while wave.stop < n_shards:
+        wave = range(wave.stop, min(WAVE_GROWTH * max(wave.stop, 1), n_shards))
+        yield wave
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
@@ -80,15 +108,13 @@ def _dealt(parts: int) -> Column:
     return F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")
 
 
-def _each(parts: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+def _each(parts: range) -> Column:
+    return F.explode(F.sequence(F.lit(parts[0]), F.lit(parts[-1])))
 
 
 def _as_matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    table = table.sort_by("id")
     return table["id"].to_numpy(), table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
 
-def _in_portions(ids: np.ndarray, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for first in range(0, len(ids), _QUERIES_AT_ONCE):
-        yield ids[first : first + _QUERIES_AT_ONCE], vectors[first : first + _QUERIES_AT_ONCE]
+def _in_portions(block: pa.Table) -> Iterator[pa.Table]:
+    return (block.slice(first, _QUERIES_AT_ONCE) for first in range(0, len(block), _QUERIES_AT_ONCE))

@@ -81,8 +81,18 @@ class ProjectedIndex:
         self.points = lifted @ self.projection
         self.tree = KdTree.over(self.points, np.arange(len(ids)))
 
-    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, stopping_ratio: float) -> Leaders:
-        """Widen each query's squared projected radius up to ``stopping_ratio`` times its k-th squared distance."""
+    def search(
+        self,
+        query_ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        stopping_ratio: float,
+        to_beat: np.ndarray | float = -np.inf,
+    ) -> Leaders:
+        """Widen each query's squared projected radius up to ``stopping_ratio`` times its k-th squared distance.
+
+        That distance is the one of ``to_beat``, a k-th score known from other vectors, until the search has a better.
+        """
         norms = _norms(queries)
         centres = queries / norms[:, None] @ self.projection[:-1]
         leaders = Leaders(len(queries), k)
@@ -101,8 +111,9 @@ class ProjectedIndex:
                 leaders.n_verified += len(query)
                 leaders.offer(query, self.ids[point], self._inner_products(queries, query, point))
             leaders.settle()
-            kth_distance = np.fmin(2 - 2 * (leaders.scores[:, -1] / norms / self.longest), 4)
-            enough = np.where(leaders.found[:, -1], stopping_ratio * kth_distance, self._whole_reach())
+            kth_score = np.fmax(leaders.scores[:, -1], to_beat)
+            kth_distance = np.fmin(2 - 2 * (kth_score / norms / self.longest), 4)
+            enough = np.where(kth_score > -np.inf, stopping_ratio * kth_distance, self._whole_reach())
             searched, asking = radii, np.flatnonzero(radii < enough)
             radii = np.maximum(np.minimum(radii * _RADIUS_GROWTH, enough), radii)
         return leaders
