@@ -6,10 +6,13 @@ from collections import Counter
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests import made_up
-from tests.made_up import sale, sale_file
-from tests.support import assert_same_table, by_sql, rows_of
+from tests.made_up import model_cells, sale, sale_file
+from tests.support import assert_same_table, by_sql, rows_of, session_settings
+from wardlens.model import additive
+from wardlens.operators import lookups
 from wardlens.plans.cleaning import clean_sales
 from wardlens.plans.features import Market
 from wardlens.queries import inputs, loading, streams
@@ -114,6 +117,24 @@ def test_every_sale_is_scored_once(spark, run_with_a_stop, awkward_data, tmp_pat
     assert_same_table(spark.read.parquet(str(tmp_path / "table")).toArrow(), by_sql("price_gaps", awkward_data))
 
 
+def test_a_stream_spreads_the_category_that_was_hot_in_the_past(spark, monkeypatch, tmp_path):
+    monkeypatch.setattr(additive, "PLANNED_CATEGORIES", 0)
+    monkeypatch.setattr(lookups, "ROWS_PER_SALT", 20)
+    monkeypatch.setattr(lookups, "is_small", lambda table: "_parts" in table.columns)
+    cells = made_up.table(spark, "price_model_terms", model_cells((1,), (5, ("t", "hot")), (7, ("t", "3"))))
+    landing, scored = str(tmp_path / "landing"), str(tmp_path / "scored")
+    spark.range(2000).selectExpr("id", "if(id % 2 = 0, 'hot', string(id)) AS t").write.parquet(landing)
+    history = spark.read.parquet(landing)
+    model = additive.AdditiveModel(cells, {"t"}).expecting(history)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        valued = model.transform(spark.readStream.schema(history.schema).parquet(landing))
+        job = valued.withColumn("task", F.spark_partition_id()).writeStream.format("parquet").option("path", scored)
+        catch_up(job, str(tmp_path / "progress"))
+    rows = spark.read.parquet(scored).collect()
+    assert Counter(row.prediction for row in rows) == {6: 1000, 8: 1, 1: 999}
+    assert max(Counter(row.task for row in rows if row.t == "hot").values()) < 350
+
+
 @pytest.mark.parametrize("year", [2014, 2021, 2026])
 def test_the_first_arrivals_of_a_year_get_the_features_of_a_full_rebuild(spark, awkward_data, year):
     sales, *statistics = inputs.silver_tables(spark, awkward_data)

@@ -190,6 +190,13 @@ class AdditiveModel(Model, MLReadable, MLWritable):
                 terms.mixed.append(term)
         return terms
 
+    def expecting(self, history: DataFrame) -> AdditiveModel:
+        """The same model for a stream, which cannot be counted: its joins split the hot categories of ``history``."""
+        self.require_features(history.columns)
+        model = self.copy()
+        model.joined = [part.expecting(history) for part in self.joined]
+        return model
+
     def with_slots(self, rows: DataFrame) -> DataFrame:
         """Add the slots that terms look their scores up by, for the features that ``rows`` has.
 

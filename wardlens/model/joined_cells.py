@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -48,6 +48,7 @@ class JoinedCells:
     keys: tuple[str, ...]
     other: str | None
     table: DataFrame
+    expected: GrowingLookup | None = None
 
     @classmethod
     def gather(cls, name: str, cells: DataFrame, kinds: Sequence[CellKind], axes: Mapping[str, Axis]) -> JoinedCells:
@@ -70,14 +71,17 @@ class JoinedCells:
         listed = self.table.select(F.inline(slot_name(self.name)))
         return listed.select("cell_id", F.lit(self.term).alias("term"), "score")
 
+    def expecting(self, history: DataFrame) -> JoinedCells:
+        """The same cells, for rows whose hot categories are those of ``history``."""
+        return replace(self, expected=self._lookup_for(history))
+
     def attach_to(self, rows: DataFrame) -> DataFrame:
-        """Broadcast the table if it is small. Otherwise salt the hot categories, which a stream cannot know."""
-        keyed_rows = rows.withColumn("_categories", F.array(*self.keys))
-        if rows.isStreaming:
-            return attach(keyed_rows, self.table, ["_categories"]).drop("_categories")
+        """Broadcast the table if it is small. Otherwise salt the hot categories, which a stream has to be told."""
+        if rows.isStreaming and self.expected is None:
+            return attach(self._keyed(rows), self.table, ["_categories"]).drop("_categories")
         plain = [name for name, data_type in rows.dtypes if "<" not in data_type]
-        lookup = GrowingLookup.of_stored(self.table, "_categories", keyed_rows)
-        return lookup.attach_to(keyed_rows, row_id=F.xxhash64(*plain)).drop("_categories")
+        lookup = self.expected or self._lookup_for(rows)
+        return lookup.attach_to(self._keyed(rows), row_id=F.xxhash64(*plain)).drop("_categories")
 
     def holding_sql(self, slot: Callable[[str], str]) -> str:
         """SQL for the list of the cells that hold for a row."""
@@ -87,3 +91,9 @@ class JoinedCells:
     def contribution_sql(self, slot: Callable[[str], str]) -> str:
         """SQL for the sum of their scores."""
         return f"coalesce(aggregate({self.holding_sql(slot)}, 0D, (total, cell) -> total + cell.score), 0D)"
+
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_categories", F.array(*self.keys))
+
+    def _lookup_for(self, rows: DataFrame) -> GrowingLookup:
+        return GrowingLookup.of_stored(self.table, "_categories", self._keyed(rows))

@@ -33,7 +33,7 @@ def extend_station_lookup(arrivals: DataFrame, replies: DataFrame, folder: str)
 def score_arrivals(arrivals: DataFrame, market: Market, model: AdditiveModel, folder: str) -> DataStreamWriter:
     """Append every arriving city sale, valued by ``model`` on the market's lookups, to the table in ``folder``.
 
-    The stream has no state, and the file sink admits each batch once.
+    The stream has no state, and the file sink admits each batch once. Keys count as hot if they are so in the market.
     """
-    valued = model.transform(market.features_of_arrivals(clean_sales(arrivals)))
+    valued = model.expecting(market.features()).transform(market.features_of_arrivals(clean_sales(arrivals)))
     return price_gaps(valued).writeStream.format("parquet").option("path", folder)
