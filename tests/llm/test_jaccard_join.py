@@ -69,7 +69,8 @@ def test_components_in_tiny_blocks_with_all_token_classes(spark, either_join):
     assert rows_of(join.components(documents(spark, rows))) == [row[:3] for row in all_pairs(rows, 2, 0.8)]
 
 
-def test_no_link_is_lost_or_counted_twice(spark):
+def test_no_link_is_lost_or_counted_twice_where_signatures_are_split(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "HOLDERS_PER_SALT", 2)
     rows = drifting_copies(6)
     join = JaccardJoin(shingle_words=3, threshold=0.7, class_limits=(4, 10), block_shingles=2000)
     assert rows_of(join.components(documents(spark, rows), count_links=True)) == all_pairs(rows, 3, 0.7)

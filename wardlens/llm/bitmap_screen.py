@@ -19,21 +19,26 @@ from wardlens.llm.components import connected_components
 from wardlens.llm.joins import look_up
 from wardlens.staging import materialize
 
+# A bundle weighs as much as this many full blocks. Lighter blocks fit in as they weigh, down to a sixteenth.
 BLOCKS_PER_BUNDLE = 16
+_LEAST_FILL = 1 / 16
 
 _BITS_PER_TOKEN = 2
 _SEAT = ["left", "right", "block", "node", "component"]
 
 
-def screened_seats(pairs: DataFrame, blocks: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each of the ``pairs`` of ``blocks``, those of its nodes that may link to another component across it."""
+def screened_seats(pairs: DataFrame, blocks: DataFrame, sets: DataFrame, threshold: Fraction, full: int) -> DataFrame:
+    """For each of the ``pairs`` of ``blocks``, those of its nodes that may link to another component across it.
+
+    A block is ``full`` when the ``weight`` of its nodes adds up to that.
+    """
 
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for listed, members in zip(batch["pairs"].to_pylist(), batch["members"]):
                 yield _seats_of_meeting(listed, members.values, threshold)
 
-    bundles = _bundles(pairs)
+    bundles = _bundles(pairs, blocks.groupBy("block").agg((F.sum("weight") / full).alias("fill")))
     bitmap = F.arrow_udf(bitmaps, "binary")("shingles").alias("bitmap")
     sketched = sets.where(F.isnotnull("shingles")).select("node", "size", bitmap).join(blocks, "node")
     member = F.struct("block", "node", "component", "size", "bitmap")
@@ -76,12 +81,13 @@ def may_be_similar(left: pa.StructArray, right: pa.StructArray, threshold: Fract
     return (one + other - differing) * threshold.denominator >= (one + other + differing) * threshold.numerator
 
 
-def _bundles(pairs: DataFrame) -> DataFrame:
-    """The ``bundle`` of each ``block``. Only blocks that are connected by pairs share one."""
+def _bundles(pairs: DataFrame, fills: DataFrame) -> DataFrame:
+    """The ``bundle`` of each ``block``, given its ``fill``. Only blocks that are connected by pairs share one."""
     linked = connected_components(pairs.selectExpr("left AS a", "right AS b")).withColumnRenamed("node", "block")
     blocks = pairs.selectExpr("explode(array(left, right)) AS block").distinct().join(linked, "block", "left")
-    blocks = materialize(blocks.withColumn("component", F.coalesce("component", "block")))
-    counts = blocks.groupBy("component").agg(F.ceil(F.count("*") / BLOCKS_PER_BUNDLE).alias("n_bundles"))
+    blocks = materialize(blocks.join(fills, "block").withColumn("component", F.coalesce("component", "block")))
+    load = F.sum(F.greatest("fill", F.lit(_LEAST_FILL)))
+    counts = blocks.groupBy("component").agg(F.ceil(load / BLOCKS_PER_BUNDLE).alias("n_bundles"))
     bundle = F.xxhash64("component", F.pmod("block", "n_bundles")).alias("bundle")
     return materialize(look_up(blocks, counts, "component", spread_by="block").select("block", bundle))
 

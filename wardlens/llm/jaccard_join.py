@@ -27,6 +27,7 @@ from wardlens.llm.components import connected_components
 from wardlens.llm.joins import apply_facts, broadcast_if_small, document_key, look_up, unused_name
 from wardlens.llm.shingle_counts import signed_nodes
 from wardlens.llm.shingles import PrefixScheme, similar_sets, smallest_reachable
+from wardlens.operators.lookups import GrowingLookup
 from wardlens.staging import materialize, materialize_measuring, materialize_outcome
 
 # What a node weighs beyond its text or its shingles, so that packs and blocks of tiny texts are bounded as well.
@@ -35,6 +36,9 @@ _NODE_OVERHEAD = 256
 # With fewer pairs per block than this, screening would cost more than it saves. It never changes the result.
 PAIRS_WORTH_SCREENING = 3
 
+# Every block that holds a signature is paired with the others that do, so they go in parts of about this many.
+HOLDERS_PER_SALT = 256
+
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -150,10 +154,11 @@ class JaccardJoin:
             .agg(F.max(F.struct("holders", "lead"))["lead"].alias("lead"))
             .withColumn("home", F.xxhash64("lead", (F.col("component") == F.col("lead")) & F.expr("node != lead")))
         )
-        n_blocks = F.ceil(F.sum(F.col("size") + _NODE_OVERHEAD) / self.block_shingles).alias("n_blocks")
+        weight = (F.col("size") + _NODE_OVERHEAD).alias("weight")
+        n_blocks = F.ceil(F.sum(weight) / self.block_shingles).alias("n_blocks")
         sized = look_up(homes, homes.groupBy("home").agg(n_blocks), "home", spread_by="node")
         block = F.xxhash64("home", F.pmod(F.xxhash64("node"), "n_blocks")).alias("block")
-        return sized.select("node", "component", "lead", block)
+        return sized.select("node", "component", "lead", block, weight)
 
     def _seats(self, contested: DataFrame, nodes: DataFrame) -> DataFrame:
         """Which nodes are verified in each candidate pair of blocks."""
@@ -161,7 +166,7 @@ class JaccardJoin:
         blocks, of_blocks = materialize_measuring(blocks, n=F.approx_count_distinct("block"))
         pairs, of_pairs = materialize_measuring(_candidate_pairs(contested, blocks), n=F.count("*"))
         if of_pairs["n"] > PAIRS_WORTH_SCREENING * of_blocks["n"]:
-            return screened_seats(pairs, blocks, nodes, self._scheme.threshold)
+            return screened_seats(pairs, blocks, nodes, self._scheme.threshold, self.block_shingles)
         return pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))).join(blocks, "block")
 
     def _verify(self, seats: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -221,8 +226,9 @@ def _candidate_pairs(contested: DataFrame, blocks: DataFrame) -> DataFrame:
     )
     outsiders = holders.where("outside").selectExpr("signature", "block AS other", "indexed AS other_indexed")
     return (
-        holders.join(outsiders, "signature")
-        .where("indexed OR other_indexed")
+        GrowingLookup.salted(outsiders, "signature", holders, HOLDERS_PER_SALT)
+        .attach_to(holders, "block")
+        .where("other IS NOT NULL AND (indexed OR other_indexed)")
         .select(F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"))
         .distinct()
     )
