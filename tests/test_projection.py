@@ -55,3 +55,14 @@ def test_a_forecast_can_follow_the_projected_guests(spark, tmp_path):
     market, model = inputs.market_and_model(spark, made_up.write_awkward_dataset(tmp_path, **tables))
     frozen, moving = (Forecaster(market, model, projected=each).static().rows.first()[1:] for each in (False, True))
     assert frozen == (10,) * 6 and moving == (10, 10, 11, 11, 11, 11)
+
+
+def test_what_the_projected_guests_add_feeds_the_lags_of_a_recursive_forecast(spark, tmp_path):
+    cells = (10,), (1, ("actual_foreign_guests", 650, None)), (100, ("median_price_1year_ago", 10.5, 11.5))
+    tables = {
+        "raw_transactions": numbered([sale(year=year) | {"area_sqm": "1"} for year in range(2022, 2026)]),
+        "raw_guests": [(year, "label", 100 * (year - 2020)) for year in range(2022, 2026)],
+        "price_model_terms": model_cells(*cells),
+    }
+    market, model = inputs.market_and_model(spark, made_up.write_awkward_dataset(tmp_path, **tables))
+    assert Forecaster(market, model, projected=True).recursive().rows.first()[1:] == (10, 10, 11, 111, 11, 111)
