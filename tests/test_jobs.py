@@ -9,7 +9,7 @@ from tests import made_up
 from tests.made_up import files, raw_sales, sale, sale_file, utf8_file
 from tests.support import forget_tables, rows_of
 from wardlens import cli
-from wardlens.jobs import publishing, revisions
+from wardlens.jobs import appraisal, publishing, revisions, tuning
 from wardlens.jobs import warehouse as jobs
 from wardlens.plans.cleaning import clean_sales
 from wardlens.queries import inputs, loading, reports
@@ -217,6 +217,24 @@ def test_the_study_runs_on_a_file_per_event_and_a_ready_station_lookup(spark, wa
     assert len(list((output / "price_model").iterdir())) == 1
 
 
+def test_tuning_tries_the_given_settings_and_saves_a_model_of_all_years(spark, warehouse, tmp_path):
+    years, areas = range(2014, 2026), (20, 80)
+    sold = [sale(year=year, price=area * 500_000, area=area) for year in years for area in areas]
+    data_dir = made_up.write_awkward_dataset(tmp_path / "data", transaction_files=[("2025.csv", sale_file(sold))])
+    run(warehouse, "rebuild-warehouse", *delivery_options(spark, data_dir))
+    options = ["--calendar", f"{data_dir}/event_calendar.parquet", "--output", tmp_path]
+    options += ["--geocode-replies", f"{data_dir}/geocode_replies.parquet"]
+    run(warehouse, "tune-model", *options, "--max-bins", 4, "--smoothing", 1000, 0.5)
+
+    # Prices follow the area without noise, so the lighter smoothing has to win.
+    report = VersionedFolder(spark, str(tmp_path / tuning.REPORT_FOLDER)).read()
+    assert rows_of(report, "max_bins", "smoothing", "train_rows", "test_rows", "chosen") == [
+        (4, smoothing, train_rows, 6, smoothing == 0.5) for smoothing in (0.5, 1000) for train_rows in (6, 12, 18)
+    ]
+    model = appraisal.saved_model(spark, str(tmp_path / tuning.PIPELINE_FOLDER))
+    assert model.table.where("term = 'intercept'").first().score == pytest.approx(50 * 500_000)
+
+
 def test_queries_can_be_listed_and_run_from_the_command_line(spark, tiny_data, tmp_path, capsys):
     cli.main(["list-queries"])
     assert len(capsys.readouterr().out.splitlines()) == len(cli.available_queries())
