@@ -44,3 +44,12 @@ def test_an_empty_table_passes_through_every_stage(spark, planted):
     for _, stage in corpus_pipeline.STAGES:
         result = stage(spark, nothing, folder)
         assert result.dtypes[: len(nothing.columns)] == nothing.dtypes and result.collect() == []
+
+
+def test_a_run_on_empty_tables_gives_an_empty_result(spark, planted, tmp_path):
+    folder, _ = planted
+    for name in ("documents", "labels", "benchmark"):
+        spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    result = corpus_pipeline.run(spark, str(tmp_path))
+    given = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert result.columns == [*given.columns, "token_ids", "round_trips", "n_tokens"] and result.collect() == []
