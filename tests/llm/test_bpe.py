@@ -102,3 +102,13 @@ def test_clashing_columns_and_empty_tables(spark, vocabulary):
 def test_a_vocabulary_must_cover_all_bytes():
     with pytest.raises(ValueError, match="256 bytes"):
         bpe.Vocabulary({b"a": 0})
+
+
+@pytest.mark.parametrize("kind", ["string", "binary"])
+def test_repaired_and_sound_texts_of_one_batch_keep_their_rows(spark, kind):
+    # The stray byte is made up for the test.
+    rows = spark.createDataFrame([(1, b"ab"), (2, b"a\xffb"), (3, None), (4, b"ba")], "doc_id int, text binary")
+    single_bytes = bpe.Vocabulary({bytes([value]): value for value in range(256)})
+    encoded = bpe.encode(rows.withColumn("text", rows.text.cast(kind)).coalesce(1), single_bytes)
+    found = {row.doc_id: bytes(row.token_ids) for row in encoded.select("doc_id", "token_ids").collect()}
+    assert found == {1: b"ab", 2: "a\N{REPLACEMENT CHARACTER}b".encode(), 3: b"", 4: b"ba"}

@@ -24,9 +24,8 @@ from wardlens.llm.transducer import Transducer, stream_text
 DEFAULT_RANKS_FILE = "byte_bpe_50k.tiktoken"
 
 _REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
-_TEXT_BYTES_AT_ONCE = 2 << 20
 _IDS_PER_CHUNK = 1024
-_IDS_AT_ONCE = 1 << 19
+_IDS_AT_ONCE = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -71,14 +70,19 @@ def encode(
         transducer, spellings = Transducer(vocabulary.ranks), _spellings(vocabulary)
 
         def convert(texts: pa.Array) -> Iterator[list[pa.Array]]:
-            for block in text_blocks(texts, _TEXT_BYTES_AT_ONCE):
+            for block in text_blocks(texts):
                 ids = _encoded(splitter.split(block), transducer)
                 yield [ids, pa.concat_arrays(_decoded(ids, spellings))] if decoded_col else [ids]
 
         return convert
 
     results = {ids_col: "array<int>"} | ({decoded_col: "string"} if decoded_col else {})
-    return _with_converted(rows, F.make_valid_utf8(F.col(text_col).cast("string")), start_task, results)
+    text = F.col(text_col).cast("string")
+    if (text_col, "string") not in rows.dtypes:
+        return _with_converted(rows, F.make_valid_utf8(text), start_task, results)
+    # A sound text already travels in its row. Sending it again would double each batch, in the JVM and in Python.
+    repaired = F.when(~F.is_valid_utf8(text), F.make_valid_utf8(text))
+    return _with_converted(rows, repaired, start_task, results, otherwise=text_col)
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids", text_col: str = "decoded") -> DataFrame:
@@ -94,17 +98,22 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids",
     return _with_converted(rows, F.col(ids_col), start_task, {text_col: "string"})
 
 
-def _with_converted(rows: DataFrame, source: Column, start_task: Callable, results: dict[str, str]) -> DataFrame:
+def _with_converted(
+    rows: DataFrame, source: Column, start_task: Callable, results: dict[str, str], otherwise: str | None = None
+) -> DataFrame:
     """Add the ``results`` (name and type) that a task's converter yields, a few rows at a time, for ``source``.
 
-    A UDF would have to hold the results of a whole batch, and ids take more room than their text.
+    Where ``source`` is null, the column named ``otherwise`` stands in for it. A UDF would have to hold the results of a
+    whole batch, and ids take more room than their text.
     """
+    place = None if otherwise is None else rows.columns.index(otherwise)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         convert = start_task()
         for batch in batches:
             waiting = batch["row"]
-            for arrays in convert(batch["source"]):
+            sources = batch["source"] if place is None else _coalesced(batch["source"], waiting.field(place))
+            for arrays in convert(sources):
                 done, waiting = waiting[: len(arrays[0])], waiting[len(arrays[0]) :]
                 yield pa.record_batch([done, *arrays], ["row", *stand_ins])
 
@@ -115,6 +124,11 @@ def _with_converted(rows: DataFrame, source: Column, start_task: Callable, resul
     return converted.withColumns(dict(zip(results, map(F.col, stand_ins)))).drop(*stand_ins)
 
 
+def _coalesced(first: pa.Array, second: pa.Array) -> pa.Array:
+    """``first`` with its nulls filled from ``second``, which is not copied if it fills all of them."""
+    return second if first.null_count == len(first) else pc.coalesce(first, second)
+
+
 def _encoded(pieces: Words, transducer: Transducer) -> pa.Array:
     """The ids of each text. Most pieces come up again and again, and are run through the transducer only once."""
     distinct = pieces.spellings().dictionary_encode()
