@@ -131,3 +131,29 @@ def test_an_empty_table(spark):
 def test_a_long_chain_and_a_star_are_two_components(spark):
     edges = spark.range(300).selectExpr("id AS a", "id + 1 AS b").union(spark.range(900, 999).selectExpr("id", "999"))
     assert rows_of(connected_components(edges).groupBy("component").count(), "count") == [(100,), (301,)]
+
+
+def test_a_large_group_is_screened_however_few_pairs_the_average_block_has(spark, monkeypatch):
+    chance, seats = random.Random(9), []
+    # Made-up pages of one template, and a near copy of some of them.
+    pages = [[f"w{at}" if at % 10 else f"v{at}-{chance.randrange(4)}" for at in range(300)] for _ in range(240)]
+    rows = list(enumerate(" ".join(page) for page in pages + [page[:-3] for page in pages[:15]]))
+
+    def screening(*arguments):
+        seated = bitmap_screen.screened_seats(*arguments)
+        seats.append(seated.count())
+        return seated
+
+    monkeypatch.setattr(jaccard_join, "screened_seats", screening)
+    monkeypatch.setattr(jaccard_join, "PAIRS_WORTH_SCREENING", len(rows))
+    found = rows_of(JaccardJoin(4, 0.85, block_shingles=3000).components(documents(spark, rows)))
+    assert found == [row[:3] for row in all_pairs(rows, 4, 0.85)]
+    assert seats and seats[0] < len(rows)
+
+
+def test_a_short_set_does_not_blunt_the_bitmaps_of_long_ones():
+    chance = np.random.default_rng(10)
+    sets = [chance.integers(2**64, size=size, dtype=np.uint64) for size in (3, 300, 300, 300)]
+    bitmaps = bitmap_screen.bitmaps(pa.array([each.tobytes() for each in sets]))
+    members = pa.StructArray.from_arrays([[len(each) for each in sets], bitmaps], ["size", "bitmap"])
+    assert (bitmap_screen.may_be_similar(members, members, Fraction(4, 5)) == np.eye(4, dtype=bool)).all()

@@ -8,9 +8,11 @@ times smaller than sets, which also lets many blocks travel together as one bund
 
 from collections.abc import Iterable, Iterator
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +26,7 @@ BLOCKS_PER_BUNDLE = 16
 _LEAST_FILL = 1 / 16
 
 _BITS_PER_TOKEN = 2
+_WORDS_AT_ONCE = 1 << 17
 _SEAT = ["left", "right", "block", "node", "component"]
 
 
@@ -35,8 +38,8 @@ def screened_seats(pairs: DataFrame, blocks: DataFrame, sets: DataFrame, thresho
 
     def screen(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for listed, members in zip(batch["pairs"].to_pylist(), batch["members"]):
-                yield _seats_of_meeting(listed, members.values, threshold)
+            for listed, members in zip(batch["pairs"], batch["members"]):
+                yield _seats_of_meeting(listed.values.flatten().to_numpy().reshape(-1, 2), members.values, threshold)
 
     bundles = _bundles(pairs, blocks.groupBy("block").agg((F.sum("weight") / full).alias("fill")))
     bitmap = F.arrow_udf(bitmaps, "binary")("shingles").alias("bitmap")
@@ -52,10 +55,12 @@ def screened_seats(pairs: DataFrame, blocks: DataFrame, sets: DataFrame, thresho
         .agg(F.collect_list(F.array("left", "right")).alias("pairs"))
         .withColumn("bundle", F.explode("meeting"))
         .join(contents, "bundle")
+        # Meetings are few bytes and much work. Left to go by their size, Spark would give them all to one task.
+        .repartition(4 * pairs.sparkSession.sparkContext.defaultParallelism, "meeting")
         .groupBy("meeting")
         .agg(F.first("pairs").alias("pairs"), F.flatten(F.collect_list("members")).alias("members"))
     )
-    return meetings.mapInArrow(screen, ", ".join(f"{name} long" for name in _SEAT))
+    return materialize(meetings.mapInArrow(screen, ", ".join(f"{name} long" for name in _SEAT)))
 
 
 def bitmaps(shingles: pa.Array) -> pa.Array:
@@ -71,14 +76,23 @@ def bitmaps(shingles: pa.Array) -> pa.Array:
 
 
 def may_be_similar(left: pa.StructArray, right: pa.StructArray, threshold: Fraction) -> np.ndarray:
-    """By their ``size`` and ``bitmap``, which sets on the left can reach the threshold with which on the right."""
-    unpacked = [unpack(side.field("bitmap"), np.uint64) for side in (left, right)]
-    width = min(np.diff(bounds).min() for _, bounds in unpacked)
-    down, across = (_folded(*own, width) for own in unpacked)
-    differing = np.array([np.bitwise_count(across ^ own[:, None]).sum(axis=0, dtype=np.int64) for own in down.T])
-    one, other = np.ix_(*(side.field("size").to_numpy().astype(np.int64) for side in (left, right)))
-    differing = np.maximum(differing, np.abs(one - other))
-    return (one + other - differing) * threshold.denominator >= (one + other + differing) * threshold.numerator
+    """By their ``size`` and ``bitmap``, which sets on the left can reach the threshold with which on the right.
+
+    Two bitmaps are compared at the length of the shorter, so a short set blunts no comparison but its own.
+    """
+    possible = np.zeros((len(left), len(right)), dtype=bool)
+    shared, whole = threshold.as_integer_ratio()
+    for (rows, one, down), (columns, other, across) in product(_by_width(left), _by_width(right)):
+        if min(one.max(), other.max()) * whole < max(one.min(), other.min()) * shared:
+            continue
+        down, across = (_folded(words, min(down.shape[1], across.shape[1])) for words in (down, across))
+        step = max(_WORDS_AT_ONCE // across.size, 1)
+        for part in (slice(first, first + step) for first in range(0, len(rows), step)):
+            differing = np.bitwise_count(down[:, part, None] ^ across[:, None]).sum(axis=0, dtype=np.uint32)
+            differing = np.maximum(differing, np.abs(one[part, None] - other))
+            reach = (one[part, None] + other) * (whole - shared)
+            possible[rows[part, None], columns] = differing * (whole + shared) <= reach
+    return possible
 
 
 def _bundles(pairs: DataFrame, fills: DataFrame) -> DataFrame:
@@ -92,22 +106,35 @@ def _bundles(pairs: DataFrame, fills: DataFrame) -> DataFrame:
     return materialize(look_up(blocks, counts, "component", spread_by="block").select("block", bundle))
 
 
-def _seats_of_meeting(pairs: list[list[int]], members: pa.StructArray, threshold: Fraction) -> pa.RecordBatch:
-    homes, seats = members.field("block").to_numpy(), []
-    blocks = {block: members.filter(homes == block) for block in np.unique(homes).tolist()}
-    for pair in pairs:
-        sides = [blocks[block] for block in pair]
-        one, other = np.ix_(*(side.field("component").to_numpy() for side in sides))
-        possible = may_be_similar(*sides, threshold) & (one != other)
-        for block, side, stays in zip(dict.fromkeys(pair), sides, (possible.any(axis=1), possible.any(axis=0))):
-            own = (side.field(name).to_numpy()[stays] for name in ("node", "component"))
-            seats.append([*(np.full(stays.sum(), number) for number in (*pair, block)), *own])
+def _seats_of_meeting(pairs: np.ndarray, members: pa.StructArray, threshold: Fraction) -> pa.RecordBatch:
+    """Each block is compared with all its partners at once, since most pairs are of blocks with a node or two."""
+    members, seats = members.sort(by="block"), []
+    homes, nodes, components = (members.field(name).to_numpy() for name in ("block", "node", "component"))
+    blocks, starts, counts = np.unique(homes, return_index=True, return_counts=True)
+    lefts, rights = np.searchsorted(blocks, pairs).T
+    for left in np.unique(lefts):
+        partners = rights[lefts == left]
+        owner, place = expand(counts[partners])
+        down, across = starts[left] + np.arange(counts[left]), starts[partners][owner] + place
+        possible = may_be_similar(members.take(down), members.take(across), threshold)
+        possible &= components[down, None] != components[across]
+        rows, met = np.nonzero(np.logical_or.reduceat(possible, bounds_of(counts[partners])[:-1], axis=1))
+        columns = np.flatnonzero(possible.any(axis=0) & (partners[owner] != left))
+        seated, right = np.append(down[rows], across[columns]), partners[np.append(met, owner[columns])]
+        pair = np.full(len(seated), blocks[left]), blocks[right]
+        seats.append([*pair, homes[seated], nodes[seated], components[seated]])
     return pa.record_batch(list(np.hstack(seats)), _SEAT)
 
 
-def _folded(words: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
-    """One column per bitmap, as it would be if it had ``width`` words."""
-    owner, place = expand(np.diff(bounds))
-    folded = np.zeros((width, len(bounds) - 1), np.uint64)
-    np.bitwise_xor.at(folded, (place % width, owner), words)
-    return folded
+def _by_width(sets: pa.StructArray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each length of bitmap: which sets have it, their sizes, and a row of words for each."""
+    sizes, lengths = sets.field("size").to_numpy().astype(np.int64), pc.binary_length(sets.field("bitmap")).to_numpy()
+    for length in np.unique(lengths).tolist():
+        places = np.flatnonzero(lengths == length)
+        data = sets.field("bitmap").take(places).cast(pa.binary(length)).buffers()[1]
+        yield places, sizes[places], np.frombuffer(data, np.uint64, len(places) * length // 8).reshape(len(places), -1)
+
+
+def _folded(words: np.ndarray, width: int) -> np.ndarray:
+    """One column for each row of ``words``: that bitmap as it would be if it had ``width`` words."""
+    return np.ascontiguousarray(np.bitwise_xor.reduce(words.reshape(len(words), -1, width), axis=1).T)

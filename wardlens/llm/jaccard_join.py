@@ -36,6 +36,9 @@ _NODE_OVERHEAD = 256
 # With fewer pairs per block than this, screening would cost more than it saves. It never changes the result.
 PAIRS_WORTH_SCREENING = 3
 
+# Many small groups can hide a large one in that average. So no set is sent unscreened to more blocks than this.
+PARTNERS_WORTH_SCREENING = 16
+
 # Every block that holds a signature is paired with the others that do, so they go in parts of about this many.
 HOLDERS_PER_SALT = 256
 
@@ -165,9 +168,11 @@ class JaccardJoin:
         blocks = self._blocks(contested).drop("lead")
         blocks, of_blocks = materialize_measuring(blocks, n=F.approx_count_distinct("block"))
         pairs, of_pairs = materialize_measuring(_candidate_pairs(contested, blocks), n=F.count("*"))
-        if of_pairs["n"] > PAIRS_WORTH_SCREENING * of_blocks["n"]:
+        visits = pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right"))))
+        sought_after = visits.groupBy("block").count().where(F.col("count") > PARTNERS_WORTH_SCREENING)
+        if of_pairs["n"] > PAIRS_WORTH_SCREENING * of_blocks["n"] or not sought_after.isEmpty():
             return screened_seats(pairs, blocks, nodes, self._scheme.threshold, self.block_shingles)
-        return pairs.withColumn("block", F.explode(F.array_distinct(F.array("left", "right")))).join(blocks, "block")
+        return visits.join(blocks, "block")
 
     def _verify(self, seats: DataFrame, nodes: DataFrame) -> DataFrame:
         """For each node with a link in a pair of blocks: an edge from its component ``a`` to ``b``, and ``n_links``."""
