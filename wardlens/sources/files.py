@@ -26,12 +26,12 @@ _UNSAFE_NAME = re.compile(rf"\A[._]|[/:\0]|(\A|\._COPYING_|\{_ENCODED})\Z")
 
 def read_folder(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """The files of a folder whose names match. As everywhere in Spark, a leading ``.`` or ``_`` hides a file."""
-    return _named_files(_small_file_session(spark).read.format("binaryFile").load(folder, pathGlobFilter=pattern))
+    return _named_files(small_file_session(spark).read.format("binaryFile").load(folder, pathGlobFilter=pattern))
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The files of a folder as a stream that delivers each of them once."""
-    reader = _small_file_session(spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    reader = small_file_session(spark).readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return _named_files(reader.options(**stream_options(files_per_batch)).load(folder))
 
 
@@ -69,7 +69,7 @@ def restore_folder(archive: DataFrame, folder: str) -> None:
     archive.select("file_name", "file_bytes").mapInArrow(restore, "done int").write.format("noop").mode("append").save()
 
 
-def _small_file_session(spark: SparkSession) -> SparkSession:
+def small_file_session(spark: SparkSession) -> SparkSession:
     """A session whose scans pack small files into full tasks by their size, so that no file has to be shuffled.
 
     By default Spark spends a task on listing each file, and gives a task no more than 32 of them however tiny they are.
@@ -77,6 +77,8 @@ def _small_file_session(spark: SparkSession) -> SparkSession:
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
         "spark.sql.files.openCostInBytes": 16 * 1024,
+        # What a Python worker is handed at once. A larger file still arrives whole.
+        "spark.sql.execution.arrow.maxBytesPerBatch": 2 * 1024 * 1024,
     }
     return own_session(spark, settings)
 
