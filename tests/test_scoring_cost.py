@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import plan_of, session_settings
+from wardlens.plans import valuation
 from wardlens.queries import inputs
 
 # The JVM interprets a method of more bytes than this, however often it runs.
@@ -24,3 +25,11 @@ def market_and_model(spark, tiny_data):
 def test_a_feature_table_is_scored_by_compiled_code(market_and_model):
     market, model = market_and_model
     assert largest_method(model.transform(market.features()).select("id", "prediction")) < COMPILED_BYTES
+
+
+def test_stored_valuations_are_complete_without_repeating_the_ward_figures(spark, market_and_model):
+    market, model = market_and_model
+    valued, stored = valuation.valued_sales(model, market), valuation.stored_valued_sales(model, market)
+    assert stored.select(*valued.columns).orderBy("id").collect() == valued.orderBy("id").collect()
+    layouts = [spark.read.parquet(path).columns for path in stored.inputFiles()]
+    assert not any("id" in columns and "facility_count" in columns for columns in layouts)
