@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tests.support import plan_of, session_settings
+from wardlens.model import explain
 from wardlens.plans import valuation
 from wardlens.queries import inputs
 
@@ -33,3 +34,9 @@ def test_stored_valuations_are_complete_without_repeating_the_ward_figures(spark
     assert stored.select(*valued.columns).orderBy("id").collect() == valued.orderBy("id").collect()
     layouts = [spark.read.parquet(path).columns for path in stored.inputFiles()]
     assert not any("id" in columns and "facility_count" in columns for columns in layouts)
+
+
+def test_contributions_are_listed_by_compiled_code(market_and_model):
+    market, model = market_and_model
+    explained = explain.contributions(model, valuation.valued_sales(model, market), "id", "prediction")
+    assert largest_method(explained) < COMPILED_BYTES
