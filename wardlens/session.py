@@ -1,8 +1,9 @@
 """A Spark session with the settings the jobs are tuned for. Any other session works too, and is never changed."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
@@ -33,3 +34,13 @@ def own_session(spark: SparkSession, settings: Mapping[str, str | int]) -> Spark
     for key, value in settings.items():
         session.conf.set(key, value)
     return session
+
+
+def with_settings(rows: DataFrame, settings: Mapping[str, str | int]) -> DataFrame:
+    """The same ``rows`` in an ``own_session``."""
+    view = f"rows_{uuid.uuid4().hex}"
+    rows.createTempView(view)
+    try:
+        return own_session(rows.sparkSession, settings).table(view)
+    finally:
+        rows.sparkSession.catalog.dropTempView(view)

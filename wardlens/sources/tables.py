@@ -5,15 +5,20 @@ import uuid
 from dataclasses import dataclass
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from wardlens.filesystem import ClusterPath
+from wardlens.session import with_settings
 from wardlens.sources.versions import VersionedFolder
 
 # The subfolder of a table's version that holds the versions of its replaced partitions.
 _REPLACED = "_replaced"
 
+# A task writes to this many partitions at once and buffers a row group for each. It sorts the rows of any further ones.
+_OPEN_PARTITIONS = 48
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class Table:
@@ -47,7 +52,7 @@ class Table:
     def replace(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the table's content and return it. Until all is written, readers see the old content."""
         previous = self._current_table()
-        location = self._versions().save(rows.write.format("parquet").partitionBy(*filter(None, [partition_by])))
+        location = self._versions().save(_writer(rows, partition_by))
         self._switch(previous, self._register(location, rows.schema, partition_by))
         return self.read()
 
@@ -136,5 +141,13 @@ class Warehouse:
         return Table(self.spark, self.silver_zone, subject, self.root)
 
 
+def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
+    """Rows go straight to their partition's file. By default Spark sorts them first, which spills a large table."""
+    if not partition_by:
+        return rows.write.format("parquet")
+    unsorted = with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_PARTITIONS})
+    return unsorted.write.format("parquet").option("parquet.block.size", _ROW_GROUP_BYTES).partitionBy(partition_by)
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
