@@ -7,6 +7,7 @@ import pytest
 from tests.support import plan_of, session_settings
 from wardlens.model import explain
 from wardlens.plans import valuation
+from wardlens.plans.forecast import Forecaster
 from wardlens.queries import inputs
 
 # The JVM interprets a method of more bytes than this, however often it runs.
@@ -40,3 +41,9 @@ def test_contributions_are_listed_by_compiled_code(market_and_model):
     market, model = market_and_model
     explained = explain.contributions(model, valuation.valued_sales(model, market), "id", "prediction")
     assert largest_method(explained) < COMPILED_BYTES
+
+
+def test_properties_are_forecast_by_compiled_code(market_and_model):
+    forecaster = Forecaster(*market_and_model)
+    assert largest_method(forecaster._scored_properties()) < COMPILED_BYTES
+    assert largest_method(forecaster.static().rows) < COMPILED_BYTES
