@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import plan_of, session_settings
 from wardlens.model import explain
+from wardlens.model.training import AdditiveRegressor
 from wardlens.plans import valuation
 from wardlens.plans.forecast import Forecaster
 from wardlens.queries import inputs
@@ -43,6 +44,12 @@ def test_contributions_are_listed_by_compiled_code(market_and_model):
     assert largest_method(explained) < COMPILED_BYTES
 
 
+def test_held_out_sales_are_scored_by_compiled_code(monkeypatch, market_and_model):
+    market, model = market_and_model
+    monkeypatch.setattr(AdditiveRegressor, "fit_spans", lambda self, rows, year, spans: [model] * len(spans))
+    assert largest_method(valuation.holdout_predictions(market.features())) < COMPILED_BYTES
+
+
 def test_properties_are_forecast_by_compiled_code(market_and_model):
     forecaster = Forecaster(*market_and_model)
     assert largest_method(forecaster._scored_properties()) < COMPILED_BYTES
