@@ -1,6 +1,7 @@
 """Models of several folds clean each sale once, and handle what a ward and year share once per ward and year."""
 
 import math
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -9,14 +10,15 @@ from pyspark.sql import functions as F
 
 from tests import made_up
 from tests.support import plan_of, rows_of
-from wardlens.columns import FACILITIES, PRICE
+from wardlens.columns import FACILITIES, MEDIAN_PRICE, PRICE, WARD, YEAR
 from wardlens.model import evaluation
 from wardlens.model.axes import CategoryAxis, RangeAxis
 from wardlens.model.packed import PackedBatch, PackedRows
 from wardlens.model.shapes import Variant
 from wardlens.plans import valuation
-from wardlens.queries import inputs, modelling
-from wardlens.study import FOLDS
+from wardlens.plans.forecast import Forecaster
+from wardlens.queries import forecasts, inputs, modelling
+from wardlens.study import FOLDS, Years
 
 
 @pytest.fixture
@@ -58,10 +60,22 @@ def test_held_out_sales_are_cleaned_once_and_stored_without_their_ward_figures(s
 
     from_whole_rows = valuation.holdout_predictions(inputs.market(spark, sales_data).features())
     assert rows_of(predicted) == rows_of(from_whole_rows)
-    tested = evaluation.assign_folds(inputs.sales(spark, sales_data), "transaction_year", FOLDS)
+    tested = evaluation.assign_folds(inputs.sales(spark, sales_data), YEAR, FOLDS)
     assert rows_of(predicted, "id", "fold") == rows_of(tested.where("fold_role = 'test'"), "id", "fold")
 
 
+def test_a_replay_cleans_the_sales_once_and_forecasts_as_a_fold_does_alone(spark, sales_data, written):
+    replayed = forecasts.forecast_replay(spark, sales_data)
+    assert passes_over_raw_sales([*written, replayed]) == 1
+
+    market, (train, test) = inputs.market(spark, sales_data), FOLDS[1]
+    model = valuation.price_regressor().fit(valuation.training_table(market, train))
+    past = replace(market, sales=market.sales.where(F.col(YEAR).between(*train)))
+    alone = Forecaster(past, model, years=Years(train.last, test.last)).median_history().where("is_forecast")
+    medians = rows_of(replayed.where("fold = 2"), WARD, "forecast_year", "forecast_median")
+    assert len(medians) == 9 and medians == rows_of(alone, WARD, "history_year", MEDIAN_PRICE)
+
+
 @pytest.mark.parametrize("edges", [200, 300])
 def test_rows_are_packed_without_python_into_the_slots_of_their_axes(spark, written, edges):
     numbers = [None, math.nan, -math.inf, math.inf, -1.0, 0.0, 0.5, 150.0, 299.0]

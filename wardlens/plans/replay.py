@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import MEDIAN_PRICE, WARD, YEAR
@@ -12,26 +12,32 @@ from wardlens.functions.numeric import constant_array
 from wardlens.model.additive import AdditiveModel
 from wardlens.model.evaluation import by_fold
 from wardlens.operators.lookups import attach
-from wardlens.plans import valuation
+from wardlens.plans import scenario, valuation
 from wardlens.plans.features import Market
 from wardlens.plans.forecast import Forecaster
 from wardlens.staging import concurrently, materialize_outcome
 from wardlens.study import FOLDS, Fold, Years
 
 
+def sale_inputs() -> list[str | Column]:
+    """What a stored market has to keep of a sale, to learn from it and to forecast it."""
+    return [*valuation.SALE_INPUTS, scenario.drawn_quarter()]
+
+
 def replay_forecasts(market: Market, folds: Sequence[Fold] = FOLDS, projected: bool = False) -> DataFrame:
     """Per ``fold``, ward and test year: the ``forecast_median`` unit price, the observed one, and their difference.
 
     A fold's model learns from its training years only, and forecasts the ``property_count`` sales of those years as if
     the last of them were the present. The forecast is null if the fold has no price to learn from. Outside figures
-    are frozen there, or ``projected`` from there on.
+    are frozen there, or ``projected`` from there on. The sales are cleaned and located once, for all fits and folds.
     """
     spans = [fold.train for fold in folds]
     all_years = Years(min(span.first for span in spans), max(span.last for span in spans))
 
     def replay_all() -> DataFrame:
-        models = valuation.price_regressor().fit_spans(valuation.training_table(market, all_years), YEAR, spans)
-        replays = (partial(_replay, market, fold, model, projected) for fold, model in zip(folds, models))
+        stored = market.stored(*sale_inputs())
+        models = valuation.market_regressor(stored).fit_spans(valuation.training_table(stored, all_years), YEAR, spans)
+        replays = (partial(_replay, stored, fold, model, projected) for fold, model in zip(folds, models))
         return by_fold(concurrently(market.sales.sparkSession, *replays))
 
     forecasts = materialize_outcome(replay_all)

@@ -1,6 +1,6 @@
 """Future scenarios: every past sale stands for a property that might be sold again."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.columns import (
@@ -25,6 +25,8 @@ from wardlens.plans.projection import projected_covariates
 from wardlens.staging import materialize
 from wardlens.study import BASE_YEAR, SCENARIO_YEARS, Years
 
+_DRAWN_QUARTER = "drawn_quarter"
+
 
 def frozen_covariates(ward_years: DataFrame, year: int = BASE_YEAR) -> DataFrame:
     """The guests, residents and lags of each ward that had a sale in ``year``, to be held constant from then on.
@@ -54,13 +56,19 @@ def ward_baseline(market: Market, year: int = BASE_YEAR, projected_to: int | Non
     return materialize(attach(attach(wards, frozen, [WARD]), market.flag_starts, [WARD]))
 
 
+def drawn_quarter() -> Column:
+    """The quarter in which a property is sold again. A stored market may keep it in place of the much longer id."""
+    return stable_draw(F.col("id"), "quarter", 1, 4).alias(_DRAWN_QUARTER)
+
+
 def properties(market: Market) -> DataFrame:
     """What is a property's own and stays the same from year to year, including a quarter drawn from its id."""
+    quarter = F.col(_DRAWN_QUARTER) if _DRAWN_QUARTER in market.sales.columns else drawn_quarter()
     return (
         with_unit_price(market.sales)
-        .drop(PRICE, UNIT_PRICE, YEAR)
-        .withColumn(QUARTER, stable_draw(F.col("id"), "quarter", 1, 4))
-        .transform(market.distances.attach_to)
+        .withColumn(QUARTER, quarter)
+        .drop(PRICE, UNIT_PRICE, YEAR, _DRAWN_QUARTER)
+        .transform(market.with_distance)
     )
 
 

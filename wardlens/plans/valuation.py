@@ -103,6 +103,8 @@ def training_table(market: Market, years: Years = TRAINING_YEARS, kept: Sequence
 
     The sales are cleaned once and stored with their own features only; those of the ward and year are looked up.
     """
+    if market.is_stored:
+        return select_features(training_rows(market.features(), years), *kept, PRICE)
     own = [name for name in MODEL_FEATURES if name not in WARD_YEAR_FEATURES]
     sales = materialize(training_rows(market.features(), years).select(*kept, PRICE, WARD, YEAR, *own))
     return select_features(attach(sales, market.ward_years.select(*WARD_YEAR_FEATURES), [WARD, YEAR]), *kept, PRICE)

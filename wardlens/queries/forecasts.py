@@ -108,12 +108,12 @@ def forecast_change_explained(
 
 def forecast_replay(spark: SparkSession, data_dir: str, projected: bool = False) -> DataFrame:
     """The forecast as it would have been made at the end of three past years, beside the medians observed since."""
-    return replay.replay_forecasts(inputs.market(spark, data_dir), projected=projected)
+    return replay.replay_forecasts(inputs.market(spark, data_dir, stored=replay.sale_inputs()), projected=projected)
 
 
 def forecast_intervals(spark: SparkSession, data_dir: str, level: float = intervals.LEVEL) -> DataFrame:
     """Each ward's forecast unit price with a range set by past misses, and how often such ranges held since."""
-    return intervals.forecast_intervals(inputs.market(spark, data_dir), level)
+    return intervals.forecast_intervals(inputs.market(spark, data_dir, stored=replay.sale_inputs()), level)
 
 
 def forecast_segment_screening(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
