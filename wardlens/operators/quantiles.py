station_growth_vs_city: bucket only the series that can be large

Symptom: The query shuffled 160 MB for 0.08 GB of sales, about twice what it read.
Evidence: 87 MB went into the histogram that narrows large groups before a median. It had 1.5 million rows for some 700,000 station-quarters, of which only the city's quarters were too large to sort.
Fix: median_by takes an optional sparse_key. Sales are first counted by station, a scan of two columns, and only the city and stations above the group limit are put in buckets. Other callers keep their plans.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 691 -> 670 s, shuffle 1.57 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.21 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 419 -> 110 MB; at 6 GB of input CPU 3500 -> 1654 s, shuffle 14.93 -> 1.94 GB, spill 3.77 -> 0.00 GB, read 5.17 -> 7.61 GB, longest task 41 -> 12 s, peak JVM execution memory of a task 872 -> 168 MB; with hot keys, at 1 GB of input CPU 769 -> 603 s, shuffle 1.57 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.21 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 419 -> 110 MB.

@@ -34,6 +34,7 @@ def median_by(
     weight: str | None = None,
     largest_group: int | None = None,
     many_groups: bool = False,
+    sparse_key: str | None = None,
     group_limit: int = GROUP_LIMIT,
 ) -> DataFrame:
     """The exact median of ``value`` per group: nulls skipped, the middle pair averaged.
@@ -41,6 +42,8 @@ def median_by(
     Returns the keys, ``row_count``, ``value_count`` (rows with a value) and the median as ``alias``. ``weight`` names
     a column that says how many rows each row stands for. A caller who knows the size of the ``largest_group`` may
     save a pass. One who expects ``many_groups`` has them counted first, which for small groups costs less than buckets.
+    Where a few large groups are certain among the many, ``sparse_key`` names a key most of whose values have few rows.
+    Rows are then counted by that key alone, and only its crowded values are put in buckets.
 
     A median does not change when all values on one side of it are replaced by the nearest of them. So a group of more
     than ``group_limit`` rows is narrowed to the rows of its middle bucket and one weighted row for either side, with
@@ -50,12 +53,13 @@ def median_by(
     values, keys = _weighted_values(rows, keys, value, weight)
     if largest_group is None and many_groups:
         largest_group = values.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    sparse = keys[result_columns.index(sparse_key)] if sparse_key else None
 
     for step, resolution in enumerate(_MEDIAN_RESOLUTIONS):
         if largest_group is not None and largest_group <= group_limit:
             break
         values = materialize(values) if step else values
-        buckets = _histogram(values, keys, resolution)
+        buckets = _histogram(_crowded(values, sparse, group_limit) if sparse else values, keys, resolution)
         large = _brackets(buckets, keys).where(F.col("rows") > group_limit * _WORTHWHILE_SHARE)
         brackets, most = materialize_measuring(large, rows=F.max("rows"), rows_inside=F.max("rows_inside"))
         if (most["rows"] or 0) <= group_limit:
@@ -108,6 +112,12 @@ def _weighted_values(
     return values.toDF(*numbered, "value", "weight"), numbered
 
 
+def _crowded(values: DataFrame, key: str, limit: int) -> DataFrame:
+    """The rows whose ``key`` occurs more than ``limit`` times. No other row can be in a group of that size."""
+    crowds = materialize(values.groupBy(key).count().where(F.col("count") > limit).select(key))
+    return join_groups(values, broadcast_if_small(crowds), [key], "left_semi")
+
+
 def _brackets(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, its ``rows``, the bucket that hides its median and ``stand_ins`` for all other rows.
 

@@ -28,9 +28,13 @@ def dated(sales: DataFrame) -> DataFrame:
     return sales.where(F.isnotnull(YEAR)).withColumn(PERIOD, quarter_start(F.col(YEAR), F.col(QUARTER)))
 
 
-def median_prices(priced: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
+def median_prices(
+    priced: DataFrame, keys: Sequence[str], weight: str | None = None, sparse_key: str | None = None
+) -> DataFrame:
     """Per group: ``sale_count``, the ``priced_count`` of sales with a unit price, and the exact median of those."""
-    medians = median_by(priced, keys, UNIT_PRICE, MEDIAN_PRICE, weight=weight, many_groups=STATION in keys)
+    medians = median_by(
+        priced, keys, UNIT_PRICE, MEDIAN_PRICE, weight=weight, many_groups=STATION in keys, sparse_key=sparse_key
+    )
     return medians.withColumnsRenamed({"row_count": "sale_count", "value_count": "priced_count"})
 
 
@@ -79,9 +83,12 @@ def city_quarter_medians(priced: DataFrame) -> DataFrame:
     )
 
 
-def quarterly_medians(priced: DataFrame, key: str) -> DataFrame:
-    """Materialized medians per ``key`` and quarter, for the quarters with a sale."""
-    cells = dated(median_prices(priced, [key, YEAR, QUARTER]))
+def quarterly_medians(priced: DataFrame, key: str, sparse: bool = False) -> DataFrame:
+    """Materialized medians per ``key`` and quarter, for the quarters with a sale.
+
+    ``sparse`` says that most values of ``key`` have few sales. It changes only the cost.
+    """
+    cells = dated(median_prices(priced, [key, YEAR, QUARTER], sparse_key=key if sparse else None))
     return materialize(cells.select(key, PERIOD, "sale_count", MEDIAN_PRICE))
 
 

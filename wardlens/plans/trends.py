@@ -80,7 +80,7 @@ def milestone_residuals(parts: DataFrame) -> DataFrame:
 
 def station_growth_vs_city(priced: DataFrame, stations: DataFrame) -> DataFrame:
     """Each station's trend growth up to the event's last quarter, its lead over the city's, and its distance."""
-    cells = _medians_with_city(priced, F.col(STATION))
+    cells = _medians_with_city(priced, F.col(STATION), sparse=True)
     ends = {"growth_pct": max(EVENT_QUARTERS.values())}
     parts = _decompose_with_city(cells, calendar_cells=cells.where(F.isnotnull(SERIES)))
     growth = materialize(series.growth(parts, [SERIES], PERIOD, "trend", GROUNDBREAKING_QUARTER, ends))
@@ -101,10 +101,10 @@ def distance_price_correlation(priced: DataFrame, stations: DataFrame, by_rank:
     return (rank_correlation_by if by_rank else correlation_by)(located, [PERIOD], DISTANCE, UNIT_PRICE)
 
 
-def _medians_with_city(priced: DataFrame, place: Column) -> DataFrame:
+def _medians_with_city(priced: DataFrame, place: Column, sparse: bool = False) -> DataFrame:
     """Quarterly medians of each non-null ``place`` and, under a null ``series``, of all sales, from the same pass."""
     memberships = F.array_distinct(F.array(place, F.lit(None)))
-    return quarterly_medians(priced.withColumn(SERIES, F.explode(memberships)), SERIES)
+    return quarterly_medians(priced.withColumn(SERIES, F.explode(memberships)), SERIES, sparse)
 
 
 def _decompose_with_city(cells: DataFrame, calendar_cells: DataFrame) -> DataFrame:
