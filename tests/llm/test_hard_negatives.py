@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.made_up import with_clashes
 from tests.support import in_order, plan_of, rows_of
-from wardlens.llm import hard_negatives
+from wardlens.llm import angular_search, hard_negatives
 from wardlens.llm.angular_search import SCORE_LIMIT, Bearing, Rows, WindowSearch, index_cells, score_bounds
 from wardlens.llm.hard_negatives import mine_hard_negatives
 
@@ -105,6 +105,8 @@ def test_bounds_hold_also_for_parallel_opposite_and_zero_vectors(size, length):
         lower, upper = score_bounds(own, each, each)
         scores = rows.vectors.astype(np.int64) @ cell.rows.vectors.T
         assert (lower <= scores).all() and (scores <= upper).all()
+        lower, upper = angular_search.pair_bounds(Bearing(rows.angles_to(cell.directions), rows.norms), each)
+        assert (lower <= scores).all() and (scores <= upper).all()
 
 
 @pytest.mark.parametrize(("spread", "most_scored"), [(0.1, 0.15), (100, 1)])
@@ -118,3 +120,13 @@ def test_a_search_multiplies_no_pair_twice_and_few_at_all_among_clusters(spread,
     assert len(negatives.run(cells)[0]) == 15 * len(anchors.ids)
     assert positives.n_scored <= most_scored * (anchors.labels[:, None] == rows.labels).sum()
     assert negatives.n_scored <= most_scored * len(anchors.ids) * len(rows.ids)
+
+
+def test_cosines_are_taken_per_vector_and_not_per_pair(monkeypatch):
+    rows = as_rows(32 * clustered(6000, 16, 0.3))
+    anchors, cells = rows.take(np.arange(0, 6000, 20)), list(index_cells(rows, 256, 3))
+    cos, taken = np.cos, []
+    monkeypatch.setattr(np, "cos", lambda angles: taken.append(angles.size) or cos(angles))
+    limit = np.full((len(anchors.ids), 1), SCORE_LIMIT)
+    WindowSearch(anchors, -limit, limit, 5, same_label=True).run(cells)
+    assert sum(taken) <= 7 * len(anchors.ids) * len(cells) + 2 * 3 * len(rows.ids)

@@ -92,6 +92,20 @@ def score_bounds(anchors: Bearing, least: Bearing, most: Bearing) -> tuple[np.nd
     )
 
 
+def pair_bounds(anchors: Bearing, rows: Bearing) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest and highest score that each anchor (down) can have with each row (across).
+
+    The cosine of a difference or sum of two angles is cos * cos plus or minus sin * sin. So the bounds from one
+    direction are outer products, and no cosine has to be taken per pair.
+    """
+    lower = np.full((len(anchors.norms), len(rows.norms)), -np.inf)
+    upper = -lower
+    for own, other in zip(_legs(anchors), _legs(rows)):
+        np.maximum(lower, (own * [1, -1, -_ANGLE_SLACK]) @ other.T, out=lower)
+        np.minimum(upper, (own * [1, 1, _ANGLE_SLACK]) @ other.T, out=upper)
+    return lower, upper
+
+
 class WindowSearch:
     """For every anchor and each of its windows, the ``k`` rows with the highest scores inside; ties to the smaller id.
 
@@ -137,10 +151,9 @@ class WindowSearch:
         self._offer(visitors[chosen[down]], rows.ids[across], scores[down, across].astype(np.int64))
 
         chosen = np.flatnonzero(with_some & ~at_once)
-        wanted, unsure = self._eligible(visitors[chosen], rows), chosen[~with_all[chosen], None]
-        each = Bearing(cell.angles, rows.norms)
-        bounds = score_bounds(Bearing(own.angles[unsure], own.norms[unsure]), each, each)
-        wanted[~with_all[chosen]] &= _overlap(*bounds, lows[unsure], highs[unsure])
+        wanted, unsure = self._eligible(visitors[chosen], rows), chosen[~with_all[chosen]]
+        bounds = pair_bounds(Bearing(own.angles[unsure], own.norms[unsure]), Bearing(cell.angles, rows.norms))
+        wanted[~with_all[chosen]] &= _overlap(*bounds, lows[unsure, None], highs[unsure, None])
         down, across = np.nonzero(wanted)
         scores = self._products(self._anchors.take(visitors[chosen]), down, rows, across)
         self._offer(visitors[chosen[down]], rows.ids[across], scores)
@@ -177,8 +190,19 @@ class WindowSearch:
         self._ids[lists], self._scores[lists] = ids[best], scores[best]
 
 
+def _legs(bearing: Bearing) -> np.ndarray:
+    """Per direction and vector: its length along the direction, its length across it, and its whole length."""
+    angles = bearing.angles.T.astype(float)
+    return np.stack([np.cos(angles), np.sin(angles), np.ones_like(angles)], axis=-1) * bearing.norms[:, None]
+
+
 def _overlap(lower: np.ndarray, upper: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    return ((upper[..., None] >= lows) & (lower[..., None] <= highs) & (lows <= highs)).any(axis=-1)
+    """Which intervals meet a window. The windows run along the last axis of ``lows`` and ``highs``."""
+    met = np.zeros(lower.shape, dtype=bool)
+    starts = np.where(lows <= highs, lows, np.inf)
+    for start, end in zip(np.moveaxis(starts, -1, 0), np.moveaxis(highs.astype(float), -1, 0)):
+        met |= (upper >= start) & (lower <= end)
+    return met
 
 
 def _in_exact_type(anchors: Rows, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
