@@ -4,6 +4,7 @@ import random
 import re
 
 import pytest
+from pyspark.sql import GroupedData
 
 from tests.llm.made_up import ascii_lower, documents, with_clashes
 from tests.support import in_order, plan_of, rows_of, session_settings
@@ -35,9 +36,8 @@ def by_scanning(rows, items, width, slop):
         yield doc_id, len(words), len(hit), sorted(found - {None})
 
 
-@pytest.mark.parametrize("slop", [0, 2])
-def test_random_texts_in_many_segments_and_blocks(spark, monkeypatch, either_join, slop):
-    monkeypatch.setattr(decontamination, "WINDOWS_PER_BLOCK", 20)
+def random_rows_and_items():
+    """Made-up texts of a few words, with null, empty and repeated ones among them."""
     chance = random.Random(3)
 
     def text(n_words):
@@ -48,11 +48,65 @@ def test_random_texts_in_many_segments_and_blocks(spark, monkeypatch, either_joi
     rows += [(None, text(30)), (80, None), (81, ""), (82, "..."), rows[3], (4, text(30))]
     items = [(number, text(chance.randrange(4, 10))) for number in range(12)]
     items += [(12, "7 7"), (13, None), (14, "?"), (None, "É É"), (15, "a b never"), items[0], (16, items[1][1])]
+    return rows, items
+
+
+@pytest.fixture
+def gathered(monkeypatch):
+    """The segments whose posting lists a search has sent to a shuffle."""
+    segments, cogroup = set(), GroupedData.cogroup
+
+    def watched(lists, probes):
+        segments.update(rows_of(lists._df, "segment"))
+        return cogroup(lists, probes)
+
+    monkeypatch.setattr(GroupedData, "cogroup", watched)
+    return segments
+
+
+@pytest.mark.parametrize("slop", [0, 2])
+def test_random_texts_in_many_segments_and_blocks(spark, monkeypatch, either_join, slop):
+    monkeypatch.setattr(decontamination, "WINDOWS_PER_BLOCK", 20)
+    rows, items = random_rows_and_items()
     index = PositionalIndex.build(documents(spark, rows), segment_bytes=500)
     result = index.contamination(benchmark(spark, items), window_words=5, slop=slop)
     assert rows_of(result, *REPORT) == in_order(by_scanning(rows, items, 5, slop))
 
 
+@pytest.mark.parametrize("slop", [0, 2])
+def test_a_small_benchmark_shuffles_no_posting_list(spark, gathered, slop):
+    rows, items = random_rows_and_items()
+    index = PositionalIndex.build(documents(spark, rows), segment_bytes=500)
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        result = rows_of(index.contamination(benchmark(spark, items), window_words=5, slop=slop), *REPORT)
+    assert result == in_order(by_scanning(rows, items, 5, slop))
+    assert not gathered
+
+
+@pytest.mark.parametrize(
+    "cuts",
+    [
+        {"spark.sql.files.maxRecordsPerFile": "40"},
+        {"spark.sql.files.maxRecordsPerFile": "4", "spark.sql.files.maxPartitionNum": "1"},
+        {"parquet.block.row.count.limit": "40", "spark.sql.files.maxPartitionBytes": "2k"},
+    ],
+)
+def test_segments_cut_by_files_or_splits_are_put_together_again(spark, gathered, cuts):
+    rows, items = random_rows_and_items()
+    with session_settings(spark, cuts):
+        index = PositionalIndex.build(documents(spark, rows).coalesce(1), segment_bytes=500)
+        result = rows_of(index.contamination(benchmark(spark, items), window_words=5), *REPORT)
+    assert result == in_order(by_scanning(rows, items, 5, 0))
+    assert gathered
+
+
+def test_an_index_in_another_order_gives_the_same_report(spark):
+    rows, items = random_rows_and_items()
+    table = PositionalIndex.build(documents(spark, rows), segment_bytes=500).table
+    result = PositionalIndex(table.repartition(2, "term")).contamination(benchmark(spark, items), window_words=5)
+    assert rows_of(result, *REPORT) == in_order(by_scanning(rows, items, 5, 0))
+
+
 def test_the_index_is_never_shuffled_by_term_alone(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):

@@ -8,16 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from wardlens.llm.arrays import release_memory
-from wardlens.llm.joins import apply_facts, document_key, join_spread, look_up
+from wardlens.llm.arrays import changes, release_memory
+from wardlens.llm.joins import apply_facts, document_key, is_small, join_spread, look_up
 from wardlens.llm.postings import TEXT_START, Segment, index_words, posting_lists
 from wardlens.llm.texts import TextBlock, per_text, text_blocks
 from wardlens.staging import materialize, materialize_outcome
@@ -31,6 +33,10 @@ WINDOWS_PER_BLOCK = 200_000
 PARTS_PER_TERM = 64
 
 _PLACE = ["segment", "ordinal"]
+_SPAN = pa.schema({"ordinal": pa.int64(), "exact": pa.bool_(), "start": pa.int64(), "end": pa.int64()})
+
+# The term under which a search asks for the first row of a segment. No word holds a space.
+_SEGMENT_START = b" "
 
 
 @dataclass(frozen=True)
@@ -43,9 +49,12 @@ class PositionalIndex:
 
     ``table`` has two kinds of rows, so that one pass over the corpus writes both: a segment's posting lists (``term``,
     ``frequency``, ``positions``) and its documents (``ordinal``, ``doc_id``, ``text_hash``, ``n_words``).
+    ``as_written`` says that it is a plain read of the files that ``build`` wrote. There a segment's rows follow one
+    another, from its first document to the list of ``TEXT_START``, so it can be searched where it is read.
     """
 
     table: DataFrame
+    as_written: bool = False
 
     @classmethod
     def build(
@@ -64,14 +73,14 @@ class PositionalIndex:
         )
         rows = keyed.mapInArrow(lambda batches: _segments(batches, segment_bytes), schema)
         if folder is None:
-            return cls(materialize(rows))
+            return cls(materialize(rows), as_written=True)
         rows.write.parquet(folder)
         return cls.open(documents.sparkSession, folder)
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> PositionalIndex:
-        """The index that ``build`` wrote to ``folder``."""
-        return cls(spark.read.parquet(folder))
+        """The index that ``build`` wrote to ``folder``. Give a table in any other order to the constructor instead."""
+        return cls(spark.read.parquet(folder), as_written=True)
 
     def matches(self, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
         """The passages of documents that repeat windows of the benchmark's items (``item_id``, ``text``).
@@ -106,25 +115,40 @@ class PositionalIndex:
     def _passages(self, benchmark: DataFrame, window_words: int, slop: int) -> DataFrame:
         if window_words < 1 or slop < 0:
             raise ValueError("window_words must be positive and slop must not be negative")
-        windows = self._anchored(_windows(benchmark, window_words))
-        terms = F.explode(F.array_append("words", F.lit(TEXT_START))).alias("term")
+        windows = materialize(_windows(benchmark, window_words))
+        n_blocks = windows.count() // WINDOWS_PER_BLOCK + 1
+        windows = self._anchored(windows, n_blocks)
+        terms = F.explode(F.concat("words", F.lit([_SEGMENT_START, TEXT_START]))).alias("term")
         needed = materialize(windows.select("block", terms).distinct())
-        lists = self._with_terms(needed).select("segment", "block", "term", "positions")
-        probes = self._with_terms(windows).withColumnRenamed("segment", "target")
-        schema = f"segment long, ordinal long, item_id {windows.dtypes[0][1]}, exact boolean, start long, end long"
-        meetings = lists.groupBy("segment", "block").cogroup(
-            probes.select("target", F.col("block").alias("part"), "item_id", "words").groupBy("target", "part")
+        sought = needed.unionByName(windows, allowMissingColumns=True)
+        if self.as_written and n_blocks == 1 and is_small(sought):
+            return self._search_in_place(sought, slop)
+        return _search_gathered(self._with_terms(needed), self._with_terms(windows), slop)
+
+    def _search_in_place(self, sought: DataFrame, slop: int) -> DataFrame:
+        """Search each segment in the task that reads it. Only one that lies in several file splits is shuffled.
+
+        ``sought`` is small. It has the windows under their rarest ``term`` and, without ``words``, every term needed.
+        """
+        term = F.when(F.col("ordinal") == 0, F.lit(_SEGMENT_START)).otherwise(F.col("term")).alias("term")
+        split = F.xxhash64("file_path", "file_block_start").alias("split")
+        positions = F.when(F.isnull("words"), F.col("positions")).alias("positions")
+        asked = (
+            self.table.select("segment", term, "positions", "_metadata.file_path", "_metadata.file_block_start")
+            .join(F.broadcast(sought), "term")
+            .select("segment", split, "block", "term", positions, "item_id", "words")
         )
-        return meetings.applyInArrow(lambda own, sought: _search(own, sought, slop), schema)
+        outcome = materialize(asked.mapInArrow(lambda batches: _search_whole(batches, slop), _with_span(asked)))
+        found = outcome.where(F.isnotnull("ordinal"))
+        rest = _search_gathered(outcome.where(F.isnotnull("positions")), outcome.where(F.isnotnull("words")), slop)
+        return found.select(*rest.columns).union(rest)
 
     def _with_terms(self, stored: DataFrame, how: str = "inner") -> DataFrame:
         """The posting lists joined to rows of the benchmark. A common word has a list in every segment."""
         return join_spread(self.table, stored, "term", "segment", PARTS_PER_TERM, how)
 
-    def _anchored(self, windows: DataFrame) -> DataFrame:
+    def _anchored(self, windows: DataFrame, n_blocks: int) -> DataFrame:
         """The windows whose words all occur, each with its rarest ``term``. Only segments with that term are asked."""
-        windows = materialize(windows)
-        n_blocks = windows.count() // WINDOWS_PER_BLOCK + 1
         words = windows.withColumn("term", F.explode(F.array_distinct("words")))
         terms = materialize(words.select("term").distinct())
         occurring = self._with_terms(terms, "left_semi")
@@ -197,6 +221,42 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     return items.select("item_id", windows.alias("words"))
 
 
+def _with_span(rows: DataFrame) -> StructType:
+    return StructType([*rows.schema, *from_arrow_schema(_SPAN)]).toNullable()
+
+
+def _search_gathered(lists: DataFrame, probes: DataFrame, slop: int) -> DataFrame:
+    """Search after a shuffle that brings the posting lists and the windows of each segment and block together."""
+    meetings = (
+        lists.select("segment", "block", "term", "positions")
+        .groupBy("segment", "block")
+        .cogroup(probes.selectExpr("segment AS target", "block AS part", "item_id", "words").groupBy("target", "part"))
+    )
+    schema = _with_span(probes.select("segment", "item_id"))
+    return meetings.applyInArrow(lambda own, sought: _search(own, sought, slop), schema)
+
+
+def _search_whole(batches: Iterable[pa.RecordBatch], slop: int) -> Iterator[pa.RecordBatch]:
+    """The passages of each segment whose first and last row come from one split. Other rows pass through."""
+    for rows in _segment_runs(batches):
+        layout = pa.schema([*rows.schema, *_SPAN]).empty_table()
+        terms, splits = rows["term"], rows["split"]
+        if terms[0].as_py() == _SEGMENT_START and terms[-1].as_py() == TEXT_START and splits[0] == splits[-1]:
+            rows = _search(rows.filter(rows["positions"].is_valid()), rows.filter(rows["words"].is_valid()), slop)
+        yield from pa.concat_tables([layout, rows], promote_options="default").to_batches()
+
+
+def _segment_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """One table for each run of consecutive rows of the same segment."""
+    pieces = (
+        batch[start:end]
+        for batch in batches
+        for start, end in pairwise([*np.flatnonzero(changes(batch["segment"].to_numpy())), len(batch)])
+    )
+    for _, run in groupby(pieces, lambda piece: piece["segment"][0].as_py()):
+        yield pa.Table.from_batches(run)
+
+
 def _search(lists: pa.Table, probes: pa.Table, slop: int) -> pa.Table:
     segment = Segment(lists)
     items = probes["item_id"].combine_chunks().dictionary_encode(null_encoding="encode")
@@ -205,8 +265,8 @@ def _search(lists: pa.Table, probes: pa.Table, slop: int) -> pa.Table:
     return pa.table(
         {
             "segment": np.full(len(item), lists["segment"][0].as_py()),
-            "ordinal": ordinal,
             "item_id": items.dictionary.take(item),
+            "ordinal": ordinal,
             "exact": exact == 1,
             "start": start - segment.text_starts[ordinal],
             "end": end - segment.text_starts[ordinal],
