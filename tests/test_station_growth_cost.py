@@ -1,8 +1,11 @@
 """Comparing stations with the city moves no more rows than it has to."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
-from tests.support import rows_of
+from tests.support import plan_of, rows_of
 from wardlens.columns import DISTANCE, QUARTER, STATION, UNIT_PRICE, YEAR
 from wardlens.operators import quantiles
 from wardlens.plans import trends
@@ -31,3 +34,38 @@ def test_only_the_city_and_busy_stations_are_counted_in_buckets(spark, monkeypat
     monkeypatch.setitem(quantiles.median_by.__kwdefaults__, "group_limit", 50)
     assert rows_of(trends.station_growth_vs_city(*made_up_market(spark))) == sorted_whole
     assert len(sorted_whole) == 101 and bucketed == {(None,), ("busy",)}
+
+
+def test_series_are_filled_and_decomposed_where_their_medians_were_taken(spark, monkeypatch):
+    decompose, plans = trends.decompose, []
+
+    def watched(*arguments):
+        parts = decompose(*arguments)
+        plans.append(plan_of(parts))
+        return parts
+
+    monkeypatch.setattr(trends, "decompose", watched)
+    kept_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    assert trends.station_growth_vs_city(*made_up_market(spark)).count() == 101
+    assert plans and not any(re.search(r"Exchange hashpartitioning\(series", plan) for plan in plans)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= kept_before
+
+
+@pytest.mark.parametrize("group_limit", [quantiles.GROUP_LIMIT, 20])
+def test_nulls_and_repeated_sales_count_alike_at_quiet_and_busy_stations(spark, monkeypatch, group_limit):
+    monkeypatch.setitem(quantiles.median_by.__kwdefaults__, "group_limit", group_limit)
+    # Made-up prices on a straight line, which is its own trend. Only the city has sales in 2022.
+    line = [(2022 + step // 4, 1 + step % 4, 50.0 + 10 * step) for step in range(16)]
+    rows = [(None, *sale) for sale in line] + [("a", *sale) for sale in line[4:]] * 2
+    rows += [("gaps", *line[4]), ("gaps", *line[15]), ("gaps", 2024, 1, None), ("unpriced", 2024, 1, None)]
+    rows += [("a", None, 1, 9.0), ("a", 2024, 1, None), ("late", *line[6])]
+    priced = spark.createDataFrame(rows, f"{STATION} string, {YEAR} long, {QUARTER} long, {UNIT_PRICE} double")
+    stations = spark.createDataFrame([("a", 1.5)], f"{STATION} string, {DISTANCE} double")
+    doubled, level = pytest.approx(100), pytest.approx(0, abs=1e-9)
+    result = rows_of(trends.station_growth_vs_city(priced, stations))
+    assert result == [("a", 25, 1.5, doubled, level), ("gaps", 3, None, doubled, level)]
+
+
+def test_a_market_without_sales_has_no_growth(spark):
+    priced, stations = made_up_market(spark)
+    assert rows_of(trends.station_growth_vs_city(priced.limit(0), stations)) == []

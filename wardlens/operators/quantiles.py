station_growth_vs_city: shuffle each station's series once

Symptom: The query shuffled 78 MB for 0.08 GB of input, though it needs only four values of each sale.
Evidence: The same series moved three times: 36 MB by station and quarter for the medians, 15 MB by station to fill gaps, and 18 MB by station again because a union with the city lost the partitioning.
Fix: Sales are cleaned once and shuffled by station, and their medians keep that partitioning on disk while they are filled, decomposed and counted. The city and crowded stations are reduced by quarter first, so no task gets all their sales. The city is decomposed on its own.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 691 -> 670 s, shuffle 1.57 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.21 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 419 -> 110 MB; at 6 GB of input CPU 3500 -> 1654 s, shuffle 14.93 -> 1.94 GB, spill 3.77 -> 0.00 GB, read 5.17 -> 7.61 GB, longest task 41 -> 12 s, peak JVM execution memory of a task 872 -> 168 MB; with hot keys, at 1 GB of input CPU 769 -> 603 s, shuffle 1.57 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.21 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 419 -> 110 MB.

@@ -43,7 +43,8 @@ def median_by(
     a column that says how many rows each row stands for. A caller who knows the size of the ``largest_group`` may
     save a pass. One who expects ``many_groups`` has them counted first, which for small groups costs less than buckets.
     Where a few large groups are certain among the many, ``sparse_key`` names a key most of whose values have few rows.
-    Rows are then counted by that key alone, and only its crowded values are put in buckets.
+    Rows are then shuffled by that key alone, and the result stays partitioned by it. Its crowded values are settled
+    beforehand, group by group, and enter that shuffle as two weighted rows for each group.
 
     A median does not change when all values on one side of it are replaced by the nearest of them. So a group of more
     than ``group_limit`` rows is narrowed to the rows of its middle bucket and one weighted row for either side, with
@@ -51,15 +52,20 @@ def median_by(
     """
     result_columns = [*keys, "row_count", "value_count", alias]
     values, keys = _weighted_values(rows, keys, value, weight)
+    if sparse_key:
+        sparse = keys[result_columns.index(sparse_key)]
+        crowded, others = _crowded(values, sparse, group_limit)
+        settled = median_by(crowded, keys, "value", "median", weight="weight", group_limit=group_limit)
+        stand_ins = settled.selectExpr(*keys, "stack(2, median, value_count, NULL, row_count - value_count)")
+        values, largest_group = others.union(stand_ins).repartition(sparse), group_limit
     if largest_group is None and many_groups:
         largest_group = values.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    sparse = keys[result_columns.index(sparse_key)] if sparse_key else None
 
     for step, resolution in enumerate(_MEDIAN_RESOLUTIONS):
         if largest_group is not None and largest_group <= group_limit:
             break
         values = materialize(values) if step else values
-        buckets = _histogram(_crowded(values, sparse, group_limit) if sparse else values, keys, resolution)
+        buckets = _histogram(values, keys, resolution)
         large = _brackets(buckets, keys).where(F.col("rows") > group_limit * _WORTHWHILE_SHARE)
         brackets, most = materialize_measuring(large, rows=F.max("rows"), rows_inside=F.max("rows_inside"))
         if (most["rows"] or 0) <= group_limit:
@@ -112,10 +118,10 @@ def _weighted_values(
     return values.toDF(*numbered, "value", "weight"), numbered
 
 
-def _crowded(values: DataFrame, key: str, limit: int) -> DataFrame:
-    """The rows whose ``key`` occurs more than ``limit`` times. No other row can be in a group of that size."""
-    crowds = materialize(values.groupBy(key).count().where(F.col("count") > limit).select(key))
-    return join_groups(values, broadcast_if_small(crowds), [key], "left_semi")
+def _crowded(values: DataFrame, key: str, limit: int) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` occurs more than ``limit`` times, and the others, which are in no group of that size."""
+    crowds = broadcast_if_small(materialize(values.groupBy(key).count().where(F.col("count") > limit).select(key)))
+    return join_groups(values, crowds, [key], "left_semi"), join_groups(values, crowds, [key], "left_anti")
 
 
 def _brackets(buckets: DataFrame, keys: Sequence[str]) -> DataFrame:

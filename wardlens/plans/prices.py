@@ -86,10 +86,12 @@ def city_quarter_medians(priced: DataFrame) -> DataFrame:
 def quarterly_medians(priced: DataFrame, key: str, sparse: bool = False) -> DataFrame:
     """Materialized medians per ``key`` and quarter, for the quarters with a sale.
 
-    ``sparse`` says that most values of ``key`` have few sales. It changes only the cost.
+    ``sparse`` says that most values of ``key`` have few sales. The medians then come partitioned by ``key`` and are
+    not materialized, since that would lose the partitioning.
     """
-    cells = dated(median_prices(priced, [key, YEAR, QUARTER], sparse_key=key if sparse else None))
-    return materialize(cells.select(key, PERIOD, "sale_count", MEDIAN_PRICE))
+    medians = median_prices(priced, [key, YEAR, QUARTER], sparse_key=key if sparse else None)
+    cells = dated(medians).select(key, PERIOD, "sale_count", MEDIAN_PRICE)
+    return cells if sparse else materialize(cells)
 
 
 def filled_panel(cells: DataFrame, key: str, calendar_cells: DataFrame | None = None) -> DataFrame:

@@ -5,14 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.columns import DISTANCE, MEDIAN_PRICE, PERIOD, SERIES, STATION, UNIT_PRICE, WARD
+from wardlens.columns import DISTANCE, MEDIAN_PRICE, PERIOD, QUARTER, SERIES, STATION, UNIT_PRICE, WARD, YEAR
 from wardlens.operators import series
 from wardlens.operators.decomposition import decompose
 from wardlens.operators.lookups import attach
 from wardlens.operators.profiling import correlation_by, rank_correlation_by
 from wardlens.plans.features import distance_lookup
 from wardlens.plans.prices import dated, filled_panel, quarterly_medians
-from wardlens.staging import materialize
+from wardlens.staging import kept_partitioned, materialize
 from wardlens.study import CITY, EVENT_QUARTERS, GROUNDBREAKING_QUARTER, HOST_WARD, MILESTONES, UNCHOSEN_WARD
 
 # Standard deviations that enclose 95 percent of a normal distribution.
@@ -80,14 +80,16 @@ def milestone_residuals(parts: DataFrame) -> DataFrame:
 
 def station_growth_vs_city(priced: DataFrame, stations: DataFrame) -> DataFrame:
     """Each station's trend growth up to the event's last quarter, its lead over the city's, and its distance."""
-    cells = _medians_with_city(priced, F.col(STATION), sparse=True)
+    sales = materialize(priced.select(STATION, YEAR, QUARTER, UNIT_PRICE))
     ends = {"growth_pct": max(EVENT_QUARTERS.values())}
-    parts = _decompose_with_city(cells, calendar_cells=cells.where(F.isnotnull(SERIES)))
-    growth = materialize(series.growth(parts, [SERIES], PERIOD, "trend", GROUNDBREAKING_QUARTER, ends))
+    with kept_partitioned(_medians_with_city(sales, F.col(STATION), sparse=True)) as cells:
+        parts = _decompose_with_city(cells, calendar_cells=cells.where(F.isnotnull(SERIES)))
+        growth = materialize(series.growth(parts, [SERIES], PERIOD, "trend", GROUNDBREAKING_QUARTER, ends))
+        sale_counts = materialize(cells.groupBy(SERIES).agg(F.sum("sale_count").alias("sale_count")))
     city_growth = growth.where(F.isnull(SERIES)).select("growth_pct").scalar()
     return (
         growth.where("growth_pct IS NOT NULL")
-        .join(cells.groupBy(SERIES).agg(F.sum("sale_count").alias("sale_count")), SERIES)
+        .join(sale_counts, SERIES)
         .withColumnRenamed(SERIES, STATION)
         .transform(attach, stations.select(STATION, DISTANCE), [STATION])
         .select(STATION, "sale_count", DISTANCE, "growth_pct")
@@ -103,15 +105,19 @@ def distance_price_correlation(priced: DataFrame, stations: DataFrame, by_rank:
 
 def _medians_with_city(priced: DataFrame, place: Column, sparse: bool = False) -> DataFrame:
     """Quarterly medians of each non-null ``place`` and, under a null ``series``, of all sales, from the same pass."""
-    memberships = F.array_distinct(F.array(place, F.lit(None)))
+    memberships = F.when(place.isNull(), F.array(place)).otherwise(F.array(place, F.lit(None)))
     return quarterly_medians(priced.withColumn(SERIES, F.explode(memberships)), SERIES, sparse)
 
 
 def _decompose_with_city(cells: DataFrame, calendar_cells: DataFrame) -> DataFrame:
-    """Decompose ``_medians_with_city``: the city as it is, places gap-filled on the quarters of ``calendar_cells``."""
+    """Decompose ``_medians_with_city``: the city as it is, places gap-filled on the quarters of ``calendar_cells``.
+
+    Filling leaves each place's quarters together. A union before the decomposition would have them all shuffled again.
+    The city is one series of a row per quarter, so one task decomposes it.
+    """
     city, places = cells.where(F.isnull(SERIES)), cells.where(F.isnotnull(SERIES))
-    filled = filled_panel(places, SERIES, calendar_cells).select(SERIES, PERIOD, "filled_price")
-    return decompose(filled.union(city.select(SERIES, PERIOD, MEDIAN_PRICE)), [SERIES], PERIOD, "filled_price")
+    of_places = decompose(filled_panel(places, SERIES, calendar_cells), [SERIES], PERIOD, "filled_price")
+    return of_places.union(decompose(city.repartition(1), [SERIES], PERIOD, MEDIAN_PRICE))
 
 
 def _milestones() -> Column:

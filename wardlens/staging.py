@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wardlens.filesystem import ClusterPath
@@ -62,6 +62,21 @@ def materialize_measuring(rows: DataFrame, /, **measures: Column) -> tuple[DataF
     return stored, observation.get
 
 
+@contextmanager
+def kept_partitioned(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``rows`` once onto the executors' disks until the block ends. A lost part is computed again.
+
+    Unlike ``materialize`` this keeps their partitioning, so that grouping them by the same key takes no shuffle.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        # The planner learns the partitioning only once the rows have been computed.
+        rows.count()
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def stored_bytes(rows: DataFrame) -> int:
     """The planner's size for ``rows``: that of the files behind them, scaled by the width of their columns."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
