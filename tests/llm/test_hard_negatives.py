@@ -130,3 +130,57 @@ def test_cosines_are_taken_per_vector_and_not_per_pair(monkeypatch):
     limit = np.full((len(anchors.ids), 1), SCORE_LIMIT)
     WindowSearch(anchors, -limit, limit, 5, same_label=True).run(cells)
     assert sum(taken) <= 7 * len(anchors.ids) * len(cells) + 2 * 3 * len(rows.ids)
+
+
+@pytest.mark.parametrize("same_label", [False, True])
+def test_only_scores_inside_a_window_are_merged(monkeypatch, same_label):
+    rows = as_rows(clustered(3000, 64, 30))
+    anchors, cells = rows.take(np.arange(0, 3000, 30)), list(index_cells(rows, 256, 3))
+    offer, offered = WindowSearch._offer, []
+    monkeypatch.setattr(WindowSearch, "_offer", lambda *given: offered.extend(given[-1]) or offer(*given))
+    lows = np.tile([5000, -5000], (len(anchors.ids), 1))
+    WindowSearch(anchors, lows, lows + 500, 3, same_label).run(cells)
+    assert offered and all(5000 <= score <= 5500 or -5000 <= score <= -4500 for score in offered)
+
+
+def test_large_labels_are_multiplied_as_matrices_and_rare_ones_pair_by_pair(monkeypatch):
+    products, singly = WindowSearch._products, []
+    monkeypatch.setattr(WindowSearch, "_products", lambda *given: singly.append(len(given[-1])) or products(*given))
+
+    def share_multiplied_singly(n_labels):
+        rows = as_rows(clustered(1000, 64, 30))._replace(labels=np.arange(1000) % n_labels)
+        limit = np.full((1000, 1), SCORE_LIMIT)
+        search = WindowSearch(rows, -limit, limit, 5, same_label=True)
+        singly.clear()
+        search.run(list(index_cells(rows, 256, 3)))
+        return sum(singly) / search.n_scored
+
+    assert share_multiplied_singly(4) < 0.1 and share_multiplied_singly(300) == 1
+
+
+@pytest.mark.parametrize(("same_label", "n_labels"), [(False, 7), (True, 2), (True, 20)])
+@pytest.mark.parametrize("size", [2, 500, 1e5, 1e8])
+def test_window_ends_and_ties_are_exact_at_every_size_of_score(size, same_label, n_labels):
+    vectors = np.random.default_rng(1).uniform(-size, size, (200, 32))
+    vectors[::4], vectors[1] = vectors[0], 0
+    rows = as_rows(vectors)._replace(labels=np.arange(200) % n_labels)
+    anchors = rows.take(np.arange(90))
+    scores = anchors.vectors.astype(np.int64) @ rows.vectors.T
+    tie, limit = scores[:, 0], np.full(90, SCORE_LIMIT)
+    lows, highs = np.column_stack([tie, tie + 1, -limit, tie]), np.column_stack([tie, limit, tie - 1, tie - 1])
+    expected = []
+    for anchor, window in np.ndindex(lows.shape):
+        eligible = ((rows.labels == rows.labels[anchor]) == same_label) & (rows.ids != anchor)
+        inside = eligible & (scores[anchor] >= lows[anchor, window]) & (scores[anchor] <= highs[anchor, window])
+        best = sorted(zip(-scores[anchor, inside], rows.ids[inside]))[:3]
+        expected += [(anchor, window, row, -minus) for minus, row in best]
+    found = WindowSearch(anchors, lows, highs, 3, same_label).run(list(index_cells(rows, 64, 3)))
+    assert list(zip(*found)) == expected
+
+
+@pytest.mark.parametrize("component", ["float", "double"])
+def test_an_unusable_vector_does_not_displace_a_usable_one_of_the_same_id(spark, component):
+    rows = [(1, [1.0, 0.0], "a"), (2, [1.0, 0.0], "a"), *[(3, [0.75, 0.0], "b")] * 2]
+    rows += [(3, [0.875, value], "b") for value in (None, math.nan, math.inf, -math.inf)]
+    table = spark.createDataFrame(rows, SCHEMA.replace("double", component))
+    assert rows_of(mine_hard_negatives(table, table.where("vec_id = 1"))) == [(1, 2, 1, 3, 65536, 49152)]

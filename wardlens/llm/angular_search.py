hard_negatives: keep scores in matrices until they hit a window

Symptom: Mining hard negatives took 410 CPU s a GB, half of it in the Python search, which grows with anchors times rows.
Evidence: A profile put the time in handling pairs one by one, not in matrix products: scores between an anchor's windows were listed and tested against each window, and both vectors were copied for every pair of one label.
Fix: Each window is tested on the score matrix, and only its hits are merged. Anchors whose bounds leave a whole cell in reach take a matrix product, one for each large label when looking for positives. Other pairs are multiplied singly as before.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 196 -> 182 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 4418 -> 1219 s, shuffle 0.77 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 260 -> 65 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 0.6 GB of input CPU 209 -> 175 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -25,6 +25,9 @@ _COSINE_SLACK = 1e-9
 _CLUSTERING_STEPS = 3
 _VALUES_AT_ONCE = 1 << 18
 
+# Setting up a matrix product costs about as much as multiplying this many pairs one by one.
+_LEAST_MATRIX_PAIRS = 256
+
 
 class Rows(NamedTuple):
     """Labelled integer vectors of one length."""
@@ -138,34 +141,62 @@ class WindowSearch:
         least, most = (Bearing(extreme(cell.angles, axis=0), extreme(rows.norms)) for extreme in (np.min, np.max))
         to_beat = self._scores[visitors, :, -1] + (self._ids[visitors, :, -1] < rows.ids.min())
         lows, highs = np.maximum(self._lows[visitors], to_beat), self._highs[visitors]
-        own = Bearing(angles[visitors], self._anchors.norms[visitors])
+        # Column order makes NumPy's inner loops run over the many anchors and not over their few angles.
+        own = Bearing(np.asfortranarray(angles[visitors]), self._anchors.norms[visitors])
         with_some = _overlap(*score_bounds(own, least, most), lows, highs)
         with_all = _overlap(*score_bounds(own, most, least), lows, highs)
-        # Rows of one label are too few for a matrix product to pay.
-        at_once = with_all & (not self._same_label)
-
-        chosen = np.flatnonzero(at_once)
-        scores = self._all_products(self._anchors.take(visitors[chosen]), rows)
-        in_reach = (scores >= lows[chosen].min(axis=1)[:, None]) & (scores <= highs[chosen].max(axis=1)[:, None])
-        down, across = np.nonzero(in_reach & self._eligible(visitors[chosen], rows))
-        self._offer(visitors[chosen[down]], rows.ids[across], scores[down, across].astype(np.int64))
-
-        chosen = np.flatnonzero(with_some & ~at_once)
-        wanted, unsure = self._eligible(visitors[chosen], rows), chosen[~with_all[chosen]]
-        bounds = pair_bounds(Bearing(own.angles[unsure], own.norms[unsure]), Bearing(cell.angles, rows.norms))
-        wanted[~with_all[chosen]] &= _overlap(*bounds, lows[unsure, None], highs[unsure, None])
-        down, across = np.nonzero(wanted)
-        scores = self._products(self._anchors.take(visitors[chosen]), down, rows, across)
-        self._offer(visitors[chosen[down]], rows.ids[across], scores)
+
+        unsure = with_some & ~with_all
+        in_reach = np.ones((len(visitors), len(rows.ids)), dtype=bool)
+        if unsure.any():
+            bounds = pair_bounds(Bearing(own.angles[unsure], own.norms[unsure]), Bearing(cell.angles, rows.norms))
+            in_reach[unsure] = _overlap(*bounds, lows[unsure, None], highs[unsure, None])
+            with_all[unsure] = in_reach[unsure].all(axis=1)
+
+        at_once = with_all & (not self._same_label or self._labels_are_large(visitors[with_all], rows))
+        if at_once.any():
+            self._score_all(visitors[at_once], rows, lows[at_once], highs[at_once])
+        singly = with_some & ~at_once
+        if singly.any():
+            self._score_pairs(visitors[singly], rows, in_reach[singly], lows[singly], highs[singly])
+
+    def _score_all(self, anchors: np.ndarray, rows: Rows, lows: np.ndarray, highs: np.ndarray) -> None:
+        scores, eligible = self._all_products(self._anchors.take(anchors), rows), self._eligible(anchors, rows)
+        # The type of the scores holds all integers in their range, so rounding an end to it moves it past no score.
+        lows, highs = lows.astype(scores.dtype), highs.astype(scores.dtype)
+        for window, (low, high) in enumerate(zip(lows.T, highs.T)):
+            down, across = _marked(eligible & (scores >= low[:, None]) & (scores <= high[:, None]))
+            self._offer(window, anchors[down], rows.ids[across], scores[down, across].astype(np.int64))
+
+    def _score_pairs(
+        self, anchors: np.ndarray, rows: Rows, in_reach: np.ndarray, lows: np.ndarray, highs: np.ndarray
+    ) -> None:
+        down, across = _marked(in_reach & self._eligible(anchors, rows))
+        scores = self._products(self._anchors.take(anchors), down, rows, across)
+        for window, (low, high) in enumerate(zip(lows.T, highs.T)):
+            inside = np.flatnonzero((scores >= low[down]) & (scores <= high[down]))
+            self._offer(window, anchors[down[inside]], rows.ids[across[inside]], scores[inside])
 
     def _eligible(self, anchors: np.ndarray, rows: Rows) -> np.ndarray:
         alike = self._anchors.labels[anchors, None] == rows.labels
         return alike & (self._anchors.ids[anchors, None] != rows.ids) if self._same_label else ~alike
 
+    def _labels_are_large(self, anchors: np.ndarray, rows: Rows) -> bool:
+        """Whether one matrix product for each label of the rows would pay, if the labels were equally frequent."""
+        return len(anchors) * len(rows.ids) >= _LEAST_MATRIX_PAIRS * len(np.unique(rows.labels)) ** 2
+
     def _all_products(self, anchors: Rows, rows: Rows) -> np.ndarray:
-        self.n_scored += len(anchors.ids) * len(rows.ids)
+        """Each anchor (down) with each row (across). A search within labels leaves the other pairs at 0."""
         left, right = _in_exact_type(anchors, rows)
-        return left @ right.T
+        if not self._same_label:
+            self.n_scored += len(left) * len(right)
+            return left @ right.T
+        scores = np.zeros((len(left), len(right)), left.dtype)
+        for label in np.unique(rows.labels):
+            down, across = np.flatnonzero(anchors.labels == label), np.flatnonzero(rows.labels == label)
+            self.n_scored += len(down) * len(across)
+            scores[down[:, None], across] = left[down] @ right[across].T
+        return scores
 
     def _products(self, anchors: Rows, down: np.ndarray, rows: Rows, across: np.ndarray) -> np.ndarray:
         self.n_scored += len(down)
@@ -173,21 +204,26 @@ class WindowSearch:
         scores, step = np.empty(len(down), np.int64), ceil(_VALUES_AT_ONCE / max(left.shape[1], 1))
         for first in range(0, len(down), step):
             some = slice(first, first + step)
-            scores[some] = np.einsum("ij,ij->i", left[down[some]], right[across[some]])
+            scores[some] = np.einsum("ij,ij->i", left.take(down[some], axis=0), right.take(across[some], axis=0))
         return scores
 
-    def _offer(self, anchors: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        n_windows, k = self._scores.shape[1:]
-        lows = np.maximum(self._lows[anchors], self._scores[anchors, :, -1])
-        pair, window = np.nonzero((scores[:, None] >= lows) & (scores[:, None] <= self._highs[anchors]))
-        touched, list_no = np.unique(anchors[pair] * n_windows + window, return_inverse=True)
-        lists = np.divmod(touched, n_windows)
-        list_no = np.concatenate([list_no, np.arange(len(touched)).repeat(k)])
-        ids = np.concatenate([ids[pair], self._ids[lists].ravel()])
-        scores = np.concatenate([scores[pair], self._scores[lists].ravel()])
-        order = np.lexsort((ids, -scores, list_no))
-        best = order[np.flatnonzero(changes(list_no[order]))[:, None] + np.arange(k)]
-        self._ids[lists], self._scores[lists] = ids[best], scores[best]
+    def _offer(self, window: int, anchors: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Merge rows whose scores are inside an anchor's ``window`` with the best that it has there."""
+        if not len(anchors):
+            return
+        k = self._scores.shape[-1]
+        touched = np.flatnonzero(np.bincount(anchors))
+        anchors = np.concatenate([anchors, touched.repeat(k)])
+        ids = np.concatenate([ids, self._ids[touched, window].ravel()])
+        scores = np.concatenate([scores, self._scores[touched, window].ravel()])
+        order = np.lexsort((ids, -scores, anchors))
+        best = order[np.flatnonzero(changes(anchors[order]))[:, None] + np.arange(k)]
+        self._ids[touched, window], self._scores[touched, window] = ids[best], scores[best]
+
+
+def _marked(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero`` of a matrix, which NumPy finds many times faster in one dimension than in two."""
+    return np.divmod(np.flatnonzero(pairs), pairs.shape[1])
 
 
 def _legs(bearing: Bearing) -> np.ndarray:
